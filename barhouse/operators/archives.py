@@ -10,13 +10,11 @@ header. Headers differ between files, so fields are bound by name, file by file.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.numbers import exact_decimal
 from barhouse.functions.prices import percent
 from barhouse.functions.times import epoch_to_ts
 from barhouse.operators.frames import computed_once
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import Ordering, by_line
-from barhouse.operators.reloads import time_bounds
 from barhouse.schemas import ARCHIVE_ROW, BAR_FIELDS, MEASURES
 
 # The header names of an archive and the bar columns they fill, and the name older files use for the volume.
@@ -32,13 +30,17 @@ HEADER_NAMES = {
 OLD_VOLUME_NAME = "Volume_(BTC)"
 
 MISSING_MARKERS = ["", "NaN", "nan", "NA", "N/A", "NULL", "null", "None"]
-NUMBER_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2})?+\z"
+NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2})?+"
 # Anything later is taken for a time in milliseconds.
 LATEST_EPOCH_SECOND = 9_000_000_000
 
 # How many of an archive's newest rows a regular load takes.
 BATCH_ROWS = 100_000
 
+_FIELD = f"(?>(?:{NUMBER}|{'|'.join(MISSING_MARKERS)})(?![^,]))"
+# Spark's cast takes 0e99 for an overflow, so the exponent of a zero is removed first.
+_ZERO_WITH_EXPONENT = r"(?<![^,])-?0++(?:\.0++)?[eE][-+]?[0-9]{1,2}(?![^,])"
+
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each archive's ``header``, its ``header_line_no`` and the number of ``data_lines`` below it."""
@@ -74,9 +76,10 @@ def check_headers(headers: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Type the non-empty lines below sound headers. A bad line has a ``reason`` and keeps its text.
+    """Type the non-empty lines below sound headers. A bad line keeps its ``line`` and ``header`` text.
 
-    ``headers`` are the archives' checked headers, where the caller has them already.
+    ``headers`` are the archives' checked headers, where the caller has them already. One pattern
+    checks a whole line, and only the few bad ones are later taken apart to find out why.
     """
     if headers is None:
         headers = check_headers(first_lines(lines))
@@ -87,52 +90,64 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         "size(names) AS width",
         *(f"int(array_position(names, '{name}')) - 1 AS {column}_index" for name, column in HEADER_NAMES.items()),
     )
+    well_formed = F.when(F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), _fields())
     typed = (
         Lookup(layouts)
         .join(lines.where("line != ''"))
         .where("line_no > header_line_no")
-        .withColumn("fields", F.split("line", ","))
+        .withColumn("fields", well_formed)
         .selectExpr("*", *(f"get(fields, {column}_index) AS {column}_text" for column in BAR_FIELDS))
-        .withColumns({column: _field_value(column) for column in BAR_FIELDS})
-        .withColumns({"too_wide": F.expr("size(fields) > width"), "fault_index": _first_fault()})
-    )
-    reason = (
-        F.when(F.col("too_wide"), "too_many_fields")
-        .when(F.get("fields", "fault_index").rlike(NUMBER_PATTERN), "out_of_range")
-        .when(F.isnotnull("fault_index"), "not_a_number")
+        .selectExpr("*", *(f"if({_is_number(f'{c}_text')}, {_fitted(f'{c}_text', c)}, NULL) AS {c}" for c in BAR_FIELDS))
     )
-    return computed_once(typed, "reason", reason).selectExpr(
-        *ARCHIVE_ROW,
-        "width",
-        "reason",
-        "if(reason != 'too_many_fields', get(split(header, ','), fault_index), NULL) AS column_name",
-        "if(reason IS NOT NULL, line, NULL) AS line",
+    misfits = " OR ".join(f"({column} IS NULL AND {_is_number(f'{column}_text')})" for column in BAR_FIELDS)
+    judged = computed_once(typed, "bad", F.expr(f"fields IS NULL OR size(fields) > width OR {misfits}"))
+    return judged.withColumn("ts", epoch_to_ts(F.col("ts"))).selectExpr(
+        *ARCHIVE_ROW, "width", "if(bad, line, NULL) AS line", "if(bad, header, NULL) AS header"
     )
 
 
-def _field_value(column: str) -> Column:
-    """The typed value of a field; null if it is missing or faulty."""
-    text = F.col(f"{column}_text")
-    if column in MEASURES:
-        return F.when(text.rlike(NUMBER_PATTERN), exact_decimal(text, MEASURES[column]))
-    seconds = exact_decimal(text, "decimal(16,6)")
-    return F.when(text.rlike(NUMBER_PATTERN), F.when(seconds.between(0, LATEST_EPOCH_SECOND), epoch_to_ts(seconds)))
+def _fields() -> Column:
+    has_exponent = F.expr("contains(line, 'e') OR contains(line, 'E')")
+    return F.split(F.when(has_exponent, F.regexp_replace("line", _ZERO_WITH_EXPONENT, "0")).otherwise(F.col("line")), ",")
+
+
+def _is_number(text: str) -> str:
+    """SQL that tells a well-formed field's number, which starts with a minus or a digit, from a marker."""
+    return f"{text} > '-' AND {text} < ':'"
 
 
-def _first_fault() -> Column:
-    """The index of the leftmost field that gave no value although it is not marked as missing."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.least(*(F.expr(f"if({c} IS NULL AND {c}_text NOT IN ({markers}), {c}_index, NULL)") for c in BAR_FIELDS))
+def _fitted(text: str, column: str) -> str:
+    """SQL for a number rounded half away from zero to its column's scale; null if it is out of range."""
+    if column in MEASURES:
+        return f"try_cast({text} AS {MEASURES[column]})"
+    seconds = f"try_cast({text} AS decimal(16,6))"
+    return f"if({seconds} BETWEEN 0 AND {LATEST_EPOCH_SECOND}, {seconds}, NULL)"
 
 
 def archive_rows(parsed: DataFrame) -> DataFrame:
     """The good lines as bars with gaps. ``width`` is the number of columns their file has."""
-    return parsed.where("reason IS NULL").select(*ARCHIVE_ROW, "width")
+    return parsed.where("line IS NULL").select(*ARCHIVE_ROW, "width")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The lines with garbage. They are set aside, or the fill would turn them into plausible bars."""
-    return parsed.where("reason IS NOT NULL").select("series", "line_no", "reason", "column_name", "line")
+    """The lines with garbage, and why. They are set aside, or the fill would turn them into plausible bars.
+
+    Unless a line has too many fields, its leftmost faulty field decides.
+    """
+    columns = {**HEADER_NAMES, OLD_VOLUME_NAME: "volume"}
+    misfit = " ".join(f"WHEN '{name}' THEN {_fitted('text', column)} IS NULL" for name, column in columns.items())
+    field_fault = rf"""CASE WHEN NOT text RLIKE r'\A{_FIELD}\z' THEN 'not_a_number'
+                            WHEN {_is_number("text")} AND CASE name {misfit} END THEN 'out_of_range' END"""
+    fault = f"""if(size(fields) > size(names),
+                   struct('too_many_fields' AS reason, string(NULL) AS column_name),
+                   get(filter(zip_with(fields, names, (text, name) -> struct({field_fault} AS reason, name AS column_name)),
+                              field -> field.reason IS NOT NULL), 0))"""
+    return (
+        parsed.where("line IS NOT NULL")
+        .withColumns({"fields": _fields(), "names": F.split("header", ",")})
+        .withColumn("fault", F.expr(fault))
+        .select("series", "line_no", "fault.*", "line")
+    )
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -167,12 +182,12 @@ def row_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_manifest(headers: DataFrame, rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per archive, how many lines are left after each step and the time range its batch covers."""
+def load_manifest(headers: DataFrame, rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per archive, how many lines are left after each step, beside the ``time_bounds`` of its batch."""
     counts = ["data_lines", "archive_rows", "cleaned_rows", "batch_rows"]
     return (
         headers.join(row_counts(rows), "series", "left")
-        .join(time_bounds(batch), "series", "left")
+        .join(ranges, "series", "left")
         .select("series", *counts, "range_start", "range_end")
         .fillna(0, counts)
     )

@@ -52,11 +52,6 @@ def top_rows(rows: DataFrame, count: int, keys: Sequence[str], *order: Column |
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with each update inserted, or replacing the whole row of its key, even with nulls."""
-    return stored.join(updates, list(key), "left_anti").unionByName(updates)
-
-
 def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The values of ``key`` that are null or repeated, with any further aggregates as details."""
     violation = F.when(any_null(key), "null_key").when(F.count("*") > 1, "repeated_key")

@@ -6,7 +6,7 @@ its place. That is what makes a load repeatable. Bars without a time lie in no r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import HOUR, from_micros, micros, slot
@@ -31,49 +31,53 @@ def covered_days(ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return spans.selectExpr(*keys, "explode(sequence(first_day, last_day)) AS trade_date").distinct()
 
 
-def replace_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The bars after one batch. The stored bars are filtered where they lie, without a shuffle."""
-    in_range = F.expr("ts BETWEEN range_start AND range_end")
-    kept = Lookup(time_bounds(batch)).join(stored, "left_anti", in_range)
-    return union_all([kept, batch.where("ts IS NOT NULL")])
+def in_range() -> Column:
+    """The condition that a bar lies in the range it is joined with."""
+    return F.expr("ts BETWEEN range_start AND range_end")
 
 
-def replace_ranges(stored: DataFrame, batches: DataFrame) -> DataFrame:
-    """The bars after a whole backlog of batches, as if applied one by one in ascending ``batch_id``.
+def hourly_claims(batches: DataFrame) -> Lookup:
+    """The ranges of a backlog of batches, cut at full hours and ``claimed_by`` their batch.
 
-    A bar survives unless a later batch covers its time; stored bars are older than every batch.
-    So the backlog takes a single pass, however many batches it has.
-    """
-    claims = Lookup(_hourly_claims(time_bounds(batches, ["batch_id", "series"])), ["series", "hour"])
-    bars = union_all([stored, batches.where("ts IS NOT NULL")]).withColumn("hour", slot("ts", HOUR))
-    superseded = F.expr("ts BETWEEN claim_start AND claim_end AND (batch_id IS NULL OR batch_id < claimed_by)")
-    return claims.join(bars, "left_anti", superseded).drop("hour", "batch_id")
-
-
-def _hourly_claims(ranges: DataFrame) -> DataFrame:
-    """Ranges cut at full hours, so that a bar meets only the few claims on its own hour.
-
-    Of equal claims the latest is kept, and one on the whole hour voids all that came before it.
+    A bar then meets only the few claims on its own hour, not every range of its series. Of equal
+    claims the latest is kept, and one on the whole hour voids all that came before it.
     """
     hour_start = F.col("hour") * HOUR
     claims = (
-        ranges.withColumn("hour", F.explode(F.sequence(slot("range_start", HOUR), slot("range_end", HOUR))))
+        time_bounds(batches, ["batch_id", "series"])
+        .withColumn("hour", F.explode(F.sequence(slot("range_start", HOUR), slot("range_end", HOUR))))
         .groupBy(
             "series",
             "hour",
-            F.greatest("range_start", from_micros(hour_start)).alias("claim_start"),
-            F.least("range_end", from_micros(hour_start + (HOUR - 1))).alias("claim_end"),
+            F.greatest("range_start", from_micros(hour_start)).alias("range_start"),
+            F.least("range_end", from_micros(hour_start + (HOUR - 1))).alias("range_end"),
         )
         .agg(F.max("batch_id").alias("claimed_by"))
     )
-    whole_hour = micros("claim_end") - micros("claim_start") == HOUR - 1
+    whole_hour = micros("range_end") - micros("range_start") == HOUR - 1
     latest_whole = F.max(F.when(whole_hour, F.col("claimed_by"))).over(Window.partitionBy("series", "hour"))
-    return claims.withColumn("void", F.col("claimed_by") < latest_whole).where("void IS NOT TRUE").drop("void")
+    valid = claims.withColumn("void", F.col("claimed_by") < latest_whole).where("void IS NOT TRUE").drop("void")
+    return Lookup(valid, ["series", "hour"])
+
+
+def unclaimed_bars(stored: DataFrame, claims: Lookup) -> DataFrame:
+    """The stored bars that no batch covers."""
+    return _join_claims(stored, claims, "left_anti", in_range())
+
+
+def surviving_rows(batches: DataFrame, claims: Lookup) -> DataFrame:
+    """The timed batch rows that no later batch covers: what applying the batches one by one would leave."""
+    superseded = in_range() & F.expr("batch_id < claimed_by")
+    return _join_claims(batches.where("ts IS NOT NULL"), claims, "left_anti", superseded).drop("batch_id")
+
+
+def _join_claims(bars: DataFrame, claims: Lookup, how: str, condition: Column) -> DataFrame:
+    return claims.join(bars.withColumn("hour", slot("ts", HOUR)), how, condition).drop("hour")
 
 
 def preview_reloads(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """What each batch, on its own, would delete, add and change in each of its series."""
-    stored_variants = _variants(stored, "series")
+    stored_variants = _variants(_join_claims(stored, hourly_claims(batches), "left_semi", in_range()), "series")
     stored_times = stored_variants.groupBy("series", "ts").agg(
         F.sum("copies").alias("stored_bars"), F.count("*").alias("stored_variants")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import dashboard, metrics
 from barhouse.scratch import materialize
-from barhouse.sources.tables import Layout
+from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import GOLD, SILVER, Warehouse
 
 AUDIT = Layout("gold_audit", {"series": "string", "trade_date": "date", "position": "int", "avg_price": "double"})

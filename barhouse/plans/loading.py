@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from barhouse.functions.times import instant
 from barhouse.operators import archives, quotes, reloads
+from barhouse.operators.lookup import Lookup
 from barhouse.schemas import BAR, PAYLOAD, RELOAD_BAR, TIME
 from barhouse.scratch import materialize, spilled
-from barhouse.sources.tables import Layout
-from barhouse.sources.warehouse import BRONZE, BY_REQUEST_DATE, Warehouse
+from barhouse.sources.layout import Layout, Partitioning
+from barhouse.sources.tables import Partitions, Table
+from barhouse.sources.warehouse import BRONZE, Warehouse
 
 # Archives are read whole by every load, so these three describe the latest one.
 REFUSED_ARCHIVES = Layout(
@@ -17,7 +19,8 @@ REFUSED_ARCHIVES = Layout(
     {"series": "string", "verdict": "string", "header": "string", "unknown_columns": "string", "data_lines": "bigint"},
 )
 BAD_LINES = Layout(
-    "bad_lines", {"series": "string", "line_no": "bigint", "reason": "string", "column_name": "string", "line": "string"}
+    "bad_lines",
+    {"series": "string", "line_no": "bigint", "reason": "string", "column_name": "string", "line": "string"},
 )
 LOAD_MANIFEST = Layout(
     "load_manifest",
@@ -29,7 +32,9 @@ LOAD_MANIFEST = Layout(
     },
 )
 REJECTED_PAYLOADS = Layout(
-    "rejected_payloads", {**PAYLOAD, "rejects": "array<struct<series:string,reason:string>>"}, BY_REQUEST_DATE
+    "rejected_payloads",
+    {**PAYLOAD, "rejects": "array<struct<series:string,reason:string>>"},
+    Partitioning("received_at", "day"),
 )
 UNDATED_RELOADS = Layout("undated_reloads", RELOAD_BAR)
 
@@ -41,7 +46,9 @@ def quarantine_archives(warehouse: Warehouse, headers: DataFrame, parsed: DataFr
     warehouse.open(BAD_LINES).replace(archives.bad_lines(parsed))
 
 
-def load_archives(warehouse: Warehouse, lines: DataFrame, run_time: datetime, tail: int | None = archives.BATCH_ROWS) -> None:
+def load_archives(
+    warehouse: Warehouse, lines: DataFrame, run_time: datetime, tail: int | None = archives.BATCH_ROWS
+) -> None:
     """Clean each archive and let its last ``tail`` rows, or all, replace their time range in bronze.
 
     The ``load_manifest`` table then tells each archive's row counts and the range it replaced.
@@ -50,29 +57,40 @@ def load_archives(warehouse: Warehouse, lines: DataFrame, run_time: datetime, ta
     with spilled(archives.parse_lines(lines, headers)) as parsed:
         quarantine_archives(warehouse, headers, parsed)
         rows = archives.archive_rows(parsed)
-        with spilled(archives.clean_rows(rows, tail).select(*BAR, instant(run_time).alias("loaded_at"))) as batch:
-            bronze = warehouse.open(BRONZE)
-            days = covered_partitions(reloads.time_bounds(batch)) & bronze.partitions()
-            if days:
-                bronze.rewrite(reloads.replace_range(bronze.read(days), batch), days)
-            else:
-                bronze.append(batch)
-            warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers, rows, batch))
-
-
-def apply_reloads(warehouse: Warehouse, batches: DataFrame, run_time: datetime) -> None:
-    """Apply reload batches in ascending ``batch_id``, rewriting only the days that they reach."""
-    undated = warehouse.open(UNDATED_RELOADS)
-    undated.append(batches.where("ts IS NULL").select(*RELOAD_BAR).exceptAll(undated.read()))
+        ranges = replace_range(warehouse, archives.clean_rows(rows, tail).select(*BAR), run_time)
+        warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers, rows, ranges))
+
+
+def replace_range(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> DataFrame:
+    """Let one batch replace the time range it covers in each of its series, and return those ranges."""
+    bronze = warehouse.open(BRONZE)
+    with bronze.change() as change:
+        added = change.add(batch.where("ts IS NOT NULL").withColumn("loaded_at", instant(run_time)))
+        ranges = Lookup(reloads.time_bounds(added))
+        change.delete(_reached_partitions(bronze, ranges.facts), ranges, reloads.in_range())
+    return ranges.facts
+
+
+def apply_reloads(warehouse: Warehouse, batches: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply a backlog of batches as if in ascending ``batch_id``, and return the ranges they replaced.
+
+    Only the partitions that the ranges reach are rewritten, once, however many batches there are.
+    """
+    if not (without_time := batches.where("ts IS NULL").select(*RELOAD_BAR)).isEmpty():
+        undated = warehouse.open(UNDATED_RELOADS)
+        undated.append(without_time.exceptAll(undated.read()))
     bronze = warehouse.open(BRONZE)
-    if days := covered_partitions(reloads.time_bounds(batches, ["batch_id", "series"])):
-        stamped = batches.withColumn("loaded_at", instant(run_time))
-        bronze.rewrite(reloads.replace_ranges(bronze.read(days), stamped), days)
+    claims = reloads.hourly_claims(batches)
+    with bronze.change() as change:
+        change.add(reloads.surviving_rows(batches, claims).withColumn("loaded_at", instant(run_time)))
+        reached = _reached_partitions(bronze, claims.facts)
+        change.add(reloads.unclaimed_bars(bronze.read(reached), claims), regroup=not claims.fits_in_memory)
+        change.clear(reached)
+    return claims.facts
 
 
-def covered_partitions(ranges: DataFrame) -> set[str]:
-    """The bronze partitions that time ranges reach into: at most one per calendar date."""
-    return {row[0] for row in reloads.covered_days(ranges).selectExpr("string(trade_date)").collect()}
+def _reached_partitions(bronze: Table, ranges: DataFrame) -> Partitions:
+    return bronze.partitions_of(reloads.covered_days(ranges).withColumnRenamed("trade_date", "ts"))
 
 
 def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
@@ -83,7 +101,7 @@ def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     return quotes.accepted(members)
 
 
-def load_quotes(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) -> int:
-    """Append each quote whose series has no bar at that time yet, and return their number."""
+def load_quotes(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) -> None:
+    """Append each quote whose series has no bar at that time yet. Without any, bronze is not touched."""
     bars = quotes.quotes_to_bars(screen_payloads(warehouse, payloads)).withColumn("loaded_at", instant(run_time))
-    return warehouse.open(BRONZE).append_missing(bars, ["series", "ts"])
+    warehouse.open(BRONZE).append_missing(bars, ["series", "ts"])

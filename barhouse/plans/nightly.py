@@ -16,7 +16,7 @@ from barhouse.plans import bronze, gold, loading, silver
 from barhouse.schemas import TIME
 from barhouse.sources.archives import read_archives
 from barhouse.sources.landing import read_payloads
-from barhouse.sources.tables import Layout
+from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def run_nightly(
     with task("archives"):
         loading.load_archives(warehouse, options.archive_reader(spark, archives), run_time, options.batch_rows)
     with task("quotes"):
-        logger.info("Appended %d quotes", loading.load_quotes(warehouse, read_payloads(spark, payloads), run_time))
+        loading.load_quotes(warehouse, read_payloads(spark, payloads), run_time)
     with task("gate"):
         blocked = bronze.run_gate(warehouse, options.strict_gate)
     with task("silver"):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barhouse.operators import rosters
-from barhouse.sources.tables import Layout
+from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import Warehouse
 
 ROSTER_MESSAGES = Layout(

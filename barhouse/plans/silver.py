@@ -12,16 +12,17 @@ from barhouse.operators import summaries
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import DAY_KEY, RESTATEMENT
 from barhouse.scratch import materialize
-from barhouse.sources.tables import Layout, Table
+from barhouse.sources.layout import Layout
+from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 
 UNDATED_RESTATEMENTS = Layout("undated_restatements", RESTATEMENT)
 
 
 def bars_of_days(bronze: Table, days: Lookup) -> DataFrame:
-    """All stored bars of some (series, day) pairs, reading no other date's partition."""
+    """All stored bars of some (series, day) pairs, reading only the partitions that hold them."""
     partitions = bronze.partitions_of(days.facts.selectExpr("trade_date AS ts"))
-    return days.join(bronze.scan(partitions), "left_semi")
+    return days.join(summaries.dated(bronze.read(partitions)), "left_semi")
 
 
 def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:
@@ -29,7 +30,7 @@ def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -
 
     A day is thus summarised once, from the bars present at the time. See ``summarise_touched_days``.
     """
-    days = warehouse.open(BRONZE).scan().select(*DAY_KEY).distinct()
+    days = summaries.dated(warehouse.open(BRONZE).read()).select(*DAY_KEY).distinct()
     if blocked is not None:
         days = days.join(blocked, "series", "left_anti")
     return _summarise(warehouse, summaries.after_high_water(days, warehouse.open(SILVER).read()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators import archives
+from barhouse.operators.reloads import time_bounds
 from barhouse.plans import loading
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
 from barhouse.schemas import ARCHIVE_ROW, BAR, BAR_FIELDS
@@ -51,7 +52,7 @@ def archive_load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     lines = Snapshot(spark, folder)["archive_lines"]
     headers = materialize(archives.check_headers(archives.first_lines(lines)))
     rows = materialize(archives.archive_rows(archives.parse_lines(lines, headers)))
-    return archives.load_manifest(headers, rows, archives.clean_rows(rows, archives.BATCH_ROWS))
+    return archives.load_manifest(headers, rows, time_bounds(archives.clean_rows(rows, archives.BATCH_ROWS)))
 
 
 def archive_tail_preview(spark: SparkSession, folder: str, rows: int = 100) -> DataFrame:

@@ -8,7 +8,6 @@ from barhouse.operators.frames import key_violations
 from barhouse.plans.bronze import QUARANTINED_BARS, quarantine_impossible
 from barhouse.queries.snapshot import Snapshot
 from barhouse.schemas import BAR, DAY_KEY
-from barhouse.sources.warehouse import Warehouse
 
 
 def null_close_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -32,8 +31,9 @@ def bronze_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_sanity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The impossible bars, with the rule each breaks, once they are split from the plausible ones."""
-    warehouse = Warehouse.scratch(spark)
-    quarantine_impossible(warehouse, Snapshot(spark, folder)["bronze_bars"])
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restore()
+    quarantine_impossible(warehouse, snapshot["bronze_bars"])
     return warehouse.read(QUARANTINED_BARS).select(*BAR, "reason")
 
 

@@ -9,7 +9,7 @@ from barhouse.queries.archives import archive_forward_fill
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
 from barhouse.schemas import BAR
 from barhouse.sources.landing import read_payloads
-from barhouse.sources.warehouse import BRONZE, Warehouse
+from barhouse.sources.warehouse import BRONZE
 
 
 def live_quote_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +22,9 @@ def live_quote_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The replies and members that give no bar, with the reason."""
-    payloads = Snapshot(spark, folder)["quote_payloads"].distinct()
-    table = Warehouse.scratch(spark).open(loading.REJECTED_PAYLOADS)
+    snapshot = Snapshot(spark, folder)
+    payloads = snapshot["quote_payloads"].distinct()
+    table = snapshot.restore().open(loading.REJECTED_PAYLOADS)
     table.append(quotes.rejected(quotes.parse_payloads(payloads), payloads))
     return table.read().select("*", F.inline("rejects")).select("payload_id", "series", "received_at", "status", "reason")
 

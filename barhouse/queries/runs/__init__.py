@@ -51,8 +51,10 @@ def _stop_before_gold(task: str) -> None:
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The day summaries and metrics that a first load builds from the whole archives."""
-    archives = Snapshot(spark, folder).land("archive_lines")
-    warehouse = run_backfill(spark, archives, Warehouse.scratch(spark).root.path, RUN_TIME, _FROM_BUNDLES)
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restore()
+    warehouse.init_layers()
+    run_backfill(spark, snapshot.land("archive_lines"), warehouse.root.path, RUN_TIME, _FROM_BUNDLES)
     return warehouse.read(SILVER).select(*DAY_SUMMARY).join(warehouse.read(GOLD).drop("avg_price"), DAY_KEY)
 
 

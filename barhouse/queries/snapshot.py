@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from barhouse import schemas
 from barhouse.scratch import scratch_folder
 from barhouse.sources import archives, landing
-from barhouse.sources.tables import Layout
+from barhouse.sources.folders import Folder
+from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.arrivals import Progress
 
 # The time at which rehearsed jobs run, unless they are given another.
 RUN_TIME = datetime(2024, 3, 31, 12)
 ARRIVALS = 3
+# In a smaller snapshot a day would not fill a file, so its warehouses are partitioned by month.
+DAILY_GRAIN_BYTES = 4 * 1024**3
 
 TABLES = {
     "archive_lines": schemas.ARCHIVE_LINE,
@@ -53,8 +56,9 @@ class Snapshot:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(f"{self.folder}/{table}.parquet")
 
     def restore(self, *layers: Layout) -> Warehouse:
-        """A scratch warehouse in which the given layers hold their exported rows."""
-        warehouse = Warehouse.scratch(self.spark)
+        """A scratch warehouse that is empty but for the given layers, which hold their exported rows."""
+        grain = "day" if Folder(self.spark, self.folder).size() >= DAILY_GRAIN_BYTES else "month"
+        warehouse = Warehouse.scratch(self.spark, grain)
         for layout in layers:
             warehouse.open(layout).append(self[_EXPORT_OF_LAYER[layout.name]])
         return warehouse
@@ -73,7 +77,7 @@ class Snapshot:
         arrival and resumes from its checkpoint for the next.
         """
         write, stream = _FILES[table]
-        warehouse = warehouse or Warehouse.scratch(self.spark)
+        warehouse = warehouse or self.restore()
         path = scratch_folder(self.spark, "landing")
         progress = Progress(scratch_folder(self.spark, "progress"))
         rows = self[table].withColumn("_order", order.cast("double"))

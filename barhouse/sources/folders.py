@@ -29,6 +29,18 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(found.getPath().getName() for found in self._files.globStatus(self._entry(pattern)) or [])
 
+    def size(self) -> int:
+        """The number of bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def move_data_to(self, target: "Folder") -> None:
+        """Add the data files and their subfolders to another folder. Nothing there is overwritten."""
+        for name in self.names("[^_.]*"):
+            if self._files.isDirectory(target._entry(name)):
+                self.child(name).move_data_to(target.child(name))
+            elif not self._files.exists(target._entry(name)) and not self._files.rename(self._entry(name), target._entry(name)):
+                raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
     def write_note(self, name: str, text: str = "") -> None:
         """Write a small text file."""
         stream = self._files.create(self._entry(name))

@@ -1,194 +1,166 @@
 """Parquet tables that are changed a partition at a time.
 
-Plain Parquet has no DELETE or MERGE, so a change computes the new content of the partitions it
-touches and puts it in with INSERT OVERWRITE and DROP PARTITION. A table must have one writer at a
-time, and a reader may see some partitions changed before others.
+Plain Parquet has no DELETE or MERGE, and overwriting a partition in place would lose its rows if
+the job stopped halfway. So new rows are first staged beside the table. Only when they are complete
+are the old partitions dropped and the staged files moved in, and if that is interrupted, it is
+finished when the table is next opened.
+
+A table must have one writer at a time, and a reader may catch it during the swap.
 """
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from barhouse.operators.frames import SchemaError, any_null, conform, upsert
+from barhouse.operators.frames import SchemaError, key_violations
 from barhouse.operators.lookup import Lookup
-from barhouse.schemas import Columns, ddl
-from barhouse.scratch import materialize
+from barhouse.schemas import ddl
 from barhouse.sources.folders import Folder, OwnFolder
+from barhouse.sources.layout import Layout
 
 # Partitions are named by their value as text, such as '2024-03-01'; None is that of null.
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_EMPTIED, _READY, _APPLIED = "emptied.json", "READY", "APPLIED"
-
+# The notes in a staging folder: which partitions to drop and add, and how far that has got.
+_PLAN, _READY, _DROPPED, _DONE = "plan.json", "READY", "DROPPED", "DONE"
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column and the SQL expression that derives it from a row."""
 
-    name: str
-    kind: str
-    expression: str
+class Change:
+    """What is to be added to a table and removed from it in one step. Get one from ``Table.change``."""
 
+    def __init__(self, table: "Table", folder: Folder):
+        self._table = table
+        self._folder = folder
+        self.filled: set[str | None] = set()
+        self.cleared: set[str | None] = set()
 
-@dataclass(frozen=True)
-class Layout:
-    """The declaration of a table. ``key`` is unique and not null; files are sorted by ``order``."""
+    def add(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        """Stage rows, matching columns by name, and return them as staged, which is cheap to read again."""
+        layout = self._table.layout
+        target = self._folder.child(f"rows-{len(self._folder.names('rows-*'))}")
+        layout.arrange(rows, regroup).write.parquet(target.path, partitionBy=layout.partitioning and layout.partitioning.name)
+        self.filled |= _partition_values(target.names("*=*"))
+        return target.spark.read.schema(ddl(layout.stored_columns)).parquet(target.path).select(*layout.columns)
 
-    name: str
-    columns: Columns
-    partitioning: Partitioning | None = None
-    key: Sequence[str] = ()
-    order: Sequence[str] = ()
+    def clear(self, partitions: Partitions) -> None:
+        """Remove what the table holds in these partitions."""
+        self.cleared.update(partitions)
 
-    @property
-    def stored_columns(self) -> Columns:
-        return {**self.columns, self.partitioning.name: self.partitioning.kind} if self.partitioning else self.columns
+    def delete(self, partitions: Partitions, matching: Lookup, condition: Column | None = None) -> None:
+        """Remove those rows of the partitions that have a match in the lookup."""
+        if stored := self._table.partitions().intersection(partitions):
+            kept = matching.join(self._table.read(stored), "left_anti", condition)
+            self.add(kept, regroup=not matching.fits_in_memory)
+            self.clear(stored)
 
 
 class Table:
     """A table that is open for writing. Get one from ``Warehouse.open``."""
 
-    def __init__(self, name: str, layout: Layout, staging: Folder):
-        self.spark = staging.spark
+    def __init__(self, name: str, layout: Layout, folder: Folder, staging: Folder):
+        self.spark = folder.spark
         self.name = name
         self.layout = layout
-        self._partitioning = layout.partitioning
+        self._folder = folder
         self._staging = staging
 
-    def scan(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of some partitions, or of all, with their partition column."""
-        rows = self.spark.table(self.name)
-        if partitions is None:
-            return rows
-        name, kind = self._partitioning.name, self._partitioning.kind
-        values = [f"CAST('{value}' AS {kind})" for value in partitions if value is not None]
-        tests = [f"{name} IN ({', '.join(values)})" if values else "false"]
-        if None in partitions:
-            tests.append(f"{name} IS NULL")
-        return rows.where(" OR ".join(tests))
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The declared columns of the rows of some partitions, or of all."""
-        return self.scan(partitions).select(*self.layout.columns)
+        """The rows of some partitions, or of all."""
+        rows, partitioning = self.spark.table(self.name), self.layout.partitioning
+        if partitions is not None:
+            values = [f"CAST('{value}' AS {partitioning.kind})" for value in partitions if value is not None]
+            wanted = f"{partitioning.name} IN ({', '.join(values)})" if values else "false"
+            rows = rows.where(f"{wanted} OR {partitioning.name} IS NULL" if None in partitions else wanted)
+        return rows.select(*self.layout.columns)
 
     def partitions(self) -> set[str | None]:
-        """The partitions that exist, from the catalog."""
-        values = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return {None if value == _NULL_PARTITION else value for value in values}
+        """The partitions that exist. An unpartitioned table with files counts as the null partition."""
+        if self.layout.partitioning:
+            return _partition_values(self._folder.names("*=*"))
+        return {None} if self._folder.names("*.parquet") else set()
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that rows belong in. There is at most one per calendar date."""
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(f"string({self.layout.partitioning.expression})").distinct().collect()}
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Collect additions and removals, and apply them together. If the block fails, nothing changes."""
+        folder = OwnFolder(self._staging, "change")
+        change = Change(self, folder)
+        try:
+            yield change
+        except Exception:
+            folder.discard()
+            raise
+        folder.write_note(_PLAN, json.dumps({"drop": list(change.cleared & self.partitions()), "add": list(change.filled)}))
+        folder.write_note(_READY)
+        self._swap(folder)
+        folder.discard_note(_READY)
+        folder.discard()
+
+    def finish_changes(self) -> None:
+        """Carry out a change that was staged in full but interrupted. Its notes are left in place."""
+        for folder in map(self._staging.child, self._staging.names()):
+            if folder.names(_READY) and not folder.names(_DONE):
+                self._swap(folder)
+                folder.write_note(_DONE)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Repeats are kept."""
-        self._insert(self._arranged(rows), overwrite=False)
+        self.replace(rows, partitions=())
 
-    def append_missing(self, rows: DataFrame, on: Sequence[str]) -> int:
-        """Add the rows whose non-null ``on`` values are not stored yet, and return their number.
-
-        Only the partitions that the rows belong in are searched.
-        """
-        offered = Lookup(rows, on)
-        if offered.count == 0:
-            return 0
-        stored = self.read(self.partitions_of(offered.facts)).select(*on)
-        if offered.fits_in_memory:
-            stored = offered.join(stored, "left_semi")
-        missing = materialize(offered.facts.join(stored.distinct(), list(on), "left_anti"))
-        if count := missing.count():
-            self.append(missing)
-        return count
-
-    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Make ``rows`` the content of some partitions, or of the whole table.
-
-        This is for rows that can be derived again without this table. A partitioned table keeps
-        its old content until all new files are written.
-        """
-        self._overwrite(self._arranged(rows), self._emptied(rows, partitions))
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None, regroup: bool = True) -> None:
+        """Put rows in the place of some partitions, or of the whole table. They may be computed from it."""
+        with self.change() as change:
+            change.add(rows, regroup)
+            change.clear(self.partitions() if partitions is None else partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Like ``replace``, for rows computed from this table, which a torn overwrite would lose.
+    def append_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Add the rows whose non-null ``on`` values are not stored yet. If there are none, no file is added.
 
-        The rows are staged beside the table first. Once they are complete the change is certain:
-        should this process die, ``finish_rewrites`` carries it out when the table is next opened.
+        Only the partitions that the rows belong in are searched.
         """
-        change = OwnFolder(self._staging, "change")
-        try:
-            self._arranged(rows).write.parquet(change.child("rows").path)
-            change.write_note(_EMPTIED, json.dumps(self._emptied(self._staged_rows(change), partitions)))
-        except Exception:
-            change.discard()
-            raise
-        change.write_note(_READY)
-        self._apply(change)
-        change.discard_note(_READY)
-        change.discard()
-
-    def finish_rewrites(self) -> None:
-        """Carry out a rewrite that was staged in full but interrupted. Its staged files are left in place."""
-        for change in map(self._staging.child, self._staging.names()):
-            if change.names(_READY) and not change.names(_APPLIED):
-                self._apply(change)
-                change.write_note(_APPLIED)
+        if self.partitions():
+            offered = Lookup(rows, on)
+            stored = self.read(self.partitions_of(offered.facts)).select(*on)
+            if offered.fits_in_memory:
+                stored = offered.join(stored, "left_semi")
+            rows = offered.facts.join(stored.distinct(), list(on), "left_anti")
+        self.append(rows)
 
     def upsert(self, updates: DataFrame) -> None:
-        """Insert each row or let it replace the one with its key. Updates that break the key are refused."""
+        """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused."""
         key = self.layout.key
-        updates = materialize(conform(updates, self.layout.columns))
-        keys = updates.groupBy(*key).agg((any_null(key) | (F.count("*") > 1)).alias("broken"))
-        broken = dict(keys.groupBy(self._partition_name()).agg(F.count_if("broken")).collect())
-        if total := sum(broken.values()):
-            raise SchemaError(f"{total} null or repeated values of {list(key)} in the updates to {self.layout.name}")
-        if broken:
-            self.rewrite(upsert(self.read(broken.keys()), updates, key), broken.keys())
-
-    def drop_partitions(self, partitions: Partitions) -> None:
-        """Take whole partitions, and their files, out of the table without reading them."""
-        if partitions:
-            values = ("NULL" if value is None else f"'{value}'" for value in partitions)
-            specs = ", ".join(f"PARTITION ({self._partitioning.name} = {value})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-
-    def _partition_name(self) -> Column:
-        return F.expr(f"string({self._partitioning.expression})")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in stored form. Rebalancing gathers each partition into few files, yet splits a large one."""
-        rows = conform(rows, self.layout.columns)
-        if not self._partitioning:
-            return rows
-        name = self._partitioning.name
-        placed = rows.withColumn(name, F.expr(self._partitioning.expression))
-        return placed.hint("rebalance", name).sortWithinPartitions(name, *self.layout.order)
-
-    def _emptied(self, rows: DataFrame, partitions: Partitions | None) -> list[str | None]:
-        """The partitions to be replaced that get no rows. An overwrite would leave them as they are."""
-        stored = self.partitions() if self._partitioning else set()
-        if not stored:
-            return []
-        replaced = stored if partitions is None else stored.intersection(partitions)
-        filled = self.partitions_of(rows)
-        if strays := (filled & stored) - replaced:
-            raise ValueError(f"Rows would overwrite partitions of {self.layout.name} that are to be kept: {strays}")
-        return list(replaced - filled)
-
-    def _staged_rows(self, change: Folder) -> DataFrame:
-        return self.spark.read.schema(ddl(self.layout.stored_columns)).parquet(change.child("rows").path)
-
-    def _apply(self, change: Folder) -> None:
-        self._overwrite(self._staged_rows(change), json.loads(change.read_note(_EMPTIED)))
-
-    def _overwrite(self, rows: DataFrame, emptied: Partitions) -> None:
-        self._insert(rows, overwrite=True)
-        self.drop_partitions(emptied)
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self.name, overwrite=overwrite)
-        # A micro-batch writes through a session of its own, which leaves this one's file list stale.
+        with self.change() as change:
+            keys = change.add(updates).select(*key)
+            if violation := key_violations(keys, key).first():
+                raise SchemaError(f"The updates to {self.layout.name} break its key: {violation.asDict()}")
+            if change.filled & self.partitions():
+                change.delete(change.filled, Lookup(keys, key))
+
+    def _swap(self, staged: Folder) -> None:
+        plan = json.loads(staged.read_note(_PLAN))
+        if plan["drop"] and not staged.names(_DROPPED):
+            if self.layout.partitioning:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(plan['drop']))}")
+            else:
+                self.spark.sql(f"TRUNCATE TABLE {self.name}")
+            staged.write_note(_DROPPED)
+        for name in staged.names("rows-*"):
+            staged.child(name).move_data_to(self._folder)
+        if plan["add"]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specs(plan['add']))}")
         self.spark.catalog.refreshTable(self.name)
+
+    def _specs(self, partitions: Partitions) -> list[str]:
+        values = ("NULL" if value is None else f"'{value}'" for value in partitions)
+        return [f"PARTITION ({self.layout.partitioning.name} = {value})" for value in values]
+
+
+def _partition_values(folders: Iterable[str]) -> set[str | None]:
+    values = (name.partition("=")[2] for name in folders)
+    return {None if value == _NULL_PARTITION else value for value in values}

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from barhouse.schemas import BAR, DAY_KEY, DAY_METRICS, DAY_SUMMARY, TIME, ddl
 from barhouse.scratch import scratch_folder
 from barhouse.sources.folders import Folder
-from barhouse.sources.tables import Layout, Partitioning, Table
+from barhouse.sources.layout import GRAINS, Layout, Partitioning
+from barhouse.sources.tables import Table
 
-BY_DAY = Partitioning("trade_date", "date", "date(ts)")
-BY_QUARTER = Partitioning("quarter", "date", "trunc(trade_date, 'quarter')")
-BY_REQUEST_DATE = Partitioning("request_date", "date", "date(received_at)")
+BY_DAY = Partitioning("ts", "day")
+BY_QUARTER = Partitioning("trade_date", "quarter")
 
 # Where a bar came from and what was done to it. Each is null where it does not apply.
 PROVENANCE = {"loaded_at": TIME, "payload_id": "bigint", "arrival_id": "bigint", "repaired": "boolean"}
@@ -23,39 +23,54 @@ SILVER = Layout("silver", {**DAY_SUMMARY, "bars": "bigint"}, BY_QUARTER, key=DAY
 GOLD = Layout("gold", DAY_METRICS, BY_QUARTER, key=DAY_KEY, order=DAY_KEY)
 LAYERS = (BRONZE, SILVER, GOLD)
 
+_GRAIN_NOTE = "grain.txt"
+
 
 class Warehouse:
     """The tables under one root. The files are the only state, so no lasting metastore is needed.
 
     Opened tables are registered in the session's catalog, and can be queried there as
     ``<database>.<table>``. They are managed tables: dropping one in SQL deletes its files.
+
+    ``grain`` is the shortest period that gets a partition. It is fixed when the first table is made,
+    and is a day by default. A warehouse with little data per day is faster by week or month.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = f"barhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
+        choices = [self.root.read_note(_GRAIN_NOTE)] if self.root.names(_GRAIN_NOTE) else list(GRAINS)
+        self.grain = grain or choices[0]
+        if self.grain not in choices:
+            raise ValueError(f"The grain of {self.root.path} must be one of {choices}, not {grain!r}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, grain: str | None = None) -> "Warehouse":
         """An empty warehouse that lasts until the application ends, for trying out jobs."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), grain)
 
     def has(self, layout: Layout) -> bool:
         return self.root.child(layout.name).exists()
 
     def read(self, layout: Layout) -> DataFrame:
         """A table's rows straight from its files. This changes nothing, so any reader may use it."""
-        reader = self.spark.read.schema(ddl(layout.stored_columns))
+        reader = self.spark.read.schema(ddl(layout.no_finer_than(self.grain).stored_columns))
         return reader.parquet(self.root.child(layout.name).path).select(*layout.columns)
 
     def open(self, layout: Layout) -> Table:
-        """The table, ready for its one writer: created if absent, and with no rewrite left unfinished."""
-        name = f"{self.database}.{layout.name}"
+        """The table, ready for its one writer: created if absent, and with no change left unfinished."""
+        layout = layout.no_finer_than(self.grain)
+        name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
         if not self.spark.catalog.tableExists(name):
-            self._register(name, layout)
-        table = Table(name, layout, self.root.child(f"staging/{layout.name}"))
-        table.finish_rewrites()
+            self._register(name, layout, folder)
+        if layout.partitioning:
+            # Another process may have written the table since this session last did.
+            known = sorted(row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+            if known != folder.names("*=*"):
+                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        table = Table(name, layout, folder, self.root.child(f"staging/{layout.name}"))
+        table.finish_changes()
         return table
 
     def init_layers(self) -> dict[str, bool]:
@@ -85,24 +100,20 @@ class Warehouse:
             .fillna(0, ["bronze_rows", "null_closes", "silver_rows", "gold_rows"])
         )
 
-    def _register(self, name: str, layout: Layout) -> None:
+    def _register(self, name: str, layout: Layout, folder: Folder) -> None:
         """Declare the table, and only then point it at its folder, which may hold data already.
 
         A table declared with a location would be external, and its dropped partitions would keep their files.
         """
-        folder = self.root.child(layout.name)
         partitioned_by = f"PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
-        if partitioned_by and folder.names("*.parquet"):
-            raise ValueError(f"{folder.path} holds files that are not {partitioned_by.lower()}")
+        if partitioned_by and folder.names("[^_.]*") != folder.names(f"{layout.partitioning.name}=*"):
+            raise ValueError(f"{folder.path} holds data that is not {partitioned_by.lower()}")
         folder.create()
+        if not self.root.names(_GRAIN_NOTE):
+            self.root.write_note(_GRAIN_NOTE, self.grain)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root.child('catalog'))}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(layout.stored_columns)}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioned_by}"
-        )
+        self.spark.sql(f"CREATE TABLE {name} ({ddl(layout.stored_columns)}) USING parquet {partitioned_by}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-        if partitioned_by and folder.names("*=*"):
-            self.spark.catalog.recoverPartitions(name)
 
 
 def _quoted(folder: Folder) -> str:

@@ -16,11 +16,11 @@ from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ARCHIVE_ROW, BAR_FIELDS
 from barhouse.scratch import materialize
-from barhouse.sources.tables import Layout, Partitioning
+from barhouse.sources.layout import Layout, Partitioning
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
-CLEANED_ROWS = Layout("cleaned_rows", {**ARCHIVE_ROW, "arrival_id": "bigint"}, Partitioning("arrival_id", "bigint", "arrival_id"))
+CLEANED_ROWS = Layout("cleaned_rows", {**ARCHIVE_ROW, "arrival_id": "bigint"}, Partitioning("arrival_id"))
 FILL_STATE = Layout("fill_state", {**ARCHIVE_ROW, "header_line_no": "bigint", "header": "string"})
 
 
@@ -52,4 +52,4 @@ def fill_arrival(warehouse: Warehouse, lines: DataFrame, arrival_id: int) -> Non
     last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in BAR_FIELDS]
     seen = union_all([rows, unread.select("series", "line_no")])
     advanced = seen.groupBy("series").agg(F.max("line_no").alias("line_no"), *last_values)
-    state_table.rewrite(advanced.join(headers, "series").select(*FILL_STATE.columns))
+    state_table.replace(advanced.join(headers, "series").select(*FILL_STATE.columns))

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
-from barhouse.operators.reloads import covered_days, time_bounds
+from barhouse.operators.reloads import covered_days
 from barhouse.operators.summaries import daily_summary, dated, summary_aggregates
 from barhouse.plans import gold
 from barhouse.plans.loading import apply_reloads
 from barhouse.plans.silver import bars_of_days
 from barhouse.schemas import DAY_KEY, TIME
-from barhouse.sources.tables import Layout, Table
+from barhouse.sources.layout import Layout
+from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
@@ -61,7 +62,7 @@ def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> Non
 
     faults = union_all([blocked.read(), bars.where("close IS NULL").selectExpr("series", "loaded_at AS blocked_since")])
     blocks = Lookup(faults.groupBy("series").agg(F.min("blocked_since").alias("blocked_since")))
-    blocked.rewrite(blocks.facts)
+    blocked.replace(blocks.facts)
 
     def past_gate(rows: DataFrame) -> DataFrame:
         return blocks.join(rows, "left_anti", F.expr("loaded_at >= blocked_since"))
@@ -79,7 +80,7 @@ def _append_once(bronze: Table, bars: DataFrame, arrival_id: int) -> None:
     if stored.where(F.col("arrival_id") == arrival_id).isEmpty():
         bronze.append(bars)
     else:
-        bronze.rewrite(union_all([stored.where(~F.col("arrival_id").eqNullSafe(arrival_id)), bars]), days)
+        bronze.replace(union_all([stored.where(~F.col("arrival_id").eqNullSafe(arrival_id)), bars]), days)
 
 
 def start_reloads(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -92,9 +93,8 @@ def reload_layers(warehouse: Warehouse, batches: DataFrame) -> None:
 
     The days to redo follow from the batches' ranges alone, so a replay redoes the same ones.
     """
-    apply_reloads(warehouse, batches, utc_now())
+    days = Lookup(covered_days(apply_reloads(warehouse, batches, utc_now()), ["series"]), DAY_KEY)
     silver = warehouse.open(SILVER)
-    days = Lookup(covered_days(time_bounds(batches, ["batch_id", "series"]), ["series"]), DAY_KEY)
-    if quarters := silver.partitions_of(days.facts):
-        redone = daily_summary(bars_of_days(warehouse.open(BRONZE), days))
-        silver.rewrite(union_all([days.join(silver.read(quarters), "left_anti"), redone]), quarters)
+    with silver.change() as change:
+        change.add(daily_summary(bars_of_days(warehouse.open(BRONZE), days)))
+        change.delete(silver.partitions_of(days.facts), days)

@@ -16,8 +16,8 @@ from barhouse.operators.quotes import accepted, parse_payloads, parse_quotes, pr
 from barhouse.plans.loading import screen_payloads
 from barhouse.schemas import PRICE, TIME
 from barhouse.scratch import materialize
-from barhouse.sources.tables import Layout, Partitioning
-from barhouse.sources.warehouse import BRONZE, BY_REQUEST_DATE, Warehouse
+from barhouse.sources.layout import Layout, Partitioning
+from barhouse.sources.warehouse import BRONZE, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
 SILENCE = 6 * HOUR
@@ -37,17 +37,19 @@ QUOTE_WINDOWS = Layout(
         "avg_price": "double",
         "volatility_pct": "double",
     },
-    Partitioning("start_date", "date", "date(window_start)"),
+    Partitioning("window_start", "day"),
     key=("series", "window_start"),
 )
 LAST_HEARD = Layout("last_heard", {"series": "string", "last_seen": TIME})
 SILENCES = Layout(
     "silences",
     {"series": "string", "last_seen": TIME, "resumed_at": TIME},
-    Partitioning("month", "date", "trunc(date(last_seen), 'month')"),
+    Partitioning("last_seen", "month"),
     key=("series", "last_seen"),
 )
-TREND_ALERTS = Layout("trend_alerts", {**_QUOTE, "trend": "double", "deviation_pct": "double"}, BY_REQUEST_DATE)
+TREND_ALERTS = Layout(
+    "trend_alerts", {**_QUOTE, "trend": "double", "deviation_pct": "double"}, Partitioning("received_at", "day")
+)
 
 
 def start_ingest(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -76,7 +78,7 @@ def update_board(warehouse: Warehouse, payloads: DataFrame) -> None:
     newest_first = Window.partitionBy("series").orderBy(F.desc("received_at"), F.desc("payload_id"))
     # A quote that is stored already shares its rank with its repeat. Spark applies the cut before the shuffle.
     ranked = union_all([table.read(), priced(parse_quotes(payloads))]).withColumn("position", F.dense_rank().over(newest_first))
-    table.rewrite(ranked.where("position <= 2").distinct())
+    table.replace(ranked.where("position <= 2").distinct())
 
 
 def price_board(warehouse: Warehouse) -> DataFrame:
@@ -143,7 +145,7 @@ def update_silences(warehouse: Warehouse, payloads: DataFrame, limit: int = SILE
     ongoing = latest.where(clock - micros("last_seen") > limit)
     # Silences go first: once ``last_heard`` has moved on, a replay no longer finds the ended ones.
     warehouse.open(SILENCES).upsert(union_all([ended, ongoing]))
-    last_heard.rewrite(latest)
+    last_heard.replace(latest)
 
 
 def start_trend_alerts(
