@@ -43,7 +43,7 @@ def fit(series: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     tries = []
     for seed in range(MOST_STARTS):
-        model = KMeans(k=segments, seed=seed, tol=1e-3, maxIter=300).fit(points)
+        model = KMeans(k=segments, seed=seed, tol=1e-3, maxIter=300, solver="row").fit(points)
         unused = min(segments, distinct) - sum(map(bool, model.summary.clusterSizes))
         tries.append((unused, model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if unused == 0 and model.summary.trainingCost <= ACCEPTED_VARIANCE * variance:

@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRIP_ROWS = 256
 # A variance this small beside the mean square is rounding noise: the values are constant.
 _CONSTANT = 1e-13
+# The last digits of a product depend on the shape of its tile. Without them, equal vectors tie.
+_DECIMALS = 13
 
 
 def correlated(min_days: int, threshold: float, key: tuple, tile: pa.Table) -> pa.Table:
@@ -56,7 +58,7 @@ def nearest(count: int, key: tuple, tile: pa.Table) -> pa.Table:
         candidates = _dense(others, days)[0]
         for start in range(0, len(askers), STRIP_ROWS):
             strip = askers.slice(start, STRIP_ROWS)
-            similarity, rows = _dense(strip, days)[0] @ candidates.T, np.arange(len(strip))
+            similarity, rows = (_dense(strip, days)[0] @ candidates.T).round(_DECIMALS), np.arange(len(strip))
             if askers is others:
                 similarity[rows, start + rows] = -np.inf
             for _ in range(min(count, len(others) - (askers is others))):

@@ -17,7 +17,7 @@ from barhouse.plans.loading import screen_payloads
 from barhouse.schemas import PRICE, TIME
 from barhouse.scratch import materialize
 from barhouse.sources.layout import Layout, Partitioning
-from barhouse.sources.warehouse import BRONZE, Warehouse
+from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
 SILENCE = 6 * HOUR
@@ -149,13 +149,17 @@ def update_silences(warehouse: Warehouse, payloads: DataFrame, limit: int = SILE
 
 
 def start_trend_alerts(
-    payloads: DataFrame, warehouse: Warehouse, progress: Progress, silver: DataFrame, limit_pct: float = ALERT_PCT
+    payloads: DataFrame,
+    warehouse: Warehouse,
+    progress: Progress,
+    silver: DataFrame | None = None,
+    limit_pct: float = ALERT_PCT,
 ) -> StreamingQuery:
     """Append to ``trend_alerts``, once, each quote more than ``limit_pct`` away from its series' trend.
 
-    The trends are taken from ``silver`` when the stream starts.
+    The trends are fixed when the stream starts, from ``silver`` or else the warehouse's own.
     """
-    trends = Lookup(current_trends(silver).where("trend > 0"))
+    trends = Lookup(current_trends(warehouse.read(SILVER) if silver is None else silver).where("trend > 0"))
 
     def alert(rows: DataFrame, _: int) -> None:
         quotes = trends.join(priced(accepted(parse_payloads(rows))))

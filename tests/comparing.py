@@ -1,12 +1,16 @@
-"""Comparing a query's result with its SQL definition, run by DuckDB."""
+"""Looking at results, plans and files, and comparing them with what is expected."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from barhouse.queries.snapshot import TABLES
+from barhouse.sources.layout import Layout
+from barhouse.sources.warehouse import Warehouse
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -29,6 +33,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def data_files(warehouse: Warehouse, layout: Layout) -> dict[str, list[str]]:
+    """The names of the files in each partition folder of a table."""
+    table = warehouse.root.child(layout.name)
+    return {partition: table.child(partition).names("*.parquet") for partition in table.names()}
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order, so that rounding in a double cannot."""
     return [repr(value) for value in row if not isinstance(value, float)], [v for v in row if isinstance(v, float)]
