@@ -35,7 +35,7 @@ def epoch_to_ts(seconds: Column) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """The exact floor of an integer division, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

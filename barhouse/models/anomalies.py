@@ -50,19 +50,16 @@ def score(featured: DataFrame, profiles: DataFrame) -> DataFrame:
 
     A bar of a series without a profile, or without any feature, has no score and is not flagged.
     """
-    distances = []
+    distances = {}
     for name in FEATURES:
         value, low, middle, high = f"f_{name}", *(f"band_{name}[{index}]" for index in range(3))
         tail = f"greatest(if({value} > {middle}, {high} - {middle}, {middle} - {low}), {_RESOLUTION}d)"
-        distances.append(F.expr(f"struct(abs({value} - {middle}) / {tail} AS score, '{name}' AS feature)"))
+        distances[f"d_{name}"] = F.expr(f"abs({value} - {middle}) / {tail}")
+    causes = " ".join(f"WHEN d_{name} THEN '{name}'" for name in FEATURES)
     return (
         Lookup(profiles)
         .join(featured, "left")
-        .withColumn("worst", F.greatest(*distances))
-        .selectExpr(
-            *BAR,
-            "worst.score",
-            "if(worst.score IS NULL, NULL, worst.feature) AS feature",
-            f"coalesce(worst.score > {FLAG_SCORE}, false) AS flagged",
-        )
+        .withColumns(distances)
+        .withColumn("score", F.greatest(*distances))
+        .selectExpr(*BAR, "score", f"CASE score {causes} END AS feature", f"(score > {FLAG_SCORE}) IS TRUE AS flagged")
     )

@@ -1,5 +1,6 @@
 """The market factor: the strongest movement that all series' returns have in common."""
 
+import json
 from functools import partial
 
 import numpy as np
@@ -7,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import matrices
-from barhouse.operators.comovement import unit_vectors
-from barhouse.scratch import materialize
+from barhouse.operators.vectors import ReturnVectors
 
 # Each pass over the vectors explores this many directions at once, which keeps the passes few.
 DIRECTIONS = 32
@@ -22,21 +22,20 @@ def market_factor(returns: DataFrame) -> DataFrame:
     The search runs in the space of dates, whose size the calendar bounds. The vectors, which grow
     with the number of series, stay distributed.
     """
-    vectors = materialize(unit_vectors(returns).drop("norm"))
-    count, first, last = vectors.selectExpr("count(*)", "min(days[0])", "max(element_at(days, -1))").first()
-    if count == 0:
-        return vectors.selectExpr("series", "0L AS days", "0d AS loading", "0d AS explained_share")
-    strength, movement = _leading_movement(vectors, np.arange(first, last + 1))
-
-    weights = F.from_json(F.lit(str((movement / np.sqrt(strength)).tolist())), "array<double>")
-    products = F.zip_with("days", "returns", lambda day, value: F.get(weights, day - first) * value)
-    loadings = vectors.withColumn("loading", F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
+    vectors = ReturnVectors(returns)
+    if vectors.count == 0:
+        return vectors.rows.selectExpr("series", "0L AS days", "0d AS loading", "0d AS explained_share")
+    strength, movement = _leading_movement(vectors.rows, vectors.days)
+
+    weights = F.from_json(F.lit(json.dumps((movement / np.sqrt(strength)).tolist())), "array<double>")
+    products = F.zip_with("days", "returns", lambda day, value: F.get(weights, day - int(vectors.days[0])) * value)
+    loadings = vectors.rows.withColumn("loading", F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
     sign = -1 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1
     return loadings.select(
         "series",
         F.size("days").cast("bigint").alias("days"),
         (F.col("loading") * sign).alias("loading"),
-        F.lit(strength / count).alias("explained_share"),
+        F.lit(strength / vectors.count).alias("explained_share"),
     )
 
 

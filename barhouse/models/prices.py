@@ -25,7 +25,7 @@ _SMALLEST_MOVE, _LARGEST_MOVE = 1e-6, 10.0
 
 def examples(silver: DataFrame) -> DataFrame:
     """The days with a positive price, each with the moves that were known the day before."""
-    recent = F.percentile(F.abs("log_return"), 0.5).over(by_day().rowsBetween(-RECENT_ROWS, -1))
+    recent = F.avg(F.abs("log_return")).over(by_day().rowsBetween(-RECENT_ROWS, -1))
     return (
         log_returns(silver)
         .withColumns({"typical_move": F.greatest(recent, F.lit(_SMALLEST_MOVE)), "last_move": F.lag("log_return").over(by_day())})

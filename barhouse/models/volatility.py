@@ -68,10 +68,13 @@ def fit_warning(training: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(_labelled(training))
 
 
-def warn(days: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Whether each of the ``examples`` was volatile, and the ``probability`` the model gave that."""
-    chance = F.get(vector_to_array(F.col("probability")), 1).alias("probability")
-    return model.transform(_labelled(days)).select(*DAY_KEY, "is_volatile", chance)
+def warn(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Whether each of the ``examples`` was volatile, and the ``probability`` given to that; 0.5 without a model."""
+    days = _labelled(days)
+    if model is None:
+        return days.select(*DAY_KEY, "is_volatile", F.lit(0.5).alias("probability"))
+    chance = F.get(vector_to_array(F.col("probability")), 1)
+    return model.transform(days).select(*DAY_KEY, "is_volatile", chance.alias("probability"))
 
 
 def report_quality(warnings: DataFrame, path: str) -> Row:

@@ -182,14 +182,14 @@ def row_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_manifest(headers: DataFrame, rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per archive, how many lines are left after each step, beside the ``time_bounds`` of its batch."""
-    counts = ["data_lines", "archive_rows", "cleaned_rows", "batch_rows"]
+def load_manifest(headers: DataFrame, counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every archive's number of lines, beside its ``row_counts`` and the ``time_bounds`` of its batch."""
+    numbers = ["data_lines", "archive_rows", "cleaned_rows", "batch_rows"]
     return (
-        headers.join(row_counts(rows), "series", "left")
+        headers.join(counts, "series", "left")
         .join(ranges, "series", "left")
-        .select("series", *counts, "range_start", "range_end")
-        .fillna(0, counts)
+        .select("series", *numbers, "range_start", "range_end")
+        .fillna(0, numbers)
     )
 
 

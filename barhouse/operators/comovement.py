@@ -1,58 +1,30 @@
-"""Which series move together.
+"""Which series move together, by the correlation of their returns on the dates that both have one.
 
-Joining returns on their date would make a row for every pair of series on every day. Instead each
-series becomes one vector, the vectors are dealt into blocks of bounded size, and each *tile* of
-two blocks is compared by matrix products inside one task. Only matches leave the task. The results
-are exact; the arithmetic still grows with the square of the number of series.
+The results are exact. Since every pair has its own set of common dates, no index can rule pairs
+out, and the arithmetic grows with the square of the number of series.
 """
 
-import math
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import matrices
 from barhouse.operators.components import connected_components
-from barhouse.operators.frames import top_rows
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.market import MIN_RETURNS
-from barhouse.operators.ordering import so_far
+from barhouse.operators.vectors import ReturnVectors
 from barhouse.scratch import materialize
 
 MIN_CORRELATION = 0.8
 
-# A block is kept to about this many series times days, which is 64 MB as a dense matrix.
-BLOCK_CELLS = 8_000_000
-LARGEST_BLOCK = 8_192
-FEWEST_BLOCKS = 4
-
-
-def return_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """One row per series with enough returns, not all 0. Its lists hold at most one entry per calendar date."""
-    points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
-    return (
-        returns.groupBy("series")
-        .agg(points.alias("points"), F.expr("sqrt(sum(daily_return * daily_return)) AS norm"))
-        .where((F.size("points") >= min_returns) & (F.col("norm") > 0))
-        .selectExpr("series", "points.day AS days", "points.daily_return AS returns", "norm")
-    )
-
-
-def unit_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Like ``return_vectors``, scaled to length 1."""
-    return return_vectors(returns, min_returns).withColumn("returns", F.expr("transform(returns, value -> value / norm)"))
-
 
 def correlated_pairs(returns: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS) -> DataFrame:
-    """Every pair whose returns, on the dates that both have one, correlate at least as strongly as the threshold."""
-    pairs = _compare_blocks(
-        return_vectors(returns, min_days),
-        lambda key, tile: matrices.correlated(min_days, threshold, key, tile),
+    """Every pair with ``min_days`` common dates that correlates at least as strongly as the threshold."""
+    pairs = ReturnVectors(returns, min_days).compare_all(
+        lambda key, tile: matrices.correlated(min_days, threshold, *matrices.sides(tile, key[:2])),
         "one string, other string, common_days bigint, correlation double",
     )
-    return pairs.selectExpr("least(one, other) AS series_a", "greatest(one, other) AS series_b", "common_days", "correlation")
+    names = ["least(one, other) AS series_a", "greatest(one, other) AS series_b"]
+    return pairs.selectExpr(*names, "common_days", "correlation")
 
 
 def comovement_groups(
@@ -60,53 +32,17 @@ def comovement_groups(
 ) -> DataFrame:
     """Group the given series by chains of correlated pairs. A group is named after its least member."""
     hubs = materialize(
-        _compare_blocks(
-            return_vectors(returns, min_days),
-            lambda key, tile: matrices.linked(min_days, threshold, key, tile),
+        ReturnVectors(returns, min_days).compare_all(
+            lambda key, tile: matrices.linked(min_days, threshold, *matrices.sides(tile, key[:2])),
             "series string, hub string, links bigint",
         )
     )
-    roots = connected_components(hubs.select("series", "hub")).withColumnRenamed("node", "series")
+    roots = connected_components(hubs.select("series", "hub")).toDF("series", "group_name")
+    sizes = Lookup(roots.groupBy("group_name").agg((F.count("*") + 1).alias("group_size")), ["group_name"])
     members = (
         series.join(roots, "series", "left")
         .join(hubs.groupBy("series").agg(F.sum("links").alias("links")), "series", "left")
-        .selectExpr("series", "coalesce(root, series) AS group_name", "coalesce(links, 0) AS links")
-    )
-    sizes = Lookup(members.groupBy("group_name").agg(F.count("*").alias("group_size")), ["group_name"])
-    return sizes.join(members).select("series", "group_name", "group_size", "links")
-
-
-def similar_series(returns: DataFrame, count: int = 5, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Each series' nearest others by the cosine of their returns, a date without a return counting as 0."""
-    candidates = _compare_blocks(
-        unit_vectors(returns, min_returns),
-        lambda key, tile: matrices.nearest(count, key, tile),
-        "series string, neighbour string, similarity double",
-    )
-    nearest = top_rows(candidates, count, ["series"], F.desc("similarity"), "neighbour")
-    return nearest.select("series", "position", "neighbour", "similarity")
-
-
-def _compare_blocks(vectors: DataFrame, compare: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``compare`` to every tile, so that any two vectors meet exactly once.
-
-    Series are dealt out in order of their first day. A tile needs only the days that both its
-    blocks have, so young series are not padded to the length of old ones.
-    """
-    vectors = materialize(vectors.selectExpr("series", "days", "returns", "days[0] AS first_day"))
-    total, span = vectors.selectExpr("count(*)", "coalesce(max(element_at(days, -1)) - min(first_day), 0) + 1").first()
-    size = max(1, min(LARGEST_BLOCK, BLOCK_CELLS // span, math.ceil(total / FEWEST_BLOCKS)))
-    blocks = max(1, math.ceil(total / size))
-
-    # One row per calendar date passes through this window. Series that start together are dealt by hash.
-    older = F.sum("count").over(so_far(Window.orderBy("first_day"))) - F.col("count")
-    cohorts = Lookup(vectors.groupBy("first_day").count().withColumn("older", older), ["first_day"])
-    return (
-        cohorts.join(vectors)
-        .selectExpr("series", "days", "returns", f"int((older + pmod(xxhash64(series), count)) div {size}) AS block")
-        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
-        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
-        .repartition(blocks * (blocks + 1) // 2, "left_block", "right_block")
-        .groupBy("left_block", "right_block")
-        .applyInArrow(compare, schema)
+        .withColumn("group_name", F.coalesce("group_name", "series"))
     )
+    sized = sizes.join(members, "left").fillna({"group_size": 1, "links": 0})
+    return sized.select("series", "group_name", "group_size", "links")

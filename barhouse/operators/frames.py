@@ -39,6 +39,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def lane() -> Column:
+    """A number to salt with that differs even between exact copies: that of the row's input partition.
+
+    A task that is run again after an executor is lost reads the same partition, so unlike with a
+    random salt every row goes the same way again, and none is lost or doubled.
+    """
+    return F.spark_partition_id()
+
+
 def any_null(columns: Iterable[str]) -> Column:
     return reduce(or_, map(F.isnull, columns))
 

@@ -30,7 +30,7 @@ def candles(bars: DataFrame, grains: Mapping[str, int] = CANDLE_GRAINS) -> DataF
     levels = []
     for grain, width in grains.items():
         finer = (
-            finer.groupBy("series", slot("ts", width).alias("slot"))
+            finer.groupBy(slot("ts", width).alias("slot"), "series")
             .agg(
                 opening("open").alias("open"),
                 F.max("high").alias("high"),
@@ -125,7 +125,7 @@ def trailing_stats(bars: DataFrame, hours: int = 24) -> DataFrame:
     between = hourly.select("series", "hour", *_frame_part("between", F.lit(True), whole_hours))
 
     echo = F.col("echo")
-    in_hour = Window.partitionBy("series", "hour")
+    in_hour = Window.partitionBy("hour", "series")
     parts = (
         times.withColumn("echo", F.explode(F.lit([False, True])))
         .withColumn("time", F.col("time") + F.when(echo, hours * HOUR).otherwise(0))
@@ -133,7 +133,7 @@ def trailing_stats(bars: DataFrame, hours: int = 24) -> DataFrame:
         .select("*", *_frame_part("oldest", echo, so_far(in_hour.orderBy(F.desc("time"), "echo"))))
         .where(~echo)
         .select("*", *_frame_part("current", F.lit(True), so_far(in_hour.orderBy("time"))))
-        .join(between, ["series", "hour"])
+        .join(between, ["hour", "series"])
     )
     high, low, volume, count = ([f"{part}_{name}" for part in ("oldest", "between", "current")] for name in _TRAILING)
     # Adding decimals of 38 digits would cost a decimal place; two digits of headroom keep the sum exact.
@@ -154,7 +154,7 @@ def _frame_part(part: str, counts: Column, window: WindowSpec) -> list[Column]:
 
 def realized_volatility(bars: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
     """Per day, the root of the summed squared log moves between the closes of consecutive slots."""
-    slots = dated(bars).where("close > 0").groupBy(*DAY_KEY, slot("ts", width).alias("slot"))
+    slots = dated(bars).where("close > 0").groupBy(slot("ts", width).alias("slot"), *DAY_KEY)
     prices = slots.agg(closing("close").cast("double").alias("price"))
     previous = F.lag("price").over(Window.partitionBy(*DAY_KEY).orderBy("slot"))
     return (

@@ -8,8 +8,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.operators.frames import lane
 from barhouse.scratch import materialize
 
+# Spark holds its threshold against compressed files. The same rows take several times as much in memory.
+MEMORY_PER_FILE_BYTE = 4
 ROWS_PER_SALT = 250_000
 # Bounds the broadcast list of salted keys. A key beyond it has under 0.01% of the rows and is joined unsalted.
 MOST_SALTED_KEYS = 10_000
@@ -18,8 +21,9 @@ MOST_SALTED_KEYS = 10_000
 class Lookup:
     """The smaller side of a join, computed once and measured.
 
-    It is broadcast only if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Beyond that both sides are shuffled, with the rows of hot keys spread over several tasks.
+    It is broadcast only if its measured size is within a limit that follows from
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, with the rows of
+    hot keys spread over several tasks.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ("series",), rows_per_salt: int = ROWS_PER_SALT):
@@ -35,9 +39,8 @@ class Lookup:
             return _equi_join(rows, F.broadcast(self.facts), self.keys, how, condition)
         hot = F.broadcast(self._hot_keys(rows))
         salts = F.coalesce("_salts", F.lit(1))
-        # A salt made from the row survives task retries. Exact copies share one, and as nothing
-        # downstream relies on the salted partitioning, adaptive execution is free to split them.
-        spread = rows.join(hot, self.keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        spread = rows.withColumn("_salt", F.xxhash64(lane(), *rows.columns)).join(hot, self.keys, "left")
+        spread = spread.withColumn("_salt", F.pmod("_salt", salts))
         copied = self.facts.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = _equi_join(spread.drop("_salts"), copied.drop("_salts"), [*self.keys, "_salt"], how, condition)
         return joined.drop("_salt")
@@ -69,4 +72,4 @@ def _row_bytes(rows: DataFrame) -> Column:
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return MEMORY_PER_FILE_BYTE * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

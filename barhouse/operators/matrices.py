@@ -1,11 +1,11 @@
 """The matrix products that tasks carry out on blocks of return vectors.
 
 A block is an Arrow table with ``series`` and the parallel lists ``days`` and ``returns``. Spark
-decides which blocks meet in which task; see ``comovement`` and ``models.factor``.
+decides which blocks meet in which task; see ``vectors``.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +20,28 @@ STRIP_ROWS = 256
 _CONSTANT = 1e-13
 # The last digits of a product depend on the shape of its tile. Without them, equal vectors tie.
 _DECIMALS = 13
+_NEIGHBOURS = pa.schema({"series": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
 
-def correlated(min_days: int, threshold: float, key: tuple, tile: pa.Table) -> pa.Table:
+def sides(tile: pa.Table, numbers: Sequence) -> list[pa.Table]:
+    """A tile's numbered blocks, each in name order. An equal number gives the same object again."""
+    blocks = {number: tile.filter(pc.equal(tile["block"], number)).sort_by("series") for number in set(numbers)}
+    return [blocks[number] for number in numbers]
+
+
+def correlated(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """The pairs of a tile that correlate at least as strongly as the threshold."""
-    left, right = _sides(key, tile)
     parts = zip(*_correlations(left, right, min_days, threshold), strict=True)
     rows, columns, days, correlation = map(np.concatenate, parts)
     one, other = left["series"].take(rows), right["series"].take(columns)
     return pa.table({"one": one, "other": other, "common_days": days, "correlation": correlation})
 
 
-def linked(min_days: int, threshold: float, key: tuple, tile: pa.Table) -> pa.Table:
+def linked(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """Each series that correlates with others in a tile: with how many, and a ``hub`` for all it connects to.
 
     That is all that grouping needs, in one row per series where the pairs could be millions.
     """
-    left, right = _sides(key, tile)
     names = left["series"] if left is right else pa.concat_tables([left, right])["series"]
     links, hub = np.zeros(len(names), np.int64), np.arange(len(names))
     for rows, columns, _, _ in _correlations(left, right, min_days, threshold):
@@ -49,23 +54,43 @@ def linked(min_days: int, threshold: float, key: tuple, tile: pa.Table) -> pa.Ta
     return pa.table({"series": names, "hub": names.take(hub), "links": links}).filter(links > 0)
 
 
-def nearest(count: int, key: tuple, tile: pa.Table) -> pa.Table:
-    """For each unit vector in a tile, the ``count`` most similar ones of the opposite block."""
-    left, right = _sides(key, tile)
-    days = np.intersect1d(_days(left), _days(right))
-    found = [pa.schema({"series": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}).empty_table()]
-    for askers, others in [(left, left)] if left is right else [(left, right), (right, left)]:
-        candidates = _dense(others, days)[0]
-        for start in range(0, len(askers), STRIP_ROWS):
-            strip = askers.slice(start, STRIP_ROWS)
-            similarity, rows = (_dense(strip, days)[0] @ candidates.T).round(_DECIMALS), np.arange(len(strip))
-            if askers is others:
-                similarity[rows, start + rows] = -np.inf
-            for _ in range(min(count, len(others) - (askers is others))):
-                best = similarity.argmax(axis=1)
-                found.append(pa.table([strip["series"], others["series"].take(best), similarity[rows, best]], found[0].schema))
-                similarity[rows, best] = -np.inf
-    return pa.concat_tables(found)
+def nearest(count: int, askers: pa.Table, others: pa.Table) -> pa.Table:
+    """For each of the askers, the ``count`` most similar of the others, itself excepted."""
+    found = [_NEIGHBOURS.empty_table()]
+    for strip, similarity in _cosines(askers, others):
+        rows = np.arange(len(strip))
+        itself = np.asarray(pc.index_in(strip["series"], others["series"]).fill_null(-1))
+        similarity[rows[itself >= 0], itself[itself >= 0]] = -np.inf
+        for _ in range(min(count, len(others))):
+            best = similarity.argmax(axis=1)
+            picks = pa.table([strip["series"], others["series"].take(best), similarity[rows, best]], _NEIGHBOURS)
+            found.append(picks.filter(pc.is_finite(picks["similarity"])))
+            similarity[rows, best] = -np.inf
+    return pa.concat_tables(found).combine_chunks()
+
+
+def nearest_both_ways(count: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    found = nearest(count, left, right)
+    return found if left is right else pa.concat_tables([found, nearest(count, right, left)])
+
+
+def with_cells(count: int, pivots: pa.Table, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``cells``: the numbers of each vector's ``count`` nearest pivots, nearest first."""
+    for block in blocks:
+        for strip, similarity in _cosines(block, pivots):
+            yield strip.append_column("cells", pa.array(list(np.argsort(-similarity, kind="stable")[:, :count])))
+
+
+def trial_search(
+    count: int, trial: pa.Table, pivots: pa.Table, blocks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The trial series' nearest in each block, with the ``depth`` of cells they must search to find them."""
+    depths = np.vstack([np.argsort(-part, kind="stable").argsort() + 1 for _, part in _cosines(trial, pivots)])
+    for block in blocks:
+        homes = np.concatenate([part.argmax(axis=1) for _, part in _cosines(block, pivots)])
+        found = nearest(count, trial, block)
+        askers, neighbours = pc.index_in(found["series"], trial["series"]), pc.index_in(found["neighbour"], block["series"])
+        yield from found.append_column("depth", [depths[askers, homes[neighbours]]]).to_batches()
 
 
 def gram_product(days: np.ndarray, basis: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,19 +103,13 @@ def gram_product(days: np.ndarray, basis: np.ndarray, blocks: Iterator[pa.Record
     yield pa.record_batch({"cell": np.arange(total.size), "share": total.ravel()})
 
 
-def _sides(key: tuple, tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """A tile's two blocks in name order; on the diagonal, the same object twice."""
-    blocks = {number: tile.filter(pc.equal(tile["block"], number)).sort_by("series") for number in key}
-    return blocks[key[0]], blocks[key[1]]
-
-
-def _days(block: pa.Table) -> np.ndarray:
-    return np.asarray(pc.list_flatten(block["days"]))
+def _common_days(left: pa.Table, right: pa.Table) -> np.ndarray:
+    return np.intersect1d(*(pc.unique(pc.list_flatten(block["days"])) for block in (left, right)))
 
 
 def _dense(block: pa.Table, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The returns on the given sorted days, 0 where there is none, and a 0/1 matrix of where there is one."""
-    own_days = _days(block)
+    own_days = np.asarray(pc.list_flatten(block["days"]))
     wanted = np.isin(own_days, days)
     rows = np.repeat(np.arange(len(block)), np.asarray(pc.list_value_length(block["days"])))
     cells = rows[wanted], np.searchsorted(days, own_days[wanted])
@@ -99,16 +118,27 @@ def _dense(block: pa.Table, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values, present
 
 
+def _cosines(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each strip of the left unit vectors, with its similarities to all the right ones."""
+    days = _common_days(left, right)
+    columns = _dense(right, days)[0].T
+    for start in range(0, len(left), STRIP_ROWS):
+        strip = left.slice(start, STRIP_ROWS)
+        yield strip, (_dense(strip, days)[0] @ columns).round(_DECIMALS)
+
+
 def _correlations(left: pa.Table, right: pa.Table, min_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Strip by strip, the row, column, common days and Pearson correlation of the pairs that qualify.
 
     Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common.
     """
-    days = np.intersect1d(_days(left), _days(right))
-    y, has_y = (matrix.T for matrix in _dense(right, days))
-    y_squared = y * y
+    days = _common_days(left, right)
+    values, present = _dense(right, days)
+    squares = values * values
     for start in range(0, max(len(left), 1), STRIP_ROWS):
+        skipped = start if left is right else 0
         x, has_x = _dense(left.slice(start, STRIP_ROWS), days)
+        y, has_y, y_squared = (matrix[skipped:].T for matrix in (values, present, squares))
         count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
         square_x, square_y = count * ((x * x) @ has_y), count * (has_x @ y_squared)
         spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
@@ -116,5 +146,5 @@ def _correlations(left: pa.Table, right: pa.Table, min_days: int, threshold: flo
             correlation = (count * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
         varies = (spread_x > _CONSTANT * square_x) & (spread_y > _CONSTANT * square_y)
         qualifies = varies & (count >= min_days) & (correlation >= threshold)
-        pairs = np.nonzero(np.triu(qualifies, start + 1) if left is right else qualifies)
-        yield pairs[0] + start, pairs[1], count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
+        pairs = np.nonzero(np.triu(qualifies, 1) if left is right else qualifies)
+        yield pairs[0] + start, pairs[1] + skipped, count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)

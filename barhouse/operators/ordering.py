@@ -82,7 +82,7 @@ class Ordering:
         newest = Lookup(reaching.where(F.col("_later") < count), [*self.keys, "_chunk"]).join(self._chunked(rows))
         if fill:
             newest = self.forward_fill(newest, fill, history=rows)
-        backwards = Window.partitionBy(*self.keys, "_chunk").orderBy(*map(F.desc, self.order))
+        backwards = self._whole_chunk().orderBy(*map(F.desc, self.order))
         numbered = newest.withColumn("from_end", F.col("_later").cast("int") + F.row_number().over(backwards))
         return numbered.where(F.col("from_end") <= count).drop("_chunk", "_later")
 
@@ -93,7 +93,7 @@ class Ordering:
         its first and last piece meet those of the key's other chunks, to be joined up.
         """
         inside = self._inside_chunk()
-        whole_chunk = Window.partitionBy(*self.keys, "_chunk")
+        whole_chunk = self._whole_chunk()
         piece = F.col("_piece")
         is_inner = (piece > F.min(piece).over(whole_chunk)) & (piece < F.max(piece).over(whole_chunk))
         pieces = (
@@ -131,8 +131,12 @@ class Ordering:
         result = union_all([self._chunked(rows), seeds]).withColumns(windowed).where(F.isnotnull(self.order[0]))
         return result if "_chunk" in rows.columns else result.drop("_chunk")
 
+    def _whole_chunk(self) -> WindowSpec:
+        # The chunk comes first because sorting is fastest when the first column tells most rows apart.
+        return Window.partitionBy("_chunk", *self.keys)
+
     def _inside_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_chunk").orderBy(*map(F.asc_nulls_first, self.order))
+        return self._whole_chunk().orderBy(*map(F.asc_nulls_first, self.order))
 
     def _across_chunks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_chunk")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import so_far
+from barhouse.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
 LARGEST_SORTED_GROUP = 100_000
@@ -39,7 +40,8 @@ def with_group_quantiles(
     if large.count == 0:
         return analysis(rows, partial(_by_sorting, keys))
     small_groups = analysis(large.join(rows, "left_anti"), partial(_by_sorting, keys))
-    return small_groups.unionByName(analysis(large.join(rows, "left_semi"), partial(_by_narrowing, keys)))
+    large_groups = analysis(materialize(large.join(rows, "left_semi")), partial(_by_narrowing, keys))
+    return small_groups.unionByName(large_groups)
 
 
 def _rank(count: Column, quantile: Fraction) -> Column:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from barhouse.functions import strict_json
 from barhouse.functions.numbers import exact_decimal
 from barhouse.functions.prices import percent
-from barhouse.functions.times import DAY, MINUTE, micros, slot
+from barhouse.functions.times import DAY, MINUTE, from_micros, micros, slot
 from barhouse.operators.frames import any_null, computed_once, union_all
 from barhouse.operators.ordering import Ordering, by_time
 from barhouse.schemas import BAR, PRICE, VOLUME
+from barhouse.scratch import materialize
 
 FIRST_ERROR_STATUS = 400
 
@@ -143,13 +144,15 @@ def compare_with_bars(quotes: DataFrame, bars: DataFrame, tolerance: int = DAY)
     Quotes and closes are merged into one timeline, along which the closes are carried forward.
     That takes a sort, where a range join would pair every quote with a whole day of bars.
     """
+    asked = materialize(quotes.selectExpr("payload_id", "series", "received_at AS ts", "price", "false AS is_bar"))
+    first, last = asked.agg(F.min(micros("ts")) - tolerance, F.max(micros("ts"))).first()
+    in_reach = F.col("ts").between(*(from_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
     closes = (
-        bars.where("ts IS NOT NULL AND close IS NOT NULL")
+        bars.where(in_reach & F.isnotnull("close"))
         .groupBy("series", "ts")
         .agg(F.max("close").alias("bar_close"))
         .selectExpr("*", "ts AS bar_ts", "true AS is_bar")
     )
-    asked = quotes.selectExpr("payload_id", "series", "received_at AS ts", "price", "false AS is_bar")
     timeline = by_time("is_bar").last_known(union_all([asked, closes]), ["bar_ts", "bar_close"])
     recent = micros("ts") - micros("last_bar_ts") <= tolerance
     matched = timeline.where("NOT is_bar").select(

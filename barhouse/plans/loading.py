@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant
 from barhouse.operators import archives, quotes, reloads
 from barhouse.operators.lookup import Lookup
@@ -42,8 +43,11 @@ UNDATED_RELOADS = Layout("undated_reloads", RELOAD_BAR)
 def quarantine_archives(warehouse: Warehouse, headers: DataFrame, parsed: DataFrame) -> None:
     """Record the archives with an unsound header, and the bad lines of the others."""
     refused = headers.where("verdict != 'sound'").select(*REFUSED_ARCHIVES.columns)
-    warehouse.open(REFUSED_ARCHIVES).replace(refused)
-    warehouse.open(BAD_LINES).replace(archives.bad_lines(parsed))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.open(REFUSED_ARCHIVES).replace(refused),
+        lambda: warehouse.open(BAD_LINES).replace(archives.bad_lines(parsed)),
+    )
 
 
 def load_archives(
@@ -55,10 +59,14 @@ def load_archives(
     """
     headers = materialize(archives.check_headers(archives.first_lines(lines)))
     with spilled(archives.parse_lines(lines, headers)) as parsed:
-        quarantine_archives(warehouse, headers, parsed)
         rows = archives.archive_rows(parsed)
-        ranges = replace_range(warehouse, archives.clean_rows(rows, tail).select(*BAR), run_time)
-        warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers, rows, ranges))
+        ranges, counts, _ = concurrently(
+            warehouse.spark,
+            lambda: replace_range(warehouse, archives.clean_rows(rows, tail).select(*BAR), run_time),
+            lambda: materialize(archives.row_counts(rows)),
+            lambda: quarantine_archives(warehouse, headers, parsed),
+        )
+    warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers, counts, ranges))
 
 
 def replace_range(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> DataFrame:
@@ -101,7 +109,12 @@ def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     return quotes.accepted(members)
 
 
-def load_quotes(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) -> None:
+def append_quotes(warehouse: Warehouse, screened: DataFrame, run_time: datetime) -> None:
     """Append each quote whose series has no bar at that time yet. Without any, bronze is not touched."""
-    bars = quotes.quotes_to_bars(screen_payloads(warehouse, payloads)).withColumn("loaded_at", instant(run_time))
+    bars = quotes.quotes_to_bars(screened).withColumn("loaded_at", instant(run_time))
     warehouse.open(BRONZE).append_missing(bars, ["series", "ts"])
+
+
+def load_quotes(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) -> None:
+    """Screen landed replies and append their new quotes."""
+    append_quotes(warehouse, screen_payloads(warehouse, payloads), run_time)

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant, utc_now
 from barhouse.operators.archives import BATCH_ROWS
 from barhouse.operators.upkeep import RETENTION_DAYS
@@ -53,12 +54,21 @@ def run_nightly(
     options = options or RunOptions()
     warehouse = Warehouse(spark, root)
     task = _Run("nightly", warehouse, run_time, options).task
+
+    @task("archives")
+    def load_archives() -> None:
+        loading.load_archives(warehouse, options.archive_reader(spark, archives), run_time, options.batch_rows)
+
+    @task("payloads")
+    def screen_payloads() -> DataFrame:
+        return loading.screen_payloads(warehouse, read_payloads(spark, payloads))
+
     with task("init"):
         warehouse.init_layers()
-    with task("archives"):
-        loading.load_archives(warehouse, options.archive_reader(spark, archives), run_time, options.batch_rows)
+    _, quotes = concurrently(spark, load_archives, screen_payloads)
+    # Quotes go in after the archives, whose ranges would otherwise delete them again.
     with task("quotes"):
-        loading.load_quotes(warehouse, read_payloads(spark, payloads), run_time)
+        loading.append_quotes(warehouse, quotes, run_time)
     with task("gate"):
         blocked = bronze.run_gate(warehouse, options.strict_gate)
     with task("silver"):

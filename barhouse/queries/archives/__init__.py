@@ -14,9 +14,8 @@ from barhouse.sources.warehouse import BRONZE, Warehouse
 
 def archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after each archive's newest cleaned rows have replaced their time range."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.restore(BRONZE)
-    loading.load_archives(warehouse, read_bundles(spark, snapshot.land("archive_lines")), RUN_TIME)
+    warehouse, files = Snapshot(spark, folder).prepare([BRONZE], "archive_lines")
+    loading.load_archives(warehouse, read_bundles(spark, files), RUN_TIME)
     return warehouse.read(BRONZE).select(*BAR)
 
 
@@ -52,7 +51,8 @@ def archive_load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     lines = Snapshot(spark, folder)["archive_lines"]
     headers = materialize(archives.check_headers(archives.first_lines(lines)))
     rows = materialize(archives.archive_rows(archives.parse_lines(lines, headers)))
-    return archives.load_manifest(headers, rows, time_bounds(archives.clean_rows(rows, archives.BATCH_ROWS)))
+    batch = archives.clean_rows(rows, archives.BATCH_ROWS)
+    return archives.load_manifest(headers, archives.row_counts(rows), time_bounds(batch))
 
 
 def archive_tail_preview(spark: SparkSession, folder: str, rows: int = 100) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.models import factor
-from barhouse.operators import comovement, market
+from barhouse.operators import comovement, market, neighbours
 from barhouse.queries.snapshot import Snapshot
 
 
@@ -40,7 +40,7 @@ def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_series(spark: SparkSession, folder: str) -> DataFrame:
     """For each series, the five others whose returns are most alike."""
-    return comovement.similar_series(_returns(spark, folder))
+    return neighbours.similar_series(_returns(spark, folder))
 
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:

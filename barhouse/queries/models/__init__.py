@@ -25,7 +25,9 @@ def volatile_day_classifier(spark: SparkSession, folder: str, holdout_start: dat
 
     The model's quality on those days is logged, and stored beside the model.
     """
-    training, held_out = _split(materialize(volatility.examples(Snapshot(spark, folder)["silver_days"])), holdout_start)
+    training, held_out = _split(volatility.examples(Snapshot(spark, folder)["silver_days"]), holdout_start)
+    if training.isEmpty():
+        return volatility.warn(held_out, model=None)
     home = scratch_folder(spark, "model")
     volatility.fit_warning(training).save(f"{home}/fit")
     warnings = volatility.warn(held_out, LogisticRegressionModel.load(f"{home}/fit"))
@@ -57,7 +59,7 @@ def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
-    held_out = F.col("trade_date") >= F.lit(holdout_start)
+    examples, held_out = materialize(examples), F.col("trade_date") >= F.lit(holdout_start)
     return examples.where(~held_out), examples.where(held_out)
 
 

@@ -14,9 +14,8 @@ from barhouse.sources.warehouse import BRONZE
 
 def live_quote_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the landed replies' new quotes have been appended."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.restore(BRONZE)
-    loading.load_quotes(warehouse, read_payloads(spark, snapshot.land("quote_payloads")), RUN_TIME)
+    warehouse, files = Snapshot(spark, folder).prepare([BRONZE], "quote_payloads")
+    loading.load_quotes(warehouse, read_payloads(spark, files), RUN_TIME)
     return warehouse.read(BRONZE).select(*BAR)
 
 

@@ -25,18 +25,14 @@ class DrillStop(RuntimeError):
 
 def nightly_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Gold after the scheduled run has loaded the archives and quotes into the stored layers."""
-    snapshot = Snapshot(spark, folder)
-    root = snapshot.restore(BRONZE, SILVER).root.path
-    archives, payloads = snapshot.land("archive_lines"), snapshot.land("quote_payloads")
-    return run_nightly(spark, archives, payloads, root, run_time, _FROM_BUNDLES).read(GOLD)
+    warehouse, *inputs = Snapshot(spark, folder).prepare([BRONZE, SILVER], "archive_lines", "quote_payloads")
+    return run_nightly(spark, *inputs, warehouse.root.path, run_time, _FROM_BUNDLES).read(GOLD)
 
 
 def nightly_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Restart drill: what the layers hold after the run fails before gold, is restarted, and is repeated."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.restore(BRONZE, SILVER)
-    archives, payloads = snapshot.land("archive_lines"), snapshot.land("quote_payloads")
-    run = partial(run_nightly, spark, archives, payloads, warehouse.root.path, run_time)
+    warehouse, *inputs = Snapshot(spark, folder).prepare([BRONZE, SILVER], "archive_lines", "quote_payloads")
+    run = partial(run_nightly, spark, *inputs, warehouse.root.path, run_time)
     with suppress(DrillStop):
         run(replace(_FROM_BUNDLES, before_task=_stop_before_gold))
     run(_FROM_BUNDLES)

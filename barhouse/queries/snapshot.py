@@ -1,8 +1,10 @@
 """A folder of exported tables, and the means to rehearse jobs on it."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse import schemas
+from barhouse.concurrency import concurrently
 from barhouse.scratch import scratch_folder
 from barhouse.sources import archives, landing
 from barhouse.sources.folders import Folder
@@ -20,8 +23,8 @@ from barhouse.streaming.arrivals import Progress
 # The time at which rehearsed jobs run, unless they are given another.
 RUN_TIME = datetime(2024, 3, 31, 12)
 ARRIVALS = 3
-# In a smaller snapshot a day would not fill a file, so its warehouses are partitioned by month.
-DAILY_GRAIN_BYTES = 4 * 1024**3
+# The grain of a scratch warehouse, by the least size of the exported bars that fills its partitions.
+GRAIN_FROM_BYTES = {"day": 2 * 1024**3, "week": 64 * 1024**2, "month": 0}
 
 TABLES = {
     "archive_lines": schemas.ARCHIVE_LINE,
@@ -53,14 +56,18 @@ class Snapshot:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._path(table))
 
     def restore(self, *layers: Layout) -> Warehouse:
         """A scratch warehouse that is empty but for the given layers, which hold their exported rows."""
-        grain = "day" if Folder(self.spark, self.folder).size() >= DAILY_GRAIN_BYTES else "month"
+        bars = Folder(self.spark, self._path("bronze_bars"))
+        size = bars.size() if bars.exists() else 0
+        grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
         warehouse = Warehouse.scratch(self.spark, grain)
-        for layout in layers:
-            warehouse.open(layout).append(self[_EXPORT_OF_LAYER[layout.name]])
+        tables = {warehouse.open(layout): self[_EXPORT_OF_LAYER[layout.name]] for layout in layers}
+        # With weeks or months there are so few partitions that every task can write to all of them.
+        fills = (partial(table.append, rows, regroup=grain == "day") for table, rows in tables.items())
+        concurrently(self.spark, *fills)
         return warehouse
 
     def land(self, table: str) -> str:
@@ -70,6 +77,10 @@ class Snapshot:
         write(self[table], path)
         return path
 
+    def prepare(self, layers: Sequence[Layout], *inputs: str) -> list:
+        """``restore`` the layers and ``land`` the inputs at once. Gives the warehouse, then each input's folder."""
+        return concurrently(self.spark, partial(self.restore, *layers), *(partial(self.land, name) for name in inputs))
+
     def replay(self, table: str, order: Column, start: StartStream, warehouse: Warehouse | None = None) -> Warehouse:
         """Feed an input to a streaming job in several arrivals, and return the warehouse it wrote.
 
@@ -78,11 +89,20 @@ class Snapshot:
         """
         write, stream = _FILES[table]
         warehouse = warehouse or self.restore()
-        path = scratch_folder(self.spark, "landing")
-        progress = Progress(scratch_folder(self.spark, "progress"))
+        home = Folder(self.spark, scratch_folder(self.spark, "replay"))
+        landed, progress = home.child("landed"), Progress(home.child("progress").path)
         rows = self[table].withColumn("_order", order.cast("double"))
         cuts = rows.approxQuantile("_order", [n / ARRIVALS for n in range(1, ARRIVALS)], 0.01)
-        for after, through in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-            write(rows.where((F.col("_order") > after) & (F.col("_order") <= through)).drop("_order"), path)
-            start(stream(self.spark, path), warehouse, progress).awaitTermination()
+        arrivals = {
+            home.child(f"arrival-{number}"): rows.where((F.col("_order") > after) & (F.col("_order") <= through))
+            for number, (after, through) in enumerate(pairwise([-math.inf, *sorted(set(cuts)), math.inf]))
+        }
+        concurrently(self.spark, *(partial(write, part.drop("_order"), to.path) for to, part in arrivals.items()))
+        landed.create()
+        for arrival in arrivals:
+            arrival.move_data_to(landed)
+            start(stream(self.spark, landed.path), warehouse, progress).awaitTermination()
         return warehouse
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

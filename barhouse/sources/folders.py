@@ -1,9 +1,13 @@
 """Folders on any file system that Spark can read: local, HDFS or an object store."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The names that Spark reads as data. Others are markers and checksums.
+DATA = "[^_.]*"
+
 
 class Folder:
     """A folder that can be listed and added to. It deliberately offers no way to delete."""
@@ -17,7 +21,9 @@ class Folder:
         self.path: str = self._location.toString()
 
     def child(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child._location, child.path = self._entry(name), f"{self.path}/{name}"
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -35,11 +41,13 @@ class Folder:
 
     def move_data_to(self, target: "Folder") -> None:
         """Add the data files and their subfolders to another folder. Nothing there is overwritten."""
-        for name in self.names("[^_.]*"):
-            if self._files.isDirectory(target._entry(name)):
+        taken = set(target.names())
+        for name in self.names(DATA):
+            if name not in taken:
+                if not self._files.rename(self._entry(name), target._entry(name)):
+                    raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+            elif self._files.isDirectory(self._entry(name)):
                 self.child(name).move_data_to(target.child(name))
-            elif not self._files.exists(target._entry(name)) and not self._files.rename(self._entry(name), target._entry(name)):
-                raise OSError(f"Could not move {name} from {self.path} to {target.path}")
 
     def write_note(self, name: str, text: str = "") -> None:
         """Write a small text file."""

@@ -6,11 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.frames import conform
+from barhouse.operators.frames import conform, lane
 from barhouse.schemas import Columns
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
+# Spark splits a date by its compressed size, which understates a mass of copies. Lanes split those too.
+_LANES = 4
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -37,13 +40,12 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds. ``key`` is unique and not null; files are sorted by ``order``."""
+    """What a table holds. Its ``key``, if it has one, is unique and not null."""
 
     name: str
     columns: Columns
     partitioning: Partitioning | None = None
     key: Sequence[str] = ()
-    order: Sequence[str] = ()
 
     @property
     def stored_columns(self) -> Columns:
@@ -56,14 +58,15 @@ class Layout:
         return replace(self, partitioning=replace(self.partitioning, grain=coarser))
 
     def arrange(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        """Rows in the form and order in which they are written.
+        """Rows in the form in which they are written.
 
-        Regrouping gathers each partition into few files, yet splits a large one between tasks. Rows
+        Regrouping gathers each date into few files, yet splits a large one between tasks. Rows
         that come from the table's own files without a shuffle do not need it.
         """
-        rows = conform(rows, self.columns)
-        if self.partitioning is None:
+        rows, partitioning = conform(rows, self.columns), self.partitioning
+        if partitioning is None or partitioning.grain is None:
             return rows
-        name = self.partitioning.name
-        rows = rows.withColumn(name, F.expr(self.partitioning.expression))
-        return (rows.hint("rebalance", name) if regroup else rows).sortWithinPartitions(name, *self.order)
+        if regroup:
+            groups = {"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES}
+            rows = rows.withColumns(groups).hint("rebalance", *groups)
+        return rows.selectExpr(*self.columns, f"{partitioning.expression} AS {partitioning.name}")

@@ -109,9 +109,9 @@ class Table:
                 self._swap(folder)
                 folder.write_note(_DONE)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows, matching columns by name. Repeats are kept."""
-        self.replace(rows, partitions=())
+        self.replace(rows, (), regroup)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, regroup: bool = True) -> None:
         """Put rows in the place of some partitions, or of the whole table. They may be computed from it."""
@@ -150,6 +150,7 @@ class Table:
             else:
                 self.spark.sql(f"TRUNCATE TABLE {self.name}")
             staged.write_note(_DROPPED)
+        self._folder.create()
         for name in staged.names("rows-*"):
             staged.child(name).move_data_to(self._folder)
         if plan["add"]:

@@ -1,13 +1,14 @@
 """The warehouse: a root folder with one Parquet table in each subfolder."""
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.schemas import BAR, DAY_KEY, DAY_METRICS, DAY_SUMMARY, TIME, ddl
 from barhouse.scratch import scratch_folder
-from barhouse.sources.folders import Folder
+from barhouse.sources.folders import DATA, Folder
 from barhouse.sources.layout import GRAINS, Layout, Partitioning
 from barhouse.sources.tables import Table
 
@@ -17,10 +18,10 @@ BY_QUARTER = Partitioning("trade_date", "quarter")
 # Where a bar came from and what was done to it. Each is null where it does not apply.
 PROVENANCE = {"loaded_at": TIME, "payload_id": "bigint", "arrival_id": "bigint", "repaired": "boolean"}
 
-BRONZE = Layout("bronze", {**BAR, **PROVENANCE}, BY_DAY, order=("series", "ts"))
+BRONZE = Layout("bronze", {**BAR, **PROVENANCE}, BY_DAY)
 # ``bars`` is null for a day that was imported or restated instead of summarised here.
-SILVER = Layout("silver", {**DAY_SUMMARY, "bars": "bigint"}, BY_QUARTER, key=DAY_KEY, order=DAY_KEY)
-GOLD = Layout("gold", DAY_METRICS, BY_QUARTER, key=DAY_KEY, order=DAY_KEY)
+SILVER = Layout("silver", {**DAY_SUMMARY, "bars": "bigint"}, BY_QUARTER, key=DAY_KEY)
+GOLD = Layout("gold", DAY_METRICS, BY_QUARTER, key=DAY_KEY)
 LAYERS = (BRONZE, SILVER, GOLD)
 
 _GRAIN_NOTE = "grain.txt"
@@ -40,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = f"barhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
+        self._registering = threading.Lock()
         choices = [self.root.read_note(_GRAIN_NOTE)] if self.root.names(_GRAIN_NOTE) else list(GRAINS)
         self.grain = grain or choices[0]
         if self.grain not in choices:
@@ -62,10 +64,12 @@ class Warehouse:
         """The table, ready for its one writer: created if absent, and with no change left unfinished."""
         layout = layout.no_finer_than(self.grain)
         name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
-        if not self.spark.catalog.tableExists(name):
-            self._register(name, layout, folder)
+        with self._registering:
+            if not self.spark.catalog.tableExists(name):
+                self._register(name, layout, folder)
+        # Another process may have written the table since this session last did.
+        self.spark.catalog.refreshTable(name)
         if layout.partitioning:
-            # Another process may have written the table since this session last did.
             known = sorted(row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
             if known != folder.names("*=*"):
                 self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
@@ -106,7 +110,7 @@ class Warehouse:
         A table declared with a location would be external, and its dropped partitions would keep their files.
         """
         partitioned_by = f"PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
-        if partitioned_by and folder.names("[^_.]*") != folder.names(f"{layout.partitioning.name}=*"):
+        if partitioned_by and folder.names(DATA) != folder.names(f"{layout.partitioning.name}=*"):
             raise ValueError(f"{folder.path} holds data that is not {partitioned_by.lower()}")
         folder.create()
         if not self.root.names(_GRAIN_NOTE):

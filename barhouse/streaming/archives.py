@@ -35,7 +35,7 @@ def fill_arrival(warehouse: Warehouse, lines: DataFrame, arrival_id: int) -> Non
     The state is written last. A replay before that overwrites the arrival's own partition, and
     one after that finds no unread line.
     """
-    state_table = warehouse.open(FILL_STATE)
+    output, state_table = warehouse.open(CLEANED_ROWS), warehouse.open(FILL_STATE)
     state = state_table.read()
     read_so_far = Lookup(state.selectExpr("series", "line_no AS read_through"))
     unread = materialize(read_so_far.join(lines, "left_anti", F.expr("line_no <= read_through")))
@@ -47,7 +47,7 @@ def fill_arrival(warehouse: Warehouse, lines: DataFrame, arrival_id: int) -> Non
     # The last values lead each series as a row of their own. It has no width, so cleaning drops it.
     rows = materialize(union_all([state.select(*ARCHIVE_ROW), archive_rows(parse_lines(unread, headers))]))
     cleaned = clean_rows(rows).select(*ARCHIVE_ROW, F.lit(arrival_id).alias("arrival_id"))
-    warehouse.open(CLEANED_ROWS).replace(cleaned, [str(arrival_id)])
+    output.replace(cleaned, [str(arrival_id)])
 
     last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in BAR_FIELDS]
     seen = union_all([rows, unread.select("series", "line_no")])

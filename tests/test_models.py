@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 
 from barhouse.models import anomalies, factor, regimes, segments, volatility
-from barhouse.operators import comovement, matrices, sketches
+from barhouse.operators import comovement, matrices, neighbours, sketches, vectors
 from barhouse.operators.market import daily_returns
 from barhouse.queries import market, models
 from tests.building import at, bar, bars, day, days, frame, history, on, values
 
+RETURNS = {"series": "string", "trade_date": "date", "daily_return": "double"}
+
 
 @pytest.fixture(scope="module")
 def folder(snapshots) -> str:
@@ -48,7 +50,7 @@ def noise(spark):
     matrix[source.random(matrix.shape) < 0.3] = np.nan
     wide = pd.DataFrame(matrix, [on("01-01") + timedelta(n) for n in range(70)], [f"s{n:02}" for n in range(90)])
     rows = [{"trade_date": date, "series": series, "daily_return": value} for (date, series), value in wide.stack().dropna().items()]
-    return frame({"series": "string", "trade_date": "date", "daily_return": "double"}, rows), wide
+    return frame(RETURNS, rows), wide
 
 
 def test_the_market_factor_is_found_without_a_dominant_movement(noise):
@@ -72,14 +74,32 @@ def test_similar_series_are_the_true_nearest(spark, folder, unit_returns, monkey
     cosines = unit_returns.T @ unit_returns
     found = market.similar_series(spark, folder).toPandas().sort_values("position").groupby("series")
     assert set(found.groups) == set(cosines)
-    for series, neighbours in found:
-        assert list(neighbours.similarity) == pytest.approx(list(cosines[series].drop(series).nlargest(5)))
-        assert list(neighbours.similarity) == pytest.approx(list(cosines[series][neighbours.neighbour]))
+    for series, nearest in found:
+        assert list(nearest.similarity) == pytest.approx(list(cosines[series].drop(series).nlargest(5)))
+        assert list(nearest.similarity) == pytest.approx(list(cosines[series][nearest.neighbour]))
+
+
+@pytest.mark.parametrize("family_weight", [0, 1], ids=["noise", "families"])
+def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, family_weight):
+    monkeypatch.setattr(vectors, "LARGEST_BLOCK", 150)
+    source = np.random.default_rng(3)
+    matrix = family_weight * np.tile(source.normal(size=(30, 40)), (20, 1)) + source.normal(size=(600, 40))
+    matrix[400:] = matrix[0]
+    rows = [
+        {"series": str(series), "trade_date": on("01-01") + timedelta(offset), "daily_return": value}
+        for (series, offset), value in np.ndenumerate(matrix)
+    ]
+    found = neighbours.similar_series(frame(RETURNS, rows), exact_up_to=0).toPandas().astype({"series": int, "neighbour": int})
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = units @ units.T - 3 * np.eye(600)
+    assert len(found.drop_duplicates(["series", "neighbour"])) == len(found) == 5 * 600
+    assert list(found.similarity) == pytest.approx(cosines[found.series, found.neighbour])
+    assert (found.similarity >= np.sort(cosines)[found.series, -5] - 1e-12).mean() > 0.93
 
 
 def test_equally_similar_series_go_by_name_and_few_series_give_few_neighbours(spark):
     twins = [row for name in ("b", "B", "é") for row in history(name, [1, 2] * 20)]
-    found = comovement.similar_series(daily_returns(days(*twins, *history("flat", [3] * 40), *history("short", [1, 2]))))
+    found = neighbours.similar_series(daily_returns(days(*twins, *history("flat", [3] * 40), *history("short", [1, 2]))))
     assert "".join(row[2] for row in values(found, "series", "position", "neighbour")) == "béBéBb"
 
 
