@@ -169,7 +169,9 @@ def queries() -> None:
         print(f"{name:27} {_summary(function)}")
 
 
-COMMANDS = (init, run, backfill, reload, restate, catch_up, repair, deduplicate, publish, export, show, stream, query, queries)
+COMMANDS = (
+    init, run, backfill, reload, restate, catch_up, repair, deduplicate, publish, export, show, stream, query, queries
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -41,7 +41,10 @@ def features(bars: DataFrame) -> DataFrame:
 
 def fit(featured: DataFrame) -> DataFrame:
     """Each series' profile: the lower tail, median and upper tail of every feature, from mergeable sketches."""
-    bands = [F.percentile_approx(f"f_{name}", [TAIL, 0.5, 1 - TAIL], _SKETCH_ACCURACY).alias(f"band_{name}") for name in FEATURES]
+    bands = [
+        F.percentile_approx(f"f_{name}", [TAIL, 0.5, 1 - TAIL], _SKETCH_ACCURACY).alias(f"band_{name}")
+        for name in FEATURES
+    ]
     return featured.groupBy("series").agg(F.count("*").alias("bars"), *bands).where(F.col("bars") >= MIN_BARS)
 
 

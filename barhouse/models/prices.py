@@ -28,7 +28,9 @@ def examples(silver: DataFrame) -> DataFrame:
     recent = F.avg(F.abs("log_return")).over(by_day().rowsBetween(-RECENT_ROWS, -1))
     return (
         log_returns(silver)
-        .withColumns({"typical_move": F.greatest(recent, F.lit(_SMALLEST_MOVE)), "last_move": F.lag("log_return").over(by_day())})
+        .withColumns(
+            {"typical_move": F.greatest(recent, F.lit(_SMALLEST_MOVE)), "last_move": F.lag("log_return").over(by_day())}
+        )
         .withColumn("last_move", _tamed("last_move"))
     )
 
@@ -45,7 +47,11 @@ def fit(training: DataFrame) -> DataFrame:
     return (
         training.withColumn("momentum", momentum)
         .groupBy("series")
-        .agg(F.count("*").alias("days"), F.max("momentum").alias("momentum"), F.percentile(error, COVERAGE).alias("width"))
+        .agg(
+            F.count("*").alias("days"),
+            F.max("momentum").alias("momentum"),
+            F.percentile(error, COVERAGE).alias("width"),
+        )
         .where(F.col("days") >= MIN_DAYS)
     )
 

@@ -37,19 +37,28 @@ def label_regimes(silver: DataFrame) -> DataFrame:
     # Each series' levels are scaled to run from 0 at its 5th to 1 at its 95th percentile, and cut
     # there, so that a few frozen or faulty days cannot claim a regime for themselves.
     scaled = F.expr("try_divide(level - band[0], band[1] - band[0])")
-    signal = F.when(scaled.isNotNull() & (F.col("known") >= MIN_DAYS), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
+    signal = F.when(
+        scaled.isNotNull() & (F.col("known") >= MIN_DAYS), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
+    )
     histories = (
         silver.withColumn("volatility_pct", volatility_pct())
         .withColumn("level", level)
         .withColumns({"band": F.percentile("level", [0.05, 0.95]).over(series), "known": F.count("level").over(series)})
         .groupBy("series")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "volatility_pct", signal.alias("signal")))).alias("days"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("trade_date", "volatility_pct", signal.alias("signal")))).alias("days")
+        )
         .selectExpr("series", "days.trade_date", "days.volatility_pct", "days.signal")
     )
     return (
-        histories.mapInArrow(_infer, "series string, trade_date array<date>, volatility_pct array<double>, chance array<double>")
+        histories.mapInArrow(
+            _infer, "series string, trade_date array<date>, volatility_pct array<double>, chance array<double>"
+        )
         .selectExpr("series", "inline(arrays_zip(trade_date, volatility_pct, chance))")
-        .withColumn("regime", F.expr("CASE WHEN chance > 0.5 THEN 'turbulent' WHEN chance <= 0.5 THEN 'calm' ELSE 'unknown' END"))
+        .withColumn(
+            "regime",
+            F.expr("CASE WHEN chance > 0.5 THEN 'turbulent' WHEN chance <= 0.5 THEN 'calm' ELSE 'unknown' END"),
+        )
         .selectExpr("series", "trade_date", "volatility_pct", "regime", "chance AS turbulent_probability")
     )
 

@@ -44,7 +44,9 @@ def fit_forecast(training: DataFrame) -> DataFrame:
     """
     names = [*INPUTS, "actual_pct"]
     rows = [F.array(*(F.covar_pop(one, other) for other in names)) for one in INPUTS]
-    means, moments = (np.array(part, float) for part in training.agg(F.array(*map(F.avg, names)), F.array(*rows)).first())
+    means, moments = (
+        np.array(part, float) for part in training.agg(F.array(*map(F.avg, names)), F.array(*rows)).first()
+    )
     covariance, with_target = moments[:, :-1], moments[:, -1]
     spread = np.sqrt(np.diag(covariance))
     fit = [None] * len(names)

@@ -91,15 +91,16 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         *(f"int(array_position(names, '{name}')) - 1 AS {column}_index" for name, column in HEADER_NAMES.items()),
     )
     well_formed = F.when(F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), _fields())
+    texts = {column: f"{column}_text" for column in BAR_FIELDS}
     typed = (
         Lookup(layouts)
         .join(lines.where("line != ''"))
         .where("line_no > header_line_no")
         .withColumn("fields", well_formed)
-        .selectExpr("*", *(f"get(fields, {column}_index) AS {column}_text" for column in BAR_FIELDS))
-        .selectExpr("*", *(f"if({_is_number(f'{c}_text')}, {_fitted(f'{c}_text', c)}, NULL) AS {c}" for c in BAR_FIELDS))
+        .selectExpr("*", *(f"get(fields, {column}_index) AS {text}" for column, text in texts.items()))
+        .selectExpr("*", *(f"if({_is_number(text)}, {_fitted(text, c)}, NULL) AS {c}" for c, text in texts.items()))
     )
-    misfits = " OR ".join(f"({column} IS NULL AND {_is_number(f'{column}_text')})" for column in BAR_FIELDS)
+    misfits = " OR ".join(f"({column} IS NULL AND {_is_number(text)})" for column, text in texts.items())
     judged = computed_once(typed, "bad", F.expr(f"fields IS NULL OR size(fields) > width OR {misfits}"))
     return judged.withColumn("ts", epoch_to_ts(F.col("ts"))).selectExpr(
         *ARCHIVE_ROW, "width", "if(bad, line, NULL) AS line", "if(bad, header, NULL) AS header"
@@ -108,7 +109,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 
 def _fields() -> Column:
     has_exponent = F.expr("contains(line, 'e') OR contains(line, 'E')")
-    return F.split(F.when(has_exponent, F.regexp_replace("line", _ZERO_WITH_EXPONENT, "0")).otherwise(F.col("line")), ",")
+    plain_zeros = F.regexp_replace("line", _ZERO_WITH_EXPONENT, "0")
+    return F.split(F.when(has_exponent, plain_zeros).otherwise(F.col("line")), ",")
 
 
 def _is_number(text: str) -> str:
@@ -138,15 +140,19 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     misfit = " ".join(f"WHEN '{name}' THEN {_fitted('text', column)} IS NULL" for name, column in columns.items())
     field_fault = rf"""CASE WHEN NOT text RLIKE r'\A{_FIELD}\z' THEN 'not_a_number'
                             WHEN {_is_number("text")} AND CASE name {misfit} END THEN 'out_of_range' END"""
-    fault = f"""if(size(fields) > size(names),
-                   struct('too_many_fields' AS reason, string(NULL) AS column_name),
-                   get(filter(zip_with(fields, names, (text, name) -> struct({field_fault} AS reason, name AS column_name)),
-                              field -> field.reason IS NOT NULL), 0))"""
+    verdicts = F.expr(f"zip_with(fields, names, (text, name) -> struct({field_fault} AS reason, name))")
+    first_fault = F.get(F.filter(verdicts, lambda verdict: verdict["reason"].isNotNull()), 0)
     return (
         parsed.where("line IS NOT NULL")
         .withColumns({"fields": _fields(), "names": F.split("header", ",")})
-        .withColumn("fault", F.expr(fault))
-        .select("series", "line_no", "fault.*", "line")
+        .withColumn("fault", F.when(F.size("fields") <= F.size("names"), first_fault))
+        .selectExpr(
+            "series",
+            "line_no",
+            "coalesce(fault.reason, 'too_many_fields') AS reason",
+            "fault.name AS column_name",
+            "line",
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.labels import grouped_label, money_label, percent_label, plain_label
 from barhouse.operators.frames import top_rows
-from barhouse.operators.metrics import by_day
+from barhouse.operators.metrics import by_day, newest_rows
 from barhouse.schemas import DAY_KEY
 
 AUDIT_DAYS = 5
@@ -35,10 +35,14 @@ def history(gold: DataFrame) -> DataFrame:
     return gold.select(*DAY_KEY, position.alias("position"), *_METRICS, *changes)
 
 
-def kpi_snapshot(gold: DataFrame) -> DataFrame:
-    """The headline figures of each series, from its newest day. The price is that day's mean."""
-    counted = history(gold).withColumn("total_days", F.row_number().over(by_day()).cast("bigint"))
-    return counted.where("position = 1").selectExpr(
+def kpi_snapshot(gold: DataFrame, all_days: DataFrame | None = None) -> DataFrame:
+    """The headline figures of each series, from its newest day. The price is that day's mean.
+
+    Only two rows per series are needed. If ``gold`` is cut short, ``all_days`` gives the days to count.
+    """
+    counts = (gold if all_days is None else all_days).groupBy("series").agg(F.count("*").alias("total_days"))
+    newest = history(newest_rows(gold, 2)).where("position = 1")
+    return newest.join(counts, "series").selectExpr(
         *DAY_KEY,
         "avg_price AS current_price",
         "price_change",
@@ -65,12 +69,13 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
 def chart_series(gold: DataFrame) -> DataFrame:
     """The points of all three charts in one long table. Only the trend line leaves its nulls out."""
     points = gold.unpivot(DAY_KEY, _METRICS, "metric", "value")
-    return points.where("metric != 'rolling_7d_avg' OR value IS NOT NULL").select("series", "metric", "trade_date", "value")
+    drawn = points.where("metric != 'rolling_7d_avg' OR value IS NOT NULL")
+    return drawn.select("series", "metric", "trade_date", "value")
 
 
 def latest_days(gold: DataFrame, days: int = AUDIT_DAYS) -> DataFrame:
     """The mean price of each series' newest days; ``position`` 1 is the newest."""
-    return top_rows(gold, days, ["series"], F.desc("trade_date")).select(*DAY_KEY, "position", "avg_price")
+    return newest_rows(gold, days).select(*DAY_KEY, "position", "avg_price")
 
 
 def oldest_days(gold: DataFrame, days: int = SNAPSHOT_DAYS) -> DataFrame:

@@ -39,7 +39,9 @@ def calendar_trend(silver: DataFrame, days: int = TREND_ROWS) -> DataFrame:
 
 def period_summaries(silver: DataFrame, grains: Sequence[str] = ("week", "month", "year")) -> DataFrame:
     """Summaries of calendar periods. Weeks begin on Monday, and every day weighs the same in the mean."""
-    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains
+    ]
     return (
         silver.select("*", F.inline(F.array(*periods)))
         .groupBy("series", "grain", "period_start")
@@ -82,7 +84,9 @@ def trend_crossovers(silver: DataFrame) -> DataFrame:
         silver.withColumn("rolling_7d_avg", rolling_mean())
         .withColumn("direction", F.when(lead > margin, "up").when(-lead > margin, "down"))
         .where("direction IS NOT NULL")
-        .withColumns({"previous": F.lag("direction").over(by_day()), "previous_date": F.lag("trade_date").over(by_day())})
+        .withColumns(
+            {"previous": F.lag("direction").over(by_day()), "previous_date": F.lag("trade_date").over(by_day())}
+        )
         .where("direction != previous")
         .select(*DAY_KEY, "direction", "previous_date", "avg_price", "rolling_7d_avg")
     )

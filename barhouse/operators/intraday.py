@@ -149,7 +149,9 @@ def trailing_stats(bars: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def _frame_part(part: str, counts: Column, window: WindowSpec) -> list[Column]:
-    return [combine(F.when(counts, F.col(name))).over(window).alias(f"{part}_{name}") for name, combine in _TRAILING.items()]
+    return [
+        combine(F.when(counts, F.col(name))).over(window).alias(f"{part}_{name}") for name, combine in _TRAILING.items()
+    ]
 
 
 def realized_volatility(bars: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
@@ -168,7 +170,9 @@ def downsample(bars: DataFrame, buckets: int = 200) -> DataFrame:
     """Cut each series' time span into equal chart columns, keeping the lowest and highest close of each."""
     closes = bars.dropna(subset=["ts", "close"]).select("series", "ts", "close")
     extent = closes.groupBy("series").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    spans = extent.select("series", micros("first_ts").alias("origin"), (micros("last_ts") - micros("first_ts") + 1).alias("span"))
+    spans = extent.select(
+        "series", micros("first_ts").alias("origin"), (micros("last_ts") - micros("first_ts") + 1).alias("span")
+    )
     elapsed = (micros("ts") - F.col("origin")).cast("decimal(20,0)")
     return (
         Lookup(spans)

@@ -18,7 +18,11 @@ def daily_returns(silver: DataFrame) -> DataFrame:
     days = by_day()
     follows_on = F.datediff("trade_date", F.lag("trade_date").over(days)) == 1
     change = F.when(follows_on, F.col("avg_price") / F.lag("avg_price").over(days) - 1)
-    return silver.where("avg_price > 0").select(*DAY_KEY, change.alias("daily_return")).where("daily_return IS NOT NULL")
+    return (
+        silver.where("avg_price > 0")
+        .select(*DAY_KEY, change.alias("daily_return"))
+        .where("daily_return IS NOT NULL")
+    )
 
 
 def top_movers(returns: DataFrame, count: int = 5) -> DataFrame:

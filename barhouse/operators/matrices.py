@@ -89,7 +89,8 @@ def trial_search(
     for block in blocks:
         homes = np.concatenate([part.argmax(axis=1) for _, part in _cosines(block, pivots)])
         found = nearest(count, trial, block)
-        askers, neighbours = pc.index_in(found["series"], trial["series"]), pc.index_in(found["neighbour"], block["series"])
+        askers = pc.index_in(found["series"], trial["series"])
+        neighbours = pc.index_in(found["neighbour"], block["series"])
         yield from found.append_column("depth", [depths[askers, homes[neighbours]]]).to_batches()
 
 

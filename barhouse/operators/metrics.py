@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.prices import volatility_pct
 from barhouse.operators.frames import top_rows
-from barhouse.schemas import DAY_KEY, DAY_METRICS
+from barhouse.operators.lookup import Lookup
+from barhouse.schemas import DAY_METRICS
 
 TREND_ROWS = 7
 
@@ -39,18 +40,33 @@ def gold_metrics(silver: DataFrame) -> DataFrame:
 
 
 def affected_metrics(silver: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The gold rows whose trend takes in one of the distinct ``changed_days``; ``restated`` marks those days."""
-    changed = changed_days.select(*DAY_KEY, F.lit(True).alias("restated"))
-    history = silver.join(changed.select("series").distinct(), "series").join(changed, DAY_KEY, "left")
+    """The gold rows whose trend takes in one of the ``changed_days``; ``restated`` marks those days.
+
+    History that lies more than a trend's length before a series' first change is cut before the shuffle.
+    """
+    changes = Lookup(
+        changed_days.groupBy("series").agg(
+            F.collect_set("trade_date").alias("changed"), F.min("trade_date").alias("first_change")
+        )
+    )
+    backwards = Window.partitionBy("series").orderBy(F.least("trade_date", "first_change").desc())
     return (
-        with_metrics(history.fillna(False, "restated"))
+        changes.join(silver)
+        .withColumn("restated", F.array_contains("changed", F.col("trade_date")))
+        .withColumn("depth", F.dense_rank().over(backwards))
+        .where(F.col("depth") <= TREND_ROWS)
+        .transform(with_metrics)
         .withColumn("affected", F.bool_or("restated").over(last_rows(TREND_ROWS)))
         .where("affected")
         .select(*DAY_METRICS, "restated")
     )
 
 
+def newest_rows(days: DataFrame, count: int) -> DataFrame:
+    """Each series' newest daily rows; ``position`` 1 is the newest."""
+    return top_rows(days, count, ["series"], F.desc("trade_date"))
+
+
 def current_trends(silver: DataFrame) -> DataFrame:
     """Each series' trend as of its newest day."""
-    newest = top_rows(silver, TREND_ROWS, ["series"], F.desc("trade_date"))
-    return newest.groupBy("series").agg(F.avg("avg_price").alias("trend"))
+    return newest_rows(silver, TREND_ROWS).groupBy("series").agg(F.avg("avg_price").alias("trend"))

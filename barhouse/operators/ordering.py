@@ -52,7 +52,8 @@ class Ordering:
         )
         across, inside = before(self._across_chunks()), before(self._inside_chunk())
         seeds = closing.withColumns({name: F.last(name, ignorenulls=True).over(across) for name in columns})
-        return self._seeded(rows, seeds, {f"last_{name}": F.last(name, ignorenulls=True).over(inside) for name in columns})
+        earlier = {f"last_{name}": F.last(name, ignorenulls=True).over(inside) for name in columns}
+        return self._seeded(rows, seeds, earlier)
 
     def forward_fill(self, rows: DataFrame, columns: Iterable[str], history: DataFrame | None = None) -> DataFrame:
         """Give each null its column's last earlier value, and count a row's fills in ``filled_fields``."""
@@ -114,7 +115,11 @@ class Ordering:
             pieces.withColumn("_starts", _changes(value, lane) | ~_changes("_chunk", lane))
             .withColumn("_run", F.count_if("_starts").over(so_far(lane)))
             .groupBy(*self.keys, "_lane", "_run", value)
-            .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("length").alias("length"))
+            .agg(
+                F.min("run_start").alias("run_start"),
+                F.max("run_end").alias("run_end"),
+                F.sum("length").alias("length"),
+            )
             .where(F.col("length") >= min_length)
             .drop("_lane", "_run")
         )
@@ -143,7 +148,10 @@ class Ordering:
 
 
 def by_time(*tie_breakers: str, width: int = HOUR) -> Ordering:
-    """Each series in ``ts`` order. Hourly chunks leave at most 8,784 summaries per series and year."""
+    """Each series in ``ts`` order. Hourly chunks leave at most 8,784 summaries per series and year.
+
+    Callers first reduce the bars of one time to one row, so copies cannot swell a chunk.
+    """
     return Ordering(("ts", *tie_breakers), slot("ts", width))
 
 

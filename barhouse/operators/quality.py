@@ -111,7 +111,8 @@ def gaps(bars: DataFrame, longer_than: int = HOUR) -> DataFrame:
 def stale_runs(bars: DataFrame, min_times: int = 5) -> DataFrame:
     """Stretches of consecutive times with an unchanged close: the trace of a fill or a frozen feed."""
     closes = bars.dropna(subset=["ts", "close"]).groupBy("series", "ts").agg(F.max("close").alias("close"))
-    return by_time().runs(closes, "close", min_times).selectExpr("series", "run_start", "run_end", "close", "length AS times")
+    runs = by_time().runs(closes, "close", min_times)
+    return runs.selectExpr("series", "run_start", "run_end", "close", "length AS times")
 
 
 def spikes(bars: DataFrame, largest_sorted: int = LARGEST_SORTED_GROUP) -> DataFrame:

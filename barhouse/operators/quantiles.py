@@ -61,7 +61,9 @@ def _by_sorting(keys: Sequence[str], rows: DataFrame, value: str, quantiles: Qua
 
 def _by_narrowing(keys: Sequence[str], rows: DataFrame, value: str, quantiles: Quantiles) -> DataFrame:
     values = rows.select(*keys, F.col(value).alias("value"))
-    ranks = [F.struct(F.lit(name).alias("name"), _rank(F.col("count"), q).alias("rank")) for name, q in quantiles.items()]
+    ranks = [
+        F.struct(F.lit(name).alias("name"), _rank(F.col("count"), q).alias("rank")) for name, q in quantiles.items()
+    ]
     whole_range = values.groupBy(*keys).agg(*_extent())
     searches = Lookup(whole_range.select(*keys, "low", "high", F.inline(F.array(*ranks))), keys)
     while not searches.facts.where("low < high").isEmpty():

@@ -17,6 +17,7 @@ from barhouse.functions.numbers import exact_decimal
 from barhouse.functions.prices import percent
 from barhouse.functions.times import DAY, MINUTE, from_micros, micros, slot
 from barhouse.operators.frames import any_null, computed_once, union_all
+from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import Ordering, by_time
 from barhouse.schemas import BAR, PRICE, VOLUME
 from barhouse.scratch import materialize
@@ -83,7 +84,7 @@ def rejected(members: DataFrame, payloads: DataFrame) -> DataFrame:
     """
     faults = members.where("reason IS NOT NULL").groupBy("payload_id")
     lists = faults.agg(F.sort_array(F.collect_set(F.struct("series", "reason"))).alias("rejects"))
-    return payloads.join(lists, "payload_id")
+    return Lookup(lists, ["payload_id"]).join(payloads).distinct()
 
 
 def parse_quotes(payloads: DataFrame, currency: str = "usd") -> DataFrame:

@@ -62,8 +62,12 @@ def messages(rosters: DataFrame, greeting: str = GREETING, template: str = MESSA
     people = rosters.select("*", F.posexplode("people").alias("index", "person")).selectExpr(
         "payload_id", "index + 1 AS position", "person.*", "used_fallback", "stated_number"
     )
-    message = F.when(F.isnotnull("name") & F.isnotnull("craft"), F.format_string(template, "name", "craft", F.lit(greeting)))
-    return people.select("payload_id", "position", "name", "craft", message.alias("message"), "used_fallback", "stated_number")
+    message = F.when(
+        F.isnotnull("name") & F.isnotnull("craft"), F.format_string(template, "name", "craft", F.lit(greeting))
+    )
+    return people.select(
+        "payload_id", "position", "name", "craft", message.alias("message"), "used_fallback", "stated_number"
+    )
 
 
 def headcounts(rosters: DataFrame) -> DataFrame:

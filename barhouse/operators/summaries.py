@@ -154,6 +154,7 @@ def replay_nightly_runs(bars: DataFrame) -> DataFrame:
         F.min_by("bars", "run_date").alias("bars_seen"),
         (F.sum("bars") - F.min_by("bars", "run_date")).alias("bars_missed"),
     )
-    earlier_runs = Window.partitionBy("series").orderBy(F.unix_date("run_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_run = Window.partitionBy("series").orderBy(F.unix_date("run_date"))
+    earlier_runs = by_run.rangeBetween(Window.unboundedPreceding, -1)
     marked = first_seen.withColumn("mark", F.max("trade_date").over(earlier_runs))
     return marked.where("mark IS NULL OR trade_date > mark").drop("mark")

@@ -10,12 +10,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.lookup import Lookup
 from barhouse.operators.market import MIN_RETURNS
-from barhouse.operators.ordering import so_far
 from barhouse.scratch import materialize
 
 # A block is kept to about this many series times days, which is 64 MB as a dense matrix.
@@ -50,14 +48,13 @@ class ReturnVectors:
         blocks have, so young series are not padded to the length of old ones.
         """
         blocks = max(FEWEST_BLOCKS, math.ceil(self.count / self.block_limit))
-        rows = self.rows.withColumn("first_day", F.get("days", 0))
-        # One row per calendar date passes through this window. Series that start together are dealt by hash.
-        older = F.sum("count").over(so_far(Window.orderBy("first_day"))) - F.col("count")
-        cohorts = Lookup(rows.groupBy("first_day").count().withColumn("older", older), ["first_day"])
-        block = f"int((older + pmod(xxhash64(series), count)) * {blocks} div {max(self.count, 1)}) AS block"
+        # The fraction orders the series that start on the same day.
+        rows = self.rows.withColumn("start", F.expr("days[0] + hash(series) / pow(2, 32)"))
+        cuts = rows.approxQuantile("start", [n / blocks for n in range(1, blocks)], 0.05 / blocks)
+        block = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("start")))
         return (
-            cohorts.join(rows)
-            .selectExpr(*self.rows.columns, block, f"explode(sequence(0, {blocks - 1})) AS partner")
+            rows.withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
             .withColumn("tile", F.expr("int(bigint(right_block) * (right_block + 1) div 2 + left_block)"))
             .repartitionById(blocks * (blocks + 1) // 2, "tile")

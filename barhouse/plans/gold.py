@@ -35,5 +35,5 @@ def audit(warehouse: Warehouse) -> None:
 
 def export_history(gold: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write the history to a new folder. Taken in name order, its files run by series and newest day first."""
-    ordered = dashboard.history(gold).orderBy("series", F.desc("trade_date"))
+    ordered = dashboard.history(gold.repartitionByRange("series")).sortWithinPartitions("series", F.desc("trade_date"))
     ordered.write.option("header", True).save(path, file_format)

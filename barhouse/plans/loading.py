@@ -84,11 +84,12 @@ def apply_reloads(warehouse: Warehouse, batches: DataFrame, run_time: datetime)
 
     Only the partitions that the ranges reach are rewritten, once, however many batches there are.
     """
-    if not (without_time := batches.where("ts IS NULL").select(*RELOAD_BAR)).isEmpty():
-        undated = warehouse.open(UNDATED_RELOADS)
-        undated.append(without_time.exceptAll(undated.read()))
+    claims, _ = concurrently(
+        warehouse.spark,
+        lambda: reloads.hourly_claims(batches),
+        lambda: warehouse.open(UNDATED_RELOADS).set_aside(batches.where("ts IS NULL")),
+    )
     bronze = warehouse.open(BRONZE)
-    claims = reloads.hourly_claims(batches)
     with bronze.change() as change:
         change.add(reloads.surviving_rows(batches, claims).withColumn("loaded_at", instant(run_time)))
         reached = _reached_partitions(bronze, claims.facts)
@@ -103,8 +104,7 @@ def _reached_partitions(bronze: Table, ranges: DataFrame) -> Partitions:
 
 def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """The quotes in the payloads. Rejected payloads are added to ``rejected_payloads``, each once."""
-    payloads = payloads.distinct()
-    members = materialize(quotes.parse_payloads(payloads))
+    members = materialize(quotes.parse_payloads(payloads.distinct()))
     warehouse.open(REJECTED_PAYLOADS).append_missing(quotes.rejected(members, payloads), ["payload_id"])
     return quotes.accepted(members)
 

@@ -22,7 +22,9 @@ from barhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-FAILURES = Layout("failures", {"failed_at": TIME, "run_time": TIME, "job": "string", "task": "string", "error": "string"})
+FAILURES = Layout(
+    "failures", {"failed_at": TIME, "run_time": TIME, "job": "string", "task": "string", "error": "string"}
+)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,10 @@ ROSTER_MESSAGES = Layout(
 
 
 def publish_messages(
-    warehouse: Warehouse, payloads: DataFrame, fallback: rosters.Roster = rosters.FALLBACK, greeting: str = rosters.GREETING
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    fallback: rosters.Roster = rosters.FALLBACK,
+    greeting: str = rosters.GREETING,
 ) -> None:
     """Write each listed person's message to ``roster_messages``, beside the head count the reply stated."""
     warehouse.open(ROSTER_MESSAGES).replace(rosters.messages(rosters.parse_rosters(payloads, fallback), greeting))

@@ -53,8 +53,7 @@ def _summarise(warehouse: Warehouse, days: DataFrame) -> DataFrame:
 
 def restate_days(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
     """Merge in each day's latest revision. Return those days, with the ``action`` taken for each."""
-    undated = warehouse.open(UNDATED_RESTATEMENTS)
-    undated.append(restatements.where("trade_date IS NULL").select(*RESTATEMENT).exceptAll(undated.read()))
+    warehouse.open(UNDATED_RESTATEMENTS).set_aside(restatements.where("trade_date IS NULL"))
     silver = warehouse.open(SILVER)
     winners = summaries.latest_revisions(restatements)
     stored = silver.read().select(*DAY_KEY, F.lit("updated").alias("action"))

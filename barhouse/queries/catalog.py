@@ -22,7 +22,22 @@ from barhouse.queries import (
     streams,
 )
 
-AREAS = (runs, archives, quotes, rosters, bronze, quality, silver, gold, dashboard, intraday, history, market, models, streams)
+AREAS = (
+    runs,
+    archives,
+    quotes,
+    rosters,
+    bronze,
+    quality,
+    silver,
+    gold,
+    dashboard,
+    intraday,
+    history,
+    market,
+    models,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

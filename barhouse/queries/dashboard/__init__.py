@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators import dashboard
 from barhouse.operators.frames import top_rows
-from barhouse.operators.metrics import gold_metrics
+from barhouse.operators.metrics import TREND_ROWS, gold_metrics, newest_rows
 from barhouse.queries.snapshot import Snapshot
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' current price, trend and volatility, their changes and its number of days."""
-    return dashboard.kpi_snapshot(gold_metrics(Snapshot(spark, folder)["silver_days"]))
+    silver = Snapshot(spark, folder)["silver_days"]
+    return dashboard.kpi_snapshot(gold_metrics(newest_rows(silver, TREND_ROWS)), all_days=silver)
 
 
 def dashboard_kpi_labels(spark: SparkSession, folder: str) -> DataFrame:

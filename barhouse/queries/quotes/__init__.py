@@ -22,10 +22,14 @@ def live_quote_load(spark: SparkSession, folder: str) -> DataFrame:
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The replies and members that give no bar, with the reason."""
     snapshot = Snapshot(spark, folder)
-    payloads = snapshot["quote_payloads"].distinct()
+    payloads = snapshot["quote_payloads"]
     table = snapshot.restore().open(loading.REJECTED_PAYLOADS)
-    table.append(quotes.rejected(quotes.parse_payloads(payloads), payloads))
-    return table.read().select("*", F.inline("rejects")).select("payload_id", "series", "received_at", "status", "reason")
+    table.append(quotes.rejected(quotes.parse_payloads(payloads.distinct()), payloads))
+    return (
+        table.read()
+        .select("*", F.inline("rejects"))
+        .select("payload_id", "series", "received_at", "status", "reason")
+    )
 
 
 def combine_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The price board: each series' newest quote and its change from the one before."""
-    return quotes.price_board(Snapshot(spark, folder).replay("quote_payloads", F.hash("payload_id"), quotes.start_board))
+    warehouse = Snapshot(spark, folder).replay("quote_payloads", F.hash("payload_id"), quotes.start_board)
+    return quotes.price_board(warehouse)
 
 
 def stream_sliding_24h(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,8 @@ def stream_trend_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's summary as emitted once, an hour after the day ended."""
-    return Snapshot(spark, folder).replay("bronze_bars", micros("loaded_at"), bars.start_daily_summary).read(bars.CLOSED_DAYS)
+    warehouse = Snapshot(spark, folder).replay("bronze_bars", micros("loaded_at"), bars.start_daily_summary)
+    return warehouse.read(bars.CLOSED_DAYS)
 
 
 def stream_layers(spark: SparkSession, folder: str) -> DataFrame:

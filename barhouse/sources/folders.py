@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # The names that Spark reads as data. Others are markers and checksums.
-DATA = "[^_.]*"
+_DATA = "[^_.]*"
 
 
 class Folder:
@@ -42,7 +42,7 @@ class Folder:
     def move_data_to(self, target: "Folder") -> None:
         """Add the data files and their subfolders to another folder. Nothing there is overwritten."""
         taken = set(target.names())
-        for name in self.names(DATA):
+        for name in self.names(_DATA):
             if name not in taken:
                 if not self._files.rename(self._entry(name), target._entry(name)):
                     raise OSError(f"Could not move {name} from {self.path} to {target.path}")

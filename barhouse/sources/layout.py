@@ -68,5 +68,6 @@ class Layout:
             return rows
         if regroup:
             groups = {"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES}
-            rows = rows.withColumns(groups).hint("rebalance", *groups)
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.withColumns(groups).hint("rebalance" if adaptive else "repartition", *groups)
         return rows.selectExpr(*self.columns, f"{partitioning.expression} AS {partitioning.name}")

@@ -13,8 +13,9 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.operators.frames import SchemaError, key_violations
+from barhouse.operators.frames import SchemaError, conform, key_violations
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ddl
 from barhouse.sources.folders import Folder, OwnFolder
@@ -41,7 +42,8 @@ class Change:
         """Stage rows, matching columns by name, and return them as staged, which is cheap to read again."""
         layout = self._table.layout
         target = self._folder.child(f"rows-{len(self._folder.names('rows-*'))}")
-        layout.arrange(rows, regroup).write.parquet(target.path, partitionBy=layout.partitioning and layout.partitioning.name)
+        partition_column = layout.partitioning.name if layout.partitioning else None
+        layout.arrange(rows, regroup).write.parquet(target.path, partitionBy=partition_column)
         self.filled |= _partition_values(target.names("*=*"))
         return target.spark.read.schema(ddl(layout.stored_columns)).parquet(target.path).select(*layout.columns)
 
@@ -84,7 +86,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that rows belong in. There is at most one per calendar date."""
-        return {row[0] for row in rows.selectExpr(f"string({self.layout.partitioning.expression})").distinct().collect()}
+        names = rows.selectExpr(f"string({self.layout.partitioning.expression})").distinct()
+        return {row[0] for row in names.collect()}
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -96,7 +99,8 @@ class Table:
         except Exception:
             folder.discard()
             raise
-        folder.write_note(_PLAN, json.dumps({"drop": list(change.cleared & self.partitions()), "add": list(change.filled)}))
+        plan = {"drop": list(change.cleared & self.partitions()), "add": list(change.filled)}
+        folder.write_note(_PLAN, json.dumps(plan))
         folder.write_note(_READY)
         self._swap(folder)
         folder.discard_note(_READY)
@@ -132,6 +136,16 @@ class Table:
             rows = offered.facts.join(stored.distinct(), list(on), "left_anti")
         self.append(rows)
 
+    def set_aside(self, rows: DataFrame) -> None:
+        """Add the rows that the table has no exact copy of, so that a repeated job does not record them twice."""
+        rows = conform(rows, self.layout.columns)
+        if self.partitions():
+            whole = F.struct(*self.layout.columns)
+            recorded = Lookup(self.read().select(whole.alias("_row")).distinct(), ["_row"])
+            rows = recorded.join(rows.withColumn("_row", whole), "left_anti").drop("_row")
+        if not rows.isEmpty():
+            self.append(rows)
+
     def upsert(self, updates: DataFrame) -> None:
         """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused."""
         key = self.layout.key

@@ -6,9 +6,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.operators.frames import SchemaError
 from barhouse.schemas import BAR, DAY_KEY, DAY_METRICS, DAY_SUMMARY, TIME, ddl
 from barhouse.scratch import scratch_folder
-from barhouse.sources.folders import DATA, Folder
+from barhouse.sources.folders import Folder
 from barhouse.sources.layout import GRAINS, Layout, Partitioning
 from barhouse.sources.tables import Table
 
@@ -105,18 +106,25 @@ class Warehouse:
         )
 
     def _register(self, name: str, layout: Layout, folder: Folder) -> None:
-        """Declare the table, and only then point it at its folder, which may hold data already.
+        """Declare the table, and only then point it at its folder, which may hold its data already.
 
-        A table declared with a location would be external, and its dropped partitions would keep their files.
+        A table declared with a location would be external, and its dropped partitions would keep
+        their files. As rows do get dropped, a folder that was not made as this table is refused.
         """
-        partitioned_by = f"PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
-        if partitioned_by and folder.names(DATA) != folder.names(f"{layout.partitioning.name}=*"):
-            raise ValueError(f"{folder.path} holds data that is not {partitioned_by.lower()}")
+        catalog, note = self.root.child("catalog"), f"{layout.name}.sql"
+        partitioned_by = f" PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
+        declaration = f"({ddl(layout.stored_columns)}) USING parquet{partitioned_by}"
+        if not catalog.names(note):
+            if folder.names():
+                raise SchemaError(f"{folder.path} holds files, but was not created as a table of this warehouse")
+            if not self.root.names(_GRAIN_NOTE):
+                self.root.write_note(_GRAIN_NOTE, self.grain)
+            catalog.write_note(note, declaration)
+        elif (declared := catalog.read_note(note)) != declaration:
+            raise SchemaError(f"{folder.path} was created as {declared}, not as {declaration}")
         folder.create()
-        if not self.root.names(_GRAIN_NOTE):
-            self.root.write_note(_GRAIN_NOTE, self.grain)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root.child('catalog'))}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl(layout.stored_columns)}) USING parquet {partitioned_by}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(catalog)}")
+        self.spark.sql(f"CREATE TABLE {name} {declaration}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
 
 

@@ -76,8 +76,9 @@ def start_board(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -
 def update_board(warehouse: Warehouse, payloads: DataFrame) -> None:
     table = warehouse.open(LATEST_QUOTES)
     newest_first = Window.partitionBy("series").orderBy(F.desc("received_at"), F.desc("payload_id"))
+    known = union_all([table.read(), priced(parse_quotes(payloads))])
     # A quote that is stored already shares its rank with its repeat. Spark applies the cut before the shuffle.
-    ranked = union_all([table.read(), priced(parse_quotes(payloads))]).withColumn("position", F.dense_rank().over(newest_first))
+    ranked = known.withColumn("position", F.dense_rank().over(newest_first))
     table.replace(ranked.where("position <= 2").distinct())
 
 
@@ -117,7 +118,9 @@ def start_sliding_windows(
     return for_each_arrival(windows, progress, lambda rows, _: warehouse.open(QUOTE_WINDOWS).upsert(rows), "update")
 
 
-def start_silence_watch(payloads: DataFrame, warehouse: Warehouse, progress: Progress, limit: int = SILENCE) -> StreamingQuery:
+def start_silence_watch(
+    payloads: DataFrame, warehouse: Warehouse, progress: Progress, limit: int = SILENCE
+) -> StreamingQuery:
     """Record in ``silences`` when a series gets no price for more than ``limit`` microseconds.
 
     Arrivals must come in time order. The clock is the newest quote of any series, so a silence

@@ -69,7 +69,9 @@ class _Rows:
         rows = [self.bar(self.pick(NAMES[:1] * 4 + NAMES)) for _ in range(400)]
         rows += [{**self.bar("ancient"), "ts": datetime(year, 1, 1, 0, 30)} for year in (1900, 1969)]
         delays = [timedelta(hours=hours) for hours in (0, 0, 1, 25, -1, 200)]
-        return self.with_repeats([{**row, "loaded_at": max(row["ts"] or self.time(), at("02-01")) + self.pick(delays)} for row in rows])
+        return self.with_repeats(
+            [{**row, "loaded_at": max(row["ts"] or self.time(), at("02-01")) + self.pick(delays)} for row in rows]
+        )
 
     def reload_bars(self) -> list[dict]:
         return self.with_repeats(
@@ -78,7 +80,13 @@ class _Rows:
 
     def summary(self, series: str, trade_date: date | None) -> dict:
         blanks = dict.fromkeys(self.pick([[]] * 8 + [["daily_high"], ["total_volume"]]))
-        return day(series, trade_date, self.pick([None, 0, -4, 1234.5] + [8, 8, 16, 24, 32] * 4), self.pick([0, 0.25, 1]), **blanks)
+        return day(
+            series,
+            trade_date,
+            self.pick([None, 0, -4, 1234.5] + [8, 8, 16, 24, 32] * 4),
+            self.pick([0, 0.25, 1]),
+            **blanks,
+        )
 
     def silver_days(self) -> list[dict]:
         dates = [date(2023, 12, 20) + timedelta(offset) for offset in range(97)]
@@ -111,15 +119,23 @@ class _Rows:
     def quote_body(self) -> str:
         members = {}
         for name in self.random.sample(NAMES, self.pick([1, 1, 3])):
-            members[name] = {key: self.pick([8, 16, 0, 1e-7] * 5 + [None, "8", 1e20]) for key in ("usd_24h_high", "usd_24h_low", "usd_24h_vol")}
-            members[name][self.pick(["usd"] * 9 + ["USD"])] = self.pick([8, 16.5, 0, -2, None if name in NAMES[-2:] else 1])
+            members[name] = {
+                key: self.pick([8, 16, 0, 1e-7] * 5 + [None, "8", 1e20])
+                for key in ("usd_24h_high", "usd_24h_low", "usd_24h_vol")
+            }
+            members[name][self.pick(["usd"] * 9 + ["USD"])] = self.pick(
+                [8, 16.5, 0, -2, None if name in NAMES[-2:] else 1]
+            )
         return json.dumps(members, ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1]))
 
     def roster_payloads(self) -> list[dict]:
         return self.replies(self.roster_body, 60)
 
     def roster_body(self) -> str:
-        people = [{"name": self.pick([*NAMES, None, 5]), "craft": self.pick([*NAMES[:3], ["x"]])} for _ in range(self.pick([0, 1, 4]))]
+        people = [
+            {"name": self.pick([*NAMES, None, 5]), "craft": self.pick([*NAMES[:3], ["x"]])}
+            for _ in range(self.pick([0, 1, 4]))
+        ]
         oddities = self.pick([[], [], [None, 7, '{"name": "quoted"}', {}]])
         number = self.pick([len(people)] * 6 + [-1, 2**31, 1.0, "1", None, True])
         return json.dumps({"number": number, "people": self.pick([people + oddities] * 6 + [None, {}, "[]"])})
@@ -128,6 +144,8 @@ class _Rows:
         rows = []
         for payload_id in range(count):
             text = body()
-            spoiled = self.pick([text] * 20 + [None, "", "{}", "[]", "null", text[:-1], text + "x", '{"error": "down"}'])
+            spoiled = self.pick(
+                [text] * 20 + [None, "", "{}", "[]", "null", text[:-1], text + "x", '{"error": "down"}']
+            )
             rows.append(payload(payload_id, self.time(), spoiled, self.pick([200] * 12 + [399, 400, None])))
         return self.with_repeats(rows)

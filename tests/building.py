@@ -47,7 +47,14 @@ def frame(columns: Columns, rows: Iterable[dict]) -> DataFrame:
 def bar(series: str, ts: str | datetime | None, price, **others) -> dict:
     """A bar with one value for all prices and a volume of 1, unless ``others`` say otherwise."""
     ts = at(ts) if isinstance(ts, str) else ts
-    return {"series": series, "ts": ts, **dict.fromkeys(PRICES, price), "volume": 1, "loaded_at": ts or at("01-01"), **others}
+    return {
+        "series": series,
+        "ts": ts,
+        **dict.fromkeys(PRICES, price),
+        "volume": 1,
+        "loaded_at": ts or at("01-01"),
+        **others,
+    }
 
 
 def bars(*rows: dict) -> DataFrame:

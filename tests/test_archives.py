@@ -109,7 +109,9 @@ def test_plain_files_keep_their_line_order_across_splits(spark, settings, tmp_pa
 def test_the_files_of_one_series_follow_each_other_in_path_order(spark, tmp_path):
     (tmp_path / "2023.csv").write_text("\n".join(GAPPED[:3]))
     (tmp_path / "2024.csv").write_text("\n".join(GAPPED[3:]))
-    assert values(read_archives(spark, str(tmp_path), F.lit("coin")), "line_no", "line") == list(enumerate(GAPPED, start=1))
+    assert values(read_archives(spark, str(tmp_path), F.lit("coin")), "line_no", "line") == list(
+        enumerate(GAPPED, start=1)
+    )
 
 
 def test_bundles_keep_any_name_and_line_intact(spark, tmp_path):

@@ -9,7 +9,17 @@ from tests.comparing import assert_same_rows
 @pytest.fixture(scope="module")
 def gold(spark):
     """Nine days with a calendar gap and a zero mean."""
-    prices = {"01-01": 10, "01-02": 20, "01-03": 30, "01-04": 40, "01-05": 50, "01-08": 60, "01-09": 70, "01-10": 0, "01-11": 80}
+    prices = {
+        "01-01": 10,
+        "01-02": 20,
+        "01-03": 30,
+        "01-04": 40,
+        "01-05": 50,
+        "01-08": 60,
+        "01-09": 70,
+        "01-10": 0,
+        "01-11": 80,
+    }
     return gold_metrics(days(*(day("coin", date, price) for date, price in prices.items())))
 
 
@@ -23,7 +33,8 @@ def test_a_change_from_a_null_is_null(gold):
 
 
 def test_a_single_day_has_no_change_and_no_day_has_no_figures(spark):
-    assert values(dashboard.kpi_snapshot(gold_metrics(days(day("a", "01-01", None)))), "price_change", "volatility_change") == [(0, 0)]
+    single = dashboard.kpi_snapshot(gold_metrics(days(day("a", "01-01", None))))
+    assert values(single, "price_change", "volatility_change") == [(0, 0)]
     assert dashboard.kpi_snapshot(gold_metrics(days())).isEmpty()
 
 
@@ -34,6 +45,8 @@ def test_the_audit_and_the_snapshot_both_show_their_newest_day_first(gold):
 
 def test_labels_round_the_exact_double_with_ties_to_even(spark):
     prices = [0.125, 0.375, 2.675, 0.005, 0.015, 1234567.005, 999.995, -0.001, -1234.5, 0.0]
-    labels = dashboard.kpi_labels(dashboard.kpi_snapshot(gold_metrics(days(*(day(repr(p), "01-01", p) for p in [*prices, None])))))
+    labels = dashboard.kpi_labels(
+        dashboard.kpi_snapshot(gold_metrics(days(*(day(repr(p), "01-01", p) for p in [*prices, None]))))
+    )
     expected = {repr(price): f"${price:,.2f}" for price in prices} | {"None": "Calculating..."}
     assert dict(values(labels, "series", "trend_label")) == expected

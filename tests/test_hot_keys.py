@@ -120,7 +120,10 @@ def test_quantiles_of_large_groups_are_exact(spark):
 def test_reports_do_not_depend_on_which_groups_count_as_large(spark, report):
     source = random.Random(3)
     closes = [Decimal(source.randrange(10**10, 10**10 + 999)).scaleb(-8) for _ in range(200)] + [0, 5000, -9999999999]
-    rows = [bar("hot", at("01-01") + timedelta(seconds=n * 1.5), close, loaded_at=at("01-01 00:02")) for n, close in enumerate(closes)]
+    rows = [
+        bar("hot", at("01-01") + timedelta(seconds=n * 1.5), close, loaded_at=at("01-01 00:02"))
+        for n, close in enumerate(closes)
+    ]
     given = bars(*rows, bar("cold", "01-01", 1), bar("cold", "01-01", 1), bar("cold", "01-01", 9))
     assert_same_rows(report(given, largest_sorted=10).collect(), report(given).collect())
 
@@ -133,13 +136,19 @@ def test_exponential_averages_carry_over_many_blocks(spark):
     result = intraday.exponential_averages(bars(*(bar("coin", *row) for row in zip(times, closes, strict=True))), spans)
     rows = result.orderBy("ts").collect()
     for name, span in spans.items():
-        expected = list(itertools.accumulate(closes, lambda mean, close, span=span: mean + 2 / (span + 1) * (close - mean)))
+        expected = list(
+            itertools.accumulate(closes, lambda mean, close, span=span: mean + 2 / (span + 1) * (close - mean))
+        )
         assert [row[name] for row in rows] == pytest.approx(expected, rel=1e-9, abs=1e-150)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     source = random.Random(5)
     tangle = source.sample(range(2000, 2060), 60)
-    links = [*itertools.pairwise(range(130)), *((1099, n) for n in range(1000, 1099)), *itertools.pairwise(tangle), (7, 7)]
-    expected = [(node, root) for root, size in [(0, 130), (1000, 100), (2000, 60)] for node in range(root + 1, root + size)]
+    links = [
+        *itertools.pairwise(range(130)), *((1099, n) for n in range(1000, 1099)), *itertools.pairwise(tangle), (7, 7)
+    ]
+    expected = [
+        (node, root) for root, size in [(0, 130), (1000, 100), (2000, 60)] for node in range(root + 1, root + size)
+    ]
     assert values(connected_components(spark.createDataFrame(links, "a int, b int")), "node", "root") == expected

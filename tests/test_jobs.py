@@ -13,7 +13,10 @@ def test_a_reload_replaces_its_whole_range_and_can_be_repeated(warehouse):
     stored = [bar("a", f"01-0{n} 12:00", n) for n in range(1, 6)]
     warehouse.open(BRONZE).append(bars(*stored, bar("b", "01-02 12:00", 9)))
     before = data_files(warehouse, BRONZE)
-    batch = frame(RELOAD_BAR, [bar("a", ts, close, batch_id=1) for ts, close in [("01-02 12:00", 20), ("01-04 12:00", 40), (None, 7)]])
+    batch = frame(
+        RELOAD_BAR,
+        [bar("a", ts, close, batch_id=1) for ts, close in [("01-02 12:00", 20), ("01-04 12:00", 40), (None, 7)]],
+    )
     for _ in range(2):
         loading.apply_reloads(warehouse, batch, at("02-01"))
         assert values(warehouse.read(BRONZE), "close") == [1, 5, 9, 20, 40]
@@ -24,7 +27,9 @@ def test_a_reload_replaces_its_whole_range_and_can_be_repeated(warehouse):
 
 
 def test_loading_the_same_quotes_again_writes_nothing(warehouse):
-    replies = payloads(payload(1, "01-01", quote_body(a=1)), payload(2, "01-01", quote_body(a=2)), payload(3, "01-01", "oops"))
+    replies = payloads(
+        payload(1, "01-01", quote_body(a=1)), payload(2, "01-01", quote_body(a=2)), payload(3, "01-01", "oops")
+    )
     loading.load_quotes(warehouse, replies, at("01-02"))
     before = data_files(warehouse, BRONZE)
     loading.load_quotes(warehouse, replies, at("01-03"))
@@ -54,7 +59,9 @@ def test_deduplicating_sets_undated_bars_aside(warehouse):
 
 
 def test_a_repaired_series_passes_the_gate(warehouse):
-    warehouse.open(BRONZE).append(bars(bar("coin", "01-01", 2), bar("coin", "01-01", 3), bar("coin", "02-01", None, volume=None)))
+    warehouse.open(BRONZE).append(
+        bars(bar("coin", "01-01", 2), bar("coin", "01-01", 3), bar("coin", "02-01", None, volume=None))
+    )
     assert values(bronze.run_gate(warehouse), "null_closes") == [1]
     bronze.repair_prices(warehouse)
     assert bronze.run_gate(warehouse, strict=True).isEmpty()
@@ -62,7 +69,9 @@ def test_a_repaired_series_passes_the_gate(warehouse):
 
 
 def test_every_bar_is_either_plausible_or_quarantined(warehouse):
-    bronze.quarantine_impossible(warehouse, bars(bar("a", "01-01", 1, volume=0, high=None), bar("b", "01-01", 1, high=0.5)))
+    bronze.quarantine_impossible(
+        warehouse, bars(bar("a", "01-01", 1, volume=0, high=None), bar("b", "01-01", 1, high=0.5))
+    )
     assert values(warehouse.read(bronze.PLAUSIBLE_BARS), "series") == ["a"]
     assert values(warehouse.read(bronze.QUARANTINED_BARS), "series", "reason") == [("b", "high_below_low")]
 
@@ -78,7 +87,9 @@ def test_traded_minutes_absorb_late_and_repeated_deliveries(warehouse):
 @pytest.fixture
 def late_bars(warehouse):
     """Silver knows 01-02 from one bar. Since then, bars for that day and those around it have arrived."""
-    arrived = [bar("coin", ts, close, loaded_at=at("01-04")) for ts, close in [("01-01", 5), ("01-02", 30), ("01-03", 40)]]
+    arrived = [
+        bar("coin", ts, close, loaded_at=at("01-04")) for ts, close in [("01-01", 5), ("01-02", 30), ("01-03", 40)]
+    ]
     warehouse.open(BRONZE).append(bars(bar("coin", "01-02", 10), *arrived))
     warehouse.open(SILVER).append(days(day("coin", "01-02", 10)))
     return warehouse
@@ -117,7 +128,9 @@ def test_a_refresh_leaves_nothing_of_the_earlier_gold(warehouse):
 
 def test_exported_files_are_in_order(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    gold.export_history(gold_metrics(days(*history("b", range(30)), *history("a", range(30)))), str(tmp_path / "out"), "csv")
+    gold.export_history(
+        gold_metrics(days(*history("b", range(30)), *history("a", range(30)))), str(tmp_path / "out"), "csv"
+    )
     files = sorted((tmp_path / "out").glob("*.csv"))
     rows = [line.split(",") for file in files for line in file.read_text().splitlines()[1:]]
     assert len(files) > 1

@@ -30,7 +30,9 @@ def silver(folder) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def unit_returns(silver) -> pd.DataFrame:
-    prices = silver.assign(date=pd.to_datetime(silver.trade_date)).pivot(index="date", columns="series", values="avg_price")
+    prices = silver.assign(date=pd.to_datetime(silver.trade_date)).pivot(
+        index="date", columns="series", values="avg_price"
+    )
     returns = prices.asfreq("D").pct_change(fill_method=None).dropna(axis=1, thresh=30).fillna(0)
     return (returns / np.linalg.norm(returns, axis=0)).dropna(axis=1)
 
@@ -49,7 +51,10 @@ def noise(spark):
     matrix = np.tile(source.normal(size=(70, 9)), 10) + source.normal(size=(70, 90)) * 0.55
     matrix[source.random(matrix.shape) < 0.3] = np.nan
     wide = pd.DataFrame(matrix, [on("01-01") + timedelta(n) for n in range(70)], [f"s{n:02}" for n in range(90)])
-    rows = [{"trade_date": date, "series": series, "daily_return": value} for (date, series), value in wide.stack().dropna().items()]
+    rows = [
+        {"trade_date": date, "series": series, "daily_return": value}
+        for (date, series), value in wide.stack().dropna().items()
+    ]
     return frame(RETURNS, rows), wide
 
 
@@ -63,7 +68,9 @@ def test_the_market_factor_is_found_without_a_dominant_movement(noise):
 def test_tiles_and_strips_miss_no_pair(noise, monkeypatch):
     monkeypatch.setattr(matrices, "STRIP_ROWS", 5)
     returns, wide = noise
-    expected = {pair: value for pair, value in wide.corr(min_periods=30).stack().items() if pair[0] < pair[1] and value >= 0.8}
+    expected = {
+        pair: value for pair, value in wide.corr(min_periods=30).stack().items() if pair[0] < pair[1] and value >= 0.8
+    }
     found = values(comovement.correlated_pairs(returns), "series_a", "series_b", "correlation")
     assert len(found) == len(expected) > 50
     assert {(one, other): value for one, other, value in found} == pytest.approx(expected)
@@ -89,7 +96,11 @@ def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, fami
         {"series": str(series), "trade_date": on("01-01") + timedelta(offset), "daily_return": value}
         for (series, offset), value in np.ndenumerate(matrix)
     ]
-    found = neighbours.similar_series(frame(RETURNS, rows), exact_up_to=0).toPandas().astype({"series": int, "neighbour": int})
+    found = (
+        neighbours.similar_series(frame(RETURNS, rows), exact_up_to=0)
+        .toPandas()
+        .astype({"series": int, "neighbour": int})
+    )
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(600)
     assert len(found.drop_duplicates(["series", "neighbour"])) == len(found) == 5 * 600
@@ -99,7 +110,9 @@ def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, fami
 
 def test_equally_similar_series_go_by_name_and_few_series_give_few_neighbours(spark):
     twins = [row for name in ("b", "B", "é") for row in history(name, [1, 2] * 20)]
-    found = neighbours.similar_series(daily_returns(days(*twins, *history("flat", [3] * 40), *history("short", [1, 2]))))
+    found = neighbours.similar_series(
+        daily_returns(days(*twins, *history("flat", [3] * 40), *history("short", [1, 2])))
+    )
     assert "".join(row[2] for row in values(found, "series", "position", "neighbour")) == "béBéBb"
 
 
@@ -107,7 +120,10 @@ def test_the_volatility_forecast_is_the_least_squares_fit(spark, folder, silver)
     rows = silver.dropna(subset="volatility")
     earlier = rows.groupby("series").volatility
     inputs = np.column_stack(
-        [np.ones(len(rows)), *(earlier.transform(lambda v, n=n: v.shift().rolling(n, min_periods=1).mean()) for n in (1, 7, 30))]
+        [
+            np.ones(len(rows)),
+            *(earlier.transform(lambda v, n=n: v.shift().rolling(n, min_periods=1).mean()) for n in (1, 7, 30)),
+        ]
     )
     usable, held_out = earlier.cumcount() >= 7, rows.trade_date >= models.HOLDOUT_START
     weights = np.linalg.lstsq(inputs[usable & ~held_out], rows.volatility[usable & ~held_out])[0]
@@ -117,7 +133,9 @@ def test_the_volatility_forecast_is_the_least_squares_fit(spark, folder, silver)
 
 @pytest.mark.parametrize("spreads", [[1] * 60, [1, 2] * 5, []], ids=["constant", "three examples", "none"])
 def test_a_fit_that_is_not_unique_gives_no_forecast(spark, spreads):
-    training = volatility.examples(days(*(day("a", on("01-01") + timedelta(n), 7, spread) for n, spread in enumerate(spreads))))
+    training = volatility.examples(
+        days(*(day("a", on("01-01") + timedelta(n), 7, spread) for n, spread in enumerate(spreads)))
+    )
     later = volatility.examples(days(*history("b", range(1, 9))))
     assert values(volatility.forecast(later, volatility.fit_forecast(training)), "forecast_pct") == [None]
 
@@ -131,10 +149,14 @@ def test_warnings_beat_yesterdays_volatility_and_the_base_rate(spark, folder, si
     warnings = models.volatile_day_classifier(spark, folder)
     found = warnings.toPandas().merge(rows.assign(previous=rows.groupby("series").volatility.shift()))
     base_rate = (rows.volatility[rows.trade_date < models.HOLDOUT_START] > 5).mean()
-    area, error = area_under_roc(found.probability, found.is_volatile), ((found.probability - found.is_volatile) ** 2).mean()
+    area, error = area_under_roc(found.probability, found.is_volatile), (
+        (found.probability - found.is_volatile) ** 2
+    ).mean()
     assert area > area_under_roc(found.previous, found.is_volatile)
     assert error < ((base_rate - found.is_volatile) ** 2).mean()
-    assert tuple(volatility.report_quality(warnings, str(tmp_path / "quality"))) == pytest.approx((len(found), area, error), abs=1e-3)
+    assert tuple(volatility.report_quality(warnings, str(tmp_path / "quality"))) == pytest.approx(
+        (len(found), area, error), abs=1e-3
+    )
 
 
 def test_price_forecasts_beat_the_previous_price_and_their_intervals_hold(spark, folder, silver):
@@ -148,7 +170,10 @@ def test_price_forecasts_beat_the_previous_price_and_their_intervals_hold(spark,
 
 @pytest.mark.parametrize(
     ("query", "outputs"),
-    [(models.price_forecast, ["forecast", "lower_bound", "upper_bound"]), (models.volatile_day_classifier, ["probability"])],
+    [
+        (models.price_forecast, ["forecast", "lower_bound", "upper_bound"]),
+        (models.volatile_day_classifier, ["probability"]),
+    ],
 )
 def test_a_prediction_is_finite_and_does_not_see_its_own_day(spark, tmp_path, query, outputs):
     predictions = []
@@ -173,8 +198,12 @@ def test_segments_are_tight_ordered_and_settled(spark, folder):
 
 @pytest.mark.parametrize("volatilities", [[1], [1, 1, 2], [1] * 50 + [2, 3, 4]])
 def test_each_of_up_to_four_distinct_points_gets_its_own_segment(spark, volatilities):
-    series = frame(dict.fromkeys(segments.TRAITS, "double"), [{"mean_volatility": v, "mean_log_value": 5} for v in volatilities])
-    assert values(segments.assign(series, segments.fit(series)), "mean_volatility", "segment") == [(v, v) for v in volatilities]
+    series = frame(
+        dict.fromkeys(segments.TRAITS, "double"), [{"mean_volatility": v, "mean_log_value": 5} for v in volatilities]
+    )
+    assert values(segments.assign(series, segments.fit(series)), "mean_volatility", "segment") == [
+        (v, v) for v in volatilities
+    ]
 
 
 def test_planted_regimes_are_found_better_than_by_a_threshold(spark):
@@ -198,8 +227,14 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark):
     for n in range(600):
         close = round(100 + source.normal(0, 0.3), 2)
         reach, volume = round(source.uniform(0.1, 0.4), 2), round(source.lognormal(3, 0.4), 2)
-        rows.append(bar("a", at("01-01") + timedelta(minutes=5 * n), close, high=close + reach, low=close - reach, volume=volume))
-    rows = [{name: round(value, 4) if isinstance(value, float) else value for name, value in row.items()} for row in rows]
+        rows.append(
+            bar(
+                "a", at("01-01") + timedelta(minutes=5 * n), close, high=close + reach, low=close - reach, volume=volume
+            )
+        )
+    rows = [
+        {name: round(value, 4) if isinstance(value, float) else value for name, value in row.items()} for row in rows
+    ]
     rows[10] = bar("a", rows[10]["ts"], 110, high=110.2, low=109.8, volume=20)
     rows[20]["high"], rows[30]["volume"] = 108, 90_000
     featured = anomalies.features(bars(*rows, bar("rare", "01-01", 1), bar("a", None, None, volume=None)))

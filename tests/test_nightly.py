@@ -27,7 +27,12 @@ def inputs(tmp_path) -> tuple[str, str]:
     (archives / "shut.csv").write_text("Timestamp,Open\n1704067200,5\n")
     (archives / "drifted.csv").write_text("Timestamp,Turnover\n1704067200,5\n")
     landed = [
-        {"payload_id": number, "received_at": "2024-02-01T00:00:30.123456", "status": status, "body": quote_body(coin=100)}
+        {
+            "payload_id": number,
+            "received_at": "2024-02-01T00:00:30.123456",
+            "status": status,
+            "body": quote_body(coin=100),
+        }
         for number, status in enumerate([200, 429])
     ]
     (replies / "replies.json").write_text("\n".join(map(json.dumps, landed)))
@@ -44,7 +49,9 @@ def test_a_failed_run_is_recorded_restarted_and_repeated(spark, warehouse, input
 
     with pytest.raises(RuntimeError):
         run(before_task=stop_at_gold)
-    assert values(warehouse.read(nightly.FAILURES), "job", "task", "error") == [("nightly", "gold", "RuntimeError: lost the cluster")]
+    assert values(warehouse.read(nightly.FAILURES), "job", "task", "error") == [
+        ("nightly", "gold", "RuntimeError: lost the cluster")
+    ]
     assert [warehouse.read(layout).count() for layout in LAYERS] == [7, 3, 0]
 
     run()

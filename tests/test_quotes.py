@@ -23,7 +23,9 @@ def test_a_quote_becomes_a_bar_at_its_fetch_time(spark):
 
 
 def test_a_null_price_is_stored_and_trips_the_gate_but_an_absent_one_is_rejected(spark):
-    replies = payloads(payload(1, "01-01", quote_body(coin=None)), payload(2, "01-01", '{"coin":{"usd":100,"usd_24h_vol":7}}'))
+    replies = payloads(
+        payload(1, "01-01", quote_body(coin=None)), payload(2, "01-01", '{"coin":{"usd":100,"usd_24h_vol":7}}')
+    )
     assert values(quotes.parse_payloads(replies), "payload_id", "reason") == [(1, None), (2, "missing_key")]
     with pytest.raises(quality.QualityError, match="Found 1 null prices"):
         quality.require_no_null_closes(quality.null_close_report(quotes.quotes_to_bars(quotes.parse_quotes(replies))))
@@ -65,9 +67,14 @@ def expected_members(body: str) -> list[tuple]:
 
 def test_parsing_agrees_with_a_strict_json_reader(spark):
     # Odd and deliberately corrupted bodies, made up for this test.
-    prices = ["null", '"1"', '"null:"', '"1:"', "true", "[1]", "{}", "NaN", "01", "1.", ".5", "+1", "-0", "0e99", "1E+2"]
-    prices += ["1e-99999999", "1e99999999", "0.000000005", "-5e-9", "9999999999.999999995", "1.2345678849999999999999e1"]
-    good = f'{{"a\\"\\u00e9":{member()}, "b":{member("2.5e-1", "123456789012345678.12345678905")},"c":[1,{{"d":null}}]}}'
+    prices = [
+        "null", '"1"', '"null:"', '"1:"', "true", "[1]", "{}", "NaN", "01", "1.", ".5", "+1", "-0", "0e99", "1E+2"
+    ]
+    prices += [
+        "1e-99999999", "1e99999999", "0.000000005", "-5e-9", "9999999999.999999995", "1.2345678849999999999999e1"
+    ]
+    precise = member("2.5e-1", "123456789012345678.12345678905")
+    good = f'{{"a\\"\\u00e9":{member()}, "b":{precise},"c":[1,{{"d":null}}]}}'
     bodies = [f'{{"coin":{member(price)}}}' for price in prices] + [
         f'{{"a":{member("1")},"b":1,"\\u0061":{member("2")}}}',
         f'{{"a":{member()},"a":null}}',
@@ -105,9 +112,13 @@ def test_a_roster_states_its_own_number_and_only_an_unusable_one_falls_back(spar
         '{"number":2}',
         '{"number":"x","people":[{"name":1,"name":"P3","craft":"B"}],"number":-7}',
     ]
-    parsed = rosters.parse_rosters(payloads(*(payload(n, "01-01", body) for n, body in enumerate(bodies))), [("Spare", "C")])
+    parsed = rosters.parse_rosters(
+        payloads(*(payload(n, "01-01", body) for n, body in enumerate(bodies))), [("Spare", "C")]
+    )
     assert_same_rows(
-        rosters.messages(parsed, "Hi").select("payload_id", "position", "message", "used_fallback", "stated_number").collect(),
+        rosters.messages(parsed, "Hi").select(
+            "payload_id", "position", "message", "used_fallback", "stated_number"
+        ).collect(),
         [
             (0, 1, "P1 is currently in space flying on the A! Hi", False, 3),
             (0, 2, None, False, 3),

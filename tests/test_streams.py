@@ -61,7 +61,9 @@ def quote(payload_id, received_at, **prices):
 
 def test_a_payload_is_ingested_once_however_late_it_comes_again(feed, warehouse):
     arrive = feed(REPLIES, quote_streams.start_ingest)
-    arrive(payloads(quote(1, "01-01", a=1, b=2), quote(2, "12-31", a=3), payload(3, "01-01", "oops")), crash_after=BRONZE)
+    arrive(
+        payloads(quote(1, "01-01", a=1, b=2), quote(2, "12-31", a=3), payload(3, "01-01", "oops")), crash_after=BRONZE
+    )
     arrive(payloads(quote(1, "01-01", a=1, b=2), quote(4, "01-01", a=4)))
     assert values(warehouse.read(BRONZE), "close") == [1, 2, 3, 4]
 
@@ -83,7 +85,11 @@ def test_sliding_windows_count_a_repeated_payload_once(feed, warehouse):
 
 def test_a_silence_is_recorded_before_the_series_resumes(feed, warehouse):
     arrive = feed(REPLIES, quote_streams.start_silence_watch)
-    arrive(payloads(quote(1, "01-01", a=1, b=1), quote(2, "01-01 06:00", b=1), quote(3, "01-01 06:00:00.000001", a=None, b=1)))
+    arrive(
+        payloads(
+            quote(1, "01-01", a=1, b=1), quote(2, "01-01 06:00", b=1), quote(3, "01-01 06:00:00.000001", a=None, b=1)
+        )
+    )
     assert values(warehouse.read(quote_streams.SILENCES), "series", "resumed_at") == [("a", None)]
     arrive(payloads(quote(4, "01-01 07:00", a=1)), crash_after=quote_streams.LAST_HEARD)
     assert values(warehouse.read(quote_streams.SILENCES), "series", "resumed_at") == [("a", at("01-01 07:00"))]
@@ -92,13 +98,21 @@ def test_a_silence_is_recorded_before_the_series_resumes(feed, warehouse):
 def test_an_alert_is_not_repeated(feed, warehouse):
     warehouse.open(SILVER).append(days(day("a", "01-01", 100)))
     arrive = feed(REPLIES, quote_streams.start_trend_alerts)
-    arrive(payloads(quote(1, "01-02", a=89, unknown=1), quote(2, "01-02", a=109)), crash_after=quote_streams.TREND_ALERTS)
+    arrive(
+        payloads(quote(1, "01-02", a=89, unknown=1), quote(2, "01-02", a=109)), crash_after=quote_streams.TREND_ALERTS
+    )
     assert values(warehouse.read(quote_streams.TREND_ALERTS), "payload_id", "deviation_pct") == [(1, -11)]
 
 
 def test_a_day_closes_an_hour_after_midnight_and_leaves_no_state(feed, warehouse):
     arrive = feed(BARS, bar_streams.start_daily_summary)
-    arrive(bars(bar("a", "03-10 02:30", 1), bar("b", "03-11 00:59:59.999999", 1), bar("b", "12-31", 1, loaded_at=at("03-11"))))
+    arrive(
+        bars(
+            bar("a", "03-10 02:30", 1),
+            bar("b", "03-11 00:59:59.999999", 1),
+            bar("b", "12-31", 1, loaded_at=at("03-11")),
+        )
+    )
     assert warehouse.read(bar_streams.CLOSED_DAYS).isEmpty()
     in_time = bar("a", "03-10", 3, loaded_at=at("03-11 00:59:59.999999"))
     query = arrive(bars(in_time, bar("a", "03-10", 50, loaded_at=at("03-11 01:00")), bar("b", "03-11 01:00", 1)))
@@ -112,7 +126,9 @@ def test_the_layers_keep_repeats_stop_at_a_null_close_and_survive_a_replay(feed,
     late = bar("a", "01-01", 4, loaded_at=at("01-03"))
     arrive(bars(late, late, bar("b", "01-03", None), bar("b", "01-04", 9)), crash_after=SILVER)
     assert warehouse.read(BRONZE).count() == 7
-    assert values(warehouse.read(GOLD), "series", "avg_price", "rolling_7d_avg") == [("a", 3, 3), ("a", 5, 4), ("b", 7, 7)]
+    assert values(warehouse.read(GOLD), "series", "avg_price", "rolling_7d_avg") == [
+        ("a", 3, 3), ("a", 5, 4), ("b", 7, 7)
+    ]
     assert values(warehouse.read(bar_streams.BLOCKED_SERIES), "series", "blocked_since") == [("b", at("01-03"))]
 
 
@@ -120,7 +136,9 @@ def test_a_day_that_a_reload_empties_leaves_silver_even_after_a_crash(feed, ware
     warehouse.open(BRONZE).append(bars(bar("a", "01-02", 2), bar("b", "01-02", 9)))
     warehouse.open(SILVER).append(days(day("a", "01-02", 2), day("b", "01-02", 9)))
     arrive = feed((landing.write_bars, landing.stream_reloads), bar_streams.start_reloads)
-    arrive(frame(RELOAD_BAR, [bar("a", "01-01", 10, batch_id=1), bar("a", "01-03", 30, batch_id=1)]), crash_after=BRONZE)
+    arrive(
+        frame(RELOAD_BAR, [bar("a", "01-01", 10, batch_id=1), bar("a", "01-03", 30, batch_id=1)]), crash_after=BRONZE
+    )
     assert values(warehouse.read(SILVER), "series", "avg_price") == [("a", 10), ("a", 30), ("b", 9)]
 
 

@@ -94,6 +94,8 @@ def test_a_failed_computation_leaves_the_table_as_it_was(warehouse):
 def test_the_files_alone_are_enough_to_carry_on(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "old"), "month").open(BRONZE).append(bars(bar("a", "01-09", 1), bar("a", None, 2)))
     moved = Warehouse(spark, str(Path(tmp_path / "old").rename(tmp_path / "new")))
+    with pytest.raises(SchemaError, match="was created as"):
+        moved.open(Layout("bronze", SILVER.columns))
     moved.open(BRONZE).replace(bars(bar("a", "02-02", 3)), ["2024-01-01"])
     assert values(moved.open(BRONZE).read(), "close") == values(moved.read(BRONZE), "close") == [2, 3]
     assert values(spark.table(f"{moved.database}.bronze"), "month") == [None, on("02-01")]
@@ -101,9 +103,9 @@ def test_the_files_alone_are_enough_to_carry_on(spark, tmp_path):
         Warehouse(spark, moved.root.path, "day")
 
 
-def test_a_folder_with_foreign_data_is_not_taken_for_an_empty_table(warehouse):
+def test_a_folder_with_foreign_files_is_never_taken_over(warehouse):
     days(day("coin", "01-01", 1)).write.parquet(warehouse.root.child("silver").path)
-    with pytest.raises(ValueError, match="not partitioned by"):
+    with pytest.raises(SchemaError, match="not created as a table"):
         warehouse.open(SILVER)
 
 
