@@ -34,7 +34,7 @@ def epoch_to_ts(seconds: Column) -> Column:
     return from_micros((seconds * SECOND).cast("bigint"))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """The exact floor of an integer division, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 

@@ -166,8 +166,10 @@ def clean_rows(rows: DataFrame, tail: int | None = None, ordering: Ordering | No
 
     With ``tail``, keep only that many rows from the end of each archive. Incomplete rows can only
     lead a filled file, so cutting before dropping them gives the same rows as cutting after.
+
+    Unless ``rows`` are stored, pass the ``ordering`` of their raw lines, which is measured without parsing.
     """
-    ordering = ordering or by_line()
+    ordering = ordering or by_line(rows)
     if tail is None:
         return drop_incomplete(ordering.forward_fill(rows, BAR_FIELDS))
     return drop_incomplete(ordering.tail(rows, tail, fill=BAR_FIELDS))
@@ -199,9 +201,9 @@ def load_manifest(headers: DataFrame, counts: DataFrame, ranges: DataFrame) -> D
     )
 
 
-def volume_inflation(rows: DataFrame) -> DataFrame:
+def volume_inflation(rows: DataFrame, ordering: Ordering | None = None) -> DataFrame:
     """Per day, the volume the archive reported beside the volume that only the fill put there."""
-    cleaned = clean_rows(rows.withColumn("reported", F.isnotnull("volume")))
+    cleaned = clean_rows(rows.withColumn("reported", F.isnotnull("volume")), ordering=ordering)
     reported, copied = F.expr("if(reported, volume, NULL)"), F.expr("if(reported, NULL, volume)")
     days = cleaned.groupBy("series", F.to_date("ts").alias("trade_date")).agg(
         F.count("*").alias("bars"),

@@ -1,22 +1,22 @@
 """Analytics on the bars themselves, below the daily grain.
 
-Every operator first aggregates, which also collapses repeated bars, and sorts no more than an
-hour or a fixed number of rows of a series in one task. Bars without a time are ignored.
+Every operator first aggregates, which also collapses repeated bars, and sorts no more than one
+chunk of a series in one task (see ``ordering``). Bars without a time are ignored.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.prices import closing, exact_mean, opening
-from barhouse.functions.times import DAY, HOUR, MINUTE, floor_div, from_micros, micros, slot
+from barhouse.functions.times import DAY, HOUR, MINUTE, from_micros, micros, slot
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
-from barhouse.operators.ordering import by_time, so_far
+from barhouse.operators.ordering import Ordering, by_time, so_far
 from barhouse.operators.summaries import dated
-from barhouse.schemas import DAY_KEY, TOTAL_VOLUME
+from barhouse.schemas import DAY_KEY
 
 CANDLE_GRAINS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
 EMA_SPANS = {"ema_fast": 12, "ema_slow": 26}
@@ -61,45 +61,27 @@ def weighted_prices(bars: DataFrame) -> DataFrame:
     ``vwap`` weighs each bar's weighted price, or else its close, by a positive volume. For ``twap``
     the mean close of a time holds until the next time with a close, or else until midnight.
     """
+    timed = dated(bars).withColumn("clock", F.pmod(micros("ts"), F.lit(DAY)))
+    ordering = Ordering(timed, ["clock"], DAY_KEY)
     traded_price = F.coalesce("weighted_price", "close").cast("double")
     weight = F.when((F.col("volume") > 0) & traded_price.isNotNull(), F.col("volume").cast("double"))
-    times = (
-        dated(bars)
-        .groupBy(*DAY_KEY, F.pmod(micros("ts"), F.lit(DAY)).alias("time"))
-        .agg(
-            exact_mean("close").alias("price"),
-            F.sum("close").alias("close_sum"),
-            F.count("close").alias("closes"),
-            F.sum(traded_price * weight).alias("turnover"),
-            F.sum(weight).alias("weight"),
-        )
-        .selectExpr("*", f"time div {HOUR} AS hour", "if(price IS NULL, NULL, time) AS first_time", "0d AS area")
-        .withColumn("last_time", F.col("first_time"))
-    )
-    days = _join_stretches(_join_stretches(times, [*DAY_KEY, "hour"]), DAY_KEY)
-    return days.selectExpr(
-        *DAY_KEY,
-        "try_divide(double(close_sum), closes) AS avg_price",
-        "turnover / weight AS vwap",
-        f"(area + price * ({DAY} - last_time)) / ({DAY} - first_time) AS twap",
-    )
-
-
-def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge each key's stretches of time into one.
-
-    A stretch has the ``area`` under the price from its first to its last time, and its last ``price``.
-    """
-    next_start = F.lead("first_time").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("first_time")))
-    bridge = F.coalesce(F.col("price") * (next_start - F.col("last_time")), F.lit(0.0))
+    times = ordering.one_per_place(
+        timed,
+        exact_mean("close").alias("price"),
+        F.sum("close").alias("close_sum"),
+        F.count("close").alias("closes"),
+        F.sum(traded_price * weight).alias("turnover"),
+        F.sum(weight).alias("weight"),
+    ).withColumn("priced_at", F.expr("if(price IS NULL, NULL, clock)"))
+    until_last_price = F.expr("coalesce(sum(last_price * (priced_at - last_priced_at)), 0)")
+    until_midnight = F.max_by("price", "priced_at") * (DAY - F.max("priced_at"))
     return (
-        stretches.withColumn("area", F.col("area") + bridge)
-        .groupBy(*keys)
+        ordering.last_known(times, ["price", "priced_at"])
+        .groupBy(*DAY_KEY)
         .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.max_by("price", "last_time").alias("price"),
-            *(F.sum(name).alias(name) for name in ("area", "close_sum", "closes", "turnover", "weight")),
+            F.expr("try_divide(double(sum(close_sum)), sum(closes)) AS avg_price"),
+            F.expr("sum(turnover) / sum(weight) AS vwap"),
+            ((until_last_price + until_midnight) / (DAY - F.min("priced_at"))).alias("twap"),
         )
     )
 
@@ -110,50 +92,43 @@ _TRAILING = {"high": F.max, "low": F.min, "volume": F.sum, "bars": F.sum}
 def trailing_stats(bars: DataFrame, hours: int = 24) -> DataFrame:
     """High, low, volume and number of the bars in the ``hours`` up to and including each bar time.
 
-    A sliding frame would add up a day of bars anew for every row. Instead the frame is put
-    together from three running aggregates: the ``current`` hour so far, the whole hours
-    ``between``, and what has not yet slid out of the ``oldest`` hour. To get the last, every
-    time appears a second time, as an echo, at the moment it leaves the frame.
+    A sliding frame would add up a day of bars anew for every row. Instead, time is divided into
+    periods as long as the frame. A frame is then its own period up to the row, plus the previous
+    period from the same ``clock`` time on: one aggregate running forward and one running backward.
     """
-    totals = [combine(name).alias(name) for name, combine in _TRAILING.items()]
-    timed = bars.where("ts IS NOT NULL").withColumns({"time": micros("ts"), "bars": F.lit(1)})
-    times = timed.groupBy("series", "time").agg(*totals)
-    hour = floor_div(F.col("time"), HOUR)
-
-    whole_hours = Window.partitionBy("series").orderBy("hour").rangeBetween(1 - hours, -1)
-    hourly = times.groupBy("series", hour.alias("hour")).agg(*totals)
-    between = hourly.select("series", "hour", *_frame_part("between", F.lit(True), whole_hours))
-
-    echo = F.col("echo")
-    in_hour = Window.partitionBy("hour", "series")
-    parts = (
-        times.withColumn("echo", F.explode(F.lit([False, True])))
-        .withColumn("time", F.col("time") + F.when(echo, hours * HOUR).otherwise(0))
-        .withColumn("hour", hour)
-        .select("*", *_frame_part("oldest", echo, so_far(in_hour.orderBy(F.desc("time"), "echo"))))
-        .where(~echo)
-        .select("*", *_frame_part("current", F.lit(True), so_far(in_hour.orderBy("time"))))
-        .join(between, ["hour", "series"])
+    span, is_own = hours * HOUR, F.col("is_own")
+
+    def in_both_periods(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns({"period": slot("ts", span), "clock": F.pmod(micros("ts"), F.lit(span))})
+        twice = placed.withColumn("is_own", F.explode(F.lit([True, False])))
+        return twice.withColumn("period", F.expr("if(is_own, period, period + 1)"))
+
+    timed = bars.where("ts IS NOT NULL").withColumn("bars", F.lit(1))
+    ordering = Ordering(in_both_periods(timed), ["clock", "is_own"], ["series", "period"])
+    times = timed.groupBy("series", "ts").agg(*(combine(name).alias(name) for name, combine in _TRAILING.items()))
+    parts = in_both_periods(times).select(
+        *ordering.keys,
+        *ordering.order,
+        *(F.when(is_own, F.col(name)).alias(f"own_{name}") for name in _TRAILING),
+        *(F.when(~is_own, F.col(name)).alias(f"previous_{name}") for name in _TRAILING),
     )
-    high, low, volume, count = ([f"{part}_{name}" for part in ("oldest", "between", "current")] for name in _TRAILING)
-    # Adding decimals of 38 digits would cost a decimal place; two digits of headroom keep the sum exact.
-    exact_volume = F.expr(" + ".join(f"CAST(coalesce({part}, 0) AS decimal(36,10))" for part in volume))
-    return parts.select(
+    frames = ordering.running(
+        parts,
+        forward={f"own_{name}": combine for name, combine in _TRAILING.items()},
+        backward={f"previous_{name}": combine for name, combine in _TRAILING.items()},
+    )
+    # Adding decimals of 38 digits would cost a decimal place; a digit of headroom keeps the sum exact.
+    own, previous = (F.col(name).cast("decimal(37,10)") for name in ("own_volume", "previous_volume"))
+    return frames.where(is_own).select(
         "series",
-        from_micros(F.col("time")).alias("ts"),
-        F.greatest(*high).alias(f"high_{hours}h"),
-        F.least(*low).alias(f"low_{hours}h"),
-        F.when(F.coalesce(*volume).isNotNull(), exact_volume).cast(TOTAL_VOLUME).alias(f"volume_{hours}h"),
-        F.expr(" + ".join(f"coalesce({part}, 0)" for part in count)).alias(f"bars_{hours}h"),
+        from_micros(F.col("period") * span + F.col("clock")).alias("ts"),
+        F.greatest("own_high", "previous_high").alias(f"high_{hours}h"),
+        F.least("own_low", "previous_low").alias(f"low_{hours}h"),
+        F.coalesce(own + previous, own, previous).alias(f"volume_{hours}h"),
+        F.expr("own_bars + coalesce(previous_bars, 0)").alias(f"bars_{hours}h"),
     )
 
 
-def _frame_part(part: str, counts: Column, window: WindowSpec) -> list[Column]:
-    return [
-        combine(F.when(counts, F.col(name))).over(window).alias(f"{part}_{name}") for name, combine in _TRAILING.items()
-    ]
-
-
 def realized_volatility(bars: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
     """Per day, the root of the summed squared log moves between the closes of consecutive slots."""
     slots = dated(bars).where("close > 0").groupBy(slot("ts", width).alias("slot"), *DAY_KEY)
@@ -168,7 +143,7 @@ def realized_volatility(bars: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
 
 def downsample(bars: DataFrame, buckets: int = 200) -> DataFrame:
     """Cut each series' time span into equal chart columns, keeping the lowest and highest close of each."""
-    closes = bars.dropna(subset=["ts", "close"]).select("series", "ts", "close")
+    closes = bars.where("ts IS NOT NULL AND close IS NOT NULL").select("series", "ts", "close")
     extent = closes.groupBy("series").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     spans = extent.select(
         "series", micros("first_ts").alias("origin"), (micros("last_ts") - micros("first_ts") + 1).alias("span")
@@ -213,10 +188,11 @@ def exponential_averages(bars: DataFrame, spans: Mapping[str, int] = EMA_SPANS)
     length = min(_LONGEST_BLOCK, int(_LOG_LARGEST_WEIGHT / -math.log(min(decays.values()))))
     reach = math.ceil(_LOG_UNDERFLOW / (length * -math.log(max(decays.values()))))
 
-    prices = bars.dropna(subset=["ts", "close"]).groupBy("series", "ts").agg(exact_mean("close").alias("price"))
+    closes = bars.where("ts IS NOT NULL AND close IS NOT NULL")
+    ordering = by_time(closes)
+    prices = ordering.one_per_place(closes, exact_mean("close").alias("price"))
     terms = (
-        by_time()
-        .running_totals(prices, {"step": F.expr("bigint(price IS NOT NULL)")})
+        ordering.running_totals(prices, {"step": F.expr("bigint(price IS NOT NULL)")})
         .selectExpr("*", f"(step - 1) div {length} AS block", f"(step - 1) % {length} AS k")
         .withColumns(
             {

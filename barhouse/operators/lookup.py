@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.operators.frames import lane
-from barhouse.scratch import materialize
+from barhouse.scratch import materialize, measure
 
 # Spark holds its threshold against compressed files. The same rows take several times as much in memory.
 MEMORY_PER_FILE_BYTE = 4
@@ -24,30 +24,34 @@ class Lookup:
     It is broadcast only if its measured size is within a limit that follows from
     ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, with the rows of
     hot keys spread over several tasks.
+
+    Further aggregates of the facts can be named in ``figures``, and are measured in the same pass.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str] = ("series",), rows_per_salt: int = ROWS_PER_SALT):
-        self.facts = materialize(facts)
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str] = ("series",), rows_per_salt: int = ROWS_PER_SALT, **figures: Column
+    ):
+        self.facts, self.figures = measure(facts, count=F.count("*"), size=F.sum(_row_bytes(facts)), **figures)
         self.keys = list(keys)
         self.rows_per_salt = rows_per_salt
-        self.count, size = self.facts.agg(F.count("*"), F.sum(_row_bytes(facts))).first()
-        self.fits_in_memory = self.count == 0 or size <= _broadcast_limit(facts.sparkSession)
+        self.count: int = self.figures["count"]
+        self.fits_in_memory: bool = self.count == 0 or self.figures["size"] <= _broadcast_limit(facts.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Join ``rows``, as the left side, on the keys and on an optional further condition."""
         if self.fits_in_memory:
             return _equi_join(rows, F.broadcast(self.facts), self.keys, how, condition)
-        hot = F.broadcast(self._hot_keys(rows))
-        salts = F.coalesce("_salts", F.lit(1))
-        spread = rows.withColumn("_salt", F.xxhash64(lane(), *rows.columns)).join(hot, self.keys, "left")
-        spread = spread.withColumn("_salt", F.pmod("_salt", salts))
-        copied = self.facts.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = _equi_join(spread.drop("_salts"), copied.drop("_salts"), [*self.keys, "_salt"], how, condition)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        salts = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / self.rows_per_salt).alias("_salts"))
-        return materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS))
+        key = F.xxhash64(*self.keys).alias("_key")
+        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / self.rows_per_salt).alias("_salts"))
+        hot = F.broadcast(materialize(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)))
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            return side.select("*", key).join(hot, "_key", "left").fillna(1, "_salts").drop("_key")
+
+        spread = with_salts(rows.withColumn("_salt", F.xxhash64(lane(), *rows.columns)))
+        spread = spread.withColumn("_salt", F.pmod("_salt", "_salts")).drop("_salts")
+        copied = with_salts(self.facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+        return _equi_join(spread, copied, [*self.keys, "_salt"], how, condition).drop("_salt")
 
 
 def _equi_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -1,21 +1,22 @@
-"""Order-dependent operations on series that are too long for one task.
+"""Order-dependent operations on series that may be too long for one task.
 
-A window partitioned by series alone would sort a whole series in a single task. Here a series is
-cut into consecutive *chunks*. The window runs inside each chunk, and whatever must cross a
-boundary travels through a summary of one or two rows per chunk.
+A window partitioned by series alone would sort a whole series in a single task. Here a long series
+is cut into ``Chunks``. The window runs inside each chunk, and whatever must cross a boundary travels
+through a summary of one or two rows per chunk. If no series is long, only the plain window is left.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import HOUR, floor_div, slot
+from barhouse.operators.chunks import Chunks
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
+from barhouse.scratch import materialize
 
-LINES_PER_CHUNK = 65_536
+# An aggregate that can also be applied to its own partial results, such as F.sum, F.min or F.max.
+Combine = Callable[[str], Column]
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -28,75 +29,81 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-@dataclass(frozen=True, eq=False)
 class Ordering:
     """How the rows of each key follow one another.
 
-    ``order`` must be non-null and unique within a key, and ``chunk`` must never decrease along it.
+    The chunks are measured on ``source``, of which only the key and order columns are read. Pass the
+    cheapest rows that are spread like those to be ordered, such as lines before they are parsed.
+
+    In the rows given to the operations, ``order`` must be unique within a key and start with a
+    non-null column. ``one_per_place`` makes it unique.
     """
 
-    order: tuple[str, ...]
-    chunk: Column
-    keys: tuple[str, ...] = ("series",)
+    def __init__(
+        self, source: DataFrame, order: Sequence[str], keys: Sequence[str] = ("series",), chunk_rows: int | None = None
+    ):
+        self.order = list(order)
+        self.keys = list(keys)
+        self.chunks = Chunks(source, keys, order, chunk_rows)
 
-    def last_known(self, rows: DataFrame, columns: Iterable[str], history: DataFrame | None = None) -> DataFrame:
-        """Add ``last_<column>``: the column's latest non-null value in a strictly earlier row.
+    def one_per_place(self, source: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows that are equal in key and order.
 
-        If ``rows`` holds only some whole chunks of a series, ``history`` supplies all its rows.
+        A mass of copies must be combined before it is shuffled. Where the measurement rules one out,
+        the rows are shuffled by key instead, which the windows that follow can then reuse.
         """
-        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        columns = list(columns)
-        closing = self._summaries(
-            rows if history is None else history,
-            {name: F.max_by(name, F.when(F.isnotnull(name), place)) for name in columns},
-        )
-        across, inside = before(self._across_chunks()), before(self._inside_chunk())
-        seeds = closing.withColumns({name: F.last(name, ignorenulls=True).over(across) for name in columns})
-        earlier = {f"last_{name}": F.last(name, ignorenulls=True).over(inside) for name in columns}
-        return self._seeded(rows, seeds, earlier)
+        gathered = source if self.chunks.needed else source.repartition(*self.keys)
+        return gathered.groupBy(*self.keys, *self.order).agg(*aggregates)
+
+    def last_known(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        """Add ``last_<column>``: the column's latest non-null value in a strictly earlier row."""
+        return self._last_known(rows, columns, self._summaries(rows, self._closing_values(columns)))
 
-    def forward_fill(self, rows: DataFrame, columns: Iterable[str], history: DataFrame | None = None) -> DataFrame:
+    def forward_fill(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Give each null its column's last earlier value, and count a row's fills in ``filled_fields``."""
-        earlier = {name: f"last_{name}" for name in columns}
-        fills = " + ".join(f"int(`{name}` IS NULL AND `{last}` IS NOT NULL)" for name, last in earlier.items())
-        filled = {name: F.coalesce(name, last) for name, last in earlier.items()}
-        known = self.last_known(rows, earlier, history)
-        return known.withColumns({**filled, "filled_fields": F.expr(fills)}).drop(*earlier.values())
+        return _filled(self.last_known(rows, columns), columns)
+
+    def running(
+        self, rows: DataFrame, forward: Mapping[str, Combine], backward: Mapping[str, Combine] | None = None
+    ) -> DataFrame:
+        """Replace ``forward`` columns by their aggregate up to each row, and ``backward`` ones from each row on."""
+        scans = [(name, combine, name not in forward) for name, combine in {**forward, **(backward or {})}.items()]
+        seeds = self._summaries(rows, {name: combine(name) for name, combine, _ in scans})
+        if seeds is not None:
+            seeds = seeds.withColumns(
+                {name: combine(name).over(before(self._across_chunks(back))) for name, combine, back in scans}
+            )
+        totals = {name: combine(name).over(so_far(self._inside_chunk(back))) for name, combine, back in scans}
+        return self._seeded(rows, seeds, totals)
 
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add a column for each amount, holding its sum over this and all earlier rows."""
-        rows = rows.withColumns(dict(amounts))
-        across, inside = before(self._across_chunks()), so_far(self._inside_chunk())
-        totals = self._summaries(rows, {name: F.sum(name) for name in amounts})
-        seeds = totals.withColumns({name: F.sum(name).over(across) for name in amounts})
-        return self._seeded(rows, seeds, {name: F.sum(name).over(inside) for name in amounts})
+        return self.running(rows.withColumns(dict(amounts)), dict.fromkeys(amounts, F.sum))
 
-    def tail(self, rows: DataFrame, count: int, fill: Iterable[str] = ()) -> DataFrame:
+    def tail(self, rows: DataFrame, count: int, fill: Collection[str] = ()) -> DataFrame:
         """The last ``count`` rows of each key, numbered from the end in ``from_end``.
 
         The ``fill`` columns are forward filled from all earlier rows. Only the chunks that reach
         into the tail are shuffled; the others contribute nothing but their summaries.
         """
-        later_chunks = before(Window.partitionBy(*self.keys).orderBy(F.desc("_chunk")))
-        sizes = self._summaries(rows, {"_later": F.count("*")})
-        reaching = sizes.withColumn("_later", F.coalesce(F.sum("_later").over(later_chunks), F.lit(0)))
-        newest = Lookup(reaching.where(F.col("_later") < count), [*self.keys, "_chunk"]).join(self._chunked(rows))
+        summaries = self._summaries(rows, {**self._closing_values(fill), "_size": F.count("*")})
+        newest = rows.withColumn("_later", F.lit(0))
+        if summaries is not None:
+            summaries, chunk_key = materialize(summaries), [*self.keys, "_chunk"]
+            later = F.sum("_size").over(before(self._across_chunks(backward=True))).alias("_later")
+            placed = Lookup(summaries.select(*chunk_key, later), chunk_key).join(self._chunked(rows), "left")
+            newest = placed.fillna(0, "_later").where(F.col("_later") < count)
+        newest = self._chunked(newest)
         if fill:
-            newest = self.forward_fill(newest, fill, history=rows)
-        backwards = self._whole_chunk().orderBy(*map(F.desc, self.order))
-        numbered = newest.withColumn("from_end", F.col("_later").cast("int") + F.row_number().over(backwards))
+            newest = _filled(self._last_known(newest, fill, summaries), fill)
+        inside = self._inside_chunk()
+        size = F.count("*").over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        numbered = newest.withColumn("from_end", (F.col("_later") + size - F.row_number().over(inside) + 1).cast("int"))
         return numbered.where(F.col("from_end") <= count).drop("_chunk", "_later")
 
     def runs(self, rows: DataFrame, value: str, min_length: int = 1) -> DataFrame:
-        """One row per longest stretch of an equal ``value``: ``run_start``, ``run_end`` and ``length``.
-
-        A chunk's inner pieces are already whole runs and stay apart in a lane of their own. Only
-        its first and last piece meet those of the key's other chunks, to be joined up.
-        """
+        """One row per longest stretch of an equal ``value``: ``run_start``, ``run_end`` and ``length``."""
         inside = self._inside_chunk()
-        whole_chunk = self._whole_chunk()
-        piece = F.col("_piece")
-        is_inner = (piece > F.min(piece).over(whole_chunk)) & (piece < F.max(piece).over(whole_chunk))
         pieces = (
             self._chunked(rows)
             .withColumn("_starts", _changes(value, inside))
@@ -107,12 +114,23 @@ class Ordering:
                 F.max(self.order[0]).alias("run_end"),
                 F.count("*").alias("length"),
             )
-            .withColumn("_lane", F.when(is_inner, F.col("_chunk")))
-            .where(F.isnull("_lane") | (F.col("length") >= min_length))
         )
+        runs = self._join_pieces(pieces, value, min_length) if self.chunks.needed else pieces.drop("_chunk", "_piece")
+        return runs.where(F.col("length") >= min_length)
+
+    def _join_pieces(self, pieces: DataFrame, value: str, min_length: int) -> DataFrame:
+        """Join up the runs that cuts have split.
+
+        A chunk's inner pieces are already whole runs and stay apart in a lane of their own. Only
+        its first and last piece meet those of the key's other chunks.
+        """
+        piece, whole_chunk = F.col("_piece"), self._whole_chunk()
+        is_inner = (piece > F.min(piece).over(whole_chunk)) & (piece < F.max(piece).over(whole_chunk))
         lane = Window.partitionBy(*self.keys, "_lane").orderBy("_chunk", "_piece")
         return (
-            pieces.withColumn("_starts", _changes(value, lane) | ~_changes("_chunk", lane))
+            pieces.withColumn("_lane", F.when(is_inner, F.col("_chunk")))
+            .where(F.isnull("_lane") | (F.col("length") >= min_length))
+            .withColumn("_starts", _changes(value, lane) | ~_changes("_chunk", lane))
             .withColumn("_run", F.count_if("_starts").over(so_far(lane)))
             .groupBy(*self.keys, "_lane", "_run", value)
             .agg(
@@ -120,44 +138,70 @@ class Ordering:
                 F.max("run_end").alias("run_end"),
                 F.sum("length").alias("length"),
             )
-            .where(F.col("length") >= min_length)
             .drop("_lane", "_run")
         )
 
+    def _last_known(self, rows: DataFrame, columns: Collection[str], summaries: DataFrame | None) -> DataFrame:
+        seeds = None
+        if summaries is not None:
+            across = before(self._across_chunks())
+            carried = (F.last(name, ignorenulls=True).over(across).alias(name) for name in columns)
+            seeds = summaries.select(*self.keys, "_chunk", *carried)
+        inside = before(self._inside_chunk())
+        earlier = {f"last_{name}": F.last(name, ignorenulls=True).over(inside) for name in columns}
+        return self._seeded(rows, seeds, earlier)
+
+    def _closing_values(self, columns: Collection[str]) -> dict[str, Column]:
+        place = f"struct({', '.join(self.order)})" if len(self.order) > 1 else self.order[0]
+        return {name: F.expr(f"max_by(`{name}`, if(`{name}` IS NULL, NULL, {place}))") for name in columns}
+
     def _chunked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_chunk", self.chunk)
+        return rows if "_chunk" in rows.columns else rows.withColumn("_chunk", self.chunks.number)
 
-    def _summaries(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        chunks = self._chunked(rows).groupBy(*self.keys, "_chunk")
+    def _summaries(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame | None:
+        """One row per chunk of the keys that are cut; None if there are no such keys."""
+        if not self.chunks.needed:
+            return None
+        chunks = self._chunked(rows.where(self.chunks.is_cut)).groupBy(*self.keys, "_chunk")
         return chunks.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
-    def _seeded(self, rows: DataFrame, seeds: DataFrame, windowed: dict[str, Column]) -> DataFrame:
-        """Evaluate windows with a seed row, standing for all earlier chunks, at the head of each chunk."""
-        result = union_all([self._chunked(rows), seeds]).withColumns(windowed).where(F.isnotnull(self.order[0]))
+    def _seeded(self, rows: DataFrame, seeds: DataFrame | None, windowed: dict[str, Column]) -> DataFrame:
+        """Evaluate windows with a seed row, standing for the key's other chunks, at the head of each chunk."""
+        if seeds is None:
+            result = self._chunked(rows).withColumns(windowed)
+        else:
+            result = union_all([self._chunked(rows), seeds]).withColumns(windowed).where(F.isnotnull(self.order[0]))
         return result if "_chunk" in rows.columns else result.drop("_chunk")
 
     def _whole_chunk(self) -> WindowSpec:
         # The chunk comes first because sorting is fastest when the first column tells most rows apart.
         return Window.partitionBy("_chunk", *self.keys)
 
-    def _inside_chunk(self) -> WindowSpec:
-        return self._whole_chunk().orderBy(*map(F.asc_nulls_first, self.order))
+    def _inside_chunk(self, backward: bool = False) -> WindowSpec:
+        """A chunk's rows in order. Its seed row, whose order is null, leads in either direction."""
+        first, *others = self.order
+        order = [F.desc_nulls_first(first), *map(F.desc, others)] if backward else self.order
+        return self._whole_chunk().orderBy(*order)
 
-    def _across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_chunk")
+    def _across_chunks(self, backward: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(F.desc("_chunk") if backward else "_chunk")
 
 
-def by_time(*tie_breakers: str, width: int = HOUR) -> Ordering:
-    """Each series in ``ts`` order. Hourly chunks leave at most 8,784 summaries per series and year.
+def by_time(bars: DataFrame, *tie_breakers: str) -> Ordering:
+    """Each series in ``ts`` order."""
+    return Ordering(bars, ("ts", *tie_breakers))
 
-    Callers first reduce the bars of one time to one row, so copies cannot swell a chunk.
-    """
-    return Ordering(("ts", *tie_breakers), slot("ts", width))
+
+def by_line(lines: DataFrame, chunk_rows: int | None = None) -> Ordering:
+    """Each archive in file order."""
+    return Ordering(lines, ("line_no",), chunk_rows=chunk_rows)
 
 
-def by_line(width: int = LINES_PER_CHUNK) -> Ordering:
-    """Each archive in file order. Line numbers are unique, so no chunk exceeds ``width`` rows."""
-    return Ordering(("line_no",), floor_div(F.col("line_no"), width))
+def _filled(known: DataFrame, columns: Collection[str]) -> DataFrame:
+    earlier = {name: f"last_{name}" for name in columns}
+    fills = " + ".join(f"int(`{name}` IS NULL AND `{last}` IS NOT NULL)" for name, last in earlier.items())
+    filled = {name: F.expr(f"coalesce(`{name}`, `{last}`)") for name, last in earlier.items()}
+    return known.withColumns({**filled, "filled_fields": F.expr(fills)}).drop(*earlier.values())
 
 
 def _changes(column: str, window: WindowSpec) -> Column:

@@ -110,8 +110,9 @@ def gaps(bars: DataFrame, longer_than: int = HOUR) -> DataFrame:
 
 def stale_runs(bars: DataFrame, min_times: int = 5) -> DataFrame:
     """Stretches of consecutive times with an unchanged close: the trace of a fill or a frozen feed."""
-    closes = bars.dropna(subset=["ts", "close"]).groupBy("series", "ts").agg(F.max("close").alias("close"))
-    runs = by_time().runs(closes, "close", min_times)
+    closes = bars.where("ts IS NOT NULL AND close IS NOT NULL")
+    ordering = by_time(closes)
+    runs = ordering.runs(ordering.one_per_place(closes, F.max("close").alias("close")), "close", min_times)
     return runs.selectExpr("series", "run_start", "run_end", "close", "length AS times")
 
 

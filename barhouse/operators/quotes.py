@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from barhouse.functions import strict_json
 from barhouse.functions.numbers import exact_decimal
 from barhouse.functions.prices import percent
-from barhouse.functions.times import DAY, MINUTE, from_micros, micros, slot
+from barhouse.functions.times import DAY, from_micros, micros
 from barhouse.operators.frames import any_null, computed_once, union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import Ordering, by_time
 from barhouse.schemas import BAR, PRICE, VOLUME
-from barhouse.scratch import materialize
+from barhouse.scratch import measure
 
 FIRST_ERROR_STATUS = 400
 
@@ -118,16 +118,13 @@ def combine_sources(cleaned: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def feed_availability(payloads: DataFrame, aim: Fraction = AVAILABILITY_AIM) -> DataFrame:
     """Per date, the share of requests that gave at least one quote and the longest run that gave none."""
-    requests = (
-        parse_payloads(payloads)
-        .groupBy("payload_id", "received_at")
-        .agg(F.bool_or(F.isnull("reason")).alias("good"))
-        .withColumn("request_date", F.to_date("received_at"))
-    )
-    in_sequence = Ordering(("received_at", "payload_id"), slot("received_at", MINUTE), keys=("request_date",))
+    request_date = F.to_date("received_at").alias("request_date")
+    ordering = Ordering(payloads.select("*", request_date), ["received_at", "payload_id"], ["request_date"])
+    members = parse_payloads(payloads).groupBy(request_date, *ordering.order)
+    requests = members.agg(F.bool_or(F.isnull("reason")).alias("good"))
     total, good = F.sum("length"), F.expr("sum(if(good, length, 0))")
     return (
-        in_sequence.runs(requests, "good")
+        ordering.runs(requests, "good")
         .groupBy("request_date")
         .agg(
             total.alias("requests"),
@@ -145,16 +142,19 @@ def compare_with_bars(quotes: DataFrame, bars: DataFrame, tolerance: int = DAY)
     Quotes and closes are merged into one timeline, along which the closes are carried forward.
     That takes a sort, where a range join would pair every quote with a whole day of bars.
     """
-    asked = materialize(quotes.selectExpr("payload_id", "series", "received_at AS ts", "price", "false AS is_bar"))
-    first, last = asked.agg(F.min(micros("ts")) - tolerance, F.max(micros("ts"))).first()
-    in_reach = F.col("ts").between(*(from_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
-    closes = (
-        bars.where(in_reach & F.isnotnull("close"))
-        .groupBy("series", "ts")
-        .agg(F.max("close").alias("bar_close"))
-        .selectExpr("*", "ts AS bar_ts", "true AS is_bar")
+    asked, reach = measure(
+        quotes.selectExpr("payload_id", "series", "received_at AS ts", "price", "false AS is_bar"),
+        first=F.min(micros("ts")) - tolerance,
+        last=F.max(micros("ts")),
+    )
+    in_reach = F.col("ts").between(*(from_micros(F.lit(reach[end]).cast("bigint")) for end in ("first", "last")))
+    closes = bars.where(in_reach & F.isnotnull("close")).selectExpr("series", "ts", "close AS price", "true AS is_bar")
+    events = union_all([asked, closes])
+    ordering = by_time(events, "is_bar", "payload_id")
+    places = ordering.one_per_place(events, F.max("price").alias("price")).selectExpr(
+        "*", "if(is_bar, ts, NULL) AS bar_ts", "if(is_bar, price, NULL) AS bar_close"
     )
-    timeline = by_time("is_bar").last_known(union_all([asked, closes]), ["bar_ts", "bar_close"])
+    timeline = ordering.last_known(places, ["bar_ts", "bar_close"])
     recent = micros("ts") - micros("last_bar_ts") <= tolerance
     matched = timeline.where("NOT is_bar").select(
         "payload_id",

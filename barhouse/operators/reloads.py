@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import HOUR, from_micros, micros, slot
+from barhouse.functions.times import floor_div, micros
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import by_time
 from barhouse.schemas import MEASURES
+from barhouse.scratch import materialize
 
 
 def time_bounds(batch: DataFrame, keys: Sequence[str] = ("series",)) -> DataFrame:
@@ -36,48 +37,64 @@ def in_range() -> Column:
     return F.expr("ts BETWEEN range_start AND range_end")
 
 
-def hourly_claims(batches: DataFrame) -> Lookup:
-    """The ranges of a backlog of batches, cut at full hours and ``claimed_by`` their batch.
+class Claims:
+    """Which times of which series a backlog of batches replaces.
 
-    A bar then meets only the few claims on its own hour, not every range of its series. Of equal
-    claims the latest is kept, and one on the whole hour voids all that came before it.
+    Joining bars to ranges by series alone would pair each bar with all ranges of its series. So each
+    series' time is divided into cells, half as long as its mean range, and the ranges are cut at the
+    cell borders. However long they are, that gives on average at most four claims per range, and a
+    bar meets only those on its own cell. A claim on a whole cell voids all earlier ones there.
     """
-    hour_start = F.col("hour") * HOUR
-    claims = (
-        time_bounds(batches, ["batch_id", "series"])
-        .withColumn("hour", F.explode(F.sequence(slot("range_start", HOUR), slot("range_end", HOUR))))
-        .groupBy(
-            "series",
-            "hour",
-            F.greatest("range_start", from_micros(hour_start)).alias("range_start"),
-            F.least("range_end", from_micros(hour_start + (HOUR - 1))).alias("range_end"),
-        )
-        .agg(F.max("batch_id").alias("claimed_by"))
-    )
-    whole_hour = micros("range_end") - micros("range_start") == HOUR - 1
-    latest_whole = F.max(F.when(whole_hour, F.col("claimed_by"))).over(Window.partitionBy("series", "hour"))
-    valid = claims.withColumn("void", F.col("claimed_by") < latest_whole).where("void IS NOT TRUE").drop("void")
-    return Lookup(valid, ["series", "hour"])
-
 
-def unclaimed_bars(stored: DataFrame, claims: Lookup) -> DataFrame:
-    """The stored bars that no batch covers."""
-    return _join_claims(stored, claims, "left_anti", in_range())
+    def __init__(self, batches: DataFrame):
+        self.batches = batches.where("ts IS NOT NULL")
+        self.ranges = materialize(time_bounds(batches, ["batch_id", "series"]))
+        spans = self.ranges.select(
+            "batch_id", "series", micros("range_start").alias("start"), micros("range_end").alias("end")
+        )
+        self._widths = Lookup(spans.groupBy("series").agg(F.expr("ceil(avg(end - start + 1) / 2) AS width")))
+        cells = F.sequence(*(floor_div(F.col(end), F.col("width")) for end in ("start", "end")))
+        claims = (
+            self._widths.join(spans)
+            .withColumn("cell", F.explode(cells))
+            .groupBy(
+                "series",
+                "cell",
+                F.expr("greatest(start - cell * width, 0) AS claim_start"),
+                F.expr("least(end - cell * width, width - 1) AS claim_end"),
+            )
+            .agg(F.max("batch_id").alias("claimed_by"), F.max("width").alias("width"))
+        )
+        whole_claim = F.expr("if(claim_end - claim_start + 1 = width, claimed_by, NULL)")
+        void = F.col("claimed_by") < F.max(whole_claim).over(Window.partitionBy("series", "cell"))
+        valid = claims.withColumn("void", void).where("void IS NOT TRUE").drop("void", "width")
+        self._claims = Lookup(valid, ["series", "cell"])
+        self.fits_in_memory = self._claims.fits_in_memory
 
+    def claimed(self, stored: DataFrame) -> DataFrame:
+        """The stored bars that some batch covers."""
+        return self._join(stored, "left_semi")
 
-def surviving_rows(batches: DataFrame, claims: Lookup) -> DataFrame:
-    """The timed batch rows that no later batch covers: what applying the batches one by one would leave."""
-    superseded = in_range() & F.expr("batch_id < claimed_by")
-    return _join_claims(batches.where("ts IS NOT NULL"), claims, "left_anti", superseded).drop("batch_id")
+    def unclaimed(self, stored: DataFrame) -> DataFrame:
+        """The stored bars that no batch covers."""
+        return self._join(stored, "left_anti")
 
+    def surviving_rows(self) -> DataFrame:
+        """The batch rows that no later batch covers: what applying the batches one by one would leave."""
+        return self._join(self.batches, "left_anti", F.expr("batch_id < claimed_by")).drop("batch_id")
 
-def _join_claims(bars: DataFrame, claims: Lookup, how: str, condition: Column) -> DataFrame:
-    return claims.join(bars.withColumn("hour", slot("ts", HOUR)), how, condition).drop("hour")
+    def _join(self, bars: DataFrame, how: str, counts: Column | None = None) -> DataFrame:
+        time, width = F.col("time"), F.col("width")
+        placed = self._widths.join(bars, "left").withColumn("time", micros("ts"))
+        placed = placed.withColumns({"cell": floor_div(time, width), "offset": F.pmod(time, width)})
+        covers = F.expr("offset BETWEEN claim_start AND claim_end")
+        return self._claims.join(placed, how, covers if counts is None else covers & counts).select(*bars.columns)
 
 
 def preview_reloads(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """What each batch, on its own, would delete, add and change in each of its series."""
-    stored_variants = _variants(_join_claims(stored, hourly_claims(batches), "left_semi", in_range()), "series")
+    claims = Claims(batches)
+    stored_variants = materialize(_variants(claims.claimed(stored), "series"))
     stored_times = stored_variants.groupBy("series", "ts").agg(
         F.sum("copies").alias("stored_bars"), F.count("*").alias("stored_variants")
     )
@@ -96,7 +113,7 @@ def preview_reloads(stored: DataFrame, batches: DataFrame) -> DataFrame:
         F.expr("count_if(stored_bars IS NULL) AS added_times"),
         F.expr("count_if(2 * shared < variants + stored_variants) AS changed_times"),
     )
-    contents = _range_contents(time_bounds(batches, ["batch_id", "series"]), stored_times)
+    contents = _range_contents(claims.ranges, stored_times)
     return ranges.join(contents, ["batch_id", "series"]).selectExpr(
         "batch_id",
         "series",
@@ -125,7 +142,7 @@ def _range_contents(ranges: DataFrame, stored_times: DataFrame) -> DataFrame:
     timeline = union_all([ends, stored_times.selectExpr("series", "ts", "0 AS side", "stored_bars")])
     amounts = {"bars": F.expr("coalesce(stored_bars, 0)"), "times": F.expr("bigint(side = 0)")}
     return (
-        by_time("side")
+        by_time(timeline, "side", "batch_id")
         .running_totals(timeline, amounts)
         .where("side != 0")
         .groupBy("batch_id", "series")

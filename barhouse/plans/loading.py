@@ -8,6 +8,7 @@ from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant
 from barhouse.operators import archives, quotes, reloads
 from barhouse.operators.lookup import Lookup
+from barhouse.operators.ordering import Ordering, by_line
 from barhouse.schemas import BAR, PAYLOAD, RELOAD_BAR, TIME
 from barhouse.scratch import materialize, spilled
 from barhouse.sources.layout import Layout, Partitioning
@@ -40,6 +41,16 @@ REJECTED_PAYLOADS = Layout(
 UNDATED_RELOADS = Layout("undated_reloads", RELOAD_BAR)
 
 
+def inspect_archives(lines: DataFrame) -> tuple[DataFrame, Ordering]:
+    """What must be known before lines are parsed: each archive's checked header, and where long ones are cut."""
+    headers, ordering = concurrently(
+        lines.sparkSession,
+        lambda: materialize(archives.check_headers(archives.first_lines(lines))),
+        lambda: by_line(lines),
+    )
+    return headers, ordering
+
+
 def quarantine_archives(warehouse: Warehouse, headers: DataFrame, parsed: DataFrame) -> None:
     """Record the archives with an unsound header, and the bad lines of the others."""
     refused = headers.where("verdict != 'sound'").select(*REFUSED_ARCHIVES.columns)
@@ -57,12 +68,12 @@ def load_archives(
 
     The ``load_manifest`` table then tells each archive's row counts and the range it replaced.
     """
-    headers = materialize(archives.check_headers(archives.first_lines(lines)))
+    headers, ordering = inspect_archives(lines)
     with spilled(archives.parse_lines(lines, headers)) as parsed:
         rows = archives.archive_rows(parsed)
         ranges, counts, _ = concurrently(
             warehouse.spark,
-            lambda: replace_range(warehouse, archives.clean_rows(rows, tail).select(*BAR), run_time),
+            lambda: replace_range(warehouse, archives.clean_rows(rows, tail, ordering).select(*BAR), run_time),
             lambda: materialize(archives.row_counts(rows)),
             lambda: quarantine_archives(warehouse, headers, parsed),
         )
@@ -84,22 +95,26 @@ def apply_reloads(warehouse: Warehouse, batches: DataFrame, run_time: datetime)
 
     Only the partitions that the ranges reach are rewritten, once, however many batches there are.
     """
+    spark, bronze = warehouse.spark, warehouse.open(BRONZE)
     claims, _ = concurrently(
-        warehouse.spark,
-        lambda: reloads.hourly_claims(batches),
+        spark,
+        lambda: reloads.Claims(batches),
         lambda: warehouse.open(UNDATED_RELOADS).set_aside(batches.where("ts IS NULL")),
     )
-    bronze = warehouse.open(BRONZE)
+    added = claims.surviving_rows().withColumn("loaded_at", instant(run_time))
     with bronze.change() as change:
-        change.add(reloads.surviving_rows(batches, claims).withColumn("loaded_at", instant(run_time)))
-        reached = _reached_partitions(bronze, claims.facts)
-        change.add(reloads.unclaimed_bars(bronze.read(reached), claims), regroup=not claims.fits_in_memory)
-        change.clear(reached)
-    return claims.facts
+
+        def keep_unclaimed() -> None:
+            reached = _reached_partitions(bronze, claims.ranges)
+            change.add(claims.unclaimed(bronze.read(reached)), regroup=not claims.fits_in_memory)
+            change.clear(reached)
+
+        concurrently(spark, lambda: change.add(added), keep_unclaimed)
+    return claims.ranges
 
 
 def _reached_partitions(bronze: Table, ranges: DataFrame) -> Partitions:
-    return bronze.partitions_of(reloads.covered_days(ranges).withColumnRenamed("trade_date", "ts"))
+    return bronze.partitions_of(reloads.covered_days(ranges), "trade_date")
 
 
 def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 UNDATED_RESTATEMENTS = Layout("undated_restatements", RESTATEMENT)
 
 
-def bars_of_days(bronze: Table, days: Lookup) -> DataFrame:
-    """All stored bars of some (series, day) pairs, reading only the partitions that hold them."""
-    partitions = bronze.partitions_of(days.facts.selectExpr("trade_date AS ts"))
-    return days.join(summaries.dated(bronze.read(partitions)), "left_semi")
+def bars_of_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
+    """All stored bars of some (series, day) pairs, read only from the partitions that hold them, and the pairs."""
+    wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date")
+    return wanted.join(summaries.dated(bronze.read(partitions)), "left_semi"), wanted
 
 
 def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:
@@ -46,8 +46,9 @@ def summarise_touched_days(warehouse: Warehouse, since: datetime, purged_through
 
 
 def _summarise(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    wanted = Lookup(days, DAY_KEY)
-    warehouse.open(SILVER).upsert(summaries.daily_summary(bars_of_days(warehouse.open(BRONZE), wanted)))
+    bars, wanted = bars_of_days(warehouse.open(BRONZE), days)
+    if wanted.count:
+        warehouse.open(SILVER).upsert(summaries.daily_summary(bars))
     return wanted.facts
 
 

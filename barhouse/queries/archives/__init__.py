@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barhouse.concurrency import concurrently
 from barhouse.operators import archives
+from barhouse.operators.ordering import Ordering, by_line
 from barhouse.operators.reloads import time_bounds
 from barhouse.plans import loading
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
@@ -43,27 +45,31 @@ def archive_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The whole archives with their gaps filled, and how many fields of each row were."""
-    return archives.clean_rows(_rows(spark, folder)).select(*ARCHIVE_ROW, "filled_fields")
+    rows, ordering = _ordered_rows(spark, folder)
+    return archives.clean_rows(rows, ordering=ordering).select(*ARCHIVE_ROW, "filled_fields")
 
 
 def archive_load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """An account of every archive's lines, and the time range that loading it would replace."""
     lines = Snapshot(spark, folder)["archive_lines"]
-    headers = materialize(archives.check_headers(archives.first_lines(lines)))
+    headers, ordering = loading.inspect_archives(lines)
     rows = materialize(archives.archive_rows(archives.parse_lines(lines, headers)))
-    batch = archives.clean_rows(rows, archives.BATCH_ROWS)
+    batch = archives.clean_rows(rows, archives.BATCH_ROWS, ordering)
     return archives.load_manifest(headers, archives.row_counts(rows), time_bounds(batch))
 
 
-def archive_tail_preview(spark: SparkSession, folder: str, rows: int = 100) -> DataFrame:
+def archive_tail_preview(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
     """The last rows of each archive as they would be loaded."""
-    return archives.clean_rows(_rows(spark, folder), rows).select("series", "line_no", "from_end", *BAR_FIELDS)
+    rows, ordering = _ordered_rows(spark, folder)
+    return archives.clean_rows(rows, count, ordering).select("series", "line_no", "from_end", *BAR_FIELDS)
 
 
 def fill_volume_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each day's volume exists only because the fill copied it."""
-    return archives.volume_inflation(_rows(spark, folder))
+    return archives.volume_inflation(*_ordered_rows(spark, folder))
 
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(archives.archive_rows(archives.parse_lines(Snapshot(spark, folder)["archive_lines"])))
+def _ordered_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, Ordering]:
+    lines = Snapshot(spark, folder)["archive_lines"]
+    parsed, ordering = concurrently(spark, lambda: archives.parse_lines(lines), lambda: by_line(lines))
+    return archives.archive_rows(parsed), ordering

@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import queue
 import re
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from barhouse.sources.folders import Folder, OwnFolder
 
 SETTING = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 5
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -38,6 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` rows and, in the same pass, take some aggregates of them. These must be of bounded size."""
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    observation, reported = Observation(), queue.SimpleQueue()
+    stored = materialize(rows.observe(observation, *aggregates))
+    # Observations arrive over Spark's listener bus, which drops events under load. So the wait is limited.
+    threading.Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        return stored, reported.get(timeout=OBSERVATION_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*aggregates).first().asDict()
+
+
 @contextmanager
 def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for large rows: stored by column, and only for the length of the block."""

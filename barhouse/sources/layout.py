@@ -30,12 +30,12 @@ class Partitioning:
     def kind(self) -> str:
         return "date" if self.grain else "bigint"
 
-    @property
-    def expression(self) -> str:
-        """SQL for a row's partition value: the first date of its period."""
+    def value_of(self, column: str | None = None) -> str:
+        """SQL for the partition value of the source, or of another column: the first date of its period."""
+        column = column or self.source
         if self.grain is None:
-            return self.source
-        return f"date({self.source})" if self.grain == "day" else f"trunc(date({self.source}), '{self.grain}')"
+            return column
+        return f"date({column})" if self.grain == "day" else f"trunc(date({column}), '{self.grain}')"
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,11 @@ class Layout:
     def stored_columns(self) -> Columns:
         return {**self.columns, self.partitioning.name: self.partitioning.kind} if self.partitioning else self.columns
 
-    def no_finer_than(self, grain: str) -> "Layout":
+    def at_grain(self, grain: str) -> "Layout":
+        """The layout in a warehouse of that grain. For each step beyond 'day', every table is one step coarser."""
         if self.partitioning is None or self.partitioning.grain is None:
             return self
-        coarser = max(grain, self.partitioning.grain, key=GRAINS.index)
+        coarser = GRAINS[min(GRAINS.index(self.partitioning.grain) + GRAINS.index(grain), len(GRAINS) - 1)]
         return replace(self, partitioning=replace(self.partitioning, grain=coarser))
 
     def arrange(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
@@ -70,4 +71,4 @@ class Layout:
             groups = {"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES}
             adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             rows = rows.withColumns(groups).hint("rebalance" if adaptive else "repartition", *groups)
-        return rows.selectExpr(*self.columns, f"{partitioning.expression} AS {partitioning.name}")
+        return rows.selectExpr(*self.columns, f"{partitioning.value_of()} AS {partitioning.name}")

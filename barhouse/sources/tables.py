@@ -9,13 +9,14 @@ A table must have one writer at a time, and a reader may catch it during the swa
 """
 
 import json
+import uuid
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.frames import SchemaError, conform, key_violations
+from barhouse.operators.frames import SchemaError, any_null, conform
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ddl
 from barhouse.sources.folders import Folder, OwnFolder
@@ -41,10 +42,10 @@ class Change:
     def add(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Stage rows, matching columns by name, and return them as staged, which is cheap to read again."""
         layout = self._table.layout
-        target = self._folder.child(f"rows-{len(self._folder.names('rows-*'))}")
+        target = self._folder.child(f"rows-{uuid.uuid4().hex}")
         partition_column = layout.partitioning.name if layout.partitioning else None
         layout.arrange(rows, regroup).write.parquet(target.path, partitionBy=partition_column)
-        self.filled |= _partition_values(target.names("*=*"))
+        self.filled.update(_partition_values(target.names("*=*")))
         return target.spark.read.schema(ddl(layout.stored_columns)).parquet(target.path).select(*layout.columns)
 
     def clear(self, partitions: Partitions) -> None:
@@ -84,11 +85,17 @@ class Table:
             return _partition_values(self._folder.names("*=*"))
         return {None} if self._folder.names("*.parquet") else set()
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The partitions that rows belong in. There is at most one per calendar date."""
-        names = rows.selectExpr(f"string({self.layout.partitioning.expression})").distinct()
+    def partitions_of(self, rows: DataFrame, time: str | None = None) -> set[str | None]:
+        """The partitions that rows belong in, by another ``time`` column if given. The calendar bounds their number."""
+        names = rows.selectExpr(f"string({self.layout.partitioning.value_of(time)})").distinct()
         return {row[0] for row in names.collect()}
 
+    def locate(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> tuple[Lookup, Partitions]:
+        """Rows as a lookup, together with ``partitions_of`` them, from a single pass."""
+        name = f"coalesce(string({self.layout.partitioning.value_of(time)}), '{_NULL_PARTITION}')"
+        lookup = Lookup(rows, keys, partitions=F.expr(f"collect_set({name})"))
+        return lookup, _partition_values(lookup.figures["partitions"])
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect additions and removals, and apply them together. If the block fails, nothing changes."""
@@ -129,11 +136,15 @@ class Table:
         Only the partitions that the rows belong in are searched.
         """
         if self.partitions():
-            offered = Lookup(rows, on)
-            stored = self.read(self.partitions_of(offered.facts)).select(*on)
+            offered, partitions = self.locate(rows, on)
+            stored = self.read(partitions).select(*on)
             if offered.fits_in_memory:
-                stored = offered.join(stored, "left_semi")
-            rows = offered.facts.join(stored.distinct(), list(on), "left_anti")
+                # The stored keys among those offered are no more than those, and so fit in memory too.
+                taken = F.broadcast(offered.join(stored, "left_semi").distinct())
+                rows = offered.facts.join(taken, list(on), "left_anti")
+            else:
+                taken = Lookup(stored.distinct().join(offered.facts.select(*on).distinct(), list(on)), on)
+                rows = taken.join(offered.facts, "left_anti")
         self.append(rows)
 
     def set_aside(self, rows: DataFrame) -> None:
@@ -150,11 +161,14 @@ class Table:
         """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused."""
         key = self.layout.key
         with self.change() as change:
-            keys = change.add(updates).select(*key)
-            if violation := key_violations(keys, key).first():
-                raise SchemaError(f"The updates to {self.layout.name} break its key: {violation.asDict()}")
-            if change.filled & self.partitions():
-                change.delete(change.filled, Lookup(keys, key))
+            added = change.add(updates)
+            if not change.filled:
+                return
+            violation = F.when(any_null(key) | (F.col("count") > 1), F.to_json(F.struct(*key, "count")))
+            keys = Lookup(added.groupBy(*key).count(), key, violation=F.max(violation))
+            if keys.figures["violation"]:
+                raise SchemaError(f"The updates to {self.layout.name} break its key: {keys.figures['violation']}")
+            change.delete(change.filled, keys)
 
     def _swap(self, staged: Folder) -> None:
         plan = json.loads(staged.read_note(_PLAN))
@@ -176,6 +190,7 @@ class Table:
         return [f"PARTITION ({self.layout.partitioning.name} = {value})" for value in values]
 
 
-def _partition_values(folders: Iterable[str]) -> set[str | None]:
-    values = (name.partition("=")[2] for name in folders)
+def _partition_values(names: Iterable[str]) -> set[str | None]:
+    """From names like 'day=2024-03-01', or just '2024-03-01'."""
+    values = (name.rpartition("=")[2] for name in names)
     return {None if value == _NULL_PARTITION else value for value in values}

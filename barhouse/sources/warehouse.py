@@ -58,12 +58,12 @@ class Warehouse:
 
     def read(self, layout: Layout) -> DataFrame:
         """A table's rows straight from its files. This changes nothing, so any reader may use it."""
-        reader = self.spark.read.schema(ddl(layout.no_finer_than(self.grain).stored_columns))
+        reader = self.spark.read.schema(ddl(layout.at_grain(self.grain).stored_columns))
         return reader.parquet(self.root.child(layout.name).path).select(*layout.columns)
 
     def open(self, layout: Layout) -> Table:
         """The table, ready for its one writer: created if absent, and with no change left unfinished."""
-        layout = layout.no_finer_than(self.grain)
+        layout = layout.at_grain(self.grain)
         name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
         with self._registering:
             if not self.spark.catalog.tableExists(name):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barhouse.concurrency import concurrently
 from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
@@ -57,30 +58,37 @@ def start_layers(bars: DataFrame, warehouse: Warehouse, progress: Progress) -> S
 
 def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> None:
     """Absorb one arrival of ``start_layers``."""
-    bronze, blocked = warehouse.open(BRONZE), warehouse.open(BLOCKED_SERIES)
-    _append_once(bronze, bars, arrival_id)
-
-    faults = union_all([blocked.read(), bars.where("close IS NULL").selectExpr("series", "loaded_at AS blocked_since")])
-    blocks = Lookup(faults.groupBy("series").agg(F.min("blocked_since").alias("blocked_since")))
-    blocked.replace(blocks.facts)
+    bronze = warehouse.open(BRONZE)
+    _, blocks = concurrently(
+        warehouse.spark, lambda: _append_once(bronze, bars, arrival_id), lambda: _update_blocks(warehouse, bars)
+    )
 
     def past_gate(rows: DataFrame) -> DataFrame:
         return blocks.join(rows, "left_anti", F.expr("loaded_at >= blocked_since"))
 
-    touched = Lookup(dated(past_gate(bars)).select(*DAY_KEY).distinct(), DAY_KEY)
-    warehouse.open(SILVER).upsert(daily_summary(past_gate(bars_of_days(bronze, touched))))
+    stored, touched = bars_of_days(bronze, dated(past_gate(bars)).select(*DAY_KEY).distinct())
+    warehouse.open(SILVER).upsert(daily_summary(past_gate(stored)))
     gold.update(warehouse, touched.facts)
 
 
+def _update_blocks(warehouse: Warehouse, bars: DataFrame) -> Lookup:
+    """Add the series with a null close to ``blocked_series``, and return all of them."""
+    blocked = warehouse.open(BLOCKED_SERIES)
+    faults = union_all([blocked.read(), bars.where("close IS NULL").selectExpr("series", "loaded_at AS blocked_since")])
+    blocks = Lookup(faults.groupBy("series").agg(F.min("blocked_since").alias("blocked_since")))
+    blocked.replace(blocks.facts)
+    return blocks
+
+
 def _append_once(bronze: Table, bars: DataFrame, arrival_id: int) -> None:
-    """Bars have no key and may repeat, so a replay is told by the arrival's id on the stored rows."""
-    bars = bars.withColumn("arrival_id", F.lit(arrival_id))
-    days = bronze.partitions_of(bars)
-    stored = bronze.read(days)
-    if stored.where(F.col("arrival_id") == arrival_id).isEmpty():
-        bronze.append(bars)
-    else:
-        bronze.replace(union_all([stored.where(~F.col("arrival_id").eqNullSafe(arrival_id)), bars]), days)
+    """Bars have no key and may repeat, so a replay is told by the arrival's id on the stored rows.
+
+    An append is carried out in full or not at all, so one such row is proof of all. The id is
+    pushed down to the files, of which little more than the statistics is read.
+    """
+    stored = bronze.read(bronze.partitions_of(bars))
+    if stored.where(F.col("arrival_id") == arrival_id).count() == 0:
+        bronze.append(bars.withColumn("arrival_id", F.lit(arrival_id)))
 
 
 def start_reloads(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -93,8 +101,12 @@ def reload_layers(warehouse: Warehouse, batches: DataFrame) -> None:
 
     The days to redo follow from the batches' ranges alone, so a replay redoes the same ones.
     """
-    days = Lookup(covered_days(apply_reloads(warehouse, batches, utc_now()), ["series"]), DAY_KEY)
+    ranges = apply_reloads(warehouse, batches, utc_now())
+    bars, days = bars_of_days(warehouse.open(BRONZE), covered_days(ranges, ["series"]))
     silver = warehouse.open(SILVER)
     with silver.change() as change:
-        change.add(daily_summary(bars_of_days(warehouse.open(BRONZE), days)))
-        change.delete(silver.partitions_of(days.facts), days)
+        concurrently(
+            warehouse.spark,
+            lambda: change.add(daily_summary(bars)),
+            lambda: change.delete(silver.partitions_of(days.facts), days),
+        )
