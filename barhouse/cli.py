@@ -11,33 +11,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.functions.times import utc_now
-from barhouse.operators import dashboard
 from barhouse.operators.archives import BATCH_ROWS
 from barhouse.operators.frames import conform
 from barhouse.operators.upkeep import RETENTION_DAYS, retention_cutoff
-from barhouse.plans import bronze, gold, loading, nightly, silver
+from barhouse.plans import bronze, gold, importing, loading, models, nightly, reports, rosters, silver
 from barhouse.queries.catalog import QUERIES
 from barhouse.schemas import RELOAD_BAR, RESTATEMENT
 from barhouse.session import build_session
 from barhouse.sources import archives, landing
-from barhouse.sources.database import Database, publish_gold
+from barhouse.sources.database import Database, publish_table, read_table
 from barhouse.sources.layout import GRAINS
-from barhouse.sources.warehouse import GOLD, Warehouse
+from barhouse.sources.warehouse import GOLD, LAYERS, Warehouse
 from barhouse.streaming import archives as archive_streams
 from barhouse.streaming import bars as bar_streams
 from barhouse.streaming import quotes as quote_streams
 from barhouse.streaming.arrivals import Progress
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "kpis": lambda warehouse: dashboard.kpi_labels(dashboard.kpi_snapshot(warehouse.read(GOLD))),
-    "charts": lambda warehouse: dashboard.chart_series(warehouse.read(GOLD)),
-    "snapshot": lambda warehouse: dashboard.snapshot_labels(dashboard.oldest_days(warehouse.read(GOLD))),
-    "inventory": Warehouse.inventory,
-    "audit": lambda warehouse: warehouse.read(gold.AUDIT),
-    "gate": lambda warehouse: warehouse.read(bronze.GATE_REPORT),
-    "manifest": lambda warehouse: warehouse.read(loading.LOAD_MANIFEST),
-    "failures": lambda warehouse: warehouse.read(nightly.FAILURES),
-}
+LAYER_BY_NAME = {layout.name: layout for layout in LAYERS}
+REPORTS = {**reports.REPORTS, "board": lambda warehouse, _: quote_streams.price_board(warehouse)}
 
 # How each stream reads its landing folder, and how it is started.
 STREAMS = {
@@ -69,8 +60,11 @@ OPTIONS = {
     "target": {"required": True, "help": "a new folder"},
     "url": {"required": True, "help": "the JDBC URL of the database"},
     "properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
-    "table": {"default": "gold_metrics", "help": "the database table to replace"},
-    "report": {"required": True, "choices": REPORTS},
+    "table": {"required": True, "help": "the name of the table in the database"},
+    "layer": {"choices": LAYER_BY_NAME, "default": GOLD.name, "help": "the layer to publish (default: gold)"},
+    "series": {"help": "the instrument of a table that has no series column"},
+    "model": {"required": True, "choices": models.MODELS},
+    "report": {"required": True, "choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
     "job": {"required": True, "choices": STREAMS},
     "checkpoint": {"required": True, "help": "where the stream records its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -126,6 +120,12 @@ def catch_up(spark: SparkSession, root: str, since: datetime, run_time: datetime
     gold.update(warehouse, silver.summarise_touched_days(warehouse, since, purged_through))
 
 
+def fill_skipped(spark: SparkSession, root: str) -> None:
+    """Summarise the days that silver lacks although it has later ones, and update gold."""
+    warehouse = Warehouse(spark, root)
+    gold.update(warehouse, silver.summarise_skipped_days(warehouse))
+
+
 def repair(spark: SparkSession, root: str) -> None:
     """Fill null prices in bronze from earlier bars."""
     bronze.repair_prices(Warehouse(spark, root))
@@ -136,10 +136,24 @@ def deduplicate(spark: SparkSession, root: str) -> None:
     bronze.deduplicate(Warehouse(spark, root))
 
 
-def publish(spark: SparkSession, root: str, url: str, properties: Path | None, table: str) -> None:
-    """Replace a database table with gold."""
-    database = Database(url, json.loads(properties.read_text()) if properties else {})
-    publish_gold(Warehouse(spark, root).read(GOLD), database, table)
+def import_days(
+    spark: SparkSession, root: str, url: str, properties: Path | None, table: str, series: str | None
+) -> None:
+    """Merge a database table of day summaries into silver, and rebuild gold."""
+    importing.import_days(Warehouse(spark, root), read_table(spark, _database(url, properties), table), series)
+
+
+def import_bars(
+    spark: SparkSession, root: str, url: str, properties: Path | None, table: str, series: str | None
+) -> None:
+    """Load a database table of bars into bronze."""
+    bars = read_table(spark, _database(url, properties), table)
+    importing.import_bars(Warehouse(spark, root), bars, utc_now(), series)
+
+
+def publish(spark: SparkSession, root: str, url: str, properties: Path | None, table: str, layer: str) -> None:
+    """Replace a database table with gold, or with another layer."""
+    publish_table(Warehouse(spark, root).read(LAYER_BY_NAME[layer]), _database(url, properties), table)
 
 
 def export(spark: SparkSession, root: str, target: str) -> None:
@@ -147,9 +161,26 @@ def export(spark: SparkSession, root: str, target: str) -> None:
     gold.export_history(Warehouse(spark, root).read(GOLD), target, "csv")
 
 
-def show(spark: SparkSession, root: str, report: str, out: str | None) -> None:
+def show(
+    spark: SparkSession, root: str, report: str, run_time: datetime | None, retention_days: int, out: str | None
+) -> None:
     """Show a report on the warehouse."""
-    _emit(REPORTS[report](Warehouse(spark, root)), out)
+    _emit(REPORTS[report](Warehouse(spark, root), retention_cutoff(run_time or utc_now(), retention_days)), out)
+
+
+def train(spark: SparkSession, root: str, model: str) -> None:
+    """Learn a model from the warehouse, and store its parameters there."""
+    models.MODELS[model].train(Warehouse(spark, root))
+
+
+def predict(spark: SparkSession, root: str, model: str, out: str | None) -> None:
+    """Apply a stored model to what the warehouse holds now."""
+    _emit(models.MODELS[model].predict(Warehouse(spark, root)), out)
+
+
+def roster(spark: SparkSession, root: str, source: str) -> None:
+    """Write a message for each person in a folder of landed roster replies."""
+    rosters.publish_messages(Warehouse(spark, root), landing.read_payloads(spark, source))
 
 
 def stream(spark: SparkSession, root: str, job: str, source: str, checkpoint: str, interval: str | None) -> None:
@@ -170,7 +201,26 @@ def queries() -> None:
 
 
 COMMANDS = (
-    init, run, backfill, reload, restate, catch_up, repair, deduplicate, publish, export, show, stream, query, queries
+    init,
+    run,
+    backfill,
+    reload,
+    restate,
+    catch_up,
+    fill_skipped,
+    repair,
+    deduplicate,
+    import_days,
+    import_bars,
+    publish,
+    export,
+    show,
+    train,
+    predict,
+    roster,
+    stream,
+    query,
+    queries,
 )
 
 
@@ -201,6 +251,10 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _database(url: str, properties: Path | None) -> Database:
+    return Database(url, json.loads(properties.read_text()) if properties else {})
+
+
 def _print_blocked(warehouse: Warehouse) -> None:
     blocked = warehouse.read(bronze.GATE_REPORT).where("NOT passed")
     if count := blocked.count():

@@ -20,6 +20,7 @@ FEATURES = {
     "weighted_vs_close": "try_divide(double(weighted_price - close), level)",
     "volume": "asinh(double(volume))",
 }
+PROFILE = {"series": "string", "bars": "bigint", **{f"band_{name}": "array<double>" for name in FEATURES}}
 TAIL = 0.02
 # A bar is flagged beyond this many tail distances, which is six standard deviations of a normal distribution.
 FLAG_SCORE = 3.0

@@ -1,6 +1,5 @@
 """The market factor: the strongest movement that all series' returns have in common."""
 
-import json
 from functools import partial
 
 import numpy as np
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import matrices
 from barhouse.operators.vectors import ReturnVectors
+from barhouse.scratch import measure
 
 # Each pass over the vectors explores this many directions at once, which keeps the passes few.
 DIRECTIONS = 32
@@ -27,16 +27,13 @@ def market_factor(returns: DataFrame) -> DataFrame:
         return vectors.rows.selectExpr("series", "0L AS days", "0d AS loading", "0d AS explained_share")
     strength, movement = _leading_movement(vectors.rows, vectors.days)
 
-    weights = F.from_json(F.lit(json.dumps((movement / np.sqrt(strength)).tolist())), "array<double>")
-    products = F.zip_with("days", "returns", lambda day, value: F.get(weights, day - int(vectors.days[0])) * value)
-    loadings = vectors.rows.withColumn("loading", F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
-    sign = -1 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1
-    return loadings.select(
-        "series",
-        F.size("days").cast("bigint").alias("days"),
-        (F.col("loading") * sign).alias("loading"),
-        F.lit(strength / vectors.count).alias("explained_share"),
+    project = partial(matrices.projections, vectors.days, movement / np.sqrt(strength))
+    loadings, figures = measure(
+        vectors.rows.mapInArrow(project, "series string, days bigint, loading double"), total=F.sum("loading")
     )
+    sign = -1 if figures["total"] < 0 else 1
+    signed = loadings.withColumn("loading", F.col("loading") * sign)
+    return signed.withColumn("explained_share", F.lit(strength / vectors.count))
 
 
 def _leading_movement(vectors: DataFrame, days: np.ndarray) -> tuple[float, np.ndarray]:

@@ -26,6 +26,9 @@ FITTING_STEPS = 12
 PRIOR_STAYS, PRIOR_SWITCHES = 18.0, 1.0
 SERIES_PER_FIT = 1_024
 
+_LOG_EVIDENCE_LIMIT = 30
+_LEAST_VARIANCE = 1e-4
+
 
 def label_regimes(silver: DataFrame) -> DataFrame:
     """Every day's ``regime`` and ``turbulent_probability``, judged in hindsight from the whole history.
@@ -80,30 +83,44 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(signal: np.ndarray, exists: np.ndarray) -> np.ndarray:
-    """Baum-Welch on a day-by-series matrix. Both states share a variance; returns the higher state's chance."""
+    """Baum-Welch on a day-by-series matrix. Returns the chance of the state with the higher mean.
+
+    A series has the means ``low`` and ``high`` of its states, one ``variance`` for both, and the
+    chances that the high state follows a low day (``onset``) and a high day (``stay``).
+    """
     seen, value = ~np.isnan(signal), np.nan_to_num(signal)
-    low, high, variance, onset, stay = (np.full(signal.shape[1], start) for start in (0.25, 0.75, 0.05, 0.05, 0.95))
-    expected, filtered, chance = np.empty((3, *signal.shape))
+    has_next, prior_days = exists[1:], PRIOR_STAYS + PRIOR_SWITCHES
+    low, high, variance, onset, stay = 0.25, 0.75, 0.05, 0.05, 0.95
     for _ in range(FITTING_STEPS):
-        evidence = np.exp(np.clip(seen * (high - low) * (value - (high + low) / 2) / variance, -30, 30))
-        for day in range(len(signal)):
-            expected[day] = onset + (stay - onset) * filtered[day - 1] if day else 0.5
-            odds = expected[day] * evidence[day]
-            filtered[day] = odds / (odds + 1 - expected[day])
-        # The chance that a day was turbulent, given that the next one is, and given that it is not.
-        if_high = filtered[:-1] * stay / expected[1:]
-        if_low = filtered[:-1] * (1 - stay) / (1 - expected[1:])
-        chance[-1] = filtered[-1]
-        for day in reversed(range(len(signal) - 1)):
-            chance[day] = if_low[day] + (if_high[day] - if_low[day]) * chance[day + 1]
-
-        arrivals, prior = chance[1:] * exists[1:], PRIOR_STAYS + PRIOR_SWITCHES
-        stay = ((if_high * arrivals).sum(0) + PRIOR_STAYS) / ((chance[:-1] * exists[1:]).sum(0) + prior)
-        onset = (((1 - if_high) * arrivals).sum(0) + PRIOR_SWITCHES) / (((1 - chance[:-1]) * exists[1:]).sum(0) + prior)
+        log_evidence = seen * (high - low) * (value - (high + low) / 2) / variance
+        chance, stayed = _smooth(np.exp(np.clip(log_evidence, -_LOG_EVIDENCE_LIMIT, _LOG_EVIDENCE_LIMIT)), onset, stay)
+        high_days, low_days = (chance[:-1] * has_next).sum(0), ((1 - chance[:-1]) * has_next).sum(0)
+        stay = ((stayed * has_next).sum(0) + PRIOR_STAYS) / (high_days + prior_days)
+        onset = (((chance[1:] - stayed) * has_next).sum(0) + PRIOR_SWITCHES) / (low_days + prior_days)
         low, high = _weighted_mean(value, seen * (1 - chance)), _weighted_mean(value, seen * chance)
-        variance = _weighted_mean(chance * (value - high) ** 2 + (1 - chance) * (value - low) ** 2, seen) + 1e-4
+        squared_error = chance * (value - high) ** 2 + (1 - chance) * (value - low) ** 2
+        variance = _weighted_mean(squared_error, seen) + _LEAST_VARIANCE
     return np.where(high >= low, chance, 1 - chance)
 
 
+def _smooth(evidence: np.ndarray, onset: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward-backward pass: the chance that a day is high, and that both it and the next day are.
+
+    ``evidence`` is how many times likelier a day's signal is in the high state than in the low one.
+    """
+    expected, filtered, chance = np.empty((3, *evidence.shape))
+    for day in range(len(evidence)):
+        expected[day] = onset + (stay - onset) * filtered[day - 1] if day else 0.5
+        odds = expected[day] * evidence[day]
+        filtered[day] = odds / (odds + 1 - expected[day])
+    # The chance that a day was high, given that the next one is, and given that it is not.
+    if_high = filtered[:-1] * stay / expected[1:]
+    if_low = filtered[:-1] * (1 - stay) / (1 - expected[1:])
+    chance[-1] = filtered[-1]
+    for day in reversed(range(len(evidence) - 1)):
+        chance[day] = if_low[day] + (if_high[day] - if_low[day]) * chance[day + 1]
+    return chance, if_high * chance[1:]
+
+
 def _weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (values * weights).sum(0) / np.maximum(weights.sum(0), 1e-12)

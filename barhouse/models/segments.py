@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.prices import volatility_pct
+from barhouse.operators.frames import one_row
+from barhouse.schemas import ddl
 
 TRAITS = ["mean_volatility", "mean_log_value"]
+CENTRE = {"segment": "int", "centre": "array<double>", "scale": "array<double>"}
 MIN_DAYS = 7
 SEGMENTS = 4
 # K-means can settle in a poor optimum. Further starts are tried while a segment stays empty or
@@ -33,10 +36,10 @@ def traits(silver: DataFrame) -> DataFrame:
 
 def fit(series: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """One row per ``segment``, calmest first, with its ``centre`` and the ``scale`` that standardises the traits."""
-    spark, schema = series.sparkSession, "segment int, centre array<double>, scale array<double>"
+    spark = series.sparkSession
     count, distinct, *spreads = series.agg(F.count("*"), F.count_distinct(*TRAITS), *map(F.stddev_pop, TRAITS)).first()
     if count == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], ddl(CENTRE))
     scale = [spread or 1.0 for spread in spreads]
     variance = count * sum(map(bool, spreads))
     points = series.select(array_to_vector(F.array(*_scaled(scale))).alias("features"))
@@ -48,11 +51,12 @@ def fit(series: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         tries.append((unused, model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if unused == 0 and model.summary.trainingCost <= ACCEPTED_VARIANCE * variance:
             break
-    rows = [
-        F.struct(F.lit(number).alias("segment"), F.lit(centre).alias("centre"), F.lit(scale).alias("scale"))
-        for number, centre in enumerate(min(tries)[2], start=1)
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    _, _, centres = min(tries)
+    return (
+        one_row(spark, centres=F.lit(centres), scale=F.lit(scale))
+        .select(F.posexplode("centres").alias("index", "centre"), "scale")
+        .selectExpr("index + 1 AS segment", "centre", "scale")
+    )
 
 
 def assign(series: DataFrame, centres: DataFrame) -> DataFrame:

@@ -1,22 +1,23 @@
 """Predicting a day's volatility from that of the previous day, week and month, over all series."""
 
-import logging
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.prices import volatility_pct
+from barhouse.operators.frames import one_row
 from barhouse.operators.metrics import by_day
 from barhouse.schemas import DAY_KEY
 
-logger = logging.getLogger(__name__)
-
 # Each input is the mean volatility of this many previous rows.
 INPUTS = {"last_day": 1, "last_week": 7, "last_month": 30}
+# The columns of a fitted model, which has one row.
+WEIGHTS = ["intercept", *INPUTS]
 MIN_HISTORY = 7
 VOLATILE_PCT = 5.0
 
@@ -43,59 +44,69 @@ def fit_forecast(training: DataFrame) -> DataFrame:
     regression would quietly settle for one of many solutions when the inputs are dependent.
     """
     names = [*INPUTS, "actual_pct"]
-    rows = [F.array(*(F.covar_pop(one, other) for other in names)) for one in INPUTS]
-    means, moments = (
-        np.array(part, float) for part in training.agg(F.array(*map(F.avg, names)), F.array(*rows)).first()
-    )
-    covariance, with_target = moments[:, :-1], moments[:, -1]
+    covariances = F.array(*(F.array(*(F.covar_pop(one, other) for other in names)) for one in INPUTS))
+    moments = training.agg(F.array(*map(F.avg, names)).alias("means"), covariances.alias("covariances")).first()
+    means, matrix = np.array(moments.means, float), np.array(moments.covariances, float)
+    among_inputs, with_target = matrix[:, :-1], matrix[:, -1]
+    if not _independent(means[:-1], among_inputs):
+        return _model(training.sparkSession, [None] * len(WEIGHTS))
+    slopes = np.linalg.solve(among_inputs, with_target)
+    return _model(training.sparkSession, [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()])
+
+
+def _independent(means: np.ndarray, covariance: np.ndarray) -> bool:
     spread = np.sqrt(np.diag(covariance))
-    fit = [None] * len(names)
-    varies = (spread > _DEPENDENT * np.abs(means[:-1])).all()
-    if varies and np.linalg.eigvalsh(covariance / np.outer(spread, spread))[0] > _DEPENDENT:
-        weights = np.linalg.solve(covariance, with_target)
-        fit = [float(means[-1] - weights @ means[:-1]), *weights.tolist()]
-    columns = [F.lit(value).cast("double").alias(name) for name, value in zip(["intercept", *INPUTS], fit, strict=True)]
-    return training.sparkSession.range(1, numPartitions=1).select(*columns)
+    all_vary = (spread > _DEPENDENT * np.abs(means)).all()
+    return all_vary and np.linalg.eigvalsh(covariance / np.outer(spread, spread))[0] > _DEPENDENT
 
 
 def forecast(days: DataFrame, model: DataFrame) -> DataFrame:
     """Predict the volatility of ``examples`` with the row from ``fit_forecast``."""
-    fit = model.first()
-    prediction = sum((F.col(name) * F.lit(fit[name]) for name in INPUTS), F.lit(fit["intercept"]).cast("double"))
+    prediction = _linear(model, [F.col(name) for name in INPUTS])
     return days.select(*DAY_KEY, "actual_pct", prediction.alias("forecast_pct"))
 
 
-def fit_warning(training: DataFrame) -> LogisticRegressionModel:
-    """Learn the chance of a volatile day from ``examples``."""
-    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(_labelled(training))
+def fit_warning(training: DataFrame) -> DataFrame:
+    """One row with the weights of a logistic model of the chance of a volatile day. No examples give even odds."""
+    if training.isEmpty():
+        return _model(training.sparkSession, [0.0] * len(WEIGHTS))
+    labelled = training.select(
+        _is_volatile().cast("double").alias("label"), array_to_vector(F.array(*_warning_inputs())).alias("features")
+    )
+    fitted = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(labelled)
+    return _model(training.sparkSession, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
 
 
-def warn(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Whether each of the ``examples`` was volatile, and the ``probability`` given to that; 0.5 without a model."""
-    days = _labelled(days)
-    if model is None:
-        return days.select(*DAY_KEY, "is_volatile", F.lit(0.5).alias("probability"))
-    chance = F.get(vector_to_array(F.col("probability")), 1)
-    return model.transform(days).select(*DAY_KEY, "is_volatile", chance.alias("probability"))
+def warn(days: DataFrame, model: DataFrame) -> DataFrame:
+    """Whether each of the ``examples`` was volatile, and the ``probability`` that the row from ``fit_warning`` gave."""
+    probability = 1 / (1 + F.exp(-_linear(model, _warning_inputs())))
+    return days.select(*DAY_KEY, _is_volatile().alias("is_volatile"), probability.alias("probability"))
 
 
-def report_quality(warnings: DataFrame, path: str) -> Row:
-    """Store, log and return the area under the ROC curve and the mean squared error of the probabilities."""
+def warning_quality(warnings: DataFrame) -> DataFrame:
+    """One row with the area under the ROC curve and the mean squared error of the probabilities."""
     scored = warnings.withColumn("label", F.col("is_volatile").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-    figures = scored.agg(
+    return scored.agg(
         F.count("*").alias("days"),
         F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
         F.expr("avg(pow(probability - label, 2)) AS mean_squared_error"),
     )
-    figures.write.parquet(path)
-    quality = warnings.sparkSession.read.schema(figures.schema).parquet(path).first()
-    logger.info("Quality of the volatile day warnings: %s", quality.asDict())
-    return quality
 
 
-def _labelled(days: DataFrame) -> DataFrame:
+def _is_volatile() -> Column:
+    return F.col("actual_pct") > VOLATILE_PCT
+
+
+def _warning_inputs() -> list[Column]:
     """Volatility has a long tail and may be zero, so the inputs are taken on the asinh scale."""
-    is_volatile = F.col("actual_pct") > VOLATILE_PCT
-    features = array_to_vector(F.array(*map(F.asinh, INPUTS)))
-    return days.withColumns({"is_volatile": is_volatile, "label": is_volatile.cast("double"), "features": features})
+    return [F.asinh(name) for name in INPUTS]
+
+
+def _model(spark: SparkSession, weights: Sequence[float | None]) -> DataFrame:
+    return one_row(spark, **{name: F.lit(weight).cast("double") for name, weight in zip(WEIGHTS, weights, strict=True)})
+
+
+def _linear(model: DataFrame, inputs: Sequence[Column]) -> Column:
+    intercept, *slopes = (F.lit(weight).cast("double") for weight in model.select(*WEIGHTS).first())
+    return sum((slope * value for slope, value in zip(slopes, inputs, strict=True)), intercept)

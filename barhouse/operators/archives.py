@@ -3,8 +3,8 @@
 Each series has one archive, given as rows of (series, line_no, line); its first line is its
 header. Headers differ between files, so fields are bound by name, file by file. The steps are:
 
-    check_headers -> parse_lines -> archive_rows -> clean_rows
-                                 -> bad_lines
+    read_headers -> parse_lines -> archive_rows -> clean_rows
+                                -> bad_lines
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,27 +75,24 @@ def check_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def read_headers(lines: DataFrame) -> Lookup:
+    """Each archive's checked header, with its ``width`` and the index of each bar column, or -1."""
+    indexes = (f"int(array_position(names, '{name}')) - 1 AS {column}_index" for name, column in HEADER_NAMES.items())
+    return Lookup(check_headers(first_lines(lines)).selectExpr("* EXCEPT (names)", "size(names) AS width", *indexes))
+
+
+def parse_lines(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
     """Type the non-empty lines below sound headers. A bad line keeps its ``line`` and ``header`` text.
 
-    ``headers`` are the archives' checked headers, where the caller has them already. One pattern
+    ``headers`` come from ``read_headers``, where the caller has them already. One pattern
     checks a whole line, and only the few bad ones are later taken apart to find out why.
     """
-    if headers is None:
-        headers = check_headers(first_lines(lines))
-    layouts = headers.where("verdict = 'sound'").selectExpr(
-        "series",
-        "header_line_no",
-        "header",
-        "size(names) AS width",
-        *(f"int(array_position(names, '{name}')) - 1 AS {column}_index" for name, column in HEADER_NAMES.items()),
-    )
+    headers = headers or read_headers(lines)
     well_formed = F.when(F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), _fields())
     texts = {column: f"{column}_text" for column in BAR_FIELDS}
     typed = (
-        Lookup(layouts)
-        .join(lines.where("line != ''"))
-        .where("line_no > header_line_no")
+        headers.join(lines.where("line != ''"))
+        .where("verdict = 'sound' AND line_no > header_line_no")
         .withColumn("fields", well_formed)
         .selectExpr("*", *(f"get(fields, {column}_index) AS {text}" for column, text in texts.items()))
         .selectExpr("*", *(f"if({_is_number(text)}, {_fitted(text, c)}, NULL) AS {c}" for c, text in texts.items()))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barhouse.schemas import BAR, Columns
@@ -25,6 +25,11 @@ def conform(rows: DataFrame, columns: Columns = BAR, aliases: Mapping[str, str]
     return rows.selectExpr(*(f"CAST({source[name]} AS {kind}) AS `{name}`" for name, kind in columns.items()))
 
 
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of constants. Unlike ``createDataFrame``, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept, with columns matched by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,7 +15,9 @@ from pyspark import cloudpickle
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Blocks are multiplied a strip at a time, which keeps the intermediate matrices small.
 STRIP_ROWS = 256
+STRIP_CELLS = 1_000_000
 # A variance this small beside the mean square is rounding noise: the values are constant.
 _CONSTANT = 1e-13
 # The last digits of a product depend on the shape of its tile. Without them, equal vectors tie.
@@ -96,15 +98,29 @@ def trial_search(
 
 def gram_product(days: np.ndarray, basis: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's share of ``A.T @ A @ basis``, where the rows of A are the vectors, cell by cell."""
-    total = np.zeros_like(basis)
+    total, strip_rows = np.zeros_like(basis), max(1, min(STRIP_ROWS, STRIP_CELLS // len(days)))
     for block in blocks:
-        for start in range(0, len(block), STRIP_ROWS):
-            vectors = _dense(block.slice(start, STRIP_ROWS), days)[0]
+        for start in range(0, len(block), strip_rows):
+            vectors = _dense(block.slice(start, strip_rows), days)[0]
             total += vectors.T @ (vectors @ basis)
     yield pa.record_batch({"cell": np.arange(total.size), "share": total.ravel()})
 
 
+def projections(days: np.ndarray, weights: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's number of returns, and their sum weighted by day."""
+    for block in blocks:
+        lengths = np.asarray(pc.list_value_length(block["days"]), np.int64)
+        own_days, returns = (np.asarray(pc.list_flatten(block[name])) for name in ("days", "returns"))
+        terms = weights[np.searchsorted(days, own_days)] * returns
+        sums = np.bincount(np.repeat(np.arange(len(block)), lengths), terms, len(block))
+        yield pa.record_batch({"series": block["series"], "days": lengths, "loading": sums})
+
+
 def _common_days(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The sorted days on which two different series, one of each block, have a return."""
+    if left is right:
+        days, series = np.unique(pc.list_flatten(left["days"]), return_counts=True)
+        return days[series > 1]
     return np.intersect1d(*(pc.unique(pc.list_flatten(block["days"])) for block in (left, right)))
 
 

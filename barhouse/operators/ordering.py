@@ -46,14 +46,13 @@ class Ordering:
         self.keys = list(keys)
         self.chunks = Chunks(source, keys, order, chunk_rows)
 
-    def one_per_place(self, source: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate the rows that are equal in key and order.
+    def gather(self, source: DataFrame) -> DataFrame:
+        """Shuffle the measured rows by key if no key is long. All later steps by key then share that one shuffle."""
+        return source if self.chunks.needed else source.repartition(*self.keys)
 
-        A mass of copies must be combined before it is shuffled. Where the measurement rules one out,
-        the rows are shuffled by key instead, which the windows that follow can then reuse.
-        """
-        gathered = source if self.chunks.needed else source.repartition(*self.keys)
-        return gathered.groupBy(*self.keys, *self.order).agg(*aggregates)
+    def one_per_place(self, source: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows that are equal in key and order. A mass of copies is combined before it is shuffled."""
+        return self.gather(source).groupBy(*self.keys, *self.order).agg(*aggregates)
 
     def last_known(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Add ``last_<column>``: the column's latest non-null value in a strictly earlier row."""

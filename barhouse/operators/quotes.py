@@ -94,8 +94,11 @@ def parse_quotes(payloads: DataFrame, currency: str = "usd") -> DataFrame:
 
 def priced(quotes: DataFrame) -> DataFrame:
     """The quotes that have a price, without their 24 hour figures."""
-    kept = computed_once(quotes, "price", F.col("price")).where("price IS NOT NULL")
-    return kept.select("payload_id", "series", "received_at", "price")
+    return _having(quotes, "price").select("payload_id", "series", "received_at", "price")
+
+
+def _having(quotes: DataFrame, figure: str) -> DataFrame:
+    return computed_once(quotes, figure, F.col(figure)).where(F.isnotnull(figure))
 
 
 def quotes_to_bars(quotes: DataFrame) -> DataFrame:
@@ -109,6 +112,16 @@ def quotes_to_bars(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns(columns).select("payload_id", *BAR)
 
 
+def volume_overcount(quotes: DataFrame) -> DataFrame:
+    """Per day, the volume that its quotes add up to, beside the one 24 hour figure of the last of them."""
+    days = _having(quotes, "volume").groupBy("series", F.to_date("received_at").alias("trade_date"))
+    return days.agg(
+        F.count("*").alias("quotes"),
+        F.sum("volume").alias("summed_volume"),
+        F.max_by("volume", F.struct("received_at", "payload_id")).alias("last_volume"),
+    ).withColumn("overcount_factor", F.expr("try_divide(double(summed_volume), double(last_volume))"))
+
+
 def combine_sources(cleaned: DataFrame, quotes: DataFrame) -> DataFrame:
     """One history of cleaned archive rows and live quotes, each bar pointing back to its origin."""
     archive = cleaned.selectExpr("'archive' AS source", "line_no AS source_ref", *BAR)

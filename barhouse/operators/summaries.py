@@ -40,6 +40,10 @@ def daily_summary(bars: DataFrame) -> DataFrame:
     return dated(bars).groupBy(*DAY_KEY).agg(*summary_aggregates())
 
 
+def days_with_bars(bars: DataFrame) -> DataFrame:
+    return dated(bars).select(*DAY_KEY).distinct()
+
+
 def high_water_marks(silver: DataFrame) -> DataFrame:
     """Each series' newest summarised day."""
     return silver.groupBy("series").agg(F.max("trade_date").alias("mark"))
@@ -53,7 +57,7 @@ def after_high_water(days: DataFrame, silver: DataFrame) -> DataFrame:
 
 def touched_days(bars: DataFrame, since: datetime) -> DataFrame:
     """The days that got a bar at or after ``since``."""
-    return dated(bars).where(F.col("loaded_at") >= instant(since)).select(*DAY_KEY).distinct()
+    return days_with_bars(bars.where(F.col("loaded_at") >= instant(since)))
 
 
 def without_purged_days(days: DataFrame, silver: DataFrame, purged_through: date) -> DataFrame:
@@ -88,12 +92,38 @@ def backlog(bars: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def skipped_days(days: DataFrame, silver: DataFrame) -> DataFrame:
+    """The days up to their series' mark that silver lacks, and that no regular run will ever add."""
+    lacking = days.join(silver, DAY_KEY, "left_anti").join(high_water_marks(silver), "series", "left")
+    return lacking.where(F.col("trade_date") <= F.coalesce("mark", F.lit(NO_MARK))).drop("mark")
+
+
 def reconcile(bars: DataFrame, silver: DataFrame, purged_through: date) -> DataFrame:
     """Compare stored summaries with what the bars give now, on the days retention has not touched."""
     comparable = F.col("trade_date") > F.lit(purged_through)
+    return _compare(silver.where(comparable), daily_summary(bars).where(comparable))
+
+
+def purge_losses(bars: DataFrame, silver: DataFrame, cutoff: datetime) -> DataFrame:
+    """The days that a purge would take bars from although silver lacks them or disagrees with them.
+
+    After the purge such a day can no longer be summarised from all its bars.
+    """
+    expiring = F.count_if(F.col("ts") < instant(cutoff)).alias("expiring_bars")
+    reached = F.col("trade_date") <= F.lit(cutoff.date())
+    days = dated(bars).where(reached).groupBy(*DAY_KEY).agg(*summary_aggregates(), expiring)
+    return (
+        _compare(silver.where(reached), days, "expiring_bars")
+        .where("expiring_bars > 0 AND status != 'match'")
+        .select(*DAY_KEY, "status", "bars", "expiring_bars", "stored_avg", "bronze_avg")
+    )
+
+
+def _compare(silver: DataFrame, recomputed: DataFrame, *details: str) -> DataFrame:
+    """Each day's ``status`` and figures on both sides, with any further columns of the recomputed side."""
     summary = F.struct(*(name for name in DAY_SUMMARY if name not in DAY_KEY))
-    stored = silver.where(comparable).select(*DAY_KEY, summary.alias("stored"))
-    fresh = daily_summary(bars).where(comparable).select(*DAY_KEY, summary.alias("fresh"), "bars")
+    stored = silver.select(*DAY_KEY, summary.alias("stored"))
+    fresh = recomputed.select(*DAY_KEY, summary.alias("fresh"), "bars", *details)
     same_exact = " AND ".join(f"stored.{name} <=> fresh.{name}" for name in ("daily_high", "daily_low", "total_volume"))
     old, new = F.col("stored.avg_price"), F.col("fresh.avg_price")
     same_mean = old.eqNullSafe(new) | (F.abs(old - new) <= MEAN_TOLERANCE * F.greatest(F.abs(old), F.abs(new)))
@@ -111,6 +141,7 @@ def reconcile(bars: DataFrame, silver: DataFrame, purged_through: date) -> DataF
         new.alias("bronze_avg"),
         F.col("stored.total_volume").alias("stored_volume"),
         F.col("fresh.total_volume").alias("bronze_volume"),
+        *details,
     )
 
 

@@ -14,35 +14,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.market import MIN_RETURNS
-from barhouse.scratch import materialize
+from barhouse.scratch import measure
 
 # A block is kept to about this many series times days, which is 64 MB as a dense matrix.
 BLOCK_CELLS = 8_000_000
 LARGEST_BLOCK = 8_192
 FEWEST_BLOCKS = 5
+# Beyond this many tiles, a task takes several in turn.
+MOST_TASKS = 100_000
 
 
 class ReturnVectors:
     """The series with enough returns, not all 0, each scaled to length 1.
 
     ``rows`` holds ``series`` and the parallel lists ``days`` and ``returns``, which have at most one
-    entry per calendar date. ``days`` are the day numbers from the first return of all to the last.
+    entry per calendar date. ``days`` are the sorted day numbers on which any series has a return.
     """
 
     def __init__(self, returns: DataFrame, min_returns: int = MIN_RETURNS):
         points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
-        self.rows = materialize(
+        self.rows, figures = measure(
             returns.groupBy("series")
             .agg(points.alias("points"), F.expr("sqrt(sum(daily_return * daily_return)) AS norm"))
             .where((F.size("points") >= min_returns) & (F.col("norm") > 0))
-            .selectExpr("series", "points.day AS days", "transform(points.daily_return, r -> r / norm) AS returns")
+            .selectExpr("series", "points.day AS days", "transform(points.daily_return, r -> r / norm) AS returns"),
+            count=F.count("*"),
         )
-        self.count, first, last = self.rows.selectExpr("count(*)", "min(days[0])", "max(array_max(days))").first()
-        self.days = np.arange(first, last + 1) if self.count else np.arange(1)
-        self.block_limit = max(1, min(LARGEST_BLOCK, BLOCK_CELLS // len(self.days)))
+        self.count: int = figures["count"]
+        calendar = self.rows.select(F.explode("days").alias("day")).groupBy("day").count().toArrow().sort_by("day")
+        self.days: np.ndarray = calendar["day"].to_numpy()
+        # A day that only one series has takes part in no comparison, so one long history does not shrink the blocks.
+        shared_days = int((calendar["count"].to_numpy() > 1).sum())
+        self.block_limit = max(1, min(LARGEST_BLOCK, BLOCK_CELLS // max(shared_days, 1)))
 
     def compare_all(self, compare: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply ``compare`` to every tile, each in a task of its own, so that any two vectors meet exactly once.
+        """Apply ``compare`` to every tile, so that any two vectors meet exactly once.
 
         Series are dealt out in order of their first day. A tile needs only the days that both its
         blocks have, so young series are not padded to the length of old ones.
@@ -56,8 +62,9 @@ class ReturnVectors:
             rows.withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
-            .withColumn("tile", F.expr("int(bigint(right_block) * (right_block + 1) div 2 + left_block)"))
-            .repartitionById(blocks * (blocks + 1) // 2, "tile")
-            .groupBy("left_block", "right_block", "tile")
+            .withColumn("tile", F.expr("bigint(right_block) * (right_block + 1) div 2 + left_block"))
+            .withColumn("task", (F.col("tile") % MOST_TASKS).cast("int"))
+            .repartitionById(min(blocks * (blocks + 1) // 2, MOST_TASKS), "task")
+            .groupBy("left_block", "right_block", "task")
             .applyInArrow(compare, schema)
         )

@@ -41,13 +41,9 @@ REJECTED_PAYLOADS = Layout(
 UNDATED_RELOADS = Layout("undated_reloads", RELOAD_BAR)
 
 
-def inspect_archives(lines: DataFrame) -> tuple[DataFrame, Ordering]:
-    """What must be known before lines are parsed: each archive's checked header, and where long ones are cut."""
-    headers, ordering = concurrently(
-        lines.sparkSession,
-        lambda: materialize(archives.check_headers(archives.first_lines(lines))),
-        lambda: by_line(lines),
-    )
+def inspect_archives(lines: DataFrame) -> tuple[Lookup, Ordering]:
+    """What must be known before lines are parsed: each archive's header, and where long archives are cut."""
+    headers, ordering = concurrently(lines.sparkSession, lambda: archives.read_headers(lines), lambda: by_line(lines))
     return headers, ordering
 
 
@@ -75,16 +71,16 @@ def load_archives(
             warehouse.spark,
             lambda: replace_range(warehouse, archives.clean_rows(rows, tail, ordering).select(*BAR), run_time),
             lambda: materialize(archives.row_counts(rows)),
-            lambda: quarantine_archives(warehouse, headers, parsed),
+            lambda: quarantine_archives(warehouse, headers.facts, parsed),
         )
-    warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers, counts, ranges))
+    warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers.facts, counts, ranges))
 
 
 def replace_range(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> DataFrame:
     """Let one batch replace the time range it covers in each of its series, and return those ranges."""
     bronze = warehouse.open(BRONZE)
     with bronze.change() as change:
-        added = change.add(batch.where("ts IS NOT NULL").withColumn("loaded_at", instant(run_time)))
+        added = change.add_and_read(batch.where("ts IS NOT NULL").withColumn("loaded_at", instant(run_time)))
         ranges = Lookup(reloads.time_bounds(added))
         change.delete(_reached_partitions(bronze, ranges.facts), ranges, reloads.in_range())
     return ranges.facts

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant, utc_now
 from barhouse.operators.archives import BATCH_ROWS
+from barhouse.operators.frames import one_row
 from barhouse.operators.upkeep import RETENTION_DAYS
 from barhouse.plans import bronze, gold, loading, silver
 from barhouse.schemas import TIME
@@ -65,6 +66,14 @@ def run_nightly(
     def screen_payloads() -> DataFrame:
         return loading.screen_payloads(warehouse, read_payloads(spark, payloads))
 
+    @task("audit")
+    def audit() -> None:
+        gold.audit(warehouse)
+
+    @task("purge")
+    def purge() -> None:
+        bronze.purge(warehouse, run_time, options.retention_days, spare=blocked)
+
     with task("init"):
         warehouse.init_layers()
     _, quotes = concurrently(spark, load_archives, screen_payloads)
@@ -77,10 +86,7 @@ def run_nightly(
         silver.summarise_new_days(warehouse, blocked)
     with task("gold"):
         gold.refresh(warehouse)
-    with task("audit"):
-        gold.audit(warehouse)
-    with task("purge"):
-        bronze.purge(warehouse, run_time, options.retention_days, spare=blocked)
+    concurrently(spark, audit, purge)
     return warehouse
 
 
@@ -125,12 +131,13 @@ class _Run:
 
     def _record_failure(self, task: str, error: Exception) -> None:
         try:
-            record = self.warehouse.spark.range(1, numPartitions=1).select(
-                instant(utc_now()).alias("failed_at"),
-                instant(self.run_time).alias("run_time"),
-                F.lit(self.job).alias("job"),
-                F.lit(task).alias("task"),
-                F.lit(f"{type(error).__name__}: {error}").alias("error"),
+            record = one_row(
+                self.warehouse.spark,
+                failed_at=instant(utc_now()),
+                run_time=instant(self.run_time),
+                job=F.lit(self.job),
+                task=F.lit(task),
+                error=F.lit(f"{type(error).__name__}: {error}"),
             )
             self.warehouse.open(FAILURES).append(record)
         except Exception:

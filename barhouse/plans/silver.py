@@ -30,7 +30,7 @@ def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -
 
     A day is thus summarised once, from the bars present at the time. See ``summarise_touched_days``.
     """
-    days = summaries.dated(warehouse.open(BRONZE).read()).select(*DAY_KEY).distinct()
+    days = summaries.days_with_bars(warehouse.open(BRONZE).read())
     if blocked is not None:
         days = days.join(blocked, "series", "left_anti")
     return _summarise(warehouse, summaries.after_high_water(days, warehouse.open(SILVER).read()))
@@ -45,6 +45,12 @@ def summarise_touched_days(warehouse: Warehouse, since: datetime, purged_through
     return _summarise(warehouse, summaries.without_purged_days(touched, warehouse.open(SILVER).read(), purged_through))
 
 
+def summarise_skipped_days(warehouse: Warehouse) -> DataFrame:
+    """Add the days that the high-water mark has passed over, and return them. No stored day changes."""
+    days = summaries.days_with_bars(warehouse.open(BRONZE).read())
+    return _summarise(warehouse, summaries.skipped_days(days, warehouse.open(SILVER).read()))
+
+
 def _summarise(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     bars, wanted = bars_of_days(warehouse.open(BRONZE), days)
     if wanted.count:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.concurrency import concurrently
 from barhouse.operators import archives
 from barhouse.operators.ordering import Ordering, by_line
 from barhouse.operators.reloads import time_bounds
@@ -24,9 +23,9 @@ def archive_load(spark: SparkSession, folder: str) -> DataFrame:
 def archive_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The good lines of the CSV files as typed bars, gaps unfilled; the rest is set aside."""
     lines = read_bundles(spark, Snapshot(spark, folder).land("archive_lines"))
-    headers = materialize(archives.check_headers(archives.first_lines(lines)))
+    headers = archives.read_headers(lines)
     parsed = materialize(archives.parse_lines(lines, headers))
-    loading.quarantine_archives(Warehouse.scratch(spark), headers, parsed)
+    loading.quarantine_archives(Warehouse.scratch(spark), headers.facts, parsed)
     return archives.archive_rows(parsed).select(*ARCHIVE_ROW)
 
 
@@ -55,7 +54,7 @@ def archive_load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     headers, ordering = loading.inspect_archives(lines)
     rows = materialize(archives.archive_rows(archives.parse_lines(lines, headers)))
     batch = archives.clean_rows(rows, archives.BATCH_ROWS, ordering)
-    return archives.load_manifest(headers, archives.row_counts(rows), time_bounds(batch))
+    return archives.load_manifest(headers.facts, archives.row_counts(rows), time_bounds(batch))
 
 
 def archive_tail_preview(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
@@ -71,5 +70,5 @@ def fill_volume_inflation(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ordered_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, Ordering]:
     lines = Snapshot(spark, folder)["archive_lines"]
-    parsed, ordering = concurrently(spark, lambda: archives.parse_lines(lines), lambda: by_line(lines))
-    return archives.archive_rows(parsed), ordering
+    headers, ordering = loading.inspect_archives(lines)
+    return archives.archive_rows(archives.parse_lines(ordering.gather(lines), headers)), ordering

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators.reloads import preview_reloads
+from barhouse.operators.summaries import purge_losses
+from barhouse.operators.upkeep import retention_cutoff
 from barhouse.plans import bronze
 from barhouse.plans.loading import apply_reloads
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
@@ -19,6 +21,12 @@ def bronze_retention(spark: SparkSession, folder: str, run_time: datetime = RUN_
     return warehouse.read(BRONZE).select(*BAR)
 
 
+def purge_preview(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """A dry run of retention: the days it would take bars from that silver lacks or has wrong."""
+    snapshot = Snapshot(spark, folder)
+    return purge_losses(snapshot["bronze_bars"], snapshot["silver_days"], retention_cutoff(run_time))
+
+
 def range_replace_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after each reload batch, in order, has replaced the time range it covers."""
     snapshot = Snapshot(spark, folder)

@@ -1,17 +1,16 @@
 """Building, auditing and publishing the daily metrics."""
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators.dashboard import latest_days
+from barhouse.operators.frames import conform
 from barhouse.operators.metrics import gold_metrics, with_metrics
 from barhouse.operators.summaries import daily_summary
 from barhouse.plans import gold
 from barhouse.plans.silver import restate_days
 from barhouse.queries.snapshot import Snapshot
 from barhouse.scratch import scratch_folder
-from barhouse.sources.database import Database, publish_gold, read_gold
+from barhouse.sources.database import Database, publish_table, read_table
 from barhouse.sources.warehouse import GOLD, SILVER
 
 
@@ -53,17 +52,8 @@ def gold_database_publish(spark: SparkSession, folder: str, database: Database |
     Without a ``database``, an embedded one is used. Only this process can see that, so on a
     cluster pass one that the executors can reach.
     """
-    database = database or _embedded_database(spark)
+    database = database or Database.scratch(spark)
     metrics = gold_metrics(Snapshot(spark, folder)["silver_days"])
-    publish_gold(metrics, database)
-    publish_gold(metrics, database)
-    return read_gold(spark, database)
-
-
-def _embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in the scratch folder, or in memory if that is not on a mounted file system."""
-    home = urlparse(scratch_folder(spark, "database"))
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    storage = "directory" if home.scheme == "file" else "memory"
-    return Database(f"jdbc:derby:{storage}:{home.path}/gold;create=true")
+    publish_table(metrics, database, GOLD.name)
+    publish_table(metrics, database, GOLD.name)
+    return conform(read_table(spark, database, GOLD.name), GOLD.columns)

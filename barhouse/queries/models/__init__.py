@@ -1,14 +1,16 @@
-"""Learned models. Each is fitted, stored, and then applied as read back from storage."""
+"""Learned models. Each is fitted, stored in a scratch warehouse, and then applied as read back from there."""
 
+import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barhouse.models import anomalies, prices, regimes, segments, volatility
+from barhouse.models import regimes, volatility
+from barhouse.plans import models
 from barhouse.queries.snapshot import Snapshot
-from barhouse.scratch import materialize, scratch_folder
+from barhouse.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 # Forecasts learn from the days before this date and are made for the days from it on.
 HOLDOUT_START = date(2024, 3, 1)
@@ -16,35 +18,30 @@ HOLDOUT_START = date(2024, 3, 1)
 
 def volatility_forecast(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Each held-out day's volatility beside the forecast of one linear model over all series."""
-    training, held_out = _split(volatility.examples(Snapshot(spark, folder)["silver_days"]), holdout_start)
-    return volatility.forecast(held_out, _stored(volatility.fit_forecast(training)))
+    return models.VOLATILITY.backtest(Warehouse.scratch(spark), Snapshot(spark, folder)["silver_days"], holdout_start)
 
 
 def volatile_day_classifier(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The probability that each held-out day's range exceeds 5% of its price.
 
-    The model's quality on those days is logged, and stored beside the model.
+    The model's quality on those days is logged, and stored beside the model in ``warning_quality``.
     """
-    training, held_out = _split(volatility.examples(Snapshot(spark, folder)["silver_days"]), holdout_start)
-    if training.isEmpty():
-        return volatility.warn(held_out, model=None)
-    home = scratch_folder(spark, "model")
-    volatility.fit_warning(training).save(f"{home}/fit")
-    warnings = volatility.warn(held_out, LogisticRegressionModel.load(f"{home}/fit"))
-    volatility.report_quality(warnings, f"{home}/quality")
+    warehouse = Warehouse.scratch(spark)
+    warnings = models.WARNINGS.backtest(warehouse, Snapshot(spark, folder)["silver_days"], holdout_start)
+    quality = warehouse.open(models.WARNING_QUALITY)
+    quality.replace(volatility.warning_quality(warnings))
+    logger.info("Quality of the volatile day warnings: %s", quality.read().first().asDict())
     return warnings
 
 
 def price_forecast(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Each held-out day's price beside its series' own forecast and 90% interval."""
-    training, held_out = _split(prices.examples(Snapshot(spark, folder)["silver_days"]), holdout_start)
-    return prices.forecast(held_out, _stored(prices.fit(training)))
+    return models.PRICES.backtest(Warehouse.scratch(spark), Snapshot(spark, folder)["silver_days"], holdout_start)
 
 
 def series_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The series clustered into four segments by volatility and traded value."""
-    series = materialize(segments.traits(Snapshot(spark, folder)["silver_days"]))
-    return segments.assign(series, _stored(segments.fit(series)))
+    return _train_and_predict(models.SEGMENTS, Snapshot(spark, folder)["silver_days"])
 
 
 def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,16 +51,10 @@ def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar scored by how unusual it is for its own series."""
-    featured = anomalies.features(Snapshot(spark, folder)["bronze_bars"])
-    return anomalies.score(featured, _stored(anomalies.fit(featured)))
-
-
-def _split(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
-    examples, held_out = materialize(examples), F.col("trade_date") >= F.lit(holdout_start)
-    return examples.where(~held_out), examples.where(held_out)
+    return _train_and_predict(models.ANOMALIES, Snapshot(spark, folder)["bronze_bars"])
 
 
-def _stored(model: DataFrame) -> DataFrame:
-    path = f"{scratch_folder(model.sparkSession, 'model')}/fit"
-    model.write.parquet(path)
-    return model.sparkSession.read.schema(model.schema).parquet(path)
+def _train_and_predict(model: models.Model, rows: DataFrame) -> DataFrame:
+    warehouse, examples = Warehouse.scratch(rows.sparkSession), model.prepare(rows)
+    model.train(warehouse, examples)
+    return model.predict(warehouse, examples)

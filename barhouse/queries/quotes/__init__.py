@@ -38,6 +38,11 @@ def combine_sources(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.combine_sources(archive_forward_fill(spark, folder), live)
 
 
+def quote_volume_overcount(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times over each day's volume is counted because every quote carries a whole 24 hours."""
+    return quotes.volume_overcount(quotes.parse_quotes(Snapshot(spark, folder)["quote_payloads"]))
+
+
 def feed_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The price feed's daily availability against its aim, with the longest run of failures."""
     return quotes.feed_availability(Snapshot(spark, folder)["quote_payloads"])

@@ -33,6 +33,13 @@ def silver_touched_days(
     return days.join(written.withColumn("recomputed", F.lit(True)), DAY_KEY, "left").fillna(False, "recomputed")
 
 
+def silver_skipped_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The summaries that fill the holes which the high-water mark has left in silver."""
+    warehouse = Snapshot(spark, folder).restore(BRONZE, SILVER)
+    added = silver.summarise_skipped_days(warehouse)
+    return warehouse.read(SILVER).join(added, DAY_KEY, "left_semi")
+
+
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after the restatements have been merged in, with what happened to each day."""
     snapshot = Snapshot(spark, folder)

@@ -44,12 +44,11 @@ class Folder:
         taken = set(target.names())
         for name in self.names(_DATA):
             if name not in taken:
-                if not self._files.rename(self._entry(name), target._entry(name)):
-                    raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+                self._move(name, target, name)
             elif self._files.isDirectory(self._entry(name)):
                 self.child(name).move_data_to(target.child(name))
 
-    def write_note(self, name: str, text: str = "") -> None:
+    def write_note(self, name: str, text: str) -> None:
         """Write a small text file."""
         stream = self._files.create(self._entry(name))
         try:
@@ -64,6 +63,13 @@ class Folder:
         finally:
             stream.close()
 
+    def rename_note(self, name: str, new_name: str) -> None:
+        self._move(name, self, new_name)
+
+    def _move(self, name: str, target: "Folder", new_name: str) -> None:
+        if not self._files.rename(self._entry(name), target._entry(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}")
+
     def _entry(self, name: str):
         return self._as_path(self._location, name)
 
@@ -75,9 +81,6 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self.create()
 
-    def discard_note(self, name: str) -> None:
-        self._files.delete(self._entry(name), False)
-
     def discard(self) -> None:
         self._files.delete(self._location, True)
 

@@ -26,12 +26,17 @@ from barhouse.sources.layout import Layout
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# The notes in a staging folder: which partitions to drop and add, and how far that has got.
-_PLAN, _READY, _DROPPED, _DONE = "plan.json", "READY", "DROPPED", "DONE"
+# A staging folder has one note, of the partitions to drop and add. Its name tells how far the change has got.
+_DRAFT, _STAGED, _DROPPED, _DONE = "draft.json", "1-staged.json", "2-dropped.json", "3-done.json"
+# That note makes Spark's own success marker unnecessary.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Change:
-    """What is to be added to a table and removed from it in one step. Get one from ``Table.change``."""
+    """What is to be added to a table and removed from it in one step. Get one from ``Table.change``.
+
+    Its methods may be called from several threads at once.
+    """
 
     def __init__(self, table: "Table", folder: Folder):
         self._table = table
@@ -39,14 +44,19 @@ class Change:
         self.filled: set[str | None] = set()
         self.cleared: set[str | None] = set()
 
-    def add(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        """Stage rows, matching columns by name, and return them as staged, which is cheap to read again."""
+    def add(self, rows: DataFrame, regroup: bool = True) -> Folder:
+        """Stage rows, matching columns by name, and return the folder they are in."""
         layout = self._table.layout
         target = self._folder.child(f"rows-{uuid.uuid4().hex}")
         partition_column = layout.partitioning.name if layout.partitioning else None
-        layout.arrange(rows, regroup).write.parquet(target.path, partitionBy=partition_column)
+        layout.arrange(rows, regroup).write.options(**_NO_MARKER).parquet(target.path, partitionBy=partition_column)
         self.filled.update(_partition_values(target.names("*=*")))
-        return target.spark.read.schema(ddl(layout.stored_columns)).parquet(target.path).select(*layout.columns)
+        return target
+
+    def add_and_read(self, rows: DataFrame) -> DataFrame:
+        """Stage rows and return them as staged, so that they can be looked at without being computed again."""
+        reader = self._table.spark.read.schema(ddl(self._table.layout.stored_columns))
+        return reader.parquet(self.add(rows).path)
 
     def clear(self, partitions: Partitions) -> None:
         """Remove what the table holds in these partitions."""
@@ -63,12 +73,14 @@ class Change:
 class Table:
     """A table that is open for writing. Get one from ``Warehouse.open``."""
 
-    def __init__(self, name: str, layout: Layout, folder: Folder, staging: Folder):
+    def __init__(self, name: str, layout: Layout, folder: Folder, staging: Folder, just_declared: bool):
         self.spark = folder.spark
         self.name = name
         self.layout = layout
         self._folder = folder
         self._staging = staging
+        # The partitions that the session's catalog lists, if that is known.
+        self._registered: set[str | None] | None = set() if just_declared else None
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
@@ -77,7 +89,7 @@ class Table:
             values = [f"CAST('{value}' AS {partitioning.kind})" for value in partitions if value is not None]
             wanted = f"{partitioning.name} IN ({', '.join(values)})" if values else "false"
             rows = rows.where(f"{wanted} OR {partitioning.name} IS NULL" if None in partitions else wanted)
-        return rows.select(*self.layout.columns)
+        return rows.selectExpr(*self.layout.columns)
 
     def partitions(self) -> set[str | None]:
         """The partitions that exist. An unpartitioned table with files counts as the null partition."""
@@ -106,19 +118,20 @@ class Table:
         except Exception:
             folder.discard()
             raise
-        plan = {"drop": list(change.cleared & self.partitions()), "add": list(change.filled)}
-        folder.write_note(_PLAN, json.dumps(plan))
-        folder.write_note(_READY)
+        plan = {"drop": list(change.cleared), "add": list(change.filled)}
+        folder.write_note(_DRAFT, json.dumps(plan))
+        folder.rename_note(_DRAFT, _STAGED)
         self._swap(folder)
-        folder.discard_note(_READY)
         folder.discard()
 
-    def finish_changes(self) -> None:
-        """Carry out a change that was staged in full but interrupted. Its notes are left in place."""
-        for folder in map(self._staging.child, self._staging.names()):
-            if folder.names(_READY) and not folder.names(_DONE):
-                self._swap(folder)
-                folder.write_note(_DONE)
+    def recover(self) -> None:
+        """Take in what other processes have written, and finish any change that was staged but interrupted."""
+        self.spark.catalog.refreshTable(self.name)
+        if self.layout.partitioning and (found := self.partitions()) != self._registered:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self._registered = found
+        for name in self._staging.names():
+            self._swap(self._staging.child(name))
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows, matching columns by name. Repeats are kept."""
@@ -161,7 +174,7 @@ class Table:
         """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused."""
         key = self.layout.key
         with self.change() as change:
-            added = change.add(updates)
+            added = change.add_and_read(updates)
             if not change.filled:
                 return
             violation = F.when(any_null(key) | (F.col("count") > 1), F.to_json(F.struct(*key, "count")))
@@ -171,19 +184,28 @@ class Table:
             change.delete(change.filled, keys)
 
     def _swap(self, staged: Folder) -> None:
-        plan = json.loads(staged.read_note(_PLAN))
-        if plan["drop"] and not staged.names(_DROPPED):
-            if self.layout.partitioning:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(plan['drop']))}")
-            else:
-                self.spark.sql(f"TRUNCATE TABLE {self.name}")
-            staged.write_note(_DROPPED)
+        """Carry out what is left of a change. One that was never staged in full is ignored."""
+        note = max(staged.names("[0-9]-*.json"), default=_DONE)
+        if note == _DONE:
+            return
+        plan = json.loads(staged.read_note(note))
+        if note == _STAGED:
+            self._drop(plan["drop"])
+            staged.rename_note(_STAGED, _DROPPED)
         self._folder.create()
         for name in staged.names("rows-*"):
             staged.child(name).move_data_to(self._folder)
         if plan["add"]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specs(plan['add']))}")
         self.spark.catalog.refreshTable(self.name)
+        self._registered = (self._registered or set()).difference(plan["drop"]).union(plan["add"])
+        staged.rename_note(_DROPPED, _DONE)
+
+    def _drop(self, partitions: Partitions) -> None:
+        if partitions and self.layout.partitioning:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(partitions))}")
+        elif partitions:
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def _specs(self, partitions: Partitions) -> list[str]:
         values = ("NULL" if value is None else f"'{value}'" for value in partitions)

@@ -42,7 +42,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = f"barhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
-        self._registering = threading.Lock()
+        self._tables: dict[str, Table] = {}
+        self._opening = threading.Lock()
         choices = [self.root.read_note(_GRAIN_NOTE)] if self.root.names(_GRAIN_NOTE) else list(GRAINS)
         self.grain = grain or choices[0]
         if self.grain not in choices:
@@ -59,23 +60,15 @@ class Warehouse:
     def read(self, layout: Layout) -> DataFrame:
         """A table's rows straight from its files. This changes nothing, so any reader may use it."""
         reader = self.spark.read.schema(ddl(layout.at_grain(self.grain).stored_columns))
-        return reader.parquet(self.root.child(layout.name).path).select(*layout.columns)
+        return reader.parquet(self.root.child(layout.name).path).selectExpr(*layout.columns)
 
     def open(self, layout: Layout) -> Table:
         """The table, ready for its one writer: created if absent, and with no change left unfinished."""
-        layout = layout.at_grain(self.grain)
-        name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
-        with self._registering:
-            if not self.spark.catalog.tableExists(name):
-                self._register(name, layout, folder)
-        # Another process may have written the table since this session last did.
-        self.spark.catalog.refreshTable(name)
-        if layout.partitioning:
-            known = sorted(row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
-            if known != folder.names("*=*"):
-                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        table = Table(name, layout, folder, self.root.child(f"staging/{layout.name}"))
-        table.finish_changes()
+        with self._opening:
+            if layout.name not in self._tables:
+                self._tables[layout.name] = self._attach(layout.at_grain(self.grain))
+        table = self._tables[layout.name]
+        table.recover()
         return table
 
     def init_layers(self) -> dict[str, bool]:
@@ -105,7 +98,14 @@ class Warehouse:
             .fillna(0, ["bronze_rows", "null_closes", "silver_rows", "gold_rows"])
         )
 
-    def _register(self, name: str, layout: Layout, folder: Folder) -> None:
+    def _attach(self, layout: Layout) -> Table:
+        name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
+        undeclared = not self.spark.catalog.tableExists(name)
+        if undeclared:
+            self._declare(name, layout, folder)
+        return Table(name, layout, folder, self.root.child(f"staging/{layout.name}"), just_declared=undeclared)
+
+    def _declare(self, name: str, layout: Layout, folder: Folder) -> None:
         """Declare the table, and only then point it at its folder, which may hold its data already.
 
         A table declared with a location would be external, and its dropped partitions would keep

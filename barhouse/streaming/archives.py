@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barhouse.operators.archives import archive_rows, check_headers, clean_rows, first_lines, parse_lines
+from barhouse.concurrency import concurrently
+from barhouse.operators.archives import archive_rows, clean_rows, parse_lines
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
+from barhouse.plans.loading import inspect_archives
 from barhouse.schemas import ARCHIVE_ROW, BAR_FIELDS
-from barhouse.scratch import materialize
+from barhouse.scratch import materialize, measure
 from barhouse.sources.layout import Layout, Partitioning
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
@@ -32,24 +34,29 @@ def start_fill(lines: DataFrame, warehouse: Warehouse, progress: Progress) -> St
 def fill_arrival(warehouse: Warehouse, lines: DataFrame, arrival_id: int) -> None:
     """Absorb one arrival of ``start_fill``.
 
-    The state is written last. A replay before that overwrites the arrival's own partition, and
+    The state is swapped in last. A replay before that overwrites the arrival's own partition, and
     one after that finds no unread line.
     """
     output, state_table = warehouse.open(CLEANED_ROWS), warehouse.open(FILL_STATE)
     state = state_table.read()
     read_so_far = Lookup(state.selectExpr("series", "line_no AS read_through"))
-    unread = materialize(read_so_far.join(lines, "left_anti", F.expr("line_no <= read_through")))
-    if unread.isEmpty():
+    unread, found = measure(read_so_far.join(lines, "left_anti", F.expr("line_no <= read_through")), lines=F.count("*"))
+    if not found["lines"]:
         return
 
     known_headers = state.selectExpr("series", "header_line_no AS line_no", "header AS line")
-    headers = materialize(check_headers(first_lines(union_all([known_headers, unread]))))
+    headers, ordering = inspect_archives(union_all([known_headers, unread]))
     # The last values lead each series as a row of their own. It has no width, so cleaning drops it.
     rows = materialize(union_all([state.select(*ARCHIVE_ROW), archive_rows(parse_lines(unread, headers))]))
-    cleaned = clean_rows(rows).select(*ARCHIVE_ROW, F.lit(arrival_id).alias("arrival_id"))
-    output.replace(cleaned, [str(arrival_id)])
+    cleaned = clean_rows(rows, ordering=ordering).select(*ARCHIVE_ROW, F.lit(arrival_id).alias("arrival_id"))
 
     last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in BAR_FIELDS]
     seen = union_all([rows, unread.select("series", "line_no")])
     advanced = seen.groupBy("series").agg(F.max("line_no").alias("line_no"), *last_values)
-    state_table.replace(advanced.join(headers, "series").select(*FILL_STATE.columns))
+    with state_table.change() as change:
+        concurrently(
+            warehouse.spark,
+            lambda: output.replace(cleaned, [str(arrival_id)]),
+            lambda: change.add(headers.join(advanced).select(*FILL_STATE.columns)),
+        )
+        change.clear(state_table.partitions())

@@ -11,11 +11,11 @@ from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.reloads import covered_days
-from barhouse.operators.summaries import daily_summary, dated, summary_aggregates
+from barhouse.operators.summaries import daily_summary, days_with_bars, summary_aggregates
 from barhouse.plans import gold
 from barhouse.plans.loading import apply_reloads
 from barhouse.plans.silver import bars_of_days
-from barhouse.schemas import DAY_KEY, TIME
+from barhouse.schemas import TIME
 from barhouse.sources.layout import Layout
 from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
@@ -66,7 +66,7 @@ def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> Non
     def past_gate(rows: DataFrame) -> DataFrame:
         return blocks.join(rows, "left_anti", F.expr("loaded_at >= blocked_since"))
 
-    stored, touched = bars_of_days(bronze, dated(past_gate(bars)).select(*DAY_KEY).distinct())
+    stored, touched = bars_of_days(bronze, days_with_bars(past_gate(bars)))
     warehouse.open(SILVER).upsert(daily_summary(past_gate(stored)))
     gold.update(warehouse, touched.facts)
 

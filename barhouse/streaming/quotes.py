@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.prices import exact_mean, percent, volatility_pct
 from barhouse.functions.times import HOUR, from_micros, instant, micros, slot, utc_now
-from barhouse.operators.frames import union_all
+from barhouse.operators.frames import lane, union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.metrics import current_trends
 from barhouse.operators.ordering import before
@@ -96,12 +96,15 @@ def start_sliding_windows(
     """Keep the price range of every 24 hours from a full hour in ``quote_windows``, finished or not.
 
     State is dropped ``lateness`` after a window's end, and a quote later than that is ignored.
+    Repeats are first dropped lane by lane, so that a mass of them does not meet in one task.
     """
+    quote_key = ["payload_id", "series", "event_time"]
     quotes = (
         priced(accepted(parse_payloads(payloads)))
-        .withColumn("event_time", F.timestamp_micros(micros("received_at")))
+        .withColumns({"event_time": F.timestamp_micros(micros("received_at")), "lane": lane()})
         .withWatermark("event_time", lateness)
-        .dropDuplicates(["payload_id", "series", "event_time"])
+        .dropDuplicates([*quote_key, "lane"])
+        .dropDuplicates(quote_key)
     )
     windows = (
         quotes.groupBy("series", F.window("event_time", "24 hours", "1 hour"))

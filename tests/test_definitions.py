@@ -2,11 +2,30 @@
 
 import pytest
 
+from barhouse.operators import chunks
 from barhouse.queries.catalog import QUERIES
 from barhouse.queries.definitions import definition, has_definition
 from tests.awkward import write_snapshot
 from tests.comparing import assert_matches_sql
 
+# The queries that cut long series into chunks, or join in another way once a lookup is too large to broadcast.
+SIZE_DEPENDENT = [
+    "archive_forward_fill",
+    "archive_load",
+    "archive_tail_preview",
+    "bronze_price_repair",
+    "daily_weighted_prices",
+    "exponential_trend",
+    "feed_availability",
+    "live_quote_load",
+    "quote_vs_stored_price",
+    "range_replace_batches",
+    "reload_preview",
+    "silver_touched_days",
+    "stale_price_runs",
+    "trailing_24h_stats",
+]
+
 
 @pytest.fixture(scope="module")
 def snapshot(snapshots, tmp_path_factory):
@@ -19,3 +38,10 @@ def snapshot(snapshots, tmp_path_factory):
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition(spark, snapshot, name):
     assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_matches_its_definition_when_planned_as_for_large_data(spark, snapshot, settings, monkeypatch, name):
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 5)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)

@@ -3,18 +3,23 @@
 import itertools
 import math
 import random
+import threading
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from barhouse.operators import intraday, quality
+from barhouse import scratch
+from barhouse.operators import chunks, intraday, quality
 from barhouse.operators.components import connected_components
 from barhouse.operators.lookup import Lookup
-from barhouse.operators.ordering import by_line
+from barhouse.operators.ordering import Ordering, by_line
 from barhouse.operators.quantiles import with_group_quantiles
+from barhouse.operators.reloads import Claims
+from barhouse.schemas import RELOAD_BAR
 from tests.building import at, bar, bars, frame, values
 from tests.comparing import assert_same_rows, plan_of
 
@@ -39,28 +44,35 @@ def numbered(spark, sequences):
     return frame(NUMBERED, [{"series": s, "line_no": n, "value": v} for s, rows in sequences.items() for n, v in rows])
 
 
+@pytest.fixture(scope="module", params=[8, 16, None], ids=["chunks of 8", "chunks of 16", "uncut"])
+def ordering(request, numbered) -> Ordering:
+    ordering = by_line(numbered, request.param)
+    assert ordering.chunks.needed == (request.param is not None)
+    return ordering
+
+
 def filled(rows: list[tuple]) -> list[tuple]:
     known = itertools.accumulate((value for _, value in rows), lambda last, value: last if value is None else value)
     return [(number, value, int(value != given)) for (number, given), value in zip(rows, known, strict=True)]
 
 
-def test_forward_fill(numbered, sequences):
+def test_forward_fill(ordering, numbered, sequences):
     expected = [(series, *row) for series, rows in sequences.items() for row in filled(rows)]
-    assert_same_rows(by_line(8).forward_fill(numbered, ["value"]).collect(), expected)
+    assert_same_rows(ordering.forward_fill(numbered, ["value"]).collect(), expected)
 
 
 @pytest.mark.parametrize("count", [1, 37, 10_000])
-def test_tail(numbered, sequences, count):
+def test_tail(ordering, numbered, sequences, count):
     expected = [
         (series, *row, from_end)
         for series, rows in sequences.items()
         for from_end, row in enumerate(filled(rows)[::-1][:count], start=1)
     ]
-    assert_same_rows(by_line(8).tail(numbered, count, fill=["value"]).collect(), expected)
+    assert_same_rows(ordering.tail(numbered, count, fill=["value"]).collect(), expected)
 
 
-def test_running_totals(numbered, sequences):
-    totals = by_line(8).running_totals(numbered, {"total": F.expr("coalesce(value, 0)")})
+def test_running_totals(ordering, numbered, sequences):
+    totals = ordering.running_totals(numbered, {"total": F.expr("coalesce(value, 0)")})
     expected = [
         (series, *row, total)
         for series, rows in sequences.items()
@@ -69,11 +81,80 @@ def test_running_totals(numbered, sequences):
     assert_same_rows(totals.collect(), expected)
 
 
+def test_aggregates_run_in_both_directions_at_once(ordering, numbered, sequences):
+    found = ordering.running(numbered.withColumn("later", F.col("value")), {"value": F.max}, {"later": F.sum})
+    expected = []
+    for series, rows in sequences.items():
+        for line_no, _ in rows:
+            earlier = [value for number, value in rows if number <= line_no and value is not None]
+            later = [value for number, value in rows if number >= line_no and value is not None]
+            expected.append((series, line_no, max(earlier, default=None), sum(later) if later else None))
+    assert_same_rows(found.collect(), expected)
+
+
 @pytest.mark.parametrize("min_length", [1, 3])
-def test_runs(numbered, sequences, min_length):
+def test_runs(ordering, numbered, sequences, min_length):
     runs = [(s, list(run)) for s, rows in sequences.items() for _, run in itertools.groupby(rows, lambda row: row[1])]
     expected = [(series, run[0][1], run[0][0], run[-1][0], len(run)) for series, run in runs if len(run) >= min_length]
-    assert_same_rows(by_line(16).runs(numbered, "value", min_length).collect(), expected)
+    assert_same_rows(ordering.runs(numbered, "value", min_length).collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def burst(spark):
+    """A third of all rows are of one series and second, and half of those are of one microsecond."""
+    return spark.range(120_000).selectExpr(
+        "if(id < 50000, 'hot', string(id % 500)) AS series",
+        "timestampadd(MICROSECOND, CASE WHEN id < 20000 THEN 0 WHEN id < 40000 THEN id ELSE id * 30000000 END,"
+        " timestamp_ntz '2024-03-01') AS ts",
+        "id",
+    )
+
+
+def chunk_sizes(rows, chunk_rows: int) -> list[int]:
+    number = chunks.Chunks(rows, ["series"], ["ts", "id"], chunk_rows).number
+    return values(rows.where("series = 'hot'").groupBy(number.alias("chunk")).count(), "count")
+
+
+def test_a_burst_is_cut_as_finely_as_the_rest_of_its_series(burst):
+    assert max(chunk_sizes(burst, chunk_rows=1_000)) < 2_000
+
+
+def test_chunks_grow_so_that_the_list_of_cuts_stays_short(burst, monkeypatch):
+    monkeypatch.setattr(chunks, "MOST_CUTS", 20)
+    assert 1 < len(chunk_sizes(burst, chunk_rows=10)) <= 20
+
+
+def test_figures_are_computed_anew_if_their_observation_is_lost(numbered, monkeypatch):
+    test_over = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_over.wait()))
+    monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0.01)
+    assert scratch.measure(numbered, greatest=F.max("value"))[1] == {"greatest": 5}
+    test_over.set()
+
+
+def test_a_backlog_of_reloads_leaves_what_applying_them_in_turn_would(spark):
+    source = random.Random(6)
+
+    def moment(around: int, reach: int):
+        return at("01-01") + timedelta(microseconds=around + source.randrange(reach))
+
+    stored = [bar(series, moment(0, 3000), n) for n in range(300) for series in ("short", "mixed", "untouched")]
+    batches = [[bar("mixed", at("01-01").replace(year=1960), -1), bar("mixed", moment(0, 100), -1)]]
+    for number in range(120):
+        series, start = source.choice(["short", "mixed", "new"]), source.randrange(3000)
+        batches.append([bar(series, moment(start, source.choice([1, 20, 300])), -number) for _ in range(3)])
+    batches += source.sample(batches, 20)
+
+    expected = stored
+    for batch in batches:
+        first, *_, last = sorted(row["ts"] for row in batch)
+        kept = [row for row in expected if row["series"] != batch[0]["series"] or not first <= row["ts"] <= last]
+        expected = kept + batch
+
+    claims = Claims(frame(RELOAD_BAR, [{**row, "batch_id": n} for n, batch in enumerate(batches) for row in batch]))
+    result = claims.unclaimed(bars(*stored).drop("loaded_at")).unionByName(claims.surviving_rows())
+    columns = ["series", "ts", "close"]
+    assert values(result, *columns) == sorted(tuple(row[name] for name in columns) for row in expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -1,7 +1,7 @@
 """The queries without a SQL definition, against brute force, planted structure or held-out days."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,8 +10,11 @@ import pytest
 from barhouse.models import anomalies, factor, regimes, segments, volatility
 from barhouse.operators import comovement, matrices, neighbours, sketches, vectors
 from barhouse.operators.market import daily_returns
+from barhouse.plans.models import PRICES
 from barhouse.queries import market, models
+from barhouse.sources.warehouse import SILVER
 from tests.building import at, bar, bars, day, days, frame, history, on, values
+from tests.comparing import assert_same_rows
 
 RETURNS = {"series": "string", "trade_date": "date", "daily_return": "double"}
 
@@ -52,8 +55,8 @@ def noise(spark):
     matrix[source.random(matrix.shape) < 0.3] = np.nan
     wide = pd.DataFrame(matrix, [on("01-01") + timedelta(n) for n in range(70)], [f"s{n:02}" for n in range(90)])
     rows = [
-        {"trade_date": date, "series": series, "daily_return": value}
-        for (date, series), value in wide.stack().dropna().items()
+        {"trade_date": trade_date, "series": series, "daily_return": value}
+        for (trade_date, series), value in wide.stack().dropna().items()
     ]
     return frame(RETURNS, rows), wide
 
@@ -76,6 +79,21 @@ def test_tiles_and_strips_miss_no_pair(noise, monkeypatch):
     assert {(one, other): value for one, other, value in found} == pytest.approx(expected)
 
 
+def test_stray_dates_of_one_series_do_not_widen_the_blocks(noise, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_CELLS", 700)
+    returns, _ = noise
+    strays = [{"series": "s00", "trade_date": date(year, 1, 1), "daily_return": 0.5} for year in (1600, 9999)]
+    widened = vectors.ReturnVectors(returns.unionByName(frame(RETURNS, strays)))
+    assert (len(widened.days), widened.block_limit) == (72, 10)
+
+
+def test_tiles_that_share_a_task_stay_apart(noise, monkeypatch):
+    returns, _ = noise
+    expected = comovement.correlated_pairs(returns).collect()
+    monkeypatch.setattr(vectors, "MOST_TASKS", 2)
+    assert_same_rows(comovement.correlated_pairs(returns).collect(), expected)
+
+
 def test_similar_series_are_the_true_nearest(spark, folder, unit_returns, monkeypatch):
     monkeypatch.setattr(matrices, "STRIP_ROWS", 5)
     cosines = unit_returns.T @ unit_returns
@@ -144,19 +162,34 @@ def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
     return (scores.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
 
 
-def test_warnings_beat_yesterdays_volatility_and_the_base_rate(spark, folder, silver, tmp_path):
+def test_warnings_beat_yesterdays_volatility_and_the_base_rate(spark, folder, silver):
     rows = silver.dropna(subset="volatility")
     warnings = models.volatile_day_classifier(spark, folder)
     found = warnings.toPandas().merge(rows.assign(previous=rows.groupby("series").volatility.shift()))
     base_rate = (rows.volatility[rows.trade_date < models.HOLDOUT_START] > 5).mean()
-    area, error = area_under_roc(found.probability, found.is_volatile), (
-        (found.probability - found.is_volatile) ** 2
-    ).mean()
+    area = area_under_roc(found.probability, found.is_volatile)
+    error = ((found.probability - found.is_volatile) ** 2).mean()
     assert area > area_under_roc(found.previous, found.is_volatile)
     assert error < ((base_rate - found.is_volatile) ** 2).mean()
-    assert tuple(volatility.report_quality(warnings, str(tmp_path / "quality"))) == pytest.approx(
-        (len(found), area, error), abs=1e-3
-    )
+    assert tuple(volatility.warning_quality(warnings).first()) == pytest.approx((len(found), area, error), abs=1e-3)
+
+
+@pytest.mark.parametrize(("training_prices", "probability"), [([], 0.5), ([1000] * 20, 0), ([10] * 20, 1)])
+def test_warnings_are_given_without_examples_of_both_kinds(spark, training_prices, probability):
+    model = volatility.fit_warning(volatility.examples(days(*history("a", training_prices))))
+    later = volatility.examples(days(*history("b", range(1, 9))))
+    assert values(volatility.warn(later, model), "probability") == [probability]
+
+
+def test_a_stored_model_is_applied_to_days_that_came_after_its_training(warehouse):
+    warehouse.open(SILVER).append(days(*history("a", [100, 103, 101] * 10)))
+    with pytest.raises(ValueError, match="train the model first"):
+        PRICES.predict(warehouse)
+    PRICES.train(warehouse)
+    warehouse.open(SILVER).append(days(day("a", "02-01", 500), day("new", "02-01", 1)))
+    (newest,) = PRICES.predict(warehouse).where("trade_date = '2024-02-01'").collect()
+    assert 95 < newest.lower_bound < newest.forecast < newest.upper_bound < 107
+    assert values(warehouse.read(PRICES.parameters), "days") == [30]
 
 
 def test_price_forecasts_beat_the_previous_price_and_their_intervals_hold(spark, folder, silver):

@@ -82,6 +82,27 @@ def test_an_interrupted_swap_is_finished_by_the_next_writer(warehouse, monkeypat
     assert values(warehouse.open(layout).read(), "close") == [2, 4, 10]
 
 
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_a_change_stopped_between_its_steps_happens_in_full_or_not_at_all(spark, warehouse, monkeypatch, renames_done):
+    bronze = warehouse.open(BRONZE)
+    bronze.append(bars(bar("a", "01-01", 1), bar("a", "01-02", 2)))
+    rename, renamed = Folder.rename_note, []
+
+    def stop_midway(folder, name, new_name):
+        if len(renamed) == renames_done:
+            raise OSError("stopped")
+        rename(folder, name, new_name)
+        renamed.append(name)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Folder, "rename_note", stop_midway)
+        bronze.replace(bars(bar("a", "01-01", 10)))
+
+    for _ in range(2):
+        reopened = Warehouse(spark, warehouse.root.path).open(BRONZE)
+        assert values(reopened.read(), "close") == ([10] if renames_done else [1, 2])
+
+
 def test_a_failed_computation_leaves_the_table_as_it_was(warehouse):
     silver = warehouse.open(SILVER)
     silver.append(days(day("coin", "01-01", 1)))
