@@ -16,6 +16,7 @@ from barhouse.operators.frames import conform
 from barhouse.operators.upkeep import RETENTION_DAYS, retention_cutoff
 from barhouse.plans import bronze, gold, importing, loading, models, nightly, reports, rosters, silver
 from barhouse.queries.catalog import QUERIES
+from barhouse.queries.snapshot import RUN_TIME
 from barhouse.schemas import RELOAD_BAR, RESTATEMENT
 from barhouse.session import build_session
 from barhouse.sources import archives, landing
@@ -51,6 +52,7 @@ OPTIONS = {
     "bundles": {"action": "store_true", "help": "the archives are bundles of numbered lines"},
     "payloads_dir": {"required": True, "help": "the folder of landed price replies"},
     "run_time": {"type": datetime.fromisoformat, "help": "the UTC time of the run (default: now)"},
+    "snapshot_time": {"type": datetime.fromisoformat, "default": RUN_TIME, "help": "in UTC (default: %(default)s)"},
     "since": {"type": datetime.fromisoformat, "required": True, "help": "bars loaded from this UTC time on are new"},
     "batch_rows": {"type": int, "default": BATCH_ROWS, "help": "how many of each archive's newest rows to load"},
     "retention_days": {"type": int, "default": RETENTION_DAYS, "help": "how long bars are kept"},
@@ -136,6 +138,13 @@ def deduplicate(spark: SparkSession, root: str) -> None:
     bronze.deduplicate(Warehouse(spark, root))
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Merge the small files that streams leave in the layers."""
+    warehouse = Warehouse(spark, root)
+    for layout in LAYERS:
+        print(f"{layout.name}: {len(warehouse.open(layout).compact())} partitions rewritten")
+
+
 def import_days(
     spark: SparkSession, root: str, url: str, properties: Path | None, table: str, series: str | None
 ) -> None:
@@ -189,9 +198,10 @@ def stream(spark: SparkSession, root: str, job: str, source: str, checkpoint: st
     start(read(spark, source), Warehouse(spark, root), Progress(checkpoint, interval)).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, source: str, out: str | None) -> None:
+def query(spark: SparkSession, name: str, source: str, snapshot_time: datetime, out: str | None) -> None:
     """Run a query over a snapshot folder."""
-    _emit(QUERIES[name](spark, source), out)
+    takes_time = "run_time" in inspect.signature(QUERIES[name]).parameters
+    _emit(QUERIES[name](spark, source, **({"run_time": snapshot_time} if takes_time else {})), out)
 
 
 def queries() -> None:
@@ -210,6 +220,7 @@ COMMANDS = (
     fill_skipped,
     repair,
     deduplicate,
+    compact,
     import_days,
     import_bars,
     publish,

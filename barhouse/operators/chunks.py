@@ -44,12 +44,15 @@ class Chunks:
 
 
 def _draw_cuts(places: DataFrame, chunk_rows: int) -> list[list[int]]:
-    """About every ``chunk_rows``-th distinct place of each key, in order. A place starts with its key."""
+    """About every ``chunk_rows``-th distinct place of each key, in order. A place starts with its key.
+
+    ``chunk_rows`` was chosen so that these are no more than about ``MOST_CUTS``.
+    """
     spacing = max(1, chunk_rows // SAMPLES_PER_CHUNK)
     sample = places.where(F.xxhash64("place") % spacing == 0).distinct()
     number = F.row_number().over(Window.partitionBy(F.get("place", 0)).orderBy("place"))
     cuts = sample.withColumn("number", number).where(F.col("number") % (chunk_rows // spacing) == 0)
-    return [row.place for row in cuts.select("place").orderBy("place").collect()]
+    return cuts.agg(F.sort_array(F.collect_list("place"))).first()[0]
 
 
 def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:

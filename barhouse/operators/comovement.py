@@ -4,6 +4,8 @@ The results are exact. Since every pair has its own set of common dates, no inde
 out, and the arithmetic grows with the square of the number of series.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ MIN_CORRELATION = 0.8
 def correlated_pairs(returns: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS) -> DataFrame:
     """Every pair with ``min_days`` common dates that correlates at least as strongly as the threshold."""
     pairs = ReturnVectors(returns, min_days).compare_all(
-        lambda key, tile: matrices.correlated(min_days, threshold, *matrices.sides(tile, key[:2])),
+        partial(matrices.correlated, min_days, threshold),
         "one string, other string, common_days bigint, correlation double",
     )
     names = ["least(one, other) AS series_a", "greatest(one, other) AS series_b"]
@@ -31,12 +33,8 @@ def comovement_groups(
     series: DataFrame, returns: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS
 ) -> DataFrame:
     """Group the given series by chains of correlated pairs. A group is named after its least member."""
-    hubs = materialize(
-        ReturnVectors(returns, min_days).compare_all(
-            lambda key, tile: matrices.linked(min_days, threshold, *matrices.sides(tile, key[:2])),
-            "series string, hub string, links bigint",
-        )
-    )
+    link = partial(matrices.linked, min_days, threshold)
+    hubs = materialize(ReturnVectors(returns, min_days).compare_all(link, "series string, hub string, links bigint"))
     roots = connected_components(hubs.select("series", "hub")).toDF("series", "group_name")
     sizes = Lookup(roots.groupBy("group_name").agg((F.count("*") + 1).alias("group_size")), ["group_name"])
     members = (

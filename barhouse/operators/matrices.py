@@ -49,13 +49,19 @@ def linked(min_days: int, threshold: float, left: pa.Table, right: pa.Table) ->
     for rows, columns, _, _ in _correlations(left, right, min_days, threshold):
         ends = np.stack([rows, columns + len(names) - len(right)])
         links += np.bincount(ends.ravel(), minlength=len(names))
-        while np.ptp(hubs := hub[ends], axis=0).any():
-            np.minimum.at(hub, hubs.max(axis=0), hubs.min(axis=0))
-            while (hub != hub[hub]).any():
-                hub = hub[hub]
+        hub = _connect(hub, ends)
     return pa.table({"series": names, "hub": names.take(hub), "links": links}).filter(links > 0)
 
 
+def _connect(hub: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge groups until both ends of every link have the same hub, which is the least index of their group."""
+    while (hub[ends[0]] != hub[ends[1]]).any():
+        np.minimum.at(hub, hub[ends].max(axis=0), hub[ends].min(axis=0))
+        while (hub != hub[hub]).any():
+            hub = hub[hub]
+    return hub
+
+
 def nearest(count: int, askers: pa.Table, others: pa.Table) -> pa.Table:
     """For each of the askers, the ``count`` most similar of the others, itself excepted."""
     found = [_NEIGHBOURS.empty_table()]

@@ -3,7 +3,8 @@
 Moderate numbers of series are all compared with each other. Beyond that, some series are drawn as
 *pivots*, every series is filed in the cell of its nearest pivot, and it searches only the cells of
 its nearest few. How many cells that takes depends on the data, so it is measured: the true
-neighbours of some trial series are found first.
+neighbours of some trial series are found first. If it takes so many that nothing would be saved,
+all series are compared after all.
 """
 
 import math
@@ -26,54 +27,72 @@ RECALL = 0.97
 TRIAL_SERIES = 400
 
 _CANDIDATE = "series string, neighbour string, similarity double"
+_RESULT = ["series", "position", "neighbour", "similarity"]
 _ASKERS, _MEMBERS = 0, 1
 
 
-def similar_series(returns: DataFrame, count: int = 5, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
+def similar_series(returns: DataFrame, count: int = 5) -> DataFrame:
     """Each series' ``count`` nearest others with their true similarity. Equally similar ones go by name."""
     vectors = ReturnVectors(returns)
-    if vectors.count <= exact_up_to:
-        candidates = vectors.compare_all(
-            lambda key, tile: matrices.nearest_both_ways(count, *matrices.sides(tile, key[:2])), _CANDIDATE
+    if vectors.count > EXACT_UP_TO:
+        search = CellSearch(vectors, count)
+        # A vector is shuffled once per cell that it searches, or else once per block.
+        if search.depth < vectors.blocks:
+            return search.neighbours()
+    candidates = vectors.compare_all(partial(matrices.nearest_both_ways, count), _CANDIDATE)
+    return _best(candidates, count).select(*_RESULT)
+
+
+class CellSearch:
+    """The approximate search. Each series looks into its ``depth`` nearest cells.
+
+    That many held ``RECALL`` of the trial series' true neighbours, and in any case ``count`` other series.
+    """
+
+    def __init__(self, vectors: ReturnVectors, count: int):
+        self._vectors = vectors
+        self._count = count
+        self._pivots = self._draw(2 * math.isqrt(vectors.count), "pivot")
+        trial = partial(matrices.trial_search, count, self._draw(TRIAL_SERIES, "trial"), self._pivots)
+        true_neighbours = _best(vectors.rows.mapInArrow(trial, f"{_CANDIDATE}, depth bigint"), count)
+        needed = true_neighbours.agg(F.percentile("depth", RECALL)).first()[0]
+        self.depth: int = max(count + 1, math.ceil(needed))
+
+    def neighbours(self) -> DataFrame:
+        """Compare each cell's members with the series that search it.
+
+        In a crowded cell both sides are dealt into parts, and each pair of parts is a tile of its own.
+        """
+        visits, count = self._visits(), self._count
+        sizes = (F.count_if(F.col("block") == side) for side in (_ASKERS, _MEMBERS))
+        parts = F.array(*(F.ceil(size / self._vectors.block_limit) for size in sizes))
+        cells = Lookup(visits.groupBy("cell").agg(parts.alias("parts")).where("array_min(parts) > 0"), ["cell"])
+        candidates = (
+            cells.join(visits)
+            .withColumn("own", F.expr("pmod(xxhash64(series), parts[block])"))
+            .withColumn("other", F.expr("explode(sequence(0, parts[1 - block] - 1))"))
+            .withColumn("tile", F.expr(f"if(block = {_ASKERS}, own * parts[1] + other, other * parts[1] + own)"))
+            .select(*visits.columns, "tile")
+            .groupBy("cell", "tile")
+            .applyInArrow(lambda tile: matrices.nearest(count, *matrices.sides(tile, (_ASKERS, _MEMBERS))), _CANDIDATE)
         )
-    else:
-        candidates = _search_cells(vectors, count)
-    return _best(candidates, count).select("series", "position", "neighbour", "similarity")
+        return _best(candidates, count).select(*_RESULT)
 
+    def _visits(self) -> DataFrame:
+        """Each vector once as a member of its own cell, and as an asker in every cell that it searches."""
+        rows = self._vectors.rows
+        choose_cells = partial(matrices.with_cells, self.depth, self._pivots)
+        placed = materialize(rows.mapInArrow(choose_cells, f"{rows.schema.toDDL()}, cells array<bigint>"))
+        askers = placed.selectExpr(*rows.columns, f"{_ASKERS} AS block", "explode(cells) AS cell")
+        return askers.unionByName(placed.selectExpr(*rows.columns, f"{_MEMBERS} AS block", "cells[0] AS cell"))
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    return top_rows(candidates, count, ["series"], F.desc("similarity"), "neighbour")
+    def _draw(self, size: int, purpose: str) -> pa.Table:
+        """A repeatable random choice of at most one block of vectors."""
+        size, ticket = min(size, self._vectors.block_limit), F.xxhash64(F.lit(purpose), "series")
+        # Without the shortlist, every partition would send ``size`` vectors to the one task that picks among them.
+        shortlist = self._vectors.rows.where(ticket % max(1, self._vectors.count // (4 * size)) == 0)
+        return shortlist.orderBy(ticket).limit(size).toArrow()
 
 
-def _draw(vectors: ReturnVectors, size: int, purpose: str) -> pa.Table:
-    """A repeatable random choice of at most one block of vectors."""
-    return vectors.rows.orderBy(F.xxhash64(F.lit(purpose), "series")).limit(min(size, vectors.block_limit)).toArrow()
-
-
-def _cells_to_search(vectors: ReturnVectors, pivots: pa.Table, count: int) -> int:
-    """How many cells hold ``RECALL`` of the true neighbours, and in any case ``count`` other series."""
-    trial = _draw(vectors, TRIAL_SERIES, "trial")
-    found = vectors.rows.mapInArrow(partial(matrices.trial_search, count, trial, pivots), f"{_CANDIDATE}, depth bigint")
-    depths = _best(found, count).select("depth").toArrow()["depth"]
-    return max(count + 1, math.ceil(np.quantile(depths, RECALL)))
-
-
-def _search_cells(vectors: ReturnVectors, count: int) -> DataFrame:
-    """Compare each cell's members with the series that search it. A crowded cell is cut into several tiles."""
-    pivots = _draw(vectors, 2 * math.isqrt(vectors.count), "pivot")
-    choose_cells = partial(matrices.with_cells, _cells_to_search(vectors, pivots, count), pivots)
-    placed = materialize(vectors.rows.mapInArrow(choose_cells, f"{vectors.rows.schema.toDDL()}, cells array<bigint>"))
-    askers = placed.selectExpr(*vectors.rows.columns, f"{_ASKERS} AS block", "explode(cells) AS cell")
-    members = placed.selectExpr(*vectors.rows.columns, f"{_MEMBERS} AS block", "cells[0] AS cell")
-    visits = askers.unionByName(members)
-    parts = (F.ceil(F.count_if(F.col("block") == side) / vectors.block_limit) for side in (_ASKERS, _MEMBERS))
-    cells = Lookup(visits.groupBy("cell").agg(F.array(*parts).alias("parts")).where("array_min(parts) > 0"), ["cell"])
-    return (
-        cells.join(visits)
-        .withColumn("own", F.expr("pmod(xxhash64(series), parts[block])"))
-        .withColumn("other", F.expr("explode(sequence(0, parts[1 - block] - 1))"))
-        .withColumn("tile", F.expr(f"if(block = {_ASKERS}, own * parts[1] + other, other * parts[1] + own)"))
-        .select(*visits.columns, "tile")
-        .groupBy("cell", "tile")
-        .applyInArrow(lambda tile: matrices.nearest(count, *matrices.sides(tile, (_ASKERS, _MEMBERS))), _CANDIDATE)
-    )
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    return top_rows(candidates, count, ["series"], F.desc("similarity"), "neighbour")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import so_far
-from barhouse.scratch import materialize
+from barhouse.scratch import spill
 
 MEDIAN = Fraction(1, 2)
 LARGEST_SORTED_GROUP = 100_000
@@ -40,7 +40,7 @@ def with_group_quantiles(
     if large.count == 0:
         return analysis(rows, partial(_by_sorting, keys))
     small_groups = analysis(large.join(rows, "left_anti"), partial(_by_sorting, keys))
-    large_groups = analysis(materialize(large.join(rows, "left_semi")), partial(_by_narrowing, keys))
+    large_groups = analysis(spill(large.join(rows, "left_semi")), partial(_by_narrowing, keys))
     return small_groups.unionByName(large_groups)
 
 
@@ -65,9 +65,10 @@ def _by_narrowing(keys: Sequence[str], rows: DataFrame, value: str, quantiles: Q
         F.struct(F.lit(name).alias("name"), _rank(F.col("count"), q).alias("rank")) for name, q in quantiles.items()
     ]
     whole_range = values.groupBy(*keys).agg(*_extent())
-    searches = Lookup(whole_range.select(*keys, "low", "high", F.inline(F.array(*ranks))), keys)
-    while not searches.facts.where("low < high").isEmpty():
-        searches = Lookup(_narrow(searches.join(values), keys), keys)
+    unsettled = F.expr("any(low < high)")
+    searches = Lookup(whole_range.select(*keys, "low", "high", F.inline(F.array(*ranks))), keys, unsettled=unsettled)
+    while searches.figures["unsettled"]:
+        searches = Lookup(_narrow(searches.join(values), keys), keys, unsettled=unsettled)
     found = searches.facts.groupBy(*keys).pivot("name", list(quantiles)).agg(F.max("low"))
     return Lookup(found, keys).join(rows)
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators import matrices
 from barhouse.operators.market import MIN_RETURNS
 from barhouse.scratch import measure
 
@@ -46,14 +47,15 @@ class ReturnVectors:
         # A day that only one series has takes part in no comparison, so one long history does not shrink the blocks.
         shared_days = int((calendar["count"].to_numpy() > 1).sum())
         self.block_limit = max(1, min(LARGEST_BLOCK, BLOCK_CELLS // max(shared_days, 1)))
+        self.blocks = max(FEWEST_BLOCKS, math.ceil(self.count / self.block_limit))
 
-    def compare_all(self, compare: Callable[[tuple, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply ``compare`` to every tile, so that any two vectors meet exactly once.
+    def compare_all(self, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``compare`` to the two blocks of every tile, so that any two vectors meet exactly once.
 
         Series are dealt out in order of their first day. A tile needs only the days that both its
         blocks have, so young series are not padded to the length of old ones.
         """
-        blocks = max(FEWEST_BLOCKS, math.ceil(self.count / self.block_limit))
+        blocks = self.blocks
         # The fraction orders the series that start on the same day.
         rows = self.rows.withColumn("start", F.expr("days[0] + hash(series) / pow(2, 32)"))
         cuts = rows.approxQuantile("start", [n / blocks for n in range(1, blocks)], 0.05 / blocks)
@@ -66,5 +68,5 @@ class ReturnVectors:
             .withColumn("task", (F.col("tile") % MOST_TASKS).cast("int"))
             .repartitionById(min(blocks * (blocks + 1) // 2, MOST_TASKS), "task")
             .groupBy("left_block", "right_block", "task")
-            .applyInArrow(compare, schema)
+            .applyInArrow(lambda key, tile: compare(*matrices.sides(tile, key[:2])), schema)
         )

@@ -23,6 +23,7 @@ from barhouse.streaming.arrivals import Progress
 # The time at which rehearsed jobs run, unless they are given another.
 RUN_TIME = datetime(2024, 3, 31, 12)
 ARRIVALS = 3
+STREAM_PARTITION_BYTES = 32 * 1024**2
 # The grain of a scratch warehouse, by the least size of the exported bars that fills its partitions.
 GRAIN_FROM_BYTES = {"day": 2 * 1024**3, "week": 64 * 1024**2, "month": 0}
 
@@ -99,10 +100,24 @@ class Snapshot:
         }
         concurrently(self.spark, *(partial(write, part.drop("_order"), to.path) for to, part in arrivals.items()))
         landed.create()
+        session = self._stream_session(home.size())
         for arrival in arrivals:
             arrival.move_data_to(landed)
-            start(stream(self.spark, landed.path), warehouse, progress).awaitTermination()
+            start(stream(session, landed.path), warehouse, progress).awaitTermination()
         return warehouse
 
+    def _stream_session(self, input_bytes: int) -> SparkSession:
+        """A copy of the session with no more shuffle partitions than the input fills or the cores can take.
+
+        Spark does not coalesce those of a stateful stream, and each costs a state file per arrival.
+        """
+        session, setting = self.spark.newSession(), "spark.sql.shuffle.partitions"
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        useful = max(self.spark.sparkContext.defaultParallelism, input_bytes // STREAM_PARTITION_BYTES)
+        session.conf.set(setting, min(useful, int(session.conf.get(setting))))
+        return session
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import queue
-import re
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -17,11 +16,11 @@ OBSERVATION_SECONDS = 5
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SETTING} to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="barhouse-")
     if context.getCheckpointDir() is None:
@@ -55,13 +54,21 @@ def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, An
         return stored, stored.agg(*aggregates).first().asDict()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` for large rows: stored by column, so that later passes read only what they need."""
+    return _store(rows, scratch_folder(rows.sparkSession, "spill"))
+
+
 @contextmanager
 def spilled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for large rows: stored by column, and only for the length of the block."""
-    spark = rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), "spill")
+    """Like ``spill``, but only for the length of the block."""
+    folder = OwnFolder(shared_folder(rows.sparkSession), "spill")
     try:
-        rows.write.mode("append").parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield _store(rows, folder.path)
     finally:
         folder.discard()
+
+
+def _store(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

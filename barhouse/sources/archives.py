@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import so_far
 from barhouse.schemas import ARCHIVE_LINE, ddl
-from barhouse.scratch import materialize
+from barhouse.scratch import spill
 
 _BUNDLE_OPTIONS = {
     "header": "true",
@@ -35,7 +35,7 @@ def read_archives(spark: SparkSession, path: str, series: Column | None = None)
     if series is None:
         file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         series = F.regexp_replace(file_name, r"\.csv(\.gz|\.bz2)?$", "")
-    lines = materialize(
+    lines = spill(
         spark.read.text(path, recursiveFileLookup=True).select(
             series.alias("series"),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),

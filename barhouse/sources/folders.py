@@ -39,6 +39,9 @@ class Folder:
         """The number of bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._location).getFileCount()
+
     def move_data_to(self, target: "Folder") -> None:
         """Add the data files and their subfolders to another folder. Nothing there is overwritten."""
         taken = set(target.names())

@@ -25,6 +25,10 @@ from barhouse.sources.layout import Layout
 # Partitions are named by their value as text, such as '2024-03-01'; None is that of null.
 Partitions = Collection[str | None]
 
+# A partition is worth compacting if it has more than a few files and they are small on average.
+FEW_FILES = 8
+SMALL_FILE_BYTES = 8 * 1024**2
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A staging folder has one note, of the partitions to drop and add. Its name tells how far the change has got.
 _DRAFT, _STAGED, _DROPPED, _DONE = "draft.json", "1-staged.json", "2-dropped.json", "3-done.json"
@@ -183,6 +187,12 @@ class Table:
                 raise SchemaError(f"The updates to {self.layout.name} break its key: {keys.figures['violation']}")
             change.delete(change.filled, keys)
 
+    def compact(self) -> Partitions:
+        """Rewrite the partitions that frequent appends have left with many small files, and return them."""
+        littered = _partition_values(name for name in self._folder.names("*=*") if _littered(self._folder.child(name)))
+        self.replace(self.read(littered), littered)
+        return littered
+
     def _swap(self, staged: Folder) -> None:
         """Carry out what is left of a change. One that was never staged in full is ignored."""
         note = max(staged.names("[0-9]-*.json"), default=_DONE)
@@ -212,6 +222,10 @@ class Table:
         return [f"PARTITION ({self.layout.partitioning.name} = {value})" for value in values]
 
 
+def _littered(partition: Folder) -> bool:
+    return partition.file_count() > FEW_FILES + partition.size() / SMALL_FILE_BYTES
+
+
 def _partition_values(names: Iterable[str]) -> set[str | None]:
     """From names like 'day=2024-03-01', or just '2024-03-01'."""
     values = (name.rpartition("=")[2] for name in names)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from barhouse.operators.ordering import before
 from barhouse.operators.quotes import accepted, parse_payloads, parse_quotes, priced, quotes_to_bars
 from barhouse.plans.loading import screen_payloads
 from barhouse.schemas import PRICE, TIME
-from barhouse.scratch import materialize
+from barhouse.scratch import measure
 from barhouse.sources.layout import Layout, Partitioning
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
@@ -141,14 +141,21 @@ def update_silences(warehouse: Warehouse, payloads: DataFrame, limit: int = SILE
     last_heard = warehouse.open(LAST_HEARD)
     slots = priced(accepted(parse_payloads(payloads))).groupBy("series", slot("received_at", limit).alias("slot"))
     arrived = slots.agg(F.min("received_at").alias("resumed_at"), F.max("received_at").alias("until"))
-    spells = materialize(union_all([arrived, last_heard.read().withColumnRenamed("last_seen", "until")]))
-    clock = F.lit(spells.agg(F.max(micros("until"))).first()[0]).cast("bigint")
+    spells, clock = measure(
+        union_all([arrived, last_heard.read().withColumnRenamed("last_seen", "until")]),
+        now=F.max(micros("until")),
+        before=F.max(F.when(F.isnull("resumed_at"), micros("until"))),
+    )
+
+    def silent(moment: str) -> Column:
+        return (F.lit(clock[moment]).cast("bigint") - micros("last_seen") > limit).eqNullSafe(True)
 
     earlier = before(Window.partitionBy("series").orderBy(F.asc_nulls_first("resumed_at")))
     pauses = spells.select("series", F.max("until").over(earlier).alias("last_seen"), "resumed_at")
     latest = spells.groupBy("series").agg(F.max("until").alias("last_seen"))
     ended = pauses.where(micros("resumed_at") - micros("last_seen") > limit)
-    ongoing = latest.where(clock - micros("last_seen") > limit)
+    # One that was evident before is recorded already. Writing it again would rewrite ever older partitions.
+    ongoing = latest.where(silent("now") & ~silent("before"))
     # Silences go first: once ``last_heard`` has moved on, a replay no longer finds the ended ones.
     warehouse.open(SILENCES).upsert(union_all([ended, ongoing]))
     last_heard.replace(latest)

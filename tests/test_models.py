@@ -14,7 +14,7 @@ from barhouse.plans.models import PRICES
 from barhouse.queries import market, models
 from barhouse.sources.warehouse import SILVER
 from tests.building import at, bar, bars, day, days, frame, history, on, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 RETURNS = {"series": "string", "trade_date": "date", "daily_return": "double"}
 
@@ -114,11 +114,8 @@ def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, fami
         {"series": str(series), "trade_date": on("01-01") + timedelta(offset), "daily_return": value}
         for (series, offset), value in np.ndenumerate(matrix)
     ]
-    found = (
-        neighbours.similar_series(frame(RETURNS, rows), exact_up_to=0)
-        .toPandas()
-        .astype({"series": int, "neighbour": int})
-    )
+    search = neighbours.CellSearch(vectors.ReturnVectors(frame(RETURNS, rows)), count=5)
+    found = search.neighbours().toPandas().astype({"series": int, "neighbour": int})
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(600)
     assert len(found.drop_duplicates(["series", "neighbour"])) == len(found) == 5 * 600
@@ -126,6 +123,11 @@ def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, fami
     assert (found.similarity >= np.sort(cosines)[found.series, -5] - 1e-12).mean() > 0.93
 
 
+def test_all_series_are_compared_where_searching_cells_would_save_nothing(noise, monkeypatch):
+    monkeypatch.setattr(neighbours, "EXACT_UP_TO", 0)
+    assert "left_block" in plan_of(neighbours.similar_series(noise[0]))
+
+
 def test_equally_similar_series_go_by_name_and_few_series_give_few_neighbours(spark):
     twins = [row for name in ("b", "B", "é") for row in history(name, [1, 2] * 20)]
     found = neighbours.similar_series(

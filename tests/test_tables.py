@@ -49,6 +49,17 @@ def test_an_upsert_that_breaks_the_key_changes_nothing(warehouse, dates):
     assert data_files(warehouse, SILVER) == {}
 
 
+def test_compacting_rewrites_only_partitions_with_many_small_files(warehouse):
+    bronze = warehouse.open(BRONZE)
+    given = bars(*(bar("coin", "01-01", close) for close in range(40)), bar("coin", "01-02", 40))
+    bronze.append(given.repartition(20, "close"), regroup=False)
+    before = data_files(warehouse, BRONZE)
+    assert bronze.compact() == {"2024-01-01"}
+    after = data_files(warehouse, BRONZE)
+    assert len(after["day=2024-01-01"]) == 1 and after["day=2024-01-02"] == before["day=2024-01-02"]
+    assert values(bronze.read(), "close") == list(range(41))
+
+
 def test_reading_some_partitions_prunes_the_others(warehouse):
     bronze = warehouse.open(BRONZE)
     bronze.append(bars(bar("coin", "01-01", 1), bar("coin", "01-02", 2), bar("coin", None, 3)))
