@@ -10,7 +10,6 @@ all series are compared after all.
 import math
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

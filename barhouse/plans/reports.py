@@ -18,7 +18,6 @@ from barhouse.operators import (
     sketches,
     summaries,
 )
-from barhouse.operators.upkeep import retention_cutoff
 from barhouse.plans import bronze, gold, loading, nightly
 from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse

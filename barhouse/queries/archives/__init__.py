@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators import archives
-from barhouse.operators.ordering import Ordering, by_line
+from barhouse.operators.ordering import Ordering
 from barhouse.operators.reloads import time_bounds
 from barhouse.plans import loading
 from barhouse.queries.snapshot import RUN_TIME, Snapshot

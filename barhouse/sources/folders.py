@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -42,10 +43,10 @@ class Folder:
     def file_count(self) -> int:
         return self._files.getContentSummary(self._location).getFileCount()
 
-    def move_data_to(self, target: "Folder") -> None:
-        """Add the data files and their subfolders to another folder. Nothing there is overwritten."""
+    def move_data_to(self, target: "Folder", names: Iterable[str] | None = None) -> None:
+        """Add all data files and subfolders, or the named ones, to another folder. Nothing is overwritten."""
         taken = set(target.names())
-        for name in self.names(_DATA):
+        for name in self.names(_DATA) if names is None else names:
             if name not in taken:
                 self._move(name, target, name)
             elif self._files.isDirectory(self._entry(name)):

@@ -2,8 +2,11 @@
 
 Plain Parquet has no DELETE or MERGE, and overwriting a partition in place would lose its rows if
 the job stopped halfway. So new rows are first staged beside the table. Only when they are complete
-are the old partitions dropped and the staged files moved in, and if that is interrupted, it is
-finished when the table is next opened.
+do they take the place of the old partitions, and if that swap is interrupted, it is finished when
+the table is next opened.
+
+Stored files are never deleted. Replaced partitions are kept outside the table, in its *retired*
+folder, from where a mistaken reload or purge can be undone.
 
 A table must have one writer at a time, and a reader may catch it during the swap.
 """
@@ -16,6 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.functions.times import utc_now
 from barhouse.operators.frames import SchemaError, any_null, conform
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ddl
@@ -30,8 +34,8 @@ FEW_FILES = 8
 SMALL_FILE_BYTES = 8 * 1024**2
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A staging folder has one note, of the partitions to drop and add. Its name tells how far the change has got.
-_DRAFT, _STAGED, _DROPPED, _DONE = "draft.json", "1-staged.json", "2-dropped.json", "3-done.json"
+# A staging folder has one note, of the partitions to replace. Its name tells how far the change has got.
+_DRAFT, _STAGED, _RETIRED, _DONE = "draft.json", "1-staged.json", "2-retired.json", "3-done.json"
 # That note makes Spark's own success marker unnecessary.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -77,23 +81,18 @@ class Change:
 class Table:
     """A table that is open for writing. Get one from ``Warehouse.open``."""
 
-    def __init__(self, name: str, layout: Layout, folder: Folder, staging: Folder, just_declared: bool):
-        self.spark = folder.spark
-        self.name = name
+    def __init__(self, layout: Layout, root: Folder):
+        self.spark = root.spark
         self.layout = layout
-        self._folder = folder
-        self._staging = staging
-        # The partitions that the session's catalog lists, if that is known.
-        self._registered: set[str | None] | None = set() if just_declared else None
+        self._folder = root.child(layout.name)
+        self._staging = root.child(f"staging/{layout.name}")
+        self._retired = root.child(f"retired/{layout.name}")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of some partitions, or of all."""
-        rows, partitioning = self.spark.table(self.name), self.layout.partitioning
-        if partitions is not None:
-            values = [f"CAST('{value}' AS {partitioning.kind})" for value in partitions if value is not None]
-            wanted = f"{partitioning.name} IN ({', '.join(values)})" if values else "false"
-            rows = rows.where(f"{wanted} OR {partitioning.name} IS NULL" if None in partitions else wanted)
-        return rows.selectExpr(*self.layout.columns)
+        """The rows that some partitions, or all, hold at this moment. Other partitions are not even listed."""
+        folders = [self._folder] if partitions is None else map(self._folder.child, self._folder_names(partitions))
+        reader = self.spark.read.schema(ddl(self.layout.stored_columns)).option("basePath", self._folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.layout.columns)
 
     def partitions(self) -> set[str | None]:
         """The partitions that exist. An unpartitioned table with files counts as the null partition."""
@@ -122,18 +121,13 @@ class Table:
         except Exception:
             folder.discard()
             raise
-        plan = {"drop": list(change.cleared), "add": list(change.filled)}
-        folder.write_note(_DRAFT, json.dumps(plan))
+        folder.write_note(_DRAFT, json.dumps(list(change.cleared)))
         folder.rename_note(_DRAFT, _STAGED)
         self._swap(folder)
         folder.discard()
 
     def recover(self) -> None:
-        """Take in what other processes have written, and finish any change that was staged but interrupted."""
-        self.spark.catalog.refreshTable(self.name)
-        if self.layout.partitioning and (found := self.partitions()) != self._registered:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
-            self._registered = found
+        """Finish any change that was staged in full but interrupted."""
         for name in self._staging.names():
             self._swap(self._staging.child(name))
 
@@ -198,28 +192,25 @@ class Table:
         note = max(staged.names("[0-9]-*.json"), default=_DONE)
         if note == _DONE:
             return
-        plan = json.loads(staged.read_note(note))
         if note == _STAGED:
-            self._drop(plan["drop"])
-            staged.rename_note(_STAGED, _DROPPED)
-        self._folder.create()
+            self._retire(json.loads(staged.read_note(note)))
+            staged.rename_note(_STAGED, _RETIRED)
         for name in staged.names("rows-*"):
             staged.child(name).move_data_to(self._folder)
-        if plan["add"]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specs(plan['add']))}")
-        self.spark.catalog.refreshTable(self.name)
-        self._registered = (self._registered or set()).difference(plan["drop"]).union(plan["add"])
-        staged.rename_note(_DROPPED, _DONE)
-
-    def _drop(self, partitions: Partitions) -> None:
-        if partitions and self.layout.partitioning:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(partitions))}")
-        elif partitions:
-            self.spark.sql(f"TRUNCATE TABLE {self.name}")
-
-    def _specs(self, partitions: Partitions) -> list[str]:
-        values = ("NULL" if value is None else f"'{value}'" for value in partitions)
-        return [f"PARTITION ({self.layout.partitioning.name} = {value})" for value in values]
+        staged.rename_note(_RETIRED, _DONE)
+
+    def _retire(self, partitions: Partitions) -> None:
+        if not partitions:
+            return
+        if names := self._folder_names(partitions) if self.layout.partitioning else self._folder.names("*.parquet"):
+            keeper = self._retired.child(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+            keeper.create()
+            self._folder.move_data_to(keeper, names)
+
+    def _folder_names(self, partitions: Partitions) -> list[str]:
+        """The folders of those of the partitions that exist."""
+        values = (_NULL_PARTITION if value is None else value for value in self.partitions().intersection(partitions))
+        return sorted(f"{self.layout.partitioning.name}={value}" for value in values)
 
 
 def _littered(partition: Folder) -> bool:

@@ -1,6 +1,5 @@
 """The warehouse: a root folder with one Parquet table in each subfolder."""
 
-import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,7 @@ _GRAIN_NOTE = "grain.txt"
 
 
 class Warehouse:
-    """The tables under one root. The files are the only state, so no lasting metastore is needed.
-
-    Opened tables are registered in the session's catalog, and can be queried there as
-    ``<database>.<table>``. They are managed tables: dropping one in SQL deletes its files.
+    """The tables under one root. The files are the only state, so no metastore is needed.
 
     ``grain`` is the shortest period that gets a partition. It is fixed when the first table is made,
     and is a day by default. A warehouse with little data per day is faster by week or month.
@@ -41,7 +37,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.database = f"barhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
         choices = [self.root.read_note(_GRAIN_NOTE)] if self.root.names(_GRAIN_NOTE) else list(GRAINS)
@@ -59,14 +54,18 @@ class Warehouse:
 
     def read(self, layout: Layout) -> DataFrame:
         """A table's rows straight from its files. This changes nothing, so any reader may use it."""
-        reader = self.spark.read.schema(ddl(layout.at_grain(self.grain).stored_columns))
-        return reader.parquet(self.root.child(layout.name).path).selectExpr(*layout.columns)
+        return Table(layout.at_grain(self.grain), self.root).read()
+
+    def create_views(self) -> None:
+        """Offer the layers, as they are now, to this session's SQL as ``bronze``, ``silver`` and ``gold``."""
+        for layout in LAYERS:
+            self.read(layout).createOrReplaceTempView(layout.name)
 
     def open(self, layout: Layout) -> Table:
         """The table, ready for its one writer: created if absent, and with no change left unfinished."""
         with self._opening:
             if layout.name not in self._tables:
-                self._tables[layout.name] = self._attach(layout.at_grain(self.grain))
+                self._tables[layout.name] = self._declare(layout.at_grain(self.grain))
         table = self._tables[layout.name]
         table.recover()
         return table
@@ -98,20 +97,9 @@ class Warehouse:
             .fillna(0, ["bronze_rows", "null_closes", "silver_rows", "gold_rows"])
         )
 
-    def _attach(self, layout: Layout) -> Table:
-        name, folder = f"{self.database}.{layout.name}", self.root.child(layout.name)
-        undeclared = not self.spark.catalog.tableExists(name)
-        if undeclared:
-            self._declare(name, layout, folder)
-        return Table(name, layout, folder, self.root.child(f"staging/{layout.name}"), just_declared=undeclared)
-
-    def _declare(self, name: str, layout: Layout, folder: Folder) -> None:
-        """Declare the table, and only then point it at its folder, which may hold its data already.
-
-        A table declared with a location would be external, and its dropped partitions would keep
-        their files. As rows do get dropped, a folder that was not made as this table is refused.
-        """
-        catalog, note = self.root.child("catalog"), f"{layout.name}.sql"
+    def _declare(self, layout: Layout) -> Table:
+        """Create the table, or check that its folder was made for this layout. Other folders are never taken over."""
+        folder, catalog, note = self.root.child(layout.name), self.root.child("catalog"), f"{layout.name}.sql"
         partitioned_by = f" PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
         declaration = f"({ddl(layout.stored_columns)}) USING parquet{partitioned_by}"
         if not catalog.names(note):
@@ -123,11 +111,4 @@ class Warehouse:
         elif (declared := catalog.read_note(note)) != declaration:
             raise SchemaError(f"{folder.path} was created as {declared}, not as {declaration}")
         folder.create()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(catalog)}")
-        self.spark.sql(f"CREATE TABLE {name} {declaration}")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-
-
-def _quoted(folder: Folder) -> str:
-    escaped = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+        return Table(layout, self.root)

@@ -1,11 +1,13 @@
 """Every query that has a plain SQL definition gives the same result as it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barhouse.operators import chunks
 from barhouse.queries.catalog import QUERIES
 from barhouse.queries.definitions import definition, has_definition
-from tests.awkward import write_snapshot
+from tests.awkward import write_empty_snapshot, write_snapshot
 from tests.comparing import assert_matches_sql
 
 # The queries that cut long series into chunks, or join in another way once a lookup is too large to broadcast.
@@ -45,3 +47,10 @@ def test_query_matches_its_definition_when_planned_as_for_large_data(spark, snap
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 5)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)
+
+
+def test_all_queries_run_side_by_side_on_empty_tables(spark, tmp_path):
+    write_empty_snapshot(tmp_path)
+    with ThreadPoolExecutor(6) as pool:
+        counts = dict(pool.map(lambda name: (name, QUERIES[name](spark, str(tmp_path)).count()), QUERIES))
+    assert {name: count for name, count in counts.items() if count} == {"init_layers": 6}

@@ -1,6 +1,8 @@
 """The nightly run on plain CSV and JSON files, as a user would start it."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +102,8 @@ def test_the_command_line_backfills_streams_and_reports(spark, inputs, tmp_path,
 def test_the_command_line_lists_every_query(capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_the_documentation_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("## ")[2]
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)

@@ -69,15 +69,15 @@ def test_reading_some_partitions_prunes_the_others(warehouse):
 
 
 @pytest.mark.parametrize("layout", [BRONZE, Layout("flat", BRONZE.columns)], ids=["partitioned", "flat"])
-@pytest.mark.parametrize("moves_done", [0, 1, 2])
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
 def test_an_interrupted_swap_is_finished_by_the_next_writer(warehouse, monkeypatch, layout, moves_done):
     table = warehouse.open(layout)
     table.append(bars(bar("a", "01-01", 1), bar("b", "01-01", 2), bar("a", "01-02", 3)))
     move, moves = Folder.move_data_to, []
 
-    def stop_midway(folder, target):
+    def stop_midway(folder, *arguments):
         if len(moves) < moves_done:
-            move(folder, target)
+            move(folder, *arguments)
             moves.append(folder)
         if len(moves) == moves_done:
             raise OSError("stopped")
@@ -114,6 +114,15 @@ def test_a_change_stopped_between_its_steps_happens_in_full_or_not_at_all(spark,
         assert values(reopened.read(), "close") == ([10] if renames_done else [1, 2])
 
 
+def test_replaced_rows_leave_the_table_but_their_files_are_kept(spark, warehouse):
+    warehouse.init_layers()
+    warehouse.open(BRONZE).append(bars(bar("a", "01-01", 1), bar("a", "01-02", 2)))
+    warehouse.open(BRONZE).replace(bars(bar("a", "01-02", 20)))
+    warehouse.create_views()
+    assert values(spark.table("bronze"), "close") == [20]
+    assert values(spark.read.parquet(f"{warehouse.root.path}/retired/bronze/*"), "close") == [1, 2]
+
+
 def test_a_failed_computation_leaves_the_table_as_it_was(warehouse):
     silver = warehouse.open(SILVER)
     silver.append(days(day("coin", "01-01", 1)))
@@ -130,7 +139,7 @@ def test_the_files_alone_are_enough_to_carry_on(spark, tmp_path):
         moved.open(Layout("bronze", SILVER.columns))
     moved.open(BRONZE).replace(bars(bar("a", "02-02", 3)), ["2024-01-01"])
     assert values(moved.open(BRONZE).read(), "close") == values(moved.read(BRONZE), "close") == [2, 3]
-    assert values(spark.table(f"{moved.database}.bronze"), "month") == [None, on("02-01")]
+    assert values(spark.read.parquet(moved.root.child("bronze").path), "month") == [None, on("02-01")]
     with pytest.raises(ValueError, match="grain"):
         Warehouse(spark, moved.root.path, "day")
 
