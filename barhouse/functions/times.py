@@ -29,6 +29,11 @@ def from_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
+def within(time: str, first: int | None, last: int | None) -> Column:
+    """Whether the named time lies between two counts of ``micros``, in a form that is pushed down to files."""
+    return F.col(time).between(*(from_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
+
+
 def epoch_to_ts(seconds: Column) -> Column:
     """The UTC time of decimal epoch seconds."""
     return from_micros((seconds * SECOND).cast("bigint"))

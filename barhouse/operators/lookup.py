@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.operators.frames import lane
-from barhouse.scratch import materialize, measure
+from barhouse.scratch import measure
 
 # Spark holds its threshold against compressed files. The same rows take several times as much in memory.
 MEMORY_PER_FILE_BYTE = 4
@@ -23,17 +23,24 @@ class Lookup:
 
     It is broadcast only if its measured size is within a limit that follows from
     ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, with the rows of
-    hot keys spread over several tasks.
+    hot keys spread over several tasks. Saying that keys are ``unique`` on both sides saves looking for those.
+    The key columns must have the same types on both sides.
 
     Further aggregates of the facts can be named in ``figures``, and are measured in the same pass.
     """
 
     def __init__(
-        self, facts: DataFrame, keys: Sequence[str] = ("series",), rows_per_salt: int = ROWS_PER_SALT, **figures: Column
+        self,
+        facts: DataFrame,
+        keys: Sequence[str] = ("series",),
+        rows_per_salt: int | None = None,
+        unique: bool = False,
+        **figures: Column,
     ):
         self.facts, self.figures = measure(facts, count=F.count("*"), size=F.sum(_row_bytes(facts)), **figures)
         self.keys = list(keys)
-        self.rows_per_salt = rows_per_salt
+        self.rows_per_salt = rows_per_salt or ROWS_PER_SALT
+        self.unique = unique
         self.count: int = self.figures["count"]
         self.fits_in_memory: bool = self.count == 0 or self.figures["size"] <= _broadcast_limit(facts.sparkSession)
 
@@ -41,18 +48,28 @@ class Lookup:
         """Join ``rows``, as the left side, on the keys and on an optional further condition."""
         if self.fits_in_memory:
             return _equi_join(rows, F.broadcast(self.facts), self.keys, how, condition)
-        key = F.xxhash64(*self.keys).alias("_key")
-        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / self.rows_per_salt).alias("_salts"))
-        hot = F.broadcast(materialize(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)))
+        hot = None if self.unique else self._hot_keys(rows)
+        if hot is None:
+            return _equi_join(rows, self.facts, self.keys, how, condition)
 
         def with_salts(side: DataFrame) -> DataFrame:
-            return side.select("*", key).join(hot, "_key", "left").fillna(1, "_salts").drop("_key")
+            return side.select("*", self._key_hash()).join(F.broadcast(hot), "_key", "left").fillna(1, "_salts")
 
         spread = with_salts(rows.withColumn("_salt", F.xxhash64(lane(), *rows.columns)))
-        spread = spread.withColumn("_salt", F.pmod("_salt", "_salts")).drop("_salts")
-        copied = with_salts(self.facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+        spread = spread.select(*rows.columns, F.pmod("_salt", "_salts").alias("_salt"))
+        copied = with_salts(self.facts).select(*self.facts.columns, F.expr("explode(sequence(0, _salts - 1)) AS _salt"))
         return _equi_join(spread, copied, [*self.keys, "_salt"], how, condition).drop("_salt")
 
+    def _hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        """The hashes of the keys with too many rows for one task, and how many salts each needs."""
+        keys = rows.groupBy(self._key_hash()).agg(F.ceil(F.count("*") / self.rows_per_salt).alias("_salts"))
+        hottest = keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_SALTED_KEYS)
+        hot, figures = measure(hottest, count=F.count("*"))
+        return hot if figures["count"] else None
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys).alias("_key")
+
 
 def _equi_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:

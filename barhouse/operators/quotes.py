@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barhouse.functions import strict_json
 from barhouse.functions.numbers import exact_decimal
 from barhouse.functions.prices import percent
-from barhouse.functions.times import DAY, from_micros, micros
+from barhouse.functions.times import DAY, micros, within
 from barhouse.operators.frames import any_null, computed_once, union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import Ordering, by_time
@@ -160,9 +160,8 @@ def compare_with_bars(quotes: DataFrame, bars: DataFrame, tolerance: int = DAY)
         first=F.min(micros("ts")) - tolerance,
         last=F.max(micros("ts")),
     )
-    in_reach = F.col("ts").between(*(from_micros(F.lit(reach[end]).cast("bigint")) for end in ("first", "last")))
-    closes = bars.where(in_reach & F.isnotnull("close")).selectExpr("series", "ts", "close AS price", "true AS is_bar")
-    events = union_all([asked, closes])
+    closes = bars.where(within("ts", **reach) & F.isnotnull("close"))
+    events = union_all([asked, closes.selectExpr("series", "ts", "close AS price", "true AS is_bar")])
     ordering = by_time(events, "is_bar", "payload_id")
     places = ordering.one_per_place(events, F.max("price").alias("price")).selectExpr(
         "*", "if(is_bar, ts, NULL) AS bar_ts", "if(is_bar, price, NULL) AS bar_close"

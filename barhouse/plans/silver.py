@@ -3,6 +3,7 @@
 Bronze is purged, so silver is the only lasting history. It is always merged into, never rebuilt.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,19 @@ from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 UNDATED_RESTATEMENTS = Layout("undated_restatements", RESTATEMENT)
 
 
-def bars_of_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
-    """All stored bars of some (series, day) pairs, read only from the partitions that hold them, and the pairs."""
+def summarise_days(
+    bronze: Table, days: DataFrame, screen: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, Lookup]:
+    """The summaries of some (series, day) pairs, from the bars that ``screen`` lets through, and the pairs.
+
+    Only the partitions that hold the days are read, and no bar is shuffled: if the pairs are too
+    many to broadcast, they are picked after the aggregation instead of before it.
+    """
     wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date")
-    return wanted.join(summaries.dated(bronze.read(partitions)), "left_semi"), wanted
+    bars = screen(bronze.read(partitions)) if screen else bronze.read(partitions)
+    if wanted.fits_in_memory:
+        return summaries.daily_summary(wanted.join(summaries.dated(bars), "left_semi")), wanted
+    return summaries.daily_summary(bars).join(wanted.facts, DAY_KEY, "left_semi"), wanted
 
 
 def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:
@@ -52,9 +62,9 @@ def summarise_skipped_days(warehouse: Warehouse) -> DataFrame:
 
 
 def _summarise(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    bars, wanted = bars_of_days(warehouse.open(BRONZE), days)
+    fresh, wanted = summarise_days(warehouse.open(BRONZE), days)
     if wanted.count:
-        warehouse.open(SILVER).upsert(summaries.daily_summary(bars))
+        warehouse.open(SILVER).upsert(fresh)
     return wanted.facts
 
 

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import utc_now
+from barhouse.functions.times import micros, utc_now, within
 from barhouse.operators.frames import SchemaError, any_null, conform
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ddl
@@ -105,10 +105,12 @@ class Table:
         names = rows.selectExpr(f"string({self.layout.partitioning.value_of(time)})").distinct()
         return {row[0] for row in names.collect()}
 
-    def locate(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> tuple[Lookup, Partitions]:
+    def locate(
+        self, rows: DataFrame, keys: Sequence[str], time: str | None = None, **figures: Column
+    ) -> tuple[Lookup, Partitions]:
         """Rows as a lookup, together with ``partitions_of`` them, from a single pass."""
         name = f"coalesce(string({self.layout.partitioning.value_of(time)}), '{_NULL_PARTITION}')"
-        lookup = Lookup(rows, keys, partitions=F.expr(f"collect_set({name})"))
+        lookup = Lookup(rows, keys, partitions=F.expr(f"collect_set({name})"), **figures)
         return lookup, _partition_values(lookup.figures["partitions"])
 
     @contextmanager
@@ -144,19 +146,9 @@ class Table:
     def append_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Add the rows whose non-null ``on`` values are not stored yet. If there are none, no file is added.
 
-        Only the partitions that the rows belong in are searched.
+        Rows with equal values must have an equal time, for only the time span of the rows is searched.
         """
-        if self.partitions():
-            offered, partitions = self.locate(rows, on)
-            stored = self.read(partitions).select(*on)
-            if offered.fits_in_memory:
-                # The stored keys among those offered are no more than those, and so fit in memory too.
-                taken = F.broadcast(offered.join(stored, "left_semi").distinct())
-                rows = offered.facts.join(taken, list(on), "left_anti")
-            else:
-                taken = Lookup(stored.distinct().join(offered.facts.select(*on).distinct(), list(on)), on)
-                rows = taken.join(offered.facts, "left_anti")
-        self.append(rows)
+        self.append(self._missing(rows, list(on)) if self.partitions() else rows)
 
     def set_aside(self, rows: DataFrame) -> None:
         """Add the rows that the table has no exact copy of, so that a repeated job does not record them twice."""
@@ -176,7 +168,7 @@ class Table:
             if not change.filled:
                 return
             violation = F.when(any_null(key) | (F.col("count") > 1), F.to_json(F.struct(*key, "count")))
-            keys = Lookup(added.groupBy(*key).count(), key, violation=F.max(violation))
+            keys = Lookup(added.groupBy(*key).count(), key, unique=True, violation=F.max(violation))
             if keys.figures["violation"]:
                 raise SchemaError(f"The updates to {self.layout.name} break its key: {keys.figures['violation']}")
             change.delete(change.filled, keys)
@@ -187,25 +179,36 @@ class Table:
         self.replace(self.read(littered), littered)
         return littered
 
+    def _missing(self, rows: DataFrame, on: list[str]) -> DataFrame:
+        time = self.layout.partitioning.source
+        offered, partitions = self.locate(rows, on, first=F.min(micros(time)), last=F.max(micros(time)))
+        span = within(time, offered.figures["first"], offered.figures["last"])
+        stored = self.read(partitions).where(span).select(*on)
+        if offered.fits_in_memory:
+            # The stored keys among those offered are no more than those, and so fit in memory too.
+            return offered.facts.join(F.broadcast(offered.join(stored, "left_semi").distinct()), on, "left_anti")
+        taken = stored.distinct().join(offered.facts.select(*on).distinct(), on)
+        return Lookup(taken, on).join(offered.facts, "left_anti")
+
     def _swap(self, staged: Folder) -> None:
         """Carry out what is left of a change. One that was never staged in full is ignored."""
         note = max(staged.names("[0-9]-*.json"), default=_DONE)
         if note == _DONE:
             return
         if note == _STAGED:
-            self._retire(json.loads(staged.read_note(note)))
+            if replaced := json.loads(staged.read_note(note)):
+                self._retire(replaced)
             staged.rename_note(_STAGED, _RETIRED)
         for name in staged.names("rows-*"):
             staged.child(name).move_data_to(self._folder)
         staged.rename_note(_RETIRED, _DONE)
 
     def _retire(self, partitions: Partitions) -> None:
-        if not partitions:
-            return
-        if names := self._folder_names(partitions) if self.layout.partitioning else self._folder.names("*.parquet"):
-            keeper = self._retired.child(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
-            keeper.create()
-            self._folder.move_data_to(keeper, names)
+        names = self._folder_names(partitions) if self.layout.partitioning else self._folder.names("*.parquet")
+        if names:
+            kept = self._retired.child(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+            kept.create()
+            self._folder.move_data_to(kept, names)
 
     def _folder_names(self, partitions: Partitions) -> list[str]:
         """The folders of those of the partitions that exist."""

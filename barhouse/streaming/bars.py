@@ -11,10 +11,10 @@ from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.reloads import covered_days
-from barhouse.operators.summaries import daily_summary, days_with_bars, summary_aggregates
+from barhouse.operators.summaries import days_with_bars, summary_aggregates
 from barhouse.plans import gold
 from barhouse.plans.loading import apply_reloads
-from barhouse.plans.silver import bars_of_days
+from barhouse.plans.silver import summarise_days
 from barhouse.schemas import TIME
 from barhouse.sources.layout import Layout
 from barhouse.sources.tables import Table
@@ -66,8 +66,8 @@ def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> Non
     def past_gate(rows: DataFrame) -> DataFrame:
         return blocks.join(rows, "left_anti", F.expr("loaded_at >= blocked_since"))
 
-    stored, touched = bars_of_days(bronze, days_with_bars(past_gate(bars)))
-    warehouse.open(SILVER).upsert(daily_summary(past_gate(stored)))
+    fresh, touched = summarise_days(bronze, days_with_bars(past_gate(bars)), past_gate)
+    warehouse.open(SILVER).upsert(fresh)
     gold.update(warehouse, touched.facts)
 
 
@@ -102,11 +102,11 @@ def reload_layers(warehouse: Warehouse, batches: DataFrame) -> None:
     The days to redo follow from the batches' ranges alone, so a replay redoes the same ones.
     """
     ranges = apply_reloads(warehouse, batches, utc_now())
-    bars, days = bars_of_days(warehouse.open(BRONZE), covered_days(ranges, ["series"]))
+    fresh, days = summarise_days(warehouse.open(BRONZE), covered_days(ranges, ["series"]))
     silver = warehouse.open(SILVER)
     with silver.change() as change:
         concurrently(
             warehouse.spark,
-            lambda: change.add(daily_summary(bars)),
+            lambda: change.add(fresh),
             lambda: change.delete(silver.partitions_of(days.facts), days),
         )

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barhouse.operators import chunks
+from barhouse.operators import chunks, lookup
 from barhouse.queries.catalog import QUERIES
 from barhouse.queries.definitions import definition, has_definition
 from tests.awkward import write_empty_snapshot, write_snapshot
@@ -15,6 +15,7 @@ SIZE_DEPENDENT = [
     "archive_forward_fill",
     "archive_load",
     "archive_tail_preview",
+    "bronze_deduplicate",
     "bronze_price_repair",
     "daily_weighted_prices",
     "exponential_trend",
@@ -45,6 +46,7 @@ def test_query_matches_its_definition(spark, snapshot, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_definition_when_planned_as_for_large_data(spark, snapshot, settings, monkeypatch, name):
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 5)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)
 
