@@ -24,7 +24,6 @@ class Lookup:
     It is broadcast only if its measured size is within a limit that follows from
     ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, with the rows of
     hot keys spread over several tasks. Saying that keys are ``unique`` on both sides saves looking for those.
-    The key columns must have the same types on both sides.
 
     Further aggregates of the facts can be named in ``figures``, and are measured in the same pass.
     """
@@ -68,7 +67,9 @@ class Lookup:
         return hot if figures["count"] else None
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*self.keys).alias("_key")
+        """Equal for equal keys on both sides, even if their types differ."""
+        kinds = dict(self.facts.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in self.keys)).alias("_key")
 
 
 def _equi_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -40,6 +40,23 @@ def daily_summary(bars: DataFrame) -> DataFrame:
     return dated(bars).groupBy(*DAY_KEY).agg(*summary_aggregates())
 
 
+def day_totals(bars: DataFrame, *also_by: Column) -> DataFrame:
+    """Like ``daily_summary``, in the form that ``merge_totals`` can combine."""
+    closes = [F.sum("close").alias("close_sum"), F.count("close").alias("closes")]
+    return dated(bars).groupBy(*DAY_KEY, *also_by).agg(*summary_aggregates(), *closes)
+
+
+def merge_totals(parts: DataFrame, *details: Column) -> DataFrame:
+    """Combine the totals of separate bars of a day into exactly those of all, with any further aggregates."""
+    return parts.groupBy(*DAY_KEY).agg(
+        F.max("daily_high").alias("daily_high"),
+        F.min("daily_low").alias("daily_low"),
+        F.expr("try_divide(double(sum(close_sum)), sum(closes)) AS avg_price"),
+        *(F.sum(name).alias(name) for name in ("total_volume", "bars", "close_sum", "closes")),
+        *details,
+    )
+
+
 def days_with_bars(bars: DataFrame) -> DataFrame:
     return dated(bars).select(*DAY_KEY).distinct()
 
@@ -147,11 +164,7 @@ def _compare(silver: DataFrame, recomputed: DataFrame, *details: str) -> DataFra
 
 def summary_versions(bars: DataFrame) -> DataFrame:
     """Each day's summary as it stood after every date on which some of its bars arrived."""
-    deliveries = (
-        dated(bars)
-        .groupBy(*DAY_KEY, F.to_date("loaded_at").alias("known_from"))
-        .agg(*summary_aggregates(), F.sum("close").alias("close_sum"), F.count("close").alias("closes"))
-    )
+    deliveries = day_totals(bars, F.to_date("loaded_at").alias("known_from"))
     in_order = Window.partitionBy(*DAY_KEY).orderBy("known_from")
     known = so_far(in_order)
     return deliveries.select(

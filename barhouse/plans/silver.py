@@ -3,7 +3,6 @@
 Bronze is purged, so silver is the only lasting history. It is always merged into, never rebuilt.
 """
 
-from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -20,19 +19,17 @@ from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 UNDATED_RESTATEMENTS = Layout("undated_restatements", RESTATEMENT)
 
 
-def summarise_days(
-    bronze: Table, days: DataFrame, screen: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, Lookup]:
-    """The summaries of some (series, day) pairs, from the bars that ``screen`` lets through, and the pairs.
+def summarise_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The totals of some (series, day) pairs from all their stored bars, and the pairs.
 
     Only the partitions that hold the days are read, and no bar is shuffled: if the pairs are too
     many to broadcast, they are picked after the aggregation instead of before it.
     """
     wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date")
-    bars = screen(bronze.read(partitions)) if screen else bronze.read(partitions)
+    bars = bronze.read(partitions)
     if wanted.fits_in_memory:
-        return summaries.daily_summary(wanted.join(summaries.dated(bars), "left_semi")), wanted
-    return summaries.daily_summary(bars).join(wanted.facts, DAY_KEY, "left_semi"), wanted
+        return summaries.day_totals(wanted.join(summaries.dated(bars), "left_semi")), wanted
+    return summaries.day_totals(bars).join(wanted.facts, DAY_KEY, "left_semi"), wanted
 
 
 def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from barhouse.operators import summaries
 from barhouse.operators.upkeep import retention_cutoff
 from barhouse.plans import silver
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
-from barhouse.schemas import DAY_KEY, DAY_SUMMARY
+from barhouse.schemas import COUNTED_DAY, DAY_KEY, DAY_SUMMARY
 from barhouse.sources.warehouse import BRONZE, SILVER
 
 # Bars loaded since this time count as new, unless another is given.
@@ -37,7 +37,7 @@ def silver_skipped_days(spark: SparkSession, folder: str) -> DataFrame:
     """The summaries that fill the holes which the high-water mark has left in silver."""
     warehouse = Snapshot(spark, folder).restore(BRONZE, SILVER)
     added = silver.summarise_skipped_days(warehouse)
-    return warehouse.read(SILVER).join(added, DAY_KEY, "left_semi")
+    return warehouse.read(SILVER).select(*COUNTED_DAY).join(added, DAY_KEY, "left_semi")
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:

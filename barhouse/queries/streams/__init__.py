@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import micros
-from barhouse.operators.summaries import daily_summary
+from barhouse.operators.summaries import day_totals
 from barhouse.queries.snapshot import Snapshot
-from barhouse.schemas import ARCHIVE_ROW, BAR, DAY_KEY, DAY_SUMMARY
+from barhouse.schemas import ARCHIVE_ROW, BAR, COUNTED_DAY, DAY_KEY, DAY_SUMMARY
 from barhouse.sources.warehouse import BRONZE, GOLD, SILVER
 from barhouse.streaming import archives, bars, quotes
 
@@ -60,8 +60,9 @@ def stream_range_reloads(spark: SparkSession, folder: str) -> DataFrame:
     """Silver, at first the summary of all bronze, after the reload batches have streamed in."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.restore(BRONZE)
-    warehouse.open(SILVER).append(daily_summary(snapshot["bronze_bars"]))
-    return snapshot.replay("reload_bars", F.col("batch_id"), bars.start_reloads, warehouse).read(SILVER)
+    warehouse.open(SILVER).append(day_totals(snapshot["bronze_bars"]))
+    snapshot.replay("reload_bars", F.col("batch_id"), bars.start_reloads, warehouse)
+    return warehouse.read(SILVER).select(*COUNTED_DAY)
 
 
 def stream_archive_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,9 @@ DAY_SUMMARY = {
     "avg_price": "double",
     "total_volume": TOTAL_VOLUME,
 }
+COUNTED_DAY = {**DAY_SUMMARY, "bars": "bigint"}
+# With the sum and number of its closes, a summary can take in further bars without the earlier ones.
+DAY_TOTALS = {**COUNTED_DAY, "close_sum": "decimal(38,8)", "closes": "bigint"}
 DAY_METRICS = {
     "series": "string",
     "trade_date": "date",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.operators.frames import SchemaError
-from barhouse.schemas import BAR, DAY_KEY, DAY_METRICS, DAY_SUMMARY, TIME, ddl
+from barhouse.schemas import BAR, DAY_KEY, DAY_METRICS, DAY_TOTALS, TIME, ddl
 from barhouse.scratch import scratch_folder
 from barhouse.sources.folders import Folder
 from barhouse.sources.layout import GRAINS, Layout, Partitioning
@@ -19,8 +19,8 @@ BY_QUARTER = Partitioning("trade_date", "quarter")
 PROVENANCE = {"loaded_at": TIME, "payload_id": "bigint", "arrival_id": "bigint", "repaired": "boolean"}
 
 BRONZE = Layout("bronze", {**BAR, **PROVENANCE}, BY_DAY)
-# ``bars`` is null for a day that was imported or restated instead of summarised here.
-SILVER = Layout("silver", {**DAY_SUMMARY, "bars": "bigint"}, BY_QUARTER, key=DAY_KEY)
+# A day that was imported or restated has no counts. ``arrival_id`` is that of the last stream arrival it took in.
+SILVER = Layout("silver", {**DAY_TOTALS, "arrival_id": "bigint"}, BY_QUARTER, key=DAY_KEY)
 GOLD = Layout("gold", DAY_METRICS, BY_QUARTER, key=DAY_KEY)
 LAYERS = (BRONZE, SILVER, GOLD)
 

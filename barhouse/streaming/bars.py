@@ -11,17 +11,17 @@ from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.reloads import covered_days
-from barhouse.operators.summaries import days_with_bars, summary_aggregates
+from barhouse.operators.summaries import day_totals, merge_totals, summary_aggregates
 from barhouse.plans import gold
 from barhouse.plans.loading import apply_reloads
 from barhouse.plans.silver import summarise_days
-from barhouse.schemas import TIME
+from barhouse.schemas import COUNTED_DAY, DAY_KEY, TIME
 from barhouse.sources.layout import Layout
 from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
-CLOSED_DAYS = Layout("closed_days", SILVER.columns)
+CLOSED_DAYS = Layout("closed_days", COUNTED_DAY)
 BLOCKED_SERIES = Layout("blocked_series", {"series": "string", "blocked_since": TIME})
 
 
@@ -49,26 +49,31 @@ def start_layers(bars: DataFrame, warehouse: Warehouse, progress: Progress) -> S
     """Keep bronze, silver and gold current as bars arrive in ``loaded_at`` order.
 
     From the arrival of its first null close a series is listed in ``blocked_series``, and its
-    bars go no further than bronze. Touched days are summarised from bronze, which must therefore
-    be kept for as long as bars can be late.
+    bars go no further than bronze. Other bars are merged into their day's stored totals. Earlier bars
+    are never read again, so a bar may be later than the purge. Imported and restated days stay as they are.
     """
     warehouse.init_layers()
     return for_each_arrival(bars, progress, partial(update_layers, warehouse))
 
 
 def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> None:
-    """Absorb one arrival of ``start_layers``."""
-    bronze = warehouse.open(BRONZE)
-    _, blocks = concurrently(
-        warehouse.spark, lambda: _append_once(bronze, bars, arrival_id), lambda: _update_blocks(warehouse, bars)
-    )
+    """Absorb one arrival of ``start_layers``. Each table can tell for itself whether it has done so before."""
+
+    def refine() -> None:
+        passed = _update_blocks(warehouse, bars).join(bars, "left_anti", F.expr("loaded_at >= blocked_since"))
+        gold.update(warehouse, _merge_once(warehouse.open(SILVER), passed, arrival_id))
+
+    concurrently(warehouse.spark, lambda: _append_once(warehouse.open(BRONZE), bars, arrival_id), refine)
 
-    def past_gate(rows: DataFrame) -> DataFrame:
-        return blocks.join(rows, "left_anti", F.expr("loaded_at >= blocked_since"))
 
-    fresh, touched = summarise_days(bronze, days_with_bars(past_gate(bars)), past_gate)
-    warehouse.open(SILVER).upsert(fresh)
-    gold.update(warehouse, touched.facts)
+def _merge_once(silver: Table, bars: DataFrame, arrival_id: int) -> DataFrame:
+    """Merge bars into the totals of their days, unless a day has this arrival already, and return those days."""
+    arrived, partitions = silver.locate(day_totals(bars), DAY_KEY)
+    parts = union_all([arrived.facts, arrived.join(silver.read(partitions), "left_semi")])
+    settled = F.bool_or(F.isnull("bars") | F.col("arrival_id").eqNullSafe(arrival_id)).alias("settled")
+    merged = merge_totals(parts, settled).where("NOT settled").drop("settled")
+    silver.upsert(merged.withColumn("arrival_id", F.lit(arrival_id)))
+    return arrived.facts
 
 
 def _update_blocks(warehouse: Warehouse, bars: DataFrame) -> Lookup:

@@ -11,11 +11,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend. A failed task is retried once."""
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

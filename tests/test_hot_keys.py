@@ -171,6 +171,12 @@ def test_a_lookup_beyond_the_broadcast_limit_is_salted_and_loses_nothing(spark,
     assert_same_rows(salted.collect(), expected.collect())
 
 
+def test_salting_matches_keys_of_different_types(spark, settings, numbered):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lookup = Lookup(spark.range(1, 3).selectExpr("struct(int(id) AS value) AS key"), ["key"], rows_per_salt=10)
+    assert lookup.join(numbered.selectExpr("struct(value) AS key", "line_no")).count() == numbered.dropna().count()
+
+
 def test_salting_spreads_a_hot_key_over_tasks(spark, settings, numbered):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     joined = Lookup(numbered.select("series").distinct(), rows_per_salt=10).join(numbered)

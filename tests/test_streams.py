@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barhouse.plans.bronze import purge
 from barhouse.schemas import ARCHIVE_LINE, RELOAD_BAR
 from barhouse.sources import landing
 from barhouse.sources.archives import stream_bundles, write_bundles
@@ -132,6 +133,16 @@ def test_the_layers_keep_repeats_stop_at_a_null_close_and_survive_a_replay(feed,
     assert values(warehouse.read(bar_streams.BLOCKED_SERIES), "series", "blocked_since") == [("b", at("01-03"))]
 
 
+def test_a_late_bar_joins_a_purged_day_but_leaves_a_restated_one_alone(feed, warehouse):
+    arrive = feed(BARS, bar_streams.start_layers)
+    arrive(bars(bar("a", "01-01", 1), bar("a", "01-01", 2), bar("b", "01-01", 7)))
+    purge(warehouse, at("03-01"))
+    warehouse.open(SILVER).upsert(days(day("b", "01-01", 8)))
+    arrive(bars(*(bar(series, "01-01", 6, loaded_at=at("03-01")) for series in "ab")), crash_after=BRONZE)
+    assert values(warehouse.read(BRONZE), "close") == [6, 6]
+    assert values(warehouse.read(SILVER), "series", "avg_price", "bars") == [("a", 3, 3), ("b", 8, None)]
+
+
 def test_a_day_that_a_reload_empties_leaves_silver_even_after_a_crash(feed, warehouse):
     warehouse.open(BRONZE).append(bars(bar("a", "01-02", 2), bar("b", "01-02", 9)))
     warehouse.open(SILVER).append(days(day("a", "01-02", 2), day("b", "01-02", 9)))

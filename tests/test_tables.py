@@ -2,6 +2,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barhouse import scratch
@@ -123,6 +124,19 @@ def test_replaced_rows_leave_the_table_but_their_files_are_kept(spark, warehouse
     assert values(spark.read.parquet(f"{warehouse.root.path}/retired/bronze/*"), "close") == [1, 2]
 
 
+def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_rows(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    rows = spark.range(30_000, numPartitions=2).selectExpr("string(id) AS series", "date '2024-01-01' AS trade_date")
+    shaky = rows.mapInArrow(die_once, rows.schema)
+    stored, figures = scratch.measure(shaky, count=F.count("*"))
+    warehouse.open(SILVER).append(shaky, regroup=False)
+    assert figures["count"] == stored.count() == warehouse.read(SILVER).count() == 30_000
+
+
 def test_a_failed_computation_leaves_the_table_as_it_was(warehouse):
     silver = warehouse.open(SILVER)
     silver.append(days(day("coin", "01-01", 1)))
