@@ -173,7 +173,7 @@ def test_a_lookup_beyond_the_broadcast_limit_is_salted_and_loses_nothing(spark,
 
 def test_salting_matches_keys_of_different_types(spark, settings, numbered):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    lookup = Lookup(spark.range(1, 3).selectExpr("struct(int(id) AS value) AS key"), ["key"], rows_per_salt=10)
+    lookup = Lookup(spark.range(6).selectExpr("struct(int(id) AS value) AS key"), ["key"], rows_per_salt=10)
     assert lookup.join(numbered.selectExpr("struct(value) AS key", "line_no")).count() == numbered.dropna().count()
 
 
