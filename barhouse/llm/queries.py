@@ -6,11 +6,27 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from barhouse.llm import exact_duplicates, mixing, sharding, warc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barhouse.llm import (
+    decontamination,
+    exact_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sharding,
+    toxicity,
+    warc,
+)
+from barhouse.llm.license_templates import BASE_PHRASES, STANDARD_TEMPLATES
+from barhouse.llm.training import held_out, verdicts
 from barhouse.scratch import scratch_folder
 
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 SHARDS = sharding.ShardTable(sharding.numbered_shards(64))
 
 
@@ -18,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out fold."""
+    return read_table(spark, folder, "labels").where(~held_out())
+
+
 def training_mix(docs: DataFrame) -> mixing.Mix:
     """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, with no document more than twice."""
     return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), share=1.5, max_epochs=2)
@@ -31,16 +52,70 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that occurred before, and the byte spans removed."""
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality, by rules learned from the training fold."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_rule_ensemble(docs, training_labels(spark, folder))
+    return verdicts(docs, model.score(), QUALITY_THRESHOLD)
+
+
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its slot and shard."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, of which the one with the least id stays."""
+    return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and where."""
+    docs = read_table(spark, folder, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return decontamination.flag_documents(docs, leaks)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of identical texts, of which the one with the largest id stays."""
     return exact_duplicates.find_copies(read_table(spark, folder, "documents"), keep="largest")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes, and the places of the base phrases among them.
+
+    ``score`` is the similarity of the best match, or 0.
+    """
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"), STANDARD_TEMPLATES)
+    base = F.filter("matches", lambda match: match.template.isin(*map(STANDARD_TEMPLATES.index, BASE_PHRASES)))
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.col("matches")).alias("labels"),
+        F.zeroifnull(F.array_max("matches.similarity")).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document, beside its source's size and target."""
     return training_mix(read_table(spark, folder, "documents")).documents
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, by weak supervision that the training fold anchors."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    return verdicts(docs, model.score(), TOXICITY_THRESHOLD)

@@ -1,6 +1,7 @@
 """Vectorised access to the bytes and words of a block of texts, for use inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
     return (batch[rows] for batch in batches for rows in block_ranges(batch["text"], block_bytes))
 
 
-def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of texts, each followed by a line feed, and where each text begins, plus the end."""
+def joined_bytes(texts: pa.Array, ending: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of texts, each followed by ``ending``, and where each text begins, plus the end."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
-    ended = pc.binary_join_element_wise(texts, *(pa.scalar(part, pa.large_binary()) for part in (b"", b"\n")))
+    ended = pc.binary_join_element_wise(texts, *(pa.scalar(part, pa.large_binary()) for part in (b"", ending)))
     bounds = np.frombuffer(ended.buffers()[1], np.int64, len(texts) + 1)
     return np.frombuffer(ended.buffers()[2], np.uint8, bounds[-1]), bounds
 
@@ -88,6 +89,27 @@ def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(rolled)
 
 
+class HashSet:
+    """Sorted 64-bit hashes behind a bitmap, which turns most absent ones away without a search."""
+
+    _SHIFT = np.uint64(64 - 22)
+
+    def __init__(self, hashes: np.ndarray):
+        self.sorted = np.sort(hashes)
+
+    @cached_property
+    def _occupied(self) -> np.ndarray:
+        occupied = np.zeros(2 ** (64 - int(self._SHIFT)), bool)
+        occupied[self.sorted >> self._SHIFT] = True
+        return occupied
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        found = self._occupied[(hashes >> self._SHIFT).view(np.int64)]
+        likely = hashes[found]
+        found[found.copy()] = self.sorted.take(np.searchsorted(self.sorted, likely), mode="clip") == likely
+        return found
+
+
 class Words:
     """The lower-cased words of a block of texts, in one sequence.
 
