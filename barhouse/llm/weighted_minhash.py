@@ -16,7 +16,8 @@ class WeightedSampler:
     """Draws samples on which two weighted sets agree with a probability equal to their weighted Jaccard similarity."""
 
     def __init__(self, samples: int, seed: int = 0):
-        self._multipliers = (fixed_random(5 * samples, seed).astype(np.uint32) | 1).reshape(5, samples, 1)
+        constants = fixed_random(10 * samples, seed).astype(np.uint32) | 1
+        self._multipliers, self._offsets = constants.reshape(2, 5, samples, 1)
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One hash for each sample, of the element drawn and the level of its weight that was drawn."""
@@ -25,7 +26,7 @@ class WeightedSampler:
         for first in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = slice(first, first + _ELEMENTS_AT_ONCE)
             # An element has the same random numbers in every set, which is what makes the sampling consistent.
-            bits = (elements[part].astype(np.uint32) * self._multipliers) >> 9
+            bits = (elements[part].astype(np.uint32) * self._multipliers + self._offsets) >> 9
             uniform = (bits.view(np.int32).astype(np.float32) + 0.5) * 2.0**-23
             step, race, shift = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
             levels = np.floor(np.log(weights[part]).astype(np.float32) / step + shift)
