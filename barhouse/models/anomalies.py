@@ -3,18 +3,19 @@
 The fixed sanity rules catch impossible bars. This catches possible but unlikely ones: a profile
 holds the median and the tails of a few scale-free features, and a bar's score is its greatest
 distance from the median in units of the tail on that side. Quantiles are used because the
-anomalies are in the data that the profile is learned from.
+anomalies are in the data that the profile is learned from. Each profile is shrunk towards that of all
+bars, so a series with few bars, or one that the model has never seen, is judged mostly by the others.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.lookup import Lookup
-from barhouse.schemas import BAR, DAY_KEY
+from barhouse.schemas import BAR, DAY_KEY, PRICES
 
-# ``level`` is the median close of the bar's day.
+# ``level`` is the median close of the bar's day. Where a bar has no close, another price stands in.
 FEATURES = {
-    "close_vs_day": "try_divide(double(close), level) - 1",
+    "close_vs_day": "try_divide(double(coalesce(close, weighted_price, open, high, low)), level) - 1",
     "range": "try_divide(double(high - low), level)",
     "body": "try_divide(double(close - open), level)",
     "weighted_vs_close": "try_divide(double(weighted_price - close), level)",
@@ -24,7 +25,8 @@ PROFILE = {"series": "string", "bars": "bigint", **{f"band_{name}": "array<doubl
 TAIL = 0.02
 # A bar is flagged beyond this many tail distances, which is six standard deviations of a normal distribution.
 FLAG_SCORE = 3.0
-MIN_BARS = 30
+# The pooled profile counts as so many bars of each series.
+POOLED_BARS = 10
 
 # The least tail distance, for features that hardly vary.
 _RESOLUTION = 1e-4
@@ -32,37 +34,50 @@ _SKETCH_ACCURACY = 500
 
 
 def features(bars: DataFrame) -> DataFrame:
-    """Add the features to every bar. One without a time is measured against its own close."""
+    """Add the features to every bar. One whose day has no level is measured against its own prices."""
     bars = bars.select(*BAR, F.to_date("ts").alias("trade_date"))
     median = F.percentile_approx(F.col("close").cast("double"), 0.5, _SKETCH_ACCURACY)
     levels = Lookup(bars.where("ts IS NOT NULL AND close > 0").groupBy(*DAY_KEY).agg(median.alias("level")), DAY_KEY)
-    levelled = levels.join(bars, "left").withColumn("level", F.expr("coalesce(level, abs(double(close)))"))
+    own_levels = (F.nullif(F.abs(F.col(name).cast("double")), F.lit(0.0)) for name in ["close", *PRICES])
+    levelled = levels.join(bars, "left").withColumn("level", F.coalesce("level", *own_levels, F.lit(1.0)))
     return levelled.selectExpr(*BAR, *(f"{formula} AS f_{name}" for name, formula in FEATURES.items()))
 
 
 def fit(featured: DataFrame) -> DataFrame:
-    """Each series' profile: the lower tail, median and upper tail of every feature, from mergeable sketches."""
+    """Each series' profile: the lower tail, median and upper tail of every feature, from mergeable sketches.
+
+    The row without a series is the pooled profile.
+    """
     bands = [
         F.percentile_approx(f"f_{name}", [TAIL, 0.5, 1 - TAIL], _SKETCH_ACCURACY).alias(f"band_{name}")
         for name in FEATURES
     ]
-    return featured.groupBy("series").agg(F.count("*").alias("bars"), *bands).where(F.col("bars") >= MIN_BARS)
+    return featured.rollup("series").agg(F.count("*").alias("bars"), *bands)
 
 
 def score(featured: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every bar with its ``score``, the ``feature`` behind it and whether it is ``flagged``.
 
-    A bar of a series without a profile, or without any feature, has no score and is not flagged.
+    Only a bar without any feature has no score, and it is not flagged.
     """
-    distances = {}
+    pooled = profiles.where("series IS NULL").first()
+    trust = F.col("bars") / (F.col("bars") + POOLED_BARS)
+    shrunk, defaults, distances = {}, {}, {}
     for name in FEATURES:
+        band = f"band_{name}"
+        common = F.lit(pooled and pooled[band]).cast("array<double>")
+        # Series share no usual volume, so of that they borrow only the spread.
+        shift = F.col(band)[1] - common[1] if name == "volume" else F.lit(0)
+        shrunk[band] = F.array(*(trust * F.col(band)[n] + (1 - trust) * (common[n] + shift) for n in range(3)))
+        defaults[band] = F.when(F.col(band)[1].isNull(), common).otherwise(F.col(band))
         value, low, middle, high = f"f_{name}", *(f"band_{name}[{index}]" for index in range(3))
         tail = f"greatest(if({value} > {middle}, {high} - {middle}, {middle} - {low}), {_RESOLUTION}d)"
         distances[f"d_{name}"] = F.expr(f"abs({value} - {middle}) / {tail}")
     causes = " ".join(f"WHEN d_{name} THEN '{name}'" for name in FEATURES)
     return (
-        Lookup(profiles)
+        Lookup(profiles.withColumns(shrunk))
         .join(featured, "left")
+        .withColumns(defaults)
         .withColumns(distances)
         .withColumn("score", F.greatest(*distances))
         .selectExpr(*BAR, "score", f"CASE score {causes} END AS feature", f"(score > {FLAG_SCORE}) IS TRUE AS flagged")

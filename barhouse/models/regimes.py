@@ -20,33 +20,32 @@ from barhouse.functions.prices import volatility_pct
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_DAYS = 20
-FITTING_STEPS = 12
+# A series is fitted until a step moves none of its parameters by more than this.
+TOLERANCE = 1e-8
 # Imagined days of staying and of switching, which keep the regimes of a short history persistent.
 PRIOR_STAYS, PRIOR_SWITCHES = 18.0, 1.0
+# Likewise imagined days of each regime, with these means and this variance, keep a few days from proving much.
+PRIOR_DAYS, PRIOR_LOW, PRIOR_HIGH, PRIOR_VARIANCE = 2.0, 0.25, 0.75, 0.1
 SERIES_PER_FIT = 1_024
 
 _LOG_EVIDENCE_LIMIT = 30
-_LEAST_VARIANCE = 1e-4
 
 
 def label_regimes(silver: DataFrame) -> DataFrame:
     """Every day's ``regime`` and ``turbulent_probability``, judged in hindsight from the whole history.
 
-    A series with fewer than ``MIN_DAYS`` volatilities, or with hardly any that differ, is 'unknown'.
+    A series without volatilities that differ has nothing to call turbulent, and is calm throughout.
     """
     series = Window.partitionBy("series")
     level = F.when(F.expr("avg_price > 0 AND daily_high >= daily_low"), F.log1p("volatility_pct"))
     # Each series' levels are scaled to run from 0 at its 5th to 1 at its 95th percentile, and cut
     # there, so that a few frozen or faulty days cannot claim a regime for themselves.
-    scaled = F.expr("try_divide(level - band[0], band[1] - band[0])")
-    signal = F.when(
-        scaled.isNotNull() & (F.col("known") >= MIN_DAYS), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
-    )
+    scaled = F.expr("coalesce(try_divide(level - band[0], band[1] - band[0]), double(level > band[1]))")
+    signal = F.when(scaled.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
     histories = (
         silver.withColumn("volatility_pct", volatility_pct())
         .withColumn("level", level)
-        .withColumns({"band": F.percentile("level", [0.05, 0.95]).over(series), "known": F.count("level").over(series)})
+        .withColumn("band", F.percentile("level", [0.05, 0.95]).over(series))
         .groupBy("series")
         .agg(
             F.sort_array(F.collect_list(F.struct("trade_date", "volatility_pct", signal.alias("signal")))).alias("days")
@@ -58,10 +57,7 @@ def label_regimes(silver: DataFrame) -> DataFrame:
             _infer, "series string, trade_date array<date>, volatility_pct array<double>, chance array<double>"
         )
         .selectExpr("series", "inline(arrays_zip(trade_date, volatility_pct, chance))")
-        .withColumn(
-            "regime",
-            F.expr("CASE WHEN chance > 0.5 THEN 'turbulent' WHEN chance <= 0.5 THEN 'calm' ELSE 'unknown' END"),
-        )
+        .withColumn("regime", F.expr("if(chance > 0.5, 'turbulent', 'calm')"))
         .selectExpr("series", "trade_date", "volatility_pct", "regime", "chance AS turbulent_probability")
     )
 
@@ -77,30 +73,44 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signal = np.full(exists.shape, np.nan)
             signal[exists] = np.asarray(pc.list_flatten(group["signal"]))
             chance = _fit(signal.T.copy(), exists.T.copy()).T[exists]
-            unknown = np.repeat(np.isnan(signal).all(axis=1), lengths)
-            lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), pa.array(chance, mask=unknown))
+            varies = np.repeat((signal > 0).any(axis=1), lengths)
+            lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), chance * varies)
             yield group.drop_columns("signal").append_column("chance", lists)
 
 
 def _fit(signal: np.ndarray, exists: np.ndarray) -> np.ndarray:
     """Baum-Welch on a day-by-series matrix. Returns the chance of the state with the higher mean.
 
+    A series leaves the fit as soon as it has converged, so its result does not depend on the others.
+    """
+    parameters = np.tile([[PRIOR_LOW], [PRIOR_HIGH], [0.05], [0.05], [0.95]], signal.shape[1])
+    chances, lengths, unsettled = np.zeros_like(signal), exists.sum(axis=0), np.arange(signal.shape[1])
+    while len(unsettled):
+        cells = slice(lengths[unsettled].max()), unsettled
+        chances[cells], improved = _improve(signal[cells], exists[cells], *parameters[:, unsettled])
+        moved = np.abs(improved - parameters[:, unsettled]).max(axis=0)
+        parameters[:, unsettled] = improved
+        unsettled = unsettled[moved > TOLERANCE]
+    return np.where(parameters[1] >= parameters[0], chances, 1 - chances)
+
+
+def _improve(signal: np.ndarray, exists: np.ndarray, *parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step: each day's chance of the high state under the parameters, and the parameters that suit those.
+
     A series has the means ``low`` and ``high`` of its states, one ``variance`` for both, and the
     chances that the high state follows a low day (``onset``) and a high day (``stay``).
     """
+    low, high, variance, onset, stay = parameters
     seen, value = ~np.isnan(signal), np.nan_to_num(signal)
-    has_next, prior_days = exists[1:], PRIOR_STAYS + PRIOR_SWITCHES
-    low, high, variance, onset, stay = 0.25, 0.75, 0.05, 0.05, 0.95
-    for _ in range(FITTING_STEPS):
-        log_evidence = seen * (high - low) * (value - (high + low) / 2) / variance
-        chance, stayed = _smooth(np.exp(np.clip(log_evidence, -_LOG_EVIDENCE_LIMIT, _LOG_EVIDENCE_LIMIT)), onset, stay)
-        high_days, low_days = (chance[:-1] * has_next).sum(0), ((1 - chance[:-1]) * has_next).sum(0)
-        stay = ((stayed * has_next).sum(0) + PRIOR_STAYS) / (high_days + prior_days)
-        onset = (((chance[1:] - stayed) * has_next).sum(0) + PRIOR_SWITCHES) / (low_days + prior_days)
-        low, high = _weighted_mean(value, seen * (1 - chance)), _weighted_mean(value, seen * chance)
-        squared_error = chance * (value - high) ** 2 + (1 - chance) * (value - low) ** 2
-        variance = _weighted_mean(squared_error, seen) + _LEAST_VARIANCE
-    return np.where(high >= low, chance, 1 - chance)
+    has_next, prior_steps = exists[1:], PRIOR_STAYS + PRIOR_SWITCHES
+    log_evidence = seen * (high - low) * (value - (high + low) / 2) / variance
+    chance, stayed = _smooth(np.exp(np.clip(log_evidence, -_LOG_EVIDENCE_LIMIT, _LOG_EVIDENCE_LIMIT)), onset, stay)
+    high_days, low_days = (chance[:-1] * has_next).sum(0), ((1 - chance[:-1]) * has_next).sum(0)
+    stay = ((stayed * has_next).sum(0) + PRIOR_STAYS) / (high_days + prior_steps)
+    onset = (((chance[1:] - stayed) * has_next).sum(0) + PRIOR_SWITCHES) / (low_days + prior_steps)
+    low, high = _mean(value, seen * (1 - chance), PRIOR_LOW), _mean(value, seen * chance, PRIOR_HIGH)
+    variance = _mean(chance * (value - high) ** 2 + (1 - chance) * (value - low) ** 2, seen, PRIOR_VARIANCE)
+    return chance, np.stack([low, high, variance, onset, stay])
 
 
 def _smooth(evidence: np.ndarray, onset: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,5 +132,5 @@ def _smooth(evidence: np.ndarray, onset: np.ndarray, stay: np.ndarray) -> tuple[
     return chance, if_high * chance[1:]
 
 
-def _weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (values * weights).sum(0) / np.maximum(weights.sum(0), 1e-12)
+def _mean(values: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
+    return ((values * weights).sum(0) + PRIOR_DAYS * prior) / (weights.sum(0) + PRIOR_DAYS)

@@ -1,5 +1,7 @@
 """Segments of series with a similar volatility and traded value, found by k-means."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -51,6 +53,13 @@ def fit(series: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         tries.append((unused, model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if unused == 0 and model.summary.trainingCost <= ACCEPTED_VARIANCE * variance:
             break
+    else:
+        unused, cost, _ = min(tries)
+        warnings.warn(
+            f"The best of {MOST_STARTS} starts leaves {unused} segments empty and {cost / (variance or 1):.0%} of the "
+            f"variance within segments, where at most {ACCEPTED_VARIANCE:.0%} was wanted",
+            stacklevel=2,
+        )
     _, _, centres = min(tries)
     return (
         one_row(spark, centres=F.lit(centres), scale=F.lit(scale))

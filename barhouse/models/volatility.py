@@ -86,7 +86,7 @@ def warn(days: DataFrame, model: DataFrame) -> DataFrame:
 def warning_quality(warnings: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the mean squared error of the probabilities."""
     scored = warnings.withColumn("label", F.col("is_volatile").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
     return scored.agg(
         F.count("*").alias("days"),
         F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),

@@ -1,7 +1,8 @@
 """Which series move together, by the correlation of their returns on the dates that both have one.
 
-The results are exact. Since every pair has its own set of common dates, no index can rule pairs
-out, and the arithmetic grows with the square of the number of series.
+The results are exact. Series that cannot have enough common dates never meet. Among the others every
+pair has its own set of dates, so no index can rule pairs out, and the arithmetic grows with the square
+of the number of series that live at the same time.
 """
 
 from functools import partial
@@ -21,7 +22,7 @@ MIN_CORRELATION = 0.8
 
 def correlated_pairs(returns: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS) -> DataFrame:
     """Every pair with ``min_days`` common dates that correlates at least as strongly as the threshold."""
-    pairs = ReturnVectors(returns, min_days).compare_all(
+    pairs = ReturnVectors(returns, min_days, scaled=False).compare_all(
         partial(matrices.correlated, min_days, threshold),
         "one string, other string, common_days bigint, correlation double",
     )
@@ -34,7 +35,8 @@ def comovement_groups(
 ) -> DataFrame:
     """Group the given series by chains of correlated pairs. A group is named after its least member."""
     link = partial(matrices.linked, min_days, threshold)
-    hubs = materialize(ReturnVectors(returns, min_days).compare_all(link, "series string, hub string, links bigint"))
+    vectors = ReturnVectors(returns, min_days, scaled=False)
+    hubs = materialize(vectors.compare_all(link, "series string, hub string, links bigint"))
     roots = connected_components(hubs.select("series", "hub")).toDF("series", "group_name")
     sizes = Lookup(roots.groupBy("group_name").agg((F.count("*") + 1).alias("group_size")), ["group_name"])
     members = (

@@ -18,8 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Blocks are multiplied a strip at a time, which keeps the intermediate matrices small.
 STRIP_ROWS = 256
 STRIP_CELLS = 1_000_000
-# A variance this small beside the mean square is rounding noise: the values are constant.
-_CONSTANT = 1e-13
+# A variance this small beside the mean square has lost too many digits to cancellation.
+_DOUBTFUL = 1e-3
 # The last digits of a product depend on the shape of its tile. Without them, equal vectors tie.
 _DECIMALS = 13
 _NEIGHBOURS = pa.schema({"series": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
@@ -77,11 +77,6 @@ def nearest(count: int, askers: pa.Table, others: pa.Table) -> pa.Table:
     return pa.concat_tables(found).combine_chunks()
 
 
-def nearest_both_ways(count: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    found = nearest(count, left, right)
-    return found if left is right else pa.concat_tables([found, nearest(count, right, left)])
-
-
 def with_cells(count: int, pivots: pa.Table, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``cells``: the numbers of each vector's ``count`` nearest pivots, nearest first."""
     for block in blocks:
@@ -153,21 +148,50 @@ def _cosines(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.nda
 def _correlations(left: pa.Table, right: pa.Table, min_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Strip by strip, the row, column, common days and Pearson correlation of the pairs that qualify.
 
-    Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common.
+    Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common. Each vector
+    is centred first, which keeps those sums accurate. Where the common days lie far from that centre for their
+    spread, the pair is computed again on its own.
     """
     days = _common_days(left, right)
-    values, present = _dense(right, days)
+    returns, present = _dense(right, days)
+    values = _centred(returns, present)
     squares = values * values
     for start in range(0, max(len(left), 1), STRIP_ROWS):
         skipped = start if left is right else 0
-        x, has_x = _dense(left.slice(start, STRIP_ROWS), days)
+        own_returns, has_x = _dense(left.slice(start, STRIP_ROWS), days)
+        x = _centred(own_returns, has_x)
         y, has_y, y_squared = (matrix[skipped:].T for matrix in (values, present, squares))
         count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
         square_x, square_y = count * ((x * x) @ has_y), count * (has_x @ y_squared)
         spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
         with np.errstate(divide="ignore", invalid="ignore"):
             correlation = (count * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-        varies = (spread_x > _CONSTANT * square_x) & (spread_y > _CONSTANT * square_y)
-        qualifies = varies & (count >= min_days) & (correlation >= threshold)
-        pairs = np.nonzero(np.triu(qualifies, 1) if left is right else qualifies)
+        possible = (count >= min_days) & (square_x > 0) & (square_y > 0)
+        possible = np.triu(possible, 1) if left is right else possible
+        doubtful = possible & ((spread_x < _DOUBTFUL * square_x) | (spread_y < _DOUBTFUL * square_y))
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            others = np.flatnonzero(doubtful[row]) + skipped
+            correlation[row, doubtful[row]] = _pearson(own_returns[row], returns[others], has_x[row] * present[others])
+        pairs = np.nonzero(possible & (correlation >= threshold))
         yield pairs[0] + start, pairs[1] + skipped, count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
+
+
+def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each row less its own middle value, so that a constant row becomes exactly 0."""
+    if not values.size:
+        return values
+    middles = present.sum(axis=1, keepdims=True).astype(int) // 2
+    ordered = np.sort(np.where(present > 0, values, np.inf), axis=1)
+    return np.where(present > 0, values - np.take_along_axis(ordered, middles, axis=1), 0)
+
+
+def _pearson(one: np.ndarray, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The correlation of a vector with each of some others over their ``common`` days; NaN if either is constant."""
+
+    def deviations(values: np.ndarray) -> np.ndarray:
+        shifted = _centred(np.broadcast_to(values, common.shape), common)
+        return (shifted - shifted.sum(axis=1, keepdims=True) / common.sum(axis=1, keepdims=True)) * common
+
+    x, y = deviations(one), deviations(others)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

@@ -1,10 +1,11 @@
 """Each series' most similar others, by the cosine of their returns. A date without a return counts as 0.
 
-Moderate numbers of series are all compared with each other. Beyond that, some series are drawn as
-*pivots*, every series is filed in the cell of its nearest pivot, and it searches only the cells of
-its nearest few. How many cells that takes depends on the data, so it is measured: the true
-neighbours of some trial series are found first. If it takes so many that nothing would be saved,
-all series are compared after all.
+Some series are drawn as *pivots*, every series is filed in the cell of its nearest pivot, and it
+searches only the cells of its nearest few. How many cells that takes depends on the data, so it is
+measured: the true neighbours of some trial series are found first.
+
+Pivots and trial series are samples of at most one block, which bounds what is sent to every task.
+Every series is filed and searches all the same, and a crowded cell is compared in full, tile by tile.
 """
 
 import math
@@ -20,7 +21,6 @@ from barhouse.operators.lookup import Lookup
 from barhouse.operators.vectors import ReturnVectors
 from barhouse.scratch import materialize
 
-EXACT_UP_TO = 30_000
 # The share of the trial series' true neighbours that the searched cells must hold.
 RECALL = 0.97
 TRIAL_SERIES = 400
@@ -32,14 +32,7 @@ _ASKERS, _MEMBERS = 0, 1
 
 def similar_series(returns: DataFrame, count: int = 5) -> DataFrame:
     """Each series' ``count`` nearest others with their true similarity. Equally similar ones go by name."""
-    vectors = ReturnVectors(returns)
-    if vectors.count > EXACT_UP_TO:
-        search = CellSearch(vectors, count)
-        # A vector is shuffled once per cell that it searches, or else once per block.
-        if search.depth < vectors.blocks:
-            return search.neighbours()
-    candidates = vectors.compare_all(partial(matrices.nearest_both_ways, count), _CANDIDATE)
-    return _best(candidates, count).select(*_RESULT)
+    return CellSearch(ReturnVectors(returns), count).neighbours()
 
 
 class CellSearch:
@@ -55,7 +48,7 @@ class CellSearch:
         trial = partial(matrices.trial_search, count, self._draw(TRIAL_SERIES, "trial"), self._pivots)
         true_neighbours = _best(vectors.rows.mapInArrow(trial, f"{_CANDIDATE}, depth bigint"), count)
         needed = true_neighbours.agg(F.percentile("depth", RECALL)).first()[0]
-        self.depth: int = max(count + 1, math.ceil(needed))
+        self.depth: int = max(count + 1, math.ceil(needed or 0))
 
     def neighbours(self) -> DataFrame:
         """Compare each cell's members with the series that search it.
@@ -87,7 +80,7 @@ class CellSearch:
 
     def _draw(self, size: int, purpose: str) -> pa.Table:
         """A repeatable random choice of at most one block of vectors."""
-        size, ticket = min(size, self._vectors.block_limit), F.xxhash64(F.lit(purpose), "series")
+        size, ticket = min(max(size, 1), self._vectors.block_limit), F.xxhash64(F.lit(purpose), "series")
         # Without the shortlist, every partition would send ``size`` vectors to the one task that picks among them.
         shortlist = self._vectors.rows.where(ticket % max(1, self._vectors.count // (4 * size)) == 0)
         return shortlist.orderBy(ticket).limit(size).toArrow()

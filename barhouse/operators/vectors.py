@@ -5,12 +5,13 @@ series becomes one vector, the vectors are dealt into blocks of bounded size, an
 two blocks is compared by matrix products inside one task. Only matches leave the task.
 """
 
+import json
 import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import matrices
@@ -26,19 +27,21 @@ MOST_TASKS = 100_000
 
 
 class ReturnVectors:
-    """The series with enough returns, not all 0, each scaled to length 1.
+    """The series with enough returns, not all 0, each scaled to length 1 unless ``scaled`` is off.
 
     ``rows`` holds ``series`` and the parallel lists ``days`` and ``returns``, which have at most one
     entry per calendar date. ``days`` are the sorted day numbers on which any series has a return.
     """
 
-    def __init__(self, returns: DataFrame, min_returns: int = MIN_RETURNS):
+    def __init__(self, returns: DataFrame, min_returns: int = MIN_RETURNS, scaled: bool = True):
+        self.min_returns = min_returns
+        values = "transform(points.daily_return, r -> r / norm)" if scaled else "points.daily_return"
         points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "daily_return")))
         self.rows, figures = measure(
             returns.groupBy("series")
             .agg(points.alias("points"), F.expr("sqrt(sum(daily_return * daily_return)) AS norm"))
             .where((F.size("points") >= min_returns) & (F.col("norm") > 0))
-            .selectExpr("series", "points.day AS days", "transform(points.daily_return, r -> r / norm) AS returns"),
+            .selectExpr("series", "points.day AS days", f"{values} AS returns"),
             count=F.count("*"),
         )
         self.count: int = figures["count"]
@@ -49,24 +52,38 @@ class ReturnVectors:
         self.block_limit = max(1, min(LARGEST_BLOCK, BLOCK_CELLS // max(shared_days, 1)))
         self.blocks = max(FEWEST_BLOCKS, math.ceil(self.count / self.block_limit))
 
-    def compare_all(self, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply ``compare`` to the two blocks of every tile, so that any two vectors meet exactly once.
+    def tiles(self) -> DataFrame:
+        """Each vector once for every tile in which it may meet another on ``min_returns`` common days.
 
-        Series are dealt out in order of their first day. A tile needs only the days that both its
-        blocks have, so young series are not padded to the length of old ones.
+        Series are dealt into blocks by the quarter in which they end, then by their first day. A vector is not
+        sent to a block that its span cannot overlap enough, so series of different eras never meet.
         """
-        blocks = self.blocks
         # The fraction orders the series that start on the same day.
-        rows = self.rows.withColumn("start", F.expr("days[0] + hash(series) / pow(2, 32)"))
-        cuts = rows.approxQuantile("start", [n / blocks for n in range(1, blocks)], 0.05 / blocks)
-        block = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("start")))
+        era = F.expr("element_at(days, -1) div 91 * 1e7 + days[0] + hash(series) / pow(2, 32)")
+        rows = self.rows.withColumn("era", era)
+        cuts = rows.approxQuantile("era", [n / self.blocks for n in range(1, self.blocks)], 0.05 / self.blocks)
+        rows = rows.withColumn("block", F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("era"))))
+        # A vector has enough days only up to its ``ripe`` day or later, and only from its ``late`` day or earlier.
+        enough = self.min_returns
+        first, ripe, late, last = (F.element_at("days", place) for place in (1, enough, -enough, -1))
+        spans = rows.groupBy("block").agg(F.min(first), F.min(ripe), F.max(late), F.max(last)).collect()
+        spans = F.from_json(F.lit(json.dumps(spans)), "array<array<int>>")
+
+        def may_overlap(span: Column) -> Column:
+            return (span[1] <= late) & (span[2] <= last) & (span[3] >= first) & (span[4] >= ripe)
+
+        partners = F.transform(F.filter(spans, may_overlap), lambda span: span[0])
+        return rows.withColumn("partner", F.explode(partners)).selectExpr(
+            *self.rows.columns, "block", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
+        )
+
+    def compare_all(self, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``compare`` to the two blocks of every tile. Any two vectors with enough common days meet once."""
         return (
-            rows.withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
+            self.tiles()
             .withColumn("tile", F.expr("bigint(right_block) * (right_block + 1) div 2 + left_block"))
             .withColumn("task", (F.col("tile") % MOST_TASKS).cast("int"))
-            .repartitionById(min(blocks * (blocks + 1) // 2, MOST_TASKS), "task")
+            .repartitionById(min(self.blocks * (self.blocks + 1) // 2, MOST_TASKS), "task")
             .groupBy("left_block", "right_block", "task")
             .applyInArrow(lambda key, tile: compare(*matrices.sides(tile, key[:2])), schema)
         )

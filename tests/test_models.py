@@ -1,7 +1,9 @@
 """The queries without a SQL definition, against brute force, planted structure or held-out days."""
 
 import math
+import statistics
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,7 @@ from barhouse.plans.models import PRICES
 from barhouse.queries import market, models
 from barhouse.sources.warehouse import SILVER
 from tests.building import at, bar, bars, day, days, frame, history, on, values
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows
 
 RETURNS = {"series": "string", "trade_date": "date", "daily_return": "double"}
 
@@ -94,14 +96,46 @@ def test_tiles_that_share_a_task_stay_apart(noise, monkeypatch):
     assert_same_rows(comovement.correlated_pairs(returns).collect(), expected)
 
 
-def test_similar_series_are_the_true_nearest(spark, folder, unit_returns, monkeypatch):
+def returns_from(**vectors: tuple[int, np.ndarray]):
+    """Each series' returns on consecutive days, from the one with the given number."""
+    rows = [
+        {"series": series, "trade_date": on("01-01") + timedelta(offset), "daily_return": value}
+        for series, (first, returns) in vectors.items()
+        for offset, value in enumerate(returns, first)
+    ]
+    return frame(RETURNS, rows)
+
+
+@pytest.mark.parametrize("spread", [1e-8, 1e-13])
+def test_nearly_constant_returns_match_a_two_pass_correlation(spark, spread):
+    common, *own = np.random.default_rng(4).normal(size=(3, 60))
+    one, other = (0.01 + spread * (common + 0.3 * noise) for noise in own)
+    # On the common days 'shifted' is like 'b' and 'stuck' is constant, but the centres of both lie far away.
+    shifted, stuck = np.append(other, [5.0] * 70), np.append([0.1] * 60, [7.0] * 70)
+    returns = returns_from(a=(0, one), b=(0, other), shifted=(0, shifted), stuck=(-70, stuck[::-1]))
+    expected = statistics.correlation(list(one - 0.01), list(other - 0.01))
+    found = values(comovement.correlated_pairs(returns), "series_a", "series_b", "correlation")
+    assert_same_rows(found, [("a", "b", expected), ("a", "shifted", expected), ("b", "shifted", 1.0)])
+
+
+def test_series_of_different_eras_are_never_shuffled_together_and_no_pair_is_lost(spark):
+    moves = np.random.default_rng(5).normal(size=2500)
+    starts = {f"s{era}{n}": 500 * era + n for era in range(5) for n in range(10)}
+    returns = returns_from(**{series: (first, moves[first : first + 35]) for series, first in starts.items()})
+    assert vectors.ReturnVectors(returns).tiles().count() < 1.5 * len(starts)
+    expected = [(a, b) for a, b in combinations(starts, 2) if starts[b] - starts[a] <= 5]
+    assert values(comovement.correlated_pairs(returns), "series_a", "series_b") == expected
+
+
+def test_similar_series_are_nearly_all_the_true_nearest(spark, folder, unit_returns, monkeypatch):
     monkeypatch.setattr(matrices, "STRIP_ROWS", 5)
-    cosines = unit_returns.T @ unit_returns
+    cosines, hits = unit_returns.T @ unit_returns, []
     found = market.similar_series(spark, folder).toPandas().sort_values("position").groupby("series")
     assert set(found.groups) == set(cosines)
     for series, nearest in found:
-        assert list(nearest.similarity) == pytest.approx(list(cosines[series].drop(series).nlargest(5)))
-        assert list(nearest.similarity) == pytest.approx(list(cosines[series][nearest.neighbour]))
+        hits += list(nearest.similarity >= cosines[series].drop(series).nlargest(5).min() - 1e-12)
+        assert list(nearest.similarity) == pytest.approx(sorted(cosines[series][nearest.neighbour], reverse=True))
+    assert len(hits) == 5 * len(cosines) and np.mean(hits) >= neighbours.RECALL
 
 
 @pytest.mark.parametrize("family_weight", [0, 1], ids=["noise", "families"])
@@ -123,11 +157,6 @@ def test_the_search_by_cells_finds_most_true_neighbours(spark, monkeypatch, fami
     assert (found.similarity >= np.sort(cosines)[found.series, -5] - 1e-12).mean() > 0.93
 
 
-def test_all_series_are_compared_where_searching_cells_would_save_nothing(noise, monkeypatch):
-    monkeypatch.setattr(neighbours, "EXACT_UP_TO", 0)
-    assert "left_block" in plan_of(neighbours.similar_series(noise[0]))
-
-
 def test_equally_similar_series_go_by_name_and_few_series_give_few_neighbours(spark):
     twins = [row for name in ("b", "B", "é") for row in history(name, [1, 2] * 20)]
     found = neighbours.similar_series(
@@ -173,7 +202,7 @@ def test_warnings_beat_yesterdays_volatility_and_the_base_rate(spark, folder, si
     error = ((found.probability - found.is_volatile) ** 2).mean()
     assert area > area_under_roc(found.previous, found.is_volatile)
     assert error < ((base_rate - found.is_volatile) ** 2).mean()
-    assert tuple(volatility.warning_quality(warnings).first()) == pytest.approx((len(found), area, error), abs=1e-3)
+    assert tuple(volatility.warning_quality(warnings).first()) == pytest.approx((len(found), area, error), abs=1e-9)
 
 
 @pytest.mark.parametrize(("training_prices", "probability"), [([], 0.5), ([1000] * 20, 0), ([10] * 20, 1)])
@@ -241,6 +270,13 @@ def test_each_of_up_to_four_distinct_points_gets_its_own_segment(spark, volatili
     ]
 
 
+def test_segments_that_stay_too_loose_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MOST_STARTS", 1)
+    grid = [{"mean_volatility": x, "mean_log_value": y} for x in range(5) for y in range(5)]
+    with pytest.warns(UserWarning, match="variance within segments"):
+        segments.fit(frame(dict.fromkeys(segments.TRAITS, "double"), grid), segments=2)
+
+
 def test_planted_regimes_are_found_better_than_by_a_threshold(spark):
     source = np.random.default_rng(1)
     truth = np.repeat([False, True, False, True, False], [90, 30, 120, 50, 60])
@@ -253,7 +289,20 @@ def test_planted_regimes_are_found_better_than_by_a_threshold(spark):
         turbulent = np.array(found[series]) == "turbulent"
         assert (turbulent == truth[: len(turbulent)]).mean() > 0.95 > ((np.log(spreads) > 0.4) == truth).mean()
     assert found["a"][100] == "turbulent"
-    assert found["new"] + found["flat"] == ["unknown"] * 43
+    assert found["flat"] == ["calm"] * 40 and len(found["new"]) == 3 and set(found["new"]) <= {"calm", "turbulent"}
+
+
+def test_a_short_history_is_labelled(spark):
+    rows = [day("a", on("01-01") + timedelta(n), 100, spread) for n, spread in enumerate([1, 1.1, 1, 1, 9, 8, 9])]
+    labelled = regimes.label_regimes(days(*rows, day("single", "01-01", 5), day("void", "01-01", None)))
+    found = [regime for *_, regime in values(labelled, "series", "trade_date", "regime")]
+    assert found == ["calm"] * 4 + ["turbulent"] * 3 + ["calm"] * 2
+
+
+def test_fitting_regimes_for_longer_changes_no_label(spark, folder, monkeypatch):
+    labels = values(models.volatility_regimes(spark, folder), "series", "trade_date", "regime")
+    monkeypatch.setattr(regimes, "TOLERANCE", regimes.TOLERANCE / 100)
+    assert values(models.volatility_regimes(spark, folder), "series", "trade_date", "regime") == labels
 
 
 def test_planted_anomalies_are_flagged_with_their_cause(spark):
@@ -276,7 +325,12 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark):
     scores = anomalies.score(featured, anomalies.fit(featured))
     causes = [(rows[10]["ts"], "close_vs_day"), (rows[20]["ts"], "range"), (rows[30]["ts"], "volume")]
     assert values(scores.where("flagged"), "ts", "feature") == causes
-    assert (scores.count(), scores.where("score IS NULL").count()) == (602, 2)
+    assert (scores.count(), scores.where("score IS NULL").count()) == (602, 1)
+
+    unseen = bars(bar("new", "01-01", 5, volume=20), bar("new", "01-02", 5, high=9, volume=20), bar("zero", None, 0))
+    scores = anomalies.score(anomalies.features(unseen), anomalies.fit(featured))
+    assert scores.where("score IS NULL").isEmpty()
+    assert values(scores.where("flagged AND series = 'new'"), "ts", "feature") == [(at("01-02"), "range")]
 
 
 def test_close_quantiles_are_real_closes_within_a_percent_of_their_rank(spark):
