@@ -14,7 +14,7 @@ from barhouse.functions.times import utc_now
 from barhouse.operators.archives import BATCH_ROWS
 from barhouse.operators.frames import conform
 from barhouse.operators.upkeep import RETENTION_DAYS, retention_cutoff
-from barhouse.plans import bronze, gold, importing, loading, models, nightly, reports, rosters, silver
+from barhouse.plans import bronze, corrections, gold, importing, models, nightly, reports, rosters, silver
 from barhouse.queries.catalog import QUERIES
 from barhouse.queries.snapshot import RUN_TIME
 from barhouse.schemas import RELOAD_BAR, RESTATEMENT
@@ -22,7 +22,8 @@ from barhouse.session import build_session
 from barhouse.sources import archives, landing
 from barhouse.sources.database import Database, publish_table, read_table
 from barhouse.sources.layout import GRAINS
-from barhouse.sources.warehouse import GOLD, LAYERS, Warehouse
+from barhouse.sources.tables import TARGET_FILE_BYTES
+from barhouse.sources.warehouse import DEFAULT_GRAIN, GOLD, GRAIN_SETTING, LAYERS, Warehouse
 from barhouse.streaming import archives as archive_streams
 from barhouse.streaming import bars as bar_streams
 from barhouse.streaming import quotes as quote_streams
@@ -44,10 +45,13 @@ STREAMS = {
     "fill": (archives.stream_bundles, archive_streams.start_fill),
 }
 
+# The streams that accept their input in any order, so that a backlog can be cut anywhere.
+ANY_ORDER = ("ingest", "board", "windows", "alerts")
+
 # The options of all commands. A command takes those that its function has as parameters.
 OPTIONS = {
     "root": {"required": True, "help": "the folder of the warehouse"},
-    "grain": {"choices": GRAINS, "help": "the shortest period that gets a partition (default: day)"},
+    "grain": {"choices": GRAINS, "help": f"the shortest period that gets a partition (default: {DEFAULT_GRAIN})"},
     "archives_dir": {"required": True, "help": "the folder of CSV archives, one <series>.csv each"},
     "bundles": {"action": "store_true", "help": "the archives are bundles of numbered lines"},
     "payloads_dir": {"required": True, "help": "the folder of landed price replies"},
@@ -70,6 +74,9 @@ OPTIONS = {
     "job": {"required": True, "choices": STREAMS},
     "checkpoint": {"required": True, "help": "where the stream records its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "arrival_bytes": {"type": int, "help": f"cut a backlog into arrivals of this size ({', '.join(ANY_ORDER)} only)"},
+    "restatements": {"help": "a Parquet folder of restated days to merge after the reload"},
+    "file_bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size that files should have"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see the 'queries' command"},
 }
 
@@ -92,21 +99,22 @@ def run(
     strict_gate: bool,
 ) -> None:
     """The nightly run: load, gate, summarise, rebuild gold, audit and purge."""
-    reader = archives.read_bundles if bundles else archives.read_archives
-    options = nightly.RunOptions(reader, batch_rows, retention_days, strict_gate)
+    options = nightly.RunOptions(bundles, batch_rows, retention_days, strict_gate)
     warehouse = nightly.run_nightly(spark, archives_dir, payloads_dir, root, run_time or utc_now(), options)
     _print_blocked(warehouse)
 
 
 def backfill(spark: SparkSession, root: str, archives_dir: str, bundles: bool, strict_gate: bool) -> None:
     """Build all layers from the whole history in the archives."""
-    options = nightly.RunOptions(archives.read_bundles if bundles else archives.read_archives, strict_gate=strict_gate)
+    options = nightly.RunOptions(bundles, strict_gate=strict_gate)
     _print_blocked(nightly.run_backfill(spark, archives_dir, root, utc_now(), options))
 
 
-def reload(spark: SparkSession, root: str, source: str) -> None:
-    """Apply a Parquet folder of reload batches to bronze."""
-    loading.apply_reloads(Warehouse(spark, root), conform(spark.read.parquet(source), RELOAD_BAR), utc_now())
+def reload(spark: SparkSession, root: str, source: str, restatements: str | None) -> None:
+    """Carry a Parquet folder of reload batches through bronze, silver and gold."""
+    batches = conform(spark.read.parquet(source), RELOAD_BAR)
+    restated = conform(spark.read.parquet(restatements), RESTATEMENT) if restatements else None
+    corrections.apply_corrections(Warehouse(spark, root), batches, utc_now(), restated)
 
 
 def restate(spark: SparkSession, root: str, source: str) -> None:
@@ -138,11 +146,17 @@ def deduplicate(spark: SparkSession, root: str) -> None:
     bronze.deduplicate(Warehouse(spark, root))
 
 
-def compact(spark: SparkSession, root: str) -> None:
+def compact(spark: SparkSession, root: str, file_bytes: int) -> None:
     """Merge the small files that streams leave in the layers."""
     warehouse = Warehouse(spark, root)
     for layout in LAYERS:
-        print(f"{layout.name}: {len(warehouse.open(layout).compact())} partitions rewritten")
+        print(f"{layout.name}: {len(warehouse.open(layout).compact(file_bytes))} partitions rewritten")
+
+
+def storage(spark: SparkSession, root: str) -> None:
+    """Show the size of each table, and that of the files it has retired."""
+    for table, (live, retired) in Warehouse(spark, root).storage().items():
+        print(f"{table:20} {live:>18,} bytes live {retired:>18,} retired")
 
 
 def import_days(
@@ -192,14 +206,29 @@ def roster(spark: SparkSession, root: str, source: str) -> None:
     rosters.publish_messages(Warehouse(spark, root), landing.read_payloads(spark, source))
 
 
-def stream(spark: SparkSession, root: str, job: str, source: str, checkpoint: str, interval: str | None) -> None:
+def stream(
+    spark: SparkSession,
+    root: str,
+    job: str,
+    source: str,
+    checkpoint: str,
+    interval: str | None,
+    arrival_bytes: int | None,
+) -> None:
     """Run a streaming job over a landing folder."""
+    if arrival_bytes and job not in ANY_ORDER:
+        raise SystemExit(f"The {job} job needs its input in order, so its backlog cannot be cut by size")
     read, start = STREAMS[job]
-    start(read(spark, source), Warehouse(spark, root), Progress(checkpoint, interval)).awaitTermination()
+    rows = read(spark, source, arrival_bytes) if arrival_bytes else read(spark, source)
+    start(rows, Warehouse(spark, root), Progress(checkpoint, interval)).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, source: str, snapshot_time: datetime, out: str | None) -> None:
+def query(
+    spark: SparkSession, name: str, source: str, snapshot_time: datetime, grain: str | None, out: str | None
+) -> None:
     """Run a query over a snapshot folder."""
+    if grain:
+        spark.conf.set(GRAIN_SETTING, grain)
     takes_time = "run_time" in inspect.signature(QUERIES[name]).parameters
     _emit(QUERIES[name](spark, source, **({"run_time": snapshot_time} if takes_time else {})), out)
 
@@ -221,6 +250,7 @@ COMMANDS = (
     repair,
     deduplicate,
     compact,
+    storage,
     import_days,
     import_bars,
     publish,

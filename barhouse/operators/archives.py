@@ -38,6 +38,7 @@ LATEST_EPOCH_SECOND = 9_000_000_000
 BATCH_ROWS = 100_000
 
 _FIELD = f"(?>(?:{NUMBER}|{'|'.join(MISSING_MARKERS)})(?![^,]))"
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Spark's cast takes 0e99 for an overflow, so the exponent of a zero is removed first.
 _ZERO_WITH_EXPONENT = r"(?<![^,])-?0++(?:\.0++)?[eE][-+]?[0-9]{1,2}(?![^,])"
 
@@ -51,6 +52,16 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def modern_names(header: str) -> Column:
+    """The names in a header line, with the volume's old name replaced."""
+    return F.transform(F.split(header, ","), lambda name: F.when(name == OLD_VOLUME_NAME, "Volume").otherwise(name))
+
+
+def is_header(line: str) -> Column:
+    """Whether a line has no number and more than missing values, so that it can only be meant as a header."""
+    return ~F.col(line).rlike(f"(?<![^,]){NUMBER}(?![^,])") & ~F.col(line).rlike(_WELL_FORMED)
+
+
 def check_headers(headers: DataFrame) -> DataFrame:
     """Judge each header against the bar schema. Only a file whose ``verdict`` is 'sound' is loaded.
 
@@ -64,8 +75,7 @@ def check_headers(headers: DataFrame) -> DataFrame:
         .when(~F.array_contains(names, "Timestamp"), "no_timestamp")
         .otherwise("sound")
     )
-    modern = F.transform(spelled, lambda name: F.when(name == OLD_VOLUME_NAME, "Volume").otherwise(name))
-    return headers.withColumn("names", modern).withColumns(
+    return headers.withColumn("names", modern_names("header")).withColumns(
         {
             "verdict": verdict,
             "uses_old_name": F.array_contains(spelled, OLD_VOLUME_NAME),
@@ -76,9 +86,13 @@ def check_headers(headers: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame) -> Lookup:
-    """Each archive's checked header, with its ``width`` and the index of each bar column, or -1."""
+    """Each archive's checked header, with its ``width`` and the index of each bar column, or -1.
+
+    Its figures are the number of ``lines`` in all archives, and that in the ``longest``.
+    """
     indexes = (f"int(array_position(names, '{name}')) - 1 AS {column}_index" for name, column in HEADER_NAMES.items())
-    return Lookup(check_headers(first_lines(lines)).selectExpr("* EXCEPT (names)", "size(names) AS width", *indexes))
+    headers = check_headers(first_lines(lines)).selectExpr("* EXCEPT (names)", "size(names) AS width", *indexes)
+    return Lookup(headers, lines=F.expr("sum(data_lines + 1)"), longest=F.expr("max(data_lines + 1)"))
 
 
 def parse_lines(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
@@ -88,7 +102,7 @@ def parse_lines(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
     checks a whole line, and only the few bad ones are later taken apart to find out why.
     """
     headers = headers or read_headers(lines)
-    well_formed = F.when(F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), _fields())
+    well_formed = F.when(F.col("line").rlike(_WELL_FORMED), _fields())
     texts = {column: f"{column}_text" for column in BAR_FIELDS}
     typed = (
         headers.join(lines.where("line != ''"))

@@ -18,6 +18,9 @@ CHUNK_ROWS = 100_000
 MOST_CUTS = 50_000
 SAMPLES_PER_CHUNK = 16
 
+# The number of all rows and that of the longest key's, where a caller has counted them already. Null for no rows.
+Sizes = tuple[int | None, int | None]
+
 
 class Chunks:
     """How the rows of each key are cut along ``order``, whose columns are times, integers or booleans.
@@ -27,10 +30,17 @@ class Chunks:
     number: a row's chunk. Within a key it never decreases along the order.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        chunk_rows: int | None = None,
+        sizes: Sizes | None = None,
+    ):
         key_sql = f"xxhash64({', '.join(keys)}) div 2"
         key = F.expr(key_sql)
-        total, longest = rows.groupBy(key).count().selectExpr("sum(count)", "max(count)").first()
+        total, longest = sizes or rows.groupBy(key).count().selectExpr("sum(count)", "max(count)").first()
         chunk_rows = max(chunk_rows or CHUNK_ROWS, (total or 0) // MOST_CUTS)
         self.needed: bool = (longest or 0) > chunk_rows
         self.is_cut: Column = F.lit(False)

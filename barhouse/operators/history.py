@@ -92,6 +92,30 @@ def trend_crossovers(silver: DataFrame) -> DataFrame:
     )
 
 
+def trend_backtest(silver: DataFrame) -> DataFrame:
+    """How each series grows if held only after its price was above its trend, and if held throughout.
+
+    A step leads from one day with a positive price to the next. A day's mean price is known only once the day
+    is over, too late to buy at it. So its signal decides the step that starts on the following day.
+    """
+    signals = F.expr("avg_price - trend") > TREND_TOLERANCE * F.abs("trend")
+    held, was_held = (F.lag(signals, rows, False).over(by_day()) for rows in (2, 3))
+    return (
+        silver.withColumn("trend", rolling_mean())
+        .where("avg_price > 0")
+        .withColumns({"previous_price": F.lag("avg_price").over(by_day()), "held": held, "was_held": was_held})
+        .where("previous_price IS NOT NULL")
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if("held").alias("held_steps"),
+            F.expr("count_if(held AND NOT was_held) AS entries"),
+            F.product(F.expr("if(held, avg_price / previous_price, 1)")).alias("strategy_growth"),
+            F.expr("max_by(avg_price, trade_date) / min_by(previous_price, trade_date) AS hold_growth"),
+        )
+    )
+
+
 def max_drawdown(silver: DataFrame) -> DataFrame:
     """Each series' deepest fall from an earlier peak, the earliest if tied, and when it was made up."""
     fall = percent(F.expr("peak - avg_price"), F.col("peak"))

@@ -39,26 +39,30 @@ def gold_metrics(silver: DataFrame) -> DataFrame:
     return with_metrics(silver).select(*DAY_METRICS)
 
 
-def affected_metrics(silver: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The gold rows whose trend takes in one of the ``changed_days``; ``restated`` marks those days.
+def changes_by_series(changed_days: DataFrame) -> DataFrame:
+    """Each series' ``changed`` dates, from its ``first_change`` to its ``last_change``."""
+    return changed_days.groupBy("series").agg(
+        F.collect_set("trade_date").alias("changed"),
+        F.min("trade_date").alias("first_change"),
+        F.max("trade_date").alias("last_change"),
+    )
+
+
+def affected_metrics(silver: DataFrame, changes: Lookup) -> DataFrame:
+    """The gold rows whose trend takes in, or took in, a day of ``changes_by_series``; ``restated`` marks those days.
 
     History that lies more than a trend's length before a series' first change is cut before the shuffle.
     """
-    changes = Lookup(
-        changed_days.groupBy("series").agg(
-            F.collect_set("trade_date").alias("changed"), F.min("trade_date").alias("first_change")
-        )
-    )
     backwards = Window.partitionBy("series").orderBy(F.least("trade_date", "first_change").desc())
     return (
         changes.join(silver)
-        .withColumn("restated", F.array_contains("changed", F.col("trade_date")))
+        .withColumn("latest_change", F.expr("array_max(filter(changed, day -> day <= trade_date))"))
         .withColumn("depth", F.dense_rank().over(backwards))
         .where(F.col("depth") <= TREND_ROWS)
         .transform(with_metrics)
-        .withColumn("affected", F.bool_or("restated").over(last_rows(TREND_ROWS)))
-        .where("affected")
-        .select(*DAY_METRICS, "restated")
+        .withColumn("frame_start", F.lag("trade_date", TREND_ROWS - 1).over(by_day()))
+        .where("latest_change >= coalesce(frame_start, latest_change)")
+        .selectExpr(*DAY_METRICS, "latest_change = trade_date AS restated")
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barhouse.operators.chunks import Chunks
+from barhouse.operators.chunks import Chunks, Sizes
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.scratch import materialize
@@ -40,11 +40,16 @@ class Ordering:
     """
 
     def __init__(
-        self, source: DataFrame, order: Sequence[str], keys: Sequence[str] = ("series",), chunk_rows: int | None = None
+        self,
+        source: DataFrame,
+        order: Sequence[str],
+        keys: Sequence[str] = ("series",),
+        chunk_rows: int | None = None,
+        sizes: Sizes | None = None,
     ):
         self.order = list(order)
         self.keys = list(keys)
-        self.chunks = Chunks(source, keys, order, chunk_rows)
+        self.chunks = Chunks(source, keys, order, chunk_rows, sizes)
 
     def gather(self, source: DataFrame) -> DataFrame:
         """Shuffle the measured rows by key if no key is long. All later steps by key then share that one shuffle."""
@@ -191,9 +196,9 @@ def by_time(bars: DataFrame, *tie_breakers: str) -> Ordering:
     return Ordering(bars, ("ts", *tie_breakers))
 
 
-def by_line(lines: DataFrame, chunk_rows: int | None = None) -> Ordering:
+def by_line(lines: DataFrame, chunk_rows: int | None = None, sizes: Sizes | None = None) -> Ordering:
     """Each archive in file order."""
-    return Ordering(lines, ("line_no",), chunk_rows=chunk_rows)
+    return Ordering(lines, ("line_no",), chunk_rows=chunk_rows, sizes=sizes)
 
 
 def _filled(known: DataFrame, columns: Collection[str]) -> DataFrame:

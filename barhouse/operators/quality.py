@@ -26,9 +26,14 @@ class QualityError(ValueError):
 
 def null_close_report(bars: DataFrame) -> DataFrame:
     """The gate: a series passes only if none of its bars lacks a close."""
-    nulls = F.count_if(F.isnull("close"))
-    return bars.groupBy("series").agg(
-        F.count("*").alias("bars"),
+    return gate_report(bars.selectExpr("series", "1 AS bars", "int(close IS NULL) AS null_closes"))
+
+
+def gate_report(counts: DataFrame) -> DataFrame:
+    """The ``null_close_report`` from partial counts of each series' ``bars`` and ``null_closes``."""
+    nulls = F.sum("null_closes")
+    return counts.groupBy("series").agg(
+        F.sum("bars").alias("bars"),
         nulls.alias("null_closes"),
         (nulls == 0).alias("passed"),
         F.when(nulls > 0, F.format_string(GATE_MESSAGE, nulls)).alias("message"),

@@ -50,15 +50,20 @@ def close_quantiles(bars: DataFrame, quantiles: Mapping[str, float] = CLOSE_QUAN
     return periods.select("series", "period", "bars", *answers)
 
 
-def minute_masks(bars: DataFrame) -> DataFrame:
+def minute_masks(bars: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per series and day, the number of traded bars and one bit for each minute that had one.
 
     A day has only 1,440 minutes, so 24 words are smaller than a cardinality sketch, and exact.
+    Bars in the minutes of the ``known`` masks are left out.
     """
     traded = dated(bars).where("volume > 0").withColumn("minute", floor_div(F.pmod(micros("ts"), F.lit(DAY)), MINUTE))
-    bits = traded.selectExpr(*DAY_KEY, "minute div 60 AS hour", "shiftleft(1L, int(minute % 60)) AS bit")
+    bits = traded.selectExpr(*DAY_KEY, "minute div 60 AS hour", "shiftleft(1L, int(minute % 60)) AS bit", "1L AS bars")
+    if known is not None:
+        bits = bits.groupBy(*DAY_KEY, "hour", "bit").agg(F.sum("bars").alias("bars"))
+        bits = bits.join(merge_masks(known).drop("bars"), DAY_KEY, "left")
+        bits = bits.where("minutes IS NULL OR minutes[int(hour)] & bit = 0")
     words = ", ".join(f"bit_or(if(hour = {hour}, bit, 0))" for hour in _HOURS)
-    return bits.groupBy(*DAY_KEY).agg(F.count("*").alias("bars"), F.expr(f"array({words}) AS minutes"))
+    return bits.groupBy(*DAY_KEY).agg(F.sum("bars").alias("bars"), F.expr(f"array({words}) AS minutes"))
 
 
 def merge_masks(masks: DataFrame) -> DataFrame:

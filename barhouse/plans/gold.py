@@ -1,28 +1,59 @@
 """Jobs that derive the stored gold table from silver, and hand it on."""
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import dashboard, metrics
+from barhouse.operators.frames import union_all
+from barhouse.operators.lookup import Lookup
+from barhouse.schemas import DAY_KEY
 from barhouse.scratch import materialize
 from barhouse.sources.layout import Layout
+from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import GOLD, SILVER, Warehouse
 
 AUDIT = Layout("gold_audit", {"series": "string", "trade_date": "date", "position": "int", "avg_price": "double"})
 
 
 def refresh(warehouse: Warehouse) -> None:
-    """Rebuild gold from all of silver. If the computation fails, the earlier gold stays as it was."""
-    warehouse.open(GOLD).replace(metrics.gold_metrics(warehouse.open(SILVER).read()))
+    """Rebuild gold from all of silver, replacing the partitions that differ. If that fails, gold stays as it was."""
+    warehouse.open(GOLD).synchronise(metrics.gold_metrics(warehouse.open(SILVER).read()))
 
 
 def update(warehouse: Warehouse, changed_days: DataFrame) -> DataFrame:
-    """Rewrite only the gold rows that inserted or restated silver days can affect, and return them."""
-    affected = materialize(metrics.affected_metrics(warehouse.open(SILVER).read(), changed_days))
-    warehouse.open(GOLD).upsert(affected.drop("restated"))
+    """Rewrite only the gold rows that inserted, restated or deleted silver days can affect, and return them."""
+    span = {"first": F.min("first_change").cast("string"), "last": F.max("last_change").cast("string")}
+    changes = Lookup(metrics.changes_by_series(changed_days), unique=True, **span)
+    affected = materialize(metrics.affected_metrics(surrounding_days(warehouse.open(SILVER), changes), changes))
+    gone = changes.facts.select("series", F.explode("changed").alias("trade_date"))
+    warehouse.open(GOLD).upsert(affected.drop("restated"), also_delete=gone)
     return affected
 
 
+def surrounding_days(silver: Table, changes: Lookup) -> DataFrame:
+    """Silver rows that include, for each changed series, a trend's length of rows on both sides of its changes.
+
+    The partitions of the changes and one on each side are read. The others are searched only for the
+    series that have too few rows there, such as new ones.
+    """
+    if not changes.count:
+        return silver.read([])
+    partitions = sorted(silver.partitions())
+    first = max(bisect_right(partitions, changes.figures["first"]) - 2, 0)
+    end = bisect_right(partitions, changes.figures["last"]) + 1
+    parts = [near := silver.read(partitions[first:end])]
+    for side, further in {"< first_change": partitions[:first], "> last_change": partitions[end:]}.items():
+        if further:
+            counts = changes.join(near.select(*DAY_KEY)).where(f"trade_date {side}").groupBy("series").count()
+            served = counts.where(F.col("count") >= metrics.TREND_ROWS - 1)
+            wanting = Lookup(changes.facts.select("series").join(served, "series", "left_anti"), unique=True)
+            if wanting.count:
+                parts.append(wanting.join(silver.read(further), "left_semi"))
+    return union_all(parts)
+
+
 def create_view(warehouse: Warehouse, name: str = "gold") -> None:
     """Offer gold to this session's SQL as a view of silver, without storing it."""
     metrics.gold_metrics(warehouse.read(SILVER)).createOrReplaceTempView(name)

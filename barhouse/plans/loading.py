@@ -1,24 +1,30 @@
 """Jobs that bring bars into bronze. Whatever they cannot use is set aside in a table of its own."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant
 from barhouse.operators import archives, quotes, reloads
+from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import Ordering, by_line
 from barhouse.schemas import BAR, PAYLOAD, RELOAD_BAR, TIME
 from barhouse.scratch import materialize, spilled
 from barhouse.sources.layout import Layout, Partitioning
 from barhouse.sources.tables import Partitions, Table
-from barhouse.sources.warehouse import BRONZE, Warehouse
+from barhouse.sources.warehouse import BRONZE, BY_DAY, Warehouse
 
-# Archives are read whole by every load, so these three describe the latest one.
+# An archive is read whole whenever it is loaded, so these three describe the latest load of each series.
 REFUSED_ARCHIVES = Layout(
     "refused_archives",
-    {"series": "string", "verdict": "string", "header": "string", "unknown_columns": "string", "data_lines": "bigint"},
+    {
+        **dict.fromkeys(["series", "verdict", "header", "unknown_columns"], "string"),
+        "data_lines": "bigint",
+        "file": "string",
+    },
 )
 BAD_LINES = Layout(
     "bad_lines",
@@ -38,31 +44,47 @@ REJECTED_PAYLOADS = Layout(
     {**PAYLOAD, "rejects": "array<struct<series:string,reason:string>>"},
     Partitioning("received_at", "day"),
 )
+BROKEN_LINES = Layout("broken_lines", {"broken_line": "string"})
+# Every quote that a nightly run has offered to bronze, for when an archive's range replaces it.
+OFFERED_QUOTES = Layout("offered_quotes", {"payload_id": "bigint", **BAR}, BY_DAY)
 UNDATED_RELOADS = Layout("undated_reloads", RELOAD_BAR)
 
 
 def inspect_archives(lines: DataFrame) -> tuple[Lookup, Ordering]:
     """What must be known before lines are parsed: each archive's header, and where long archives are cut."""
-    headers, ordering = concurrently(lines.sparkSession, lambda: archives.read_headers(lines), lambda: by_line(lines))
-    return headers, ordering
+    headers = archives.read_headers(lines)
+    return headers, by_line(lines, sizes=(headers.figures["lines"], headers.figures["longest"]))
 
 
-def quarantine_archives(warehouse: Warehouse, headers: DataFrame, parsed: DataFrame) -> None:
-    """Record the archives with an unsound header, and the bad lines of the others."""
-    refused = headers.where("verdict != 'sound'").select(*REFUSED_ARCHIVES.columns)
+def quarantine_archives(
+    warehouse: Warehouse, headers: DataFrame, parsed: DataFrame, skipped: DataFrame | None = None
+) -> None:
+    """Record the archives with an unsound header, the files that were ``skipped``, and the bad lines of the rest."""
+    refused = headers.where("verdict != 'sound'").select("series", "verdict", "header", "unknown_columns", "data_lines")
+    refused = refused if skipped is None else union_all([refused, skipped])
     concurrently(
         warehouse.spark,
-        lambda: warehouse.open(REFUSED_ARCHIVES).replace(refused),
-        lambda: warehouse.open(BAD_LINES).replace(archives.bad_lines(parsed)),
+        partial(_report, warehouse.open(REFUSED_ARCHIVES), refused, headers.select("series").union(refused[["series"]])),
+        partial(_report, warehouse.open(BAD_LINES), archives.bad_lines(parsed), headers),
     )
 
 
+def _report(table: Table, rows: DataFrame, series: DataFrame) -> None:
+    """Put rows in the place of all that a table says about some series."""
+    others = [table.read().join(series, "series", "left_anti")] if table.partitions() else []
+    table.replace(union_all([rows, *others]))
+
+
 def load_archives(
-    warehouse: Warehouse, lines: DataFrame, run_time: datetime, tail: int | None = archives.BATCH_ROWS
-) -> None:
+    warehouse: Warehouse,
+    lines: DataFrame,
+    run_time: datetime,
+    tail: int | None = archives.BATCH_ROWS,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
     """Clean each archive and let its last ``tail`` rows, or all, replace their time range in bronze.
 
-    The ``load_manifest`` table then tells each archive's row counts and the range it replaced.
+    Returns those ranges. The ``load_manifest`` table tells them too, beside each archive's row counts.
     """
     headers, ordering = inspect_archives(lines)
     with spilled(archives.parse_lines(lines, headers)) as parsed:
@@ -71,9 +93,10 @@ def load_archives(
             warehouse.spark,
             lambda: replace_range(warehouse, archives.clean_rows(rows, tail, ordering).select(*BAR), run_time),
             lambda: materialize(archives.row_counts(rows)),
-            lambda: quarantine_archives(warehouse, headers.facts, parsed),
+            lambda: quarantine_archives(warehouse, headers.facts, parsed, skipped),
         )
-    warehouse.open(LOAD_MANIFEST).replace(archives.load_manifest(headers.facts, counts, ranges))
+    _report(warehouse.open(LOAD_MANIFEST), archives.load_manifest(headers.facts, counts, ranges), headers.facts)
+    return ranges
 
 
 def replace_range(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> DataFrame:
@@ -82,48 +105,73 @@ def replace_range(warehouse: Warehouse, batch: DataFrame, run_time: datetime) ->
     with bronze.change() as change:
         added = change.add_and_read(batch.where("ts IS NOT NULL").withColumn("loaded_at", instant(run_time)))
         ranges = Lookup(reloads.time_bounds(added))
-        change.delete(_reached_partitions(bronze, ranges.facts), ranges, reloads.in_range())
+        change.delete(reached_partitions(bronze, ranges.facts), ranges, reloads.in_range())
     return ranges.facts
 
 
 def apply_reloads(warehouse: Warehouse, batches: DataFrame, run_time: datetime) -> DataFrame:
     """Apply a backlog of batches as if in ascending ``batch_id``, and return the ranges they replaced.
 
-    Only the partitions that the ranges reach are rewritten, once, however many batches there are.
+    Only the files that hold replaced bars are rewritten, once, however many batches there are.
     """
-    spark, bronze = warehouse.spark, warehouse.open(BRONZE)
+    bronze, claims = warehouse.open(BRONZE), screen_reloads(warehouse, batches)
+    replace_claimed(bronze, claims, reached_partitions(bronze, claims.ranges), run_time)
+    return claims.ranges
+
+
+def screen_reloads(warehouse: Warehouse, batches: DataFrame) -> reloads.Claims:
+    """The times that the batches replace. Their rows without a time are set aside."""
     claims, _ = concurrently(
-        spark,
+        warehouse.spark,
         lambda: reloads.Claims(batches),
         lambda: warehouse.open(UNDATED_RELOADS).set_aside(batches.where("ts IS NULL")),
     )
-    added = claims.surviving_rows().withColumn("loaded_at", instant(run_time))
+    return claims
+
+
+def replace_claimed(bronze: Table, claims: reloads.Claims, reached: Partitions, run_time: datetime) -> None:
+    """Put the rows of the batches in the place of the stored bars that they claim."""
     with bronze.change() as change:
+        concurrently(
+            bronze.spark,
+            lambda: change.add(claims.surviving_rows().withColumn("loaded_at", instant(run_time))),
+            lambda: change.rewrite(
+                bronze.files_holding(reached, claims.claimed), claims.unclaimed, regroup=not claims.fits_in_memory
+            ),
+        )
 
-        def keep_unclaimed() -> None:
-            reached = _reached_partitions(bronze, claims.ranges)
-            change.add(claims.unclaimed(bronze.read(reached)), regroup=not claims.fits_in_memory)
-            change.clear(reached)
 
-        concurrently(spark, lambda: change.add(added), keep_unclaimed)
-    return claims.ranges
+def reached_partitions(table: Table, ranges: DataFrame) -> Partitions:
+    return table.partitions_of(reloads.covered_days(ranges), "trade_date")
 
 
-def _reached_partitions(bronze: Table, ranges: DataFrame) -> Partitions:
-    return bronze.partitions_of(reloads.covered_days(ranges), "trade_date")
+def whole_payloads(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """The payloads among what was read from a landing folder. Lines that hold none go to ``broken_lines``."""
+    if "broken_line" not in landed.columns:
+        return landed
+    warehouse.open(BROKEN_LINES).set_aside(landed.select("broken_line").dropna())
+    return landed.where("broken_line IS NULL").drop("broken_line")
 
 
-def screen_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """The quotes in the payloads. Rejected payloads are added to ``rejected_payloads``, each once."""
+def screen_payloads(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """The quotes in the payloads, as bars. Rejected payloads are added to ``rejected_payloads``, each once."""
+    payloads = whole_payloads(warehouse, landed)
     members = materialize(quotes.parse_payloads(payloads.distinct()))
     warehouse.open(REJECTED_PAYLOADS).append_missing(quotes.rejected(members, payloads), ["payload_id"])
-    return quotes.accepted(members)
+    return quotes.quotes_to_bars(quotes.accepted(members))
+
+
+def displaced_quotes(warehouse: Warehouse, ranges: DataFrame) -> DataFrame:
+    """The quotes offered earlier that lie in ranges which archives have just replaced."""
+    offered = warehouse.open(OFFERED_QUOTES)
+    if not offered.partitions():
+        return offered.read()
+    return Lookup(ranges).join(offered.read(reached_partitions(offered, ranges)), "left_semi", reloads.in_range())
 
 
-def append_quotes(warehouse: Warehouse, screened: DataFrame, run_time: datetime) -> None:
+def append_quotes(warehouse: Warehouse, bars: DataFrame, run_time: datetime) -> None:
     """Append each quote whose series has no bar at that time yet. Without any, bronze is not touched."""
-    bars = quotes.quotes_to_bars(screened).withColumn("loaded_at", instant(run_time))
-    warehouse.open(BRONZE).append_missing(bars, ["series", "ts"])
+    warehouse.open(BRONZE).append_missing(bars.withColumn("loaded_at", instant(run_time)), ["series", "ts"])
 
 
 def load_quotes(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) -> None:

@@ -1,10 +1,11 @@
 """The scheduled run from raw files to gold, and the first load of an empty warehouse."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from barhouse.concurrency import concurrently
 from barhouse.functions.times import instant, utc_now
 from barhouse.operators.archives import BATCH_ROWS
-from barhouse.operators.frames import one_row
+from barhouse.operators.frames import one_row, union_all
 from barhouse.operators.upkeep import RETENTION_DAYS
 from barhouse.plans import bronze, gold, loading, silver
 from barhouse.schemas import TIME
-from barhouse.sources.archives import read_archives
+from barhouse.sources.archives import Archives, read_bundles, scan_archives, series_of
+from barhouse.sources.folders import FileInfo, Folder
+from barhouse.sources.inbox import Inbox
 from barhouse.sources.landing import read_payloads
 from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import Warehouse
@@ -32,13 +35,13 @@ FAILURES = Layout(
 class RunOptions:
     """How a run behaves.
 
-    archive_reader: ``read_archives`` for plain CSV files, or ``read_bundles``.
+    bundles: whether the archives are bundles of numbered lines instead of plain CSV files.
     batch_rows: how many of each archive's newest rows a nightly run loads; None for all.
     strict_gate: whether a null close stops the whole run, instead of blocking only its series.
     before_task: called with each task's name as it starts. It can stop the run by raising.
     """
 
-    archive_reader: Callable[[SparkSession, str], DataFrame] = read_archives
+    bundles: bool = False
     batch_rows: int | None = BATCH_ROWS
     retention_days: int = RETENTION_DAYS
     strict_gate: bool = False
@@ -51,20 +54,38 @@ def run_nightly(
     """Load archives and quotes, gate, summarise new days, rebuild gold, audit and purge.
 
     A blocked series keeps its silver as it is and all its bars, so nothing is lost before it is
-    repaired. The purge comes last for the same reason. All state is in the tables: after a
-    failure, simply run again with the same arguments.
+    repaired. The purge comes last for the same reason. Only the landed files that are new or have
+    changed since an earlier run are read. All state is in the warehouse: after a failure, simply
+    run again with the same arguments.
     """
     options = options or RunOptions()
     warehouse = Warehouse(spark, root)
     task = _Run("nightly", warehouse, run_time, options).task
 
     @task("archives")
-    def load_archives() -> None:
-        loading.load_archives(warehouse, options.archive_reader(spark, archives), run_time, options.batch_rows)
+    def load_archives() -> tuple[Inbox, list[DataFrame]]:
+        inbox = Inbox(warehouse, archives, f"archives-{options.batch_rows or 'whole'}")
+        if not inbox.new:
+            return inbox, []
+        lines, skipped = _read_archives(inbox.folder, inbox.files, inbox.new, options)
+        ranges = loading.load_archives(warehouse, lines, run_time, options.batch_rows, skipped)
+        return inbox, [loading.displaced_quotes(warehouse, ranges)]
 
     @task("payloads")
-    def screen_payloads() -> DataFrame:
-        return loading.screen_payloads(warehouse, read_payloads(spark, payloads))
+    def screen_payloads() -> tuple[Inbox, list[DataFrame]]:
+        inbox = Inbox(warehouse, payloads, "payloads")
+        if not (paths := inbox.folder.patterns(file for file in inbox.new if not file.hidden)):
+            return inbox, []
+        screened = loading.screen_payloads(warehouse, read_payloads(spark, paths))
+        return inbox, [offered.missing(screened, ["payload_id", "series"])]
+
+    @task("bookkeeping")
+    def remember_inputs() -> None:
+        for rows in new_quotes:
+            offered.append(rows)
+        archive_inbox.mark_absorbed()
+        payload_inbox.mark_absorbed()
+        bronze.record_expiring_minutes(warehouse, run_time, options.retention_days)
 
     @task("audit")
     def audit() -> None:
@@ -76,16 +97,14 @@ def run_nightly(
 
     with task("init"):
         warehouse.init_layers()
-    _, quotes = concurrently(spark, load_archives, screen_payloads)
-    # Quotes go in after the archives, whose ranges would otherwise delete them again.
+        offered = warehouse.open(loading.OFFERED_QUOTES)
+    (archive_inbox, displaced), (payload_inbox, new_quotes) = concurrently(spark, load_archives, screen_payloads)
+    # Quotes go in after the archives, whose ranges would otherwise delete them again. Any other quote is offered
+    # only once: after the purge, bronze could no longer tell that it had a bar at that time.
     with task("quotes"):
-        loading.append_quotes(warehouse, quotes, run_time)
-    with task("gate"):
-        blocked = bronze.run_gate(warehouse, options.strict_gate)
-    with task("silver"):
-        silver.summarise_new_days(warehouse, blocked)
-    with task("gold"):
-        gold.refresh(warehouse)
+        if quotes := displaced + new_quotes:
+            loading.append_quotes(warehouse, union_all(quotes), run_time)
+    blocked, _ = concurrently(spark, partial(_refine, warehouse, task, options), remember_inputs)
     concurrently(spark, audit, purge)
     return warehouse
 
@@ -100,14 +119,30 @@ def run_backfill(
     with task("init"):
         warehouse.init_layers()
     with task("archives"):
-        loading.load_archives(warehouse, options.archive_reader(spark, archives), run_time, tail=None)
+        folder = Folder(spark, archives)
+        lines, skipped = _read_archives(folder, files := folder.files(), files, options)
+        loading.load_archives(warehouse, lines, run_time, None, skipped)
+    _refine(warehouse, task, options)
+    return warehouse
+
+
+def _read_archives(folder: Folder, files: Sequence[FileInfo], new: Sequence[FileInfo], options: RunOptions) -> Archives:
+    """The whole archives of the series that new files may belong to. A bundle may hold lines of any."""
+    if options.bundles:
+        return Archives(read_bundles(folder.spark, folder.patterns(file for file in files if not file.hidden)))
+    changed = set(map(series_of, new))
+    return scan_archives(folder, [file for file in files if series_of(file) in changed])
+
+
+def _refine(warehouse: Warehouse, task: Callable[[str], AbstractContextManager], options: RunOptions) -> DataFrame:
+    """Gate bronze, extend silver and rebuild gold. Returns the blocked series."""
     with task("gate"):
         blocked = bronze.run_gate(warehouse, options.strict_gate)
     with task("silver"):
         silver.summarise_new_days(warehouse, blocked)
     with task("gold"):
         gold.refresh(warehouse)
-    return warehouse
+    return blocked
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from barhouse.operators import (
     sketches,
     summaries,
 )
-from barhouse.plans import bronze, gold, loading, nightly
+from barhouse.plans import bronze, corrections, gold, loading, nightly
 from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -60,6 +60,8 @@ REPORTS: dict[str, Report] = {
     "refused-archives": _of(loading.REFUSED_ARCHIVES),
     "bad-lines": _of(loading.BAD_LINES),
     "rejected-payloads": _of(loading.REJECTED_PAYLOADS),
+    "broken-lines": _of(loading.BROKEN_LINES),
+    "protected-days": _of(corrections.PROTECTED_DAYS),
     "failures": _of(nightly.FAILURES),
     # Data quality.
     "backlog": _backlog,
@@ -80,10 +82,12 @@ REPORTS: dict[str, Report] = {
     "exponential-trend": _of(BRONZE, intraday.exponential_averages),
     "close-quantiles": _of(BRONZE, sketches.close_quantiles),
     # Each series' history.
+    "traded-minutes": _of(bronze.TRADED_MINUTES, sketches.active_minutes),
     "calendar-trend": _of(SILVER, history.calendar_trend),
     "periods": _of(SILVER, history.period_summaries),
     "return-volatility": _of(SILVER, history.return_volatility),
     "crossovers": _of(SILVER, history.trend_crossovers),
+    "backtest": _of(SILVER, history.trend_backtest),
     "drawdowns": _of(SILVER, history.max_drawdown),
     "regimes": _of(SILVER, regimes.label_regimes),
     # The whole market.

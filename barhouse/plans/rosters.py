@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barhouse.operators import rosters
+from barhouse.plans.loading import whole_payloads
 from barhouse.sources.layout import Layout
 from barhouse.sources.warehouse import Warehouse
 
@@ -27,4 +28,5 @@ def publish_messages(
     greeting: str = rosters.GREETING,
 ) -> None:
     """Write each listed person's message to ``roster_messages``, beside the head count the reply stated."""
-    warehouse.open(ROSTER_MESSAGES).replace(rosters.messages(rosters.parse_rosters(payloads, fallback), greeting))
+    parsed = rosters.parse_rosters(whole_payloads(warehouse, payloads), fallback)
+    warehouse.open(ROSTER_MESSAGES).replace(rosters.messages(parsed, greeting))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import summaries
 from barhouse.operators.lookup import Lookup
+from barhouse.plans.bronze import day_index
 from barhouse.schemas import DAY_KEY, RESTATEMENT
 from barhouse.scratch import materialize
 from barhouse.sources.layout import Layout
@@ -19,42 +20,54 @@ from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 UNDATED_RESTATEMENTS = Layout("undated_restatements", RESTATEMENT)
 
 
-def summarise_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
-    """The totals of some (series, day) pairs from all their stored bars, and the pairs.
+def totals_of(bars: DataFrame, days: Lookup) -> DataFrame:
+    """The totals of some (series, day) pairs, from bars among which are all of theirs.
 
-    Only the partitions that hold the days are read, and no bar is shuffled: if the pairs are too
-    many to broadcast, they are picked after the aggregation instead of before it.
+    No bar is shuffled: if the pairs are too many to broadcast, they are picked after the aggregation instead
+    of before it.
     """
-    wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date")
-    bars = bronze.read(partitions)
-    if wanted.fits_in_memory:
-        return summaries.day_totals(wanted.join(summaries.dated(bars), "left_semi")), wanted
-    return summaries.day_totals(bars).join(wanted.facts, DAY_KEY, "left_semi"), wanted
+    if days.fits_in_memory:
+        return summaries.day_totals(days.join(summaries.dated(bars), "left_semi"))
+    return summaries.day_totals(bars).join(days.facts, DAY_KEY, "left_semi")
+
+
+def summarise_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The totals of some (series, day) pairs, and the pairs. Only the bars within their span of dates are read."""
+    wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date", first=F.min("trade_date"), last=F.max("trade_date"))
+    span = F.to_date("ts").between(*(F.lit(wanted.figures[end]).cast("date") for end in ("first", "last")))
+    return totals_of(bronze.read(partitions).where(span), wanted), wanted
 
 
 def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:
     """Summarise the days after each series' high-water mark, except for ``blocked`` series; return them.
 
     A day is thus summarised once, from the bars present at the time. See ``summarise_touched_days``.
+    The days, and the only files that are read for them, are found in the index of bronze.
     """
-    days = summaries.days_with_bars(warehouse.open(BRONZE).read())
+    days = day_index(warehouse).select(*DAY_KEY, "file")
     if blocked is not None:
         days = days.join(blocked, "series", "left_anti")
-    return _summarise(warehouse, summaries.after_high_water(days, warehouse.open(SILVER).read()))
+    new = Lookup(summaries.after_high_water(days, warehouse.open(SILVER).read()), DAY_KEY, files=F.collect_set("file"))
+    if new.count:
+        # No day after the mark can be stored already, so nothing has to be replaced.
+        warehouse.open(SILVER).append(totals_of(warehouse.open(BRONZE).read_files(new.figures["files"]), new))
+    return new.facts.select(*DAY_KEY).distinct()
 
 
 def summarise_touched_days(warehouse: Warehouse, since: datetime, purged_through: date) -> DataFrame:
     """Summarise anew the days that got bars at or after ``since``, and return them.
 
     A stored day dated ``purged_through`` or earlier is left alone, since bronze no longer has all its bars.
+    So is any that the warehouse knows to be purged.
     """
+    purged_through = max(purged_through, warehouse.purged_through() or purged_through)
     touched = summaries.touched_days(warehouse.open(BRONZE).read(), since)
     return _summarise(warehouse, summaries.without_purged_days(touched, warehouse.open(SILVER).read(), purged_through))
 
 
 def summarise_skipped_days(warehouse: Warehouse) -> DataFrame:
     """Add the days that the high-water mark has passed over, and return them. No stored day changes."""
-    days = summaries.days_with_bars(warehouse.open(BRONZE).read())
+    days = day_index(warehouse).where("trade_date IS NOT NULL").select(*DAY_KEY).distinct()
     return _summarise(warehouse, summaries.skipped_days(days, warehouse.open(SILVER).read()))
 
 
@@ -65,12 +78,17 @@ def _summarise(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     return wanted.facts
 
 
+def screen_restatements(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
+    """Each day's latest revision. Those without a date are set aside."""
+    warehouse.open(UNDATED_RESTATEMENTS).set_aside(restatements.where("trade_date IS NULL"))
+    return summaries.latest_revisions(restatements)
+
+
 def restate_days(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
     """Merge in each day's latest revision. Return those days, with the ``action`` taken for each."""
-    warehouse.open(UNDATED_RESTATEMENTS).set_aside(restatements.where("trade_date IS NULL"))
     silver = warehouse.open(SILVER)
-    winners = summaries.latest_revisions(restatements)
-    stored = silver.read().select(*DAY_KEY, F.lit("updated").alias("action"))
-    changes = materialize(winners.join(stored, DAY_KEY, "left").fillna("inserted", "action"))
+    winners, partitions = silver.locate(screen_restatements(warehouse, restatements), DAY_KEY)
+    stored = silver.read(partitions).select(*DAY_KEY, F.lit("updated").alias("action"))
+    changes = materialize(winners.facts.join(stored, DAY_KEY, "left").fillna("inserted", "action"))
     silver.upsert(changes.drop("action"))
     return changes.select(*DAY_KEY, "action")

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barhouse.concurrency import concurrently
 from barhouse.operators import archives
 from barhouse.operators.ordering import Ordering
 from barhouse.operators.reloads import time_bounds
 from barhouse.plans import loading
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
 from barhouse.schemas import ARCHIVE_ROW, BAR, BAR_FIELDS
-from barhouse.scratch import materialize
-from barhouse.sources.archives import read_bundles
+from barhouse.scratch import materialize, scratch_folder
+from barhouse.sources.archives import exported_series, read_bundles, scan_archives, write_archives
+from barhouse.sources.folders import Folder
 from barhouse.sources.warehouse import BRONZE, Warehouse
 
 
@@ -20,6 +22,17 @@ def archive_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(BRONZE).select(*BAR)
 
 
+def archive_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The same load from one plain CSV file per series, in which only position gives the order."""
+    snapshot, files = Snapshot(spark, folder), Folder(spark, scratch_folder(spark, "archives"))
+    warehouse, _ = concurrently(
+        spark, lambda: snapshot.restore(BRONZE), lambda: write_archives(snapshot["archive_lines"], files.path)
+    )
+    lines, skipped = scan_archives(files, files.files(), exported_series())
+    loading.load_archives(warehouse, lines, RUN_TIME, skipped=skipped)
+    return warehouse.read(BRONZE).select(*BAR)
+
+
 def archive_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The good lines of the CSV files as typed bars, gaps unfilled; the rest is set aside."""
     lines = read_bundles(spark, Snapshot(spark, folder).land("archive_lines"))

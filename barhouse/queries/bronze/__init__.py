@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse.operators.reloads import preview_reloads
 from barhouse.operators.summaries import purge_losses
@@ -11,6 +12,8 @@ from barhouse.plans import bronze
 from barhouse.plans.loading import apply_reloads
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
 from barhouse.schemas import BAR, DELIVERED_BAR
+from barhouse.scratch import materialize
+from barhouse.sources.tables import TARGET_FILE_BYTES
 from barhouse.sources.warehouse import BRONZE
 
 
@@ -53,3 +56,16 @@ def bronze_price_repair(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Snapshot(spark, folder).restore(BRONZE)
     bronze.repair_prices(warehouse)
     return warehouse.read(BRONZE).selectExpr(*BAR, "repaired IS TRUE AS repaired")
+
+
+def bronze_compaction(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """What each day of bronze holds after its small files have been merged, and in how many files before and after."""
+    table = Snapshot(spark, folder).restore_as_delivered().open(BRONZE)
+    day, files = F.to_date("ts").alias("trade_date"), F.count_distinct("_file")
+    before = materialize(table.read_files().groupBy(day).agg(files).toDF("same_date", "files_before"))
+    table.compact(target_bytes)
+    totals = F.count("*").alias("bars"), F.count_distinct("series").alias("series_count")
+    after = table.read_files().groupBy(day).agg(*totals, F.sum("volume").alias("total_volume"), files.alias("files"))
+    return after.join(before, F.expr("trade_date <=> same_date")).selectExpr(
+        "trade_date", "bars", "series_count", "total_volume", "files_before", "files AS files_after"
+    )

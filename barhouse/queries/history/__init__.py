@@ -26,6 +26,11 @@ def trend_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return history.trend_crossovers(Snapshot(spark, folder)["silver_days"])
 
 
+def trend_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' growth if held only while above its trend, beside that of holding it throughout."""
+    return history.trend_backtest(Snapshot(spark, folder)["silver_days"])
+
+
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' worst fall from an earlier peak, and when it recovered."""
     return history.max_drawdown(Snapshot(spark, folder)["silver_days"])

@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.concurrency import concurrently
 from barhouse.operators.frames import union_all
+from barhouse.plans import bronze, gold
+from barhouse.plans.corrections import apply_corrections
 from barhouse.plans.nightly import RunOptions, run_backfill, run_nightly
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
 from barhouse.schemas import BAR, DAY_KEY, DAY_SUMMARY
 from barhouse.scratch import materialize
-from barhouse.sources.archives import read_bundles
 from barhouse.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
-_FROM_BUNDLES = RunOptions(archive_reader=read_bundles)
+_FROM_BUNDLES = RunOptions(bundles=True)
 
 
 class DrillStop(RuntimeError):
@@ -51,6 +53,19 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.restore()
     warehouse.init_layers()
     run_backfill(spark, snapshot.land("archive_lines"), warehouse.root.path, RUN_TIME, _FROM_BUNDLES)
+    return _days_with_metrics(warehouse)
+
+
+def correction_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The days of a purged warehouse after the reloads and restatements, and which of those wrote each."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restore(BRONZE, SILVER)
+    concurrently(spark, partial(bronze.purge, warehouse, run_time), partial(gold.refresh, warehouse))
+    written = apply_corrections(warehouse, snapshot["reload_bars"], run_time, snapshot["day_restatements"])
+    return _days_with_metrics(warehouse).join(written, DAY_KEY, "left").fillna("kept", "source")
+
+
+def _days_with_metrics(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SILVER).select(*DAY_SUMMARY).join(warehouse.read(GOLD).drop("avg_price"), DAY_KEY)
 
 

@@ -7,25 +7,25 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse import schemas
 from barhouse.concurrency import concurrently
+from barhouse.operators.lookup import Lookup
 from barhouse.scratch import scratch_folder
 from barhouse.sources import archives, landing
 from barhouse.sources.folders import Folder
 from barhouse.sources.layout import Layout
-from barhouse.sources.warehouse import Warehouse
+from barhouse.sources.warehouse import BRONZE, Warehouse
 from barhouse.streaming.arrivals import Progress
 
 # The time at which rehearsed jobs run, unless they are given another.
 RUN_TIME = datetime(2024, 3, 31, 12)
 ARRIVALS = 3
+ROWS_PER_DELIVERED_FILE = 2_000_000
 STREAM_PARTITION_BYTES = 32 * 1024**2
-# The grain of a scratch warehouse, by the least size of the exported bars that fills its partitions.
-GRAIN_FROM_BYTES = {"day": 2 * 1024**3, "week": 64 * 1024**2, "month": 0}
 
 TABLES = {
     "archive_lines": schemas.ARCHIVE_LINE,
@@ -61,14 +61,26 @@ class Snapshot:
 
     def restore(self, *layers: Layout) -> Warehouse:
         """A scratch warehouse that is empty but for the given layers, which hold their exported rows."""
-        bars = Folder(self.spark, self._path("bronze_bars"))
-        size = bars.size() if bars.exists() else 0
-        grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
-        warehouse = Warehouse.scratch(self.spark, grain)
+        warehouse = Warehouse.scratch(self.spark)
         tables = {warehouse.open(layout): self[_EXPORT_OF_LAYER[layout.name]] for layout in layers}
-        # With weeks or months there are so few partitions that every task can write to all of them.
-        fills = (partial(table.append, rows, regroup=grain == "day") for table, rows in tables.items())
-        concurrently(self.spark, *fills)
+        concurrently(self.spark, *(partial(table.append, rows) for table, rows in tables.items()))
+        return warehouse
+
+    def restore_as_delivered(self) -> Warehouse:
+        """A scratch warehouse whose bronze has, as daily appends leave it, separate files per day and date of arrival.
+
+        All are written at once: the deliveries of a day go to different tasks, and a large one to several.
+        """
+        dates = {"_day": F.to_date("ts"), "_arrival": F.to_date("loaded_at")}
+        bars = self["bronze_bars"].withColumns({name: F.xxhash64(date) for name, date in dates.items()})
+        deliveries = bars.groupBy(*dates).agg(F.ceil(F.count("*") / ROWS_PER_DELIVERED_FILE).alias("_files"))
+        last_file = F.sum("_files").over(Window.partitionBy("_day").orderBy("_arrival"))
+        deliveries = Lookup(deliveries.withColumn("_last_file", last_file), list(dates), most=F.max("_last_file"))
+        tasks = max(deliveries.figures["most"] or 0, self.spark.sparkContext.defaultParallelism)
+        task = F.expr(f"int(pmod(_day % {tasks} + _last_file - pmod(hash(series, ts), _files), {tasks}))")
+        warehouse = Warehouse.scratch(self.spark, "day")
+        dealt = deliveries.join(bars).repartitionById(tasks, task)
+        warehouse.open(BRONZE).append(dealt.select(*TABLES["bronze_bars"]), regroup=False)
         return warehouse
 
     def land(self, table: str) -> str:

@@ -5,14 +5,27 @@ files whose records each carry a line together with its series and line number.
 archives can share a bundle, in any order, which suits streams and avoids masses of small files.
 """
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barhouse.operators.archives import is_header, modern_names
+from barhouse.operators.frames import SchemaError
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.ordering import so_far
 from barhouse.schemas import ARCHIVE_LINE, ddl
 from barhouse.scratch import spill
+from barhouse.sources.folders import FileInfo, Folder
+
+SKIPPED_FILE = ["series", "verdict", "header", "file"]
 
+_SUFFIX = r"\.csv(\.gz|\.bz2)?$"
+# Exported names are spelled in hexadecimal, in folders of at most so many digits, which any file system allows.
+_DIGITS_PER_FOLDER = 200
 _BUNDLE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -22,11 +35,25 @@ _BUNDLE_OPTIONS = {
 }
 
 
-def read_archives(spark: SparkSession, path: str, series: Column | None = None) -> DataFrame:
-    """The lines of plain archives, numbered from 1 in file order.
+class Archives(NamedTuple):
+    """Archive ``lines``, and a row of ``SKIPPED_FILE`` for each file that gave none."""
+
+    lines: DataFrame
+    skipped: DataFrame | None = None
+
+
+def series_of(file: FileInfo) -> str:
+    """A file ``coin.csv`` holds the series 'coin'."""
+    return re.sub(_SUFFIX, "", file.name.rpartition("/")[2])
+
+
+def scan_archives(folder: Folder, files: Sequence[FileInfo], series: Column | None = None) -> Archives:
+    """The lines of some plain archives in a folder, numbered from 1 in file order.
 
-    A file ``coin.csv`` holds the series 'coin'. Pass ``series`` to name it otherwise, as a literal
-    or an expression on ``_metadata``; the files of one series then follow each other in path order.
+    Pass ``series`` to name them otherwise than by ``series_of``, as a literal or an expression on ``_metadata``.
+    The files of one series follow each other in path order. A later one may have a header of its own, by
+    which its fields are put in the order of the first. If that names other columns, the file is skipped, as
+    are empty files and archives with a name that Spark's readers pass over.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
     sizes of the splits before it. Spark may split the files differently on a second reading, so
@@ -34,22 +61,59 @@ def read_archives(spark: SparkSession, path: str, series: Column | None = None)
     """
     if series is None:
         file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        series = F.regexp_replace(file_name, r"\.csv(\.gz|\.bz2)?$", "")
+        series = F.regexp_replace(file_name, _SUFFIX, "")
     lines = spill(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        folder.spark.read.text(folder.patterns(file for file in files if not file.hidden)).select(
             series.alias("series"),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
     )
-    splits = lines.groupBy("series", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_line_no = F.sum("lines").over(so_far(Window.partitionBy("series").orderBy("split")))
-    shifts = Lookup(splits.select("split", (last_line_no - F.col("last_place")).alias("shift")), ["split"])
-    return shifts.join(lines).selectExpr("series", "place + shift AS line_no", "line")
+    splits = Lookup(_describe_splits(lines), ["split"], refused=F.count_if("refused"))
+    fields = F.split("line", ",")
+    rebound = F.transform("sources", lambda source: F.coalesce(F.get(fields, source), F.lit("")))
+    line = (
+        F.when(F.expr("sources IS NULL OR line = ''"), F.col("line"))
+        .when(F.expr("split.file_block_start = 0 AND place = first_place"), "")
+        .otherwise(F.array_join(F.concat(rebound, F.slice(fields, F.size("sources") + 1, F.size(fields))), ","))
+    )
+    numbered = splits.join(lines.drop("series")).where("NOT refused")
+    numbered = numbered.select("series", F.expr("place + shift AS line_no"), line.alias("line"))
+    return Archives(numbered, _skipped_files(files, splits))
 
 
-def read_bundles(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, series: Column | None = None) -> DataFrame:
+    """The lines that ``scan_archives`` finds in a whole folder. A file that it skips is an error here."""
+    folder = Folder(spark, path)
+    lines, skipped = scan_archives(folder, folder.files(), series)
+    if skipped is not None:
+        raise SchemaError(f"Some archives cannot be read, such as {skipped.first().asDict()}")
+    return lines
+
+
+def write_archives(lines: DataFrame, path: str) -> None:
+    """Add one plain file per series to a folder. ``exported_series`` tells the series from a file's path."""
+    name = F.hex(F.col("series").cast("binary"))
+    longest = lines.agg(F.zeroifnull(F.max(F.length(name)))).first()[0]
+    folders = {
+        f"name{start // _DIGITS_PER_FOLDER}": F.concat(F.lit("x"), F.substring(name, start + 1, _DIGITS_PER_FOLDER))
+        for start in range(0, max(longest, 1), _DIGITS_PER_FOLDER)
+    }
+    # Readers drop a byte order mark from the start of a file, so one that belongs to the header is doubled.
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
+    line = F.concat(F.when(is_first & F.col("line").startswith("\ufeff"), "\ufeff").otherwise(""), "line")
+    ordered = lines.withColumns(folders).withColumn("line", line).sortWithinPartitions(*folders, "line_no")
+    ordered.select(*folders, "line").write.mode("append").partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)
+
+
+def exported_series() -> Column:
+    """The ``series`` to read the files of ``write_archives`` with."""
+    digits = F.regexp_extract_all("_metadata.file_path", F.lit(r"/name\d+=x([0-9A-F]*)"))
+    return F.unhex(F.array_join(digits, "")).cast("string")
+
+
+def read_bundles(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The archive lines in a folder of bundles."""
     return _unbundled(spark.read.schema(ddl(ARCHIVE_LINE)).options(**_BUNDLE_OPTIONS).csv(path))
 
@@ -65,5 +129,44 @@ def write_bundles(lines: DataFrame, path: str) -> None:
     records.write.mode("append").options(**_BUNDLE_OPTIONS).csv(path)
 
 
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` from places to line numbers, and how its file's header fits its series'.
+
+    Where a later file has a header, ``sources`` tells which of its fields belongs in each of the series' columns.
+    """
+    in_series = Window.partitionBy("series").orderBy("split")
+    in_file = Window.partitionBy("series", "split.file_path").orderBy("split")
+    splits = lines.groupBy("series", "split").agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("first_line")
+    )
+    splits = splits.select(
+        "series",
+        "split",
+        "first_place",
+        (F.sum("lines").over(so_far(in_series)) - F.col("lines") + 1 - F.col("first_place")).alias("shift"),
+        F.first("first_line").over(in_file).alias("header"),
+        F.first("first_line").over(in_series).alias("series_header"),
+        (F.first("split.file_path").over(in_series) != F.col("split.file_path")).alias("is_later"),
+    )
+    own, wanted = modern_names("header"), modern_names("series_header")
+    has_header = F.col("is_later") & is_header("header")
+    sources = F.when(has_header, F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1))
+    refused = has_header & (F.array_sort(own) != F.array_sort(wanted))
+    return splits.withColumns({"sources": sources, "refused": refused}).drop("series_header", "is_later")
+
+
+def _skipped_files(files: Sequence[FileInfo], splits: Lookup) -> DataFrame | None:
+    unread = [
+        {"series": series_of(file), "verdict": "hidden_file" if file.hidden else "empty_file", "file": file.name}
+        for file in files
+        if (re.search(_SUFFIX, file.name) if file.hidden else file.size == 0)
+    ]
+    if not unread and not splits.figures["refused"]:
+        return None
+    drifted = splits.facts.where("refused").selectExpr("series", "'other_columns'", "header", "split.file_path")
+    unread = pa.Table.from_pylist(unread, pa.schema(dict.fromkeys(SKIPPED_FILE, pa.string())))
+    return drifted.sparkSession.createDataFrame(unread).union(drifted)
+
+
 def _unbundled(records: DataFrame) -> DataFrame:
     return records.selectExpr("url_decode(coalesce(series, '')) AS series", "line_no", "coalesce(line, '') AS line")

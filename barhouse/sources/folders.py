@@ -1,8 +1,10 @@
 """Folders on any file system that Spark can read: local, HDFS or an object store."""
 
 import copy
+import re
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,19 @@ from pyspark.sql import SparkSession
 _DATA = "[^_.]*"
 
 
+class FileInfo(NamedTuple):
+    """A file, by its ``name`` relative to a folder. One that is written again differs in size or time."""
+
+    name: str
+    size: int
+    modified: int
+
+    @property
+    def hidden(self) -> bool:
+        """Whether Spark's readers pass it over."""
+        return any(part.startswith(("_", ".")) for part in self.name.split("/"))
+
+
 class Folder:
     """A folder that can be listed and added to. It deliberately offers no way to delete."""
 
@@ -40,8 +55,20 @@ class Folder:
         """The number of bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._location).getFileCount()
+    def files(self) -> list[FileInfo]:
+        """All files below the folder, hidden ones too, in name order."""
+        found = []
+        for entry in self._files.listStatus(self._location):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                found += [file._replace(name=f"{name}/{file.name}") for file in self.child(name).files()]
+            else:
+                found.append(FileInfo(name, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def patterns(self, files: Iterable[FileInfo]) -> list[str]:
+        """Paths that name exactly these files to Spark's readers, which take every path for a glob pattern."""
+        return [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{self.path}/{file.name}") for file in files]
 
     def move_data_to(self, target: "Folder", names: Iterable[str] | None = None) -> None:
         """Add all data files and subfolders, or the named ones, to another folder. Nothing is overwritten."""
@@ -60,6 +87,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_note(self, name: str, text: str) -> None:
+        """Write a new small text file that appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_note(draft, text)
+        self.rename_note(draft, name)
+
     def read_note(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -75,7 +108,7 @@ class Folder:
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}")
 
     def _entry(self, name: str):
-        return self._as_path(self._location, name)
+        return self._as_path(self._location, f"./{name}")
 
 
 class OwnFolder(Folder):

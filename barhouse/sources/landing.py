@@ -1,23 +1,32 @@
 """Landing folders: service replies as JSON lines, and typed bars as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barhouse.operators.frames import computed_once
 from barhouse.schemas import DELIVERED_BAR, PAYLOAD, RELOAD_BAR, ddl
 
 # Spark's default format would cut the time to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+def read_payloads(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Replies landed as ``{"payload_id": 1, "received_at": "...", "status": 200, "body": "..."}``.
 
-    A body may hold anything. The envelope is written by the poller, so a broken one is an error.
+    A body may hold anything. A line that is no such envelope, as when the poller died while writing it,
+    gives a row that has only its text, in ``broken_line``.
     """
-    return spark.read.json(path, schema=ddl(PAYLOAD), mode="FAILFAST")
+    return _envelopes(spark.read.text(path))
 
 
-def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.json(path, schema=ddl(PAYLOAD), mode="FAILFAST")
+def stream_payloads(spark: SparkSession, path: str, arrival_bytes: int | None = None) -> DataFrame:
+    """Like ``read_payloads``, as the files land.
+
+    ``arrival_bytes`` cuts a backlog into arrivals of about that size, oldest files first. Use it only for
+    jobs that accept replies in any order.
+    """
+    limit = {"maxBytesPerTrigger": arrival_bytes} if arrival_bytes else {}
+    return _envelopes(spark.readStream.options(**limit).text(path))
 
 
 def write_payloads(payloads: DataFrame, path: str) -> None:
@@ -36,3 +45,12 @@ def stream_reloads(spark: SparkSession, path: str) -> DataFrame:
 
 def write_bars(bars: DataFrame, path: str) -> None:
     bars.write.mode("append").parquet(path)
+
+
+def _envelopes(lines: DataFrame) -> DataFrame:
+    envelope = F.from_json("value", f"{ddl(PAYLOAD)}, fault string", {"columnNameOfCorruptRecord": "fault"})
+    whole = "envelope.fault IS NULL AND envelope.payload_id IS NOT NULL AND envelope.received_at IS NOT NULL"
+    return computed_once(lines.where("trim(value) != ''"), "envelope", envelope).selectExpr(
+        *(f"if({whole}, envelope.{name}, NULL) AS {name}" for name in PAYLOAD),
+        f"if({whole}, NULL, value) AS broken_line",
+    )

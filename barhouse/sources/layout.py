@@ -68,7 +68,9 @@ class Layout:
         if partitioning is None or partitioning.grain is None:
             return rows
         if regroup:
-            groups = {"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES}
-            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-            rows = rows.withColumns(groups).hint("rebalance" if adaptive else "repartition", *groups)
+            rows = rows.withColumns({"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES})
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                rows = rows.hint("rebalance", "_date", "_lane")
+            else:
+                rows = rows.repartitionByRange("_date", F.xxhash64(*self.columns), "_lane")
         return rows.selectExpr(*self.columns, f"{partitioning.value_of()} AS {partitioning.name}")

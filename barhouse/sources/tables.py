@@ -1,40 +1,45 @@
-"""Parquet tables that are changed a partition at a time.
+"""Parquet tables that are changed a file at a time.
 
 Plain Parquet has no DELETE or MERGE, and overwriting a partition in place would lose its rows if
 the job stopped halfway. So new rows are first staged beside the table. Only when they are complete
-do they take the place of the old partitions, and if that swap is interrupted, it is finished when
+do they take the place of the old files, and if that swap is interrupted, it is finished when
 the table is next opened.
 
-Stored files are never deleted. Replaced partitions are kept outside the table, in its *retired*
+Stored files are never deleted. Replaced ones are kept outside the table, in its *retired*
 folder, from where a mistaken reload or purge can be undone.
 
 A table must have one writer at a time, and a reader may catch it during the swap.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import micros, utc_now, within
-from barhouse.operators.frames import SchemaError, any_null, conform
+from barhouse.operators.frames import SchemaError, any_null, conform, lane
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import ddl
+from barhouse.scratch import spilled
 from barhouse.sources.folders import Folder, OwnFolder
 from barhouse.sources.layout import Layout
 
 # Partitions are named by their value as text, such as '2024-03-01'; None is that of null.
 Partitions = Collection[str | None]
 
-# A partition is worth compacting if it has more than a few files and they are small on average.
-FEW_FILES = 8
-SMALL_FILE_BYTES = 8 * 1024**2
+# Files are named by their path within the table, such as 'day=2024-03-01/part-0.parquet'.
+Files = Collection[str]
+
+TARGET_FILE_BYTES = 128 * 1024**2
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A staging folder has one note, of the partitions to replace. Its name tells how far the change has got.
+# A staging folder has one note, of what it replaces. Its name tells how far the change has got.
 _DRAFT, _STAGED, _RETIRED, _DONE = "draft.json", "1-staged.json", "2-retired.json", "3-done.json"
 # That note makes Spark's own success marker unnecessary.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -51,6 +56,7 @@ class Change:
         self._folder = folder
         self.filled: set[str | None] = set()
         self.cleared: set[str | None] = set()
+        self.dropped: set[str] = set()
 
     def add(self, rows: DataFrame, regroup: bool = True) -> Folder:
         """Stage rows, matching columns by name, and return the folder they are in."""
@@ -70,12 +76,16 @@ class Change:
         """Remove what the table holds in these partitions."""
         self.cleared.update(partitions)
 
+    def rewrite(self, files: Files, keep: Callable[[DataFrame], DataFrame], regroup: bool = False) -> None:
+        """Replace some files by what ``keep`` leaves of their rows."""
+        if files:
+            self.add(keep(self._table.read_files(files).drop("_file")), regroup)
+            self.dropped.update(files)
+
     def delete(self, partitions: Partitions, matching: Lookup, condition: Column | None = None) -> None:
-        """Remove those rows of the partitions that have a match in the lookup."""
-        if stored := self._table.partitions().intersection(partitions):
-            kept = matching.join(self._table.read(stored), "left_anti", condition)
-            self.add(kept, regroup=not matching.fits_in_memory)
-            self.clear(stored)
+        """Remove those rows of the partitions that have a match in the lookup. Files without one stay untouched."""
+        files = self._table.files_holding(partitions, lambda rows: matching.join(rows, "left_semi", condition))
+        self.rewrite(files, lambda rows: matching.join(rows, "left_anti", condition), not matching.fits_in_memory)
 
 
 class Table:
@@ -90,9 +100,22 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows that some partitions, or all, hold at this moment. Other partitions are not even listed."""
-        folders = [self._folder] if partitions is None else map(self._folder.child, self._folder_names(partitions))
-        reader = self.spark.read.schema(ddl(self.layout.stored_columns)).option("basePath", self._folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.layout.columns)
+        return self._scan(self._paths(partitions)).drop("_file")
+
+    def read_files(self, files: Files | None = None) -> DataFrame:
+        """The rows of some files, or of all, each with the name of its file in ``_file``."""
+        root = self._folder.path
+        return self._scan([root] if files is None else [f"{root}/{name}" for name in sorted(files)])
+
+    def files(self) -> set[str]:
+        """The names of all files, none of which is opened."""
+        listed = self.spark.read.schema(ddl(self.layout.stored_columns)).parquet(self._folder.path).inputFiles()
+        return {"/".join(path.split("/")[-2 if self.layout.partitioning else -1 :]) for path in listed}
+
+    def files_holding(self, partitions: Partitions | None, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The files of some partitions, or of all, from which ``pick`` takes a row. It reads only what it needs."""
+        paths = self._paths(partitions)
+        return set(pick(self._scan(paths)).agg(F.collect_set("_file")).first()[0]) if paths else set()
 
     def partitions(self) -> set[str | None]:
         """The partitions that exist. An unpartitioned table with files counts as the null partition."""
@@ -106,11 +129,11 @@ class Table:
         return {row[0] for row in names.collect()}
 
     def locate(
-        self, rows: DataFrame, keys: Sequence[str], time: str | None = None, **figures: Column
+        self, rows: DataFrame, keys: Sequence[str], time: str | None = None, unique: bool = False, **figures: Column
     ) -> tuple[Lookup, Partitions]:
         """Rows as a lookup, together with ``partitions_of`` them, from a single pass."""
-        name = f"coalesce(string({self.layout.partitioning.value_of(time)}), '{_NULL_PARTITION}')"
-        lookup = Lookup(rows, keys, partitions=F.expr(f"collect_set({name})"), **figures)
+        partitions = F.collect_set(F.expr(self._partition_name(time)))
+        lookup = Lookup(rows, keys, unique=unique, partitions=partitions, **figures)
         return lookup, _partition_values(lookup.figures["partitions"])
 
     @contextmanager
@@ -123,7 +146,7 @@ class Table:
         except Exception:
             folder.discard()
             raise
-        folder.write_note(_DRAFT, json.dumps(list(change.cleared)))
+        folder.write_note(_DRAFT, json.dumps([*change.cleared, *change.dropped]))
         folder.rename_note(_DRAFT, _STAGED)
         self._swap(folder)
         folder.discard()
@@ -144,11 +167,21 @@ class Table:
             change.clear(self.partitions() if partitions is None else partitions)
 
     def append_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add the rows whose non-null ``on`` values are not stored yet. If there are none, no file is added.
+        """Add the ``missing`` rows. If there are none, no file is added."""
+        self.append(self.missing(rows, on))
 
-        Rows with equal values must have an equal time, for only the time span of the rows is searched.
-        """
-        self.append(self._missing(rows, list(on)) if self.partitions() else rows)
+    def synchronise(self, rows: DataFrame) -> None:
+        """Make the table hold just these rows. Partitions that hold the right ones already are left alone."""
+        if not self.partitions():
+            self.append(rows)
+            return
+        with spilled(conform(rows, self.layout.columns)) as wanted:
+            name = F.expr(f"string({self.layout.partitioning.value_of()})")
+            digest = F.xxhash64(F.to_json(F.struct(*self.layout.columns))).cast("decimal(38,0)")
+            signed = wanted.select(name, digest).union(self.read().select(name, -digest)).toDF("name", "digest")
+            differing = signed.groupBy("name").agg(F.sum("digest").alias("balance")).where("balance != 0")
+            if changed := [row.name for row in differing.collect()]:
+                self.replace(wanted.where(name.isin(changed) | (name.isNull() & F.lit(None in changed))), changed)
 
     def set_aside(self, rows: DataFrame) -> None:
         """Add the rows that the table has no exact copy of, so that a repeated job does not record them twice."""
@@ -160,26 +193,52 @@ class Table:
         if not rows.isEmpty():
             self.append(rows)
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused."""
+    def upsert(self, updates: DataFrame, also_delete: DataFrame | None = None) -> None:
+        """Insert each row, or let it replace the whole row with its key. Updates that break the key are refused.
+
+        The stored rows with a key in ``also_delete`` go in the same step, even if nothing replaces them.
+        """
         key = self.layout.key
         with self.change() as change:
-            added = change.add_and_read(updates)
-            if not change.filled:
+            named = change.add_and_read(updates).selectExpr(*key, "1 AS count")
+            if also_delete is not None:
+                named = named.union(also_delete.selectExpr(*key, "0"))
+            elif not change.filled:
                 return
             violation = F.when(any_null(key) | (F.col("count") > 1), F.to_json(F.struct(*key, "count")))
-            keys = Lookup(added.groupBy(*key).count(), key, unique=True, violation=F.max(violation))
+            counted = named.groupBy(*key).agg(F.sum("count").alias("count"))
+            keys, partitions = self.locate(counted, key, unique=True, violation=F.max(violation))
             if keys.figures["violation"]:
                 raise SchemaError(f"The updates to {self.layout.name} break its key: {keys.figures['violation']}")
-            change.delete(change.filled, keys)
+            change.delete(partitions, keys)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Partitions:
+        """Rewrite the partitions whose files are far from the target size, and return them.
 
-    def compact(self) -> Partitions:
-        """Rewrite the partitions that frequent appends have left with many small files, and return them."""
-        littered = _partition_values(name for name in self._folder.names("*=*") if _littered(self._folder.child(name)))
-        self.replace(self.read(littered), littered)
+        A partition within the target becomes one file. A larger one is dealt evenly into as many as it needs.
+        """
+        needs = {}
+        for name in self._folder.names("*=*"):
+            sizes = [file.size for file in self._folder.child(name).files() if not file.hidden]
+            needed = math.ceil(sum(sizes) / target_bytes)
+            if sizes and (len(sizes) >= 2 * needed or max(sizes) > 2 * target_bytes):
+                needs[name.partition("=")[2]] = needed
+        if littered := _partition_values(needs):
+            tasks = dict(zip(needs, zip(accumulate(needs.values(), initial=0), needs.values())))
+            own = F.from_json(F.lit(json.dumps(tasks)), "map<string,array<int>>")[F.expr(self._partition_name())]
+            rows = self.read(littered).withColumn("_lane", lane())
+            task = own[0] + F.pmod(F.hash(*rows.columns), own[1])
+            self.replace(rows.repartitionById(sum(needs.values()), task).drop("_lane"), littered, regroup=False)
         return littered
 
-    def _missing(self, rows: DataFrame, on: list[str]) -> DataFrame:
+    def missing(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose non-null ``on`` values are not stored yet.
+
+        Rows with equal values must have an equal time, for only the time span of the rows is searched.
+        """
+        if not self.partitions():
+            return rows
+        on = list(on)
         time = self.layout.partitioning.source
         offered, partitions = self.locate(rows, on, first=F.min(micros(time)), last=F.max(micros(time)))
         span = within(time, offered.figures["first"], offered.figures["last"])
@@ -203,12 +262,43 @@ class Table:
             staged.child(name).move_data_to(self._folder)
         staged.rename_note(_RETIRED, _DONE)
 
-    def _retire(self, partitions: Partitions) -> None:
-        names = self._folder_names(partitions) if self.layout.partitioning else self._folder.names("*.parquet")
+    def _retire(self, replaced: Collection[str | None]) -> None:
+        """Move partitions and single files out of the table. Those that have gone already are passed over."""
+        kept = self._retired.child(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        if self.layout.partitioning:
+            names = self._folder_names(replaced)
+        else:
+            names = self._folder.names("*.parquet") if None in replaced else []
         if names:
-            kept = self._retired.child(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
             kept.create()
             self._folder.move_data_to(kept, names)
+        files = sorted(name.rpartition("/") for name in replaced if name and name.endswith(".parquet"))
+        for partition, own in groupby(files, key=itemgetter(0)):
+            self._retire_files(partition, {name for _, _, name in own}, kept)
+
+    def _retire_files(self, partition: str, names: set[str], kept: Folder) -> None:
+        """A partition that loses all its files leaves whole, so that no empty folder stays behind."""
+        source, target = (folder.child(partition) if partition else folder for folder in (self._folder, kept))
+        present = set(source.names("*.parquet"))
+        if partition and present and present <= names:
+            kept.create()
+            self._folder.move_data_to(kept, [partition])
+        elif present & names:
+            target.create()
+            source.move_data_to(target, present & names)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.layout.stored_columns)).option("basePath", self._folder.path)
+        file = f"substring_index(_metadata.file_path, '/', {-2 if self.layout.partitioning else -1}) AS _file"
+        return reader.parquet(*paths).selectExpr(*self.layout.columns, file)
+
+    def _paths(self, partitions: Partitions | None) -> list[str]:
+        if partitions is None:
+            return [self._folder.path]
+        return [f"{self._folder.path}/{name}" for name in self._folder_names(partitions)]
+
+    def _partition_name(self, time: str | None = None) -> str:
+        return f"coalesce(string({self.layout.partitioning.value_of(time)}), '{_NULL_PARTITION}')"
 
     def _folder_names(self, partitions: Partitions) -> list[str]:
         """The folders of those of the partitions that exist."""
@@ -216,10 +306,6 @@ class Table:
         return sorted(f"{self.layout.partitioning.name}={value}" for value in values)
 
 
-def _littered(partition: Folder) -> bool:
-    return partition.file_count() > FEW_FILES + partition.size() / SMALL_FILE_BYTES
-
-
 def _partition_values(names: Iterable[str]) -> set[str | None]:
     """From names like 'day=2024-03-01', or just '2024-03-01'."""
     values = (name.rpartition("=")[2] for name in names)

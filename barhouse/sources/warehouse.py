@@ -1,6 +1,9 @@
 """The warehouse: a root folder with one Parquet table in each subfolder."""
 
 import threading
+from dataclasses import replace
+from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +27,19 @@ SILVER = Layout("silver", {**DAY_TOTALS, "arrival_id": "bigint"}, BY_QUARTER, ke
 GOLD = Layout("gold", DAY_METRICS, BY_QUARTER, key=DAY_KEY)
 LAYERS = (BRONZE, SILVER, GOLD)
 
+DEFAULT_GRAIN = "month"
+# The session setting that names another grain for the warehouses made without one.
+GRAIN_SETTING = "spark.barhouse.grain"
+
 _GRAIN_NOTE = "grain.txt"
 
 
 class Warehouse:
     """The tables under one root. The files are the only state, so no metastore is needed.
 
-    ``grain`` is the shortest period that gets a partition. It is fixed when the first table is made,
-    and is a day by default. A warehouse with little data per day is faster by week or month.
+    ``grain`` is the shortest period that gets a partition. It is fixed when the first table is made.
+    Within a partition rows are filed by date, and changes replace single files, so a coarse grain does not
+    make them larger. A fine one spares jobs the footers of other dates' files, at the price of more folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
@@ -39,8 +47,9 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
-        choices = [self.root.read_note(_GRAIN_NOTE)] if self.root.names(_GRAIN_NOTE) else list(GRAINS)
-        self.grain = grain or choices[0]
+        fixed = self.root.read_note(_GRAIN_NOTE) if self.root.names(_GRAIN_NOTE) else None
+        choices = [fixed] if fixed else list(GRAINS)
+        self.grain = grain or fixed or spark.conf.get(GRAIN_SETTING, DEFAULT_GRAIN)
         if self.grain not in choices:
             raise ValueError(f"The grain of {self.root.path} must be one of {choices}, not {grain!r}")
 
@@ -77,6 +86,19 @@ class Warehouse:
             self.open(layout)
         return created
 
+    def purged_through(self) -> date | None:
+        """The latest date from which a purge may have taken bars, or None if there never was one."""
+        return max(map(date.fromisoformat, self.root.child("purges").names("[0-9]*")), default=None)
+
+    def record_purge(self, through: date) -> None:
+        self.root.child("purges").write_note(through.isoformat(), "")
+
+    def storage(self) -> dict[str, tuple[int, int]]:
+        """For each table, its size in bytes and that of the files which it has retired."""
+        names = (note.removesuffix(".sql") for note in self.root.child("catalog").names("*.sql"))
+        folders = {name: (self.root.child(name), self.root.child(f"retired/{name}")) for name in names}
+        return {name: tuple(part.size() if part.exists() else 0 for part in both) for name, both in folders.items()}
+
     def inventory(self) -> DataFrame:
         """What the three layers hold of each series."""
         bronze = self.read(BRONZE).groupBy("series")
@@ -100,8 +122,7 @@ class Warehouse:
     def _declare(self, layout: Layout) -> Table:
         """Create the table, or check that its folder was made for this layout. Other folders are never taken over."""
         folder, catalog, note = self.root.child(layout.name), self.root.child("catalog"), f"{layout.name}.sql"
-        partitioned_by = f" PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
-        declaration = f"({ddl(layout.stored_columns)}) USING parquet{partitioned_by}"
+        declaration = _declaration(layout)
         if not catalog.names(note):
             if folder.names():
                 raise SchemaError(f"{folder.path} holds files, but was not created as a table of this warehouse")
@@ -109,6 +130,14 @@ class Warehouse:
                 self.root.write_note(_GRAIN_NOTE, self.grain)
             catalog.write_note(note, declaration)
         elif (declared := catalog.read_note(note)) != declaration:
-            raise SchemaError(f"{folder.path} was created as {declared}, not as {declaration}")
+            # Columns may have been added at the end since. In older files they read as null.
+            if declared not in (_declaration(layout, count) for count in range(1, len(layout.columns))):
+                raise SchemaError(f"{folder.path} was created as {declared}, not as {declaration}")
         folder.create()
         return Table(layout, self.root)
+
+
+def _declaration(layout: Layout, first_columns: int | None = None) -> str:
+    layout = replace(layout, columns=dict(islice(layout.columns.items(), first_columns)))
+    partitioned_by = f" PARTITIONED BY ({layout.partitioning.name})" if layout.partitioning else ""
+    return f"({ddl(layout.stored_columns)}) USING parquet{partitioned_by}"

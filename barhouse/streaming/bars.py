@@ -10,11 +10,9 @@ from barhouse.concurrency import concurrently
 from barhouse.functions.times import DAY, HOUR, micros, slot, utc_now
 from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
-from barhouse.operators.reloads import covered_days
 from barhouse.operators.summaries import day_totals, merge_totals, summary_aggregates
 from barhouse.plans import gold
-from barhouse.plans.loading import apply_reloads
-from barhouse.plans.silver import summarise_days
+from barhouse.plans.corrections import apply_corrections
 from barhouse.schemas import COUNTED_DAY, DAY_KEY, TIME
 from barhouse.sources.layout import Layout
 from barhouse.sources.tables import Table
@@ -97,21 +95,5 @@ def _append_once(bronze: Table, bars: DataFrame, arrival_id: int) -> None:
 
 
 def start_reloads(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
-    """Apply whole reload batches, arriving in ``batch_id`` order, to bronze and carry them through to silver."""
-    return for_each_arrival(batches, progress, lambda rows, _: reload_layers(warehouse, rows))
-
-
-def reload_layers(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Absorb one arrival of ``start_reloads``. A day that lost all its bars leaves silver.
-
-    The days to redo follow from the batches' ranges alone, so a replay redoes the same ones.
-    """
-    ranges = apply_reloads(warehouse, batches, utc_now())
-    fresh, days = summarise_days(warehouse.open(BRONZE), covered_days(ranges, ["series"]))
-    silver = warehouse.open(SILVER)
-    with silver.change() as change:
-        concurrently(
-            warehouse.spark,
-            lambda: change.add(fresh),
-            lambda: change.delete(silver.partitions_of(days.facts), days),
-        )
+    """Carry whole reload batches, arriving in ``batch_id`` order, through all layers as ``apply_corrections`` does."""
+    return for_each_arrival(batches, progress, lambda rows, _: apply_corrections(warehouse, rows, utc_now()))

@@ -1,31 +1,40 @@
 """Streams over the replies of the live price service."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barhouse.functions.prices import exact_mean, percent, volatility_pct
-from barhouse.functions.times import HOUR, from_micros, instant, micros, slot, utc_now
-from barhouse.operators.frames import lane, union_all
+from barhouse.functions.prices import percent, volatility_pct
+from barhouse.functions.times import HOUR, from_micros, instant, micros, slot, utc_now, within
+from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.operators.metrics import current_trends
 from barhouse.operators.ordering import before
-from barhouse.operators.quotes import accepted, parse_payloads, parse_quotes, priced, quotes_to_bars
-from barhouse.plans.loading import screen_payloads
+from barhouse.operators.quotes import accepted, parse_payloads, parse_quotes, priced
+from barhouse.plans.loading import screen_payloads, whole_payloads
 from barhouse.schemas import PRICE, TIME
-from barhouse.scratch import measure
+from barhouse.scratch import materialize, measure
 from barhouse.sources.layout import Layout, Partitioning
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 from barhouse.streaming.arrivals import Progress, for_each_arrival
 
 SILENCE = 6 * HOUR
 ALERT_PCT = 10.0
+WINDOW_HOURS = 24
 
 _QUOTE = {"payload_id": "bigint", "series": "string", "received_at": TIME, "price": PRICE}
 
 LATEST_QUOTES = Layout("latest_quotes", {**_QUOTE, "position": "int"})
+WINDOWED_QUOTES = Layout("windowed_quotes", _QUOTE, Partitioning("received_at", "day"))
+QUOTE_HOURS = Layout(
+    "quote_hours",
+    {"series": "string", "hour": TIME, "quotes": "bigint", "high": PRICE, "low": PRICE, "price_sum": "decimal(38,8)"},
+    Partitioning("hour", "day"),
+    key=("series", "hour"),
+)
 QUOTE_WINDOWS = Layout(
     "quote_windows",
     {
@@ -64,13 +73,13 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, arrival_id: int) -> None:
     the original, so it is instead looked for in that one day of bronze.
     """
     provenance = {"loaded_at": instant(utc_now()), "arrival_id": F.lit(arrival_id)}
-    bars = quotes_to_bars(screen_payloads(warehouse, payloads)).withColumns(provenance)
+    bars = screen_payloads(warehouse, payloads).withColumns(provenance)
     warehouse.open(BRONZE).append_missing(bars, ["payload_id", "series"])
 
 
 def start_board(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep each series' two newest priced quotes in ``latest_quotes``. Quotes may come in any order."""
-    return for_each_arrival(payloads, progress, lambda rows, _: update_board(warehouse, rows))
+    return _for_whole_payloads(payloads, warehouse, progress, partial(update_board, warehouse))
 
 
 def update_board(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -90,35 +99,54 @@ def price_board(warehouse: Warehouse) -> DataFrame:
     return newest.selectExpr("series", "payload_id", "received_at", "price", "previous_price", change)
 
 
-def start_sliding_windows(
-    payloads: DataFrame, warehouse: Warehouse, progress: Progress, lateness: str = "1 hour"
-) -> StreamingQuery:
+def start_sliding_windows(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the price range of every 24 hours from a full hour in ``quote_windows``, finished or not.
 
-    State is dropped ``lateness`` after a window's end, and a quote later than that is ignored.
-    Repeats are first dropped lane by lane, so that a mass of them does not meet in one task.
+    Quotes may come in any order. A watermark would drop the late ones, so the state is kept in tables instead.
     """
-    quote_key = ["payload_id", "series", "event_time"]
-    quotes = (
-        priced(accepted(parse_payloads(payloads)))
-        .withColumns({"event_time": F.timestamp_micros(micros("received_at")), "lane": lane()})
-        .withWatermark("event_time", lateness)
-        .dropDuplicates([*quote_key, "lane"])
-        .dropDuplicates(quote_key)
-    )
+    return _for_whole_payloads(payloads, warehouse, progress, partial(update_windows, warehouse))
+
+
+def update_windows(warehouse: Warehouse, payloads: DataFrame) -> None:
+    """Absorb one arrival of ``start_sliding_windows``.
+
+    The hours that it touches are totalled anew from their stored quotes, and the windows around those from
+    their stored hours. So only hourly totals are multiplied by 24, and a replay changes nothing.
+    """
+    quotes, hours = warehouse.open(WINDOWED_QUOTES), warehouse.open(QUOTE_HOURS)
+    arrived = materialize(priced(parse_quotes(payloads)))
+    quotes.append_missing(arrived, ["payload_id", "series"])
+
+    hour, span = from_micros(slot("received_at", HOUR) * HOUR).alias("hour"), (WINDOW_HOURS - 1) * HOUR
+    ends = {"first": F.min(micros("hour")), "last": F.max(micros("hour"))}
+    touched, partitions = quotes.locate(arrived.select("series", hour).distinct(), QUOTE_HOURS.key, "hour", **ends)
+    if not touched.count:
+        return
+    first, last = touched.figures["first"], touched.figures["last"]
+    by_hour = quotes.read(partitions).where(within("received_at", first, last + HOUR)).groupBy("series", hour)
+    totals = by_hour.agg(F.count("*"), F.max("price"), F.min("price"), F.sum("price")).toDF(*QUOTE_HOURS.columns)
+    hours.upsert(touched.join(totals, "left_semi"))
+
+    def hours_around(earlier: int, later: int) -> Column:
+        starts = F.sequence(micros("hour") - earlier, micros("hour") + later, F.lit(HOUR))
+        return F.explode(F.transform(starts, from_micros))
+
+    reach = touched.facts.select("hour").distinct().select(hours_around(span, span).alias("hour"))
+    nearby = hours.read(hours.partitions_of(reach)).where(within("hour", first - span, last + span))
     windows = (
-        quotes.groupBy("series", F.window("event_time", "24 hours", "1 hour"))
+        nearby.join(touched.facts.withColumn("touched", F.lit(True)), list(QUOTE_HOURS.key), "left")
+        .withColumn("window_start", hours_around(span, 0))
+        .groupBy(*QUOTE_WINDOWS.key)
         .agg(
-            F.count("*").alias("quotes"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            exact_mean("price").alias("avg_price"),
+            F.sum("quotes").alias("quotes"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.expr("double(sum(price_sum)) / sum(quotes) AS avg_price"),
+            F.bool_or("touched").alias("touched"),
         )
-        .withColumn("window_start", from_micros(F.unix_micros("window.start")))
-        .withColumn("volatility_pct", volatility_pct("high", "low"))
-        .drop("window")
     )
-    return for_each_arrival(windows, progress, lambda rows, _: warehouse.open(QUOTE_WINDOWS).upsert(rows), "update")
+    changed = windows.where("touched").drop("touched")
+    warehouse.open(QUOTE_WINDOWS).upsert(changed.withColumn("volatility_pct", volatility_pct("high", "low")))
 
 
 def start_silence_watch(
@@ -129,7 +157,7 @@ def start_silence_watch(
     Arrivals must come in time order. The clock is the newest quote of any series, so a silence
     is recorded as soon as it is evident, and its ``resumed_at`` is filled in once it ends.
     """
-    return for_each_arrival(payloads, progress, lambda rows, _: update_silences(warehouse, rows, limit))
+    return _for_whole_payloads(payloads, warehouse, progress, partial(update_silences, warehouse, limit=limit))
 
 
 def update_silences(warehouse: Warehouse, payloads: DataFrame, limit: int = SILENCE) -> None:
@@ -174,10 +202,16 @@ def start_trend_alerts(
     """
     trends = Lookup(current_trends(warehouse.read(SILVER) if silver is None else silver).where("trend > 0"))
 
-    def alert(rows: DataFrame, _: int) -> None:
+    def alert(rows: DataFrame) -> None:
         quotes = trends.join(priced(accepted(parse_payloads(rows))))
         judged = quotes.withColumn("deviation_pct", percent(F.expr("double(price) - trend"), F.col("trend")))
         alerts = judged.where(F.abs("deviation_pct") > limit_pct).distinct()
         warehouse.open(TREND_ALERTS).append_missing(alerts, ["payload_id", "series"])
 
-    return for_each_arrival(payloads, progress, alert)
+    return _for_whole_payloads(payloads, warehouse, progress, alert)
+
+
+def _for_whole_payloads(
+    landed: DataFrame, warehouse: Warehouse, progress: Progress, absorb: Callable[[DataFrame], None]
+) -> StreamingQuery:
+    return for_each_arrival(landed, progress, lambda rows, _: absorb(whole_payloads(warehouse, rows)))

@@ -1,9 +1,11 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from barhouse.session import build_session
+from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -29,12 +31,28 @@ def spark():
 @pytest.fixture(scope="session")
 def snapshots() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "the team's warehouse"))
+    return Warehouse(spark, str(tmp_path / "the team's warehouse"), "day")
+
+
+@pytest.fixture
+def files_read(monkeypatch) -> dict[str, set[str]]:
+    """For each table, the files that have been opened for reading."""
+    scan, found = Table._scan, defaultdict(set)
+
+    def recording(table: Table, paths):
+        rows = scan(table, paths)
+        found[table.layout.name].update("/".join(path.split("/")[-2:]) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    return found
 
 
 @pytest.fixture
@@ -44,9 +62,12 @@ def settings(spark):
 
     def change(wanted: dict[str, str]) -> None:
         for name, value in wanted.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

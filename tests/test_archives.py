@@ -5,10 +5,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse.operators import archives
+from barhouse.operators.frames import SchemaError
 from barhouse.operators.metrics import with_metrics
 from barhouse.operators.summaries import daily_summary
+from barhouse.plans import loading
 from barhouse.schemas import ARCHIVE_LINE
-from barhouse.sources.archives import read_archives, read_bundles, write_bundles
+from barhouse.sources.archives import (
+    exported_series,
+    read_archives,
+    read_bundles,
+    scan_archives,
+    write_archives,
+    write_bundles,
+)
+from barhouse.sources.folders import Folder
+from barhouse.sources.warehouse import BRONZE
 from tests.awkward import NAMES
 from tests.building import archive, at, frame, on, values
 from tests.comparing import assert_same_rows
@@ -114,6 +125,62 @@ def test_the_files_of_one_series_follow_each_other_in_path_order(spark, tmp_path
     )
 
 
+def test_each_file_is_bound_by_its_own_header_or_listed_as_refused(spark, warehouse, tmp_path):
+    contents = {
+        "2023/coin.csv": "Timestamp,Close,Volume\n1,100,7",
+        "2024/coin.csv": "Volume_(BTC),Timestamp,Close\n8,2,200\n\n9,3\n1,4,1,1",
+        "2025/coin.csv": "time,Close,Open\n5,1,1",
+        "_hid.csv": "Timestamp,Close\n1,1",
+        "void.csv": "",
+        "_SUCCESS": "",
+    }
+    for name, text in contents.items():
+        (path := tmp_path / "archives" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    folder = Folder(spark, str(tmp_path / "archives"))
+    lines, skipped = scan_archives(folder, folder.files())
+    loading.load_archives(warehouse, lines, at("01-01"), skipped=skipped)
+    assert values(warehouse.read(BRONZE), "close", "volume") == [(100, 7), (200, 8), (200, 9)]
+    assert values(warehouse.read(loading.BAD_LINES), "reason") == ["too_many_fields"]
+    refused = values(warehouse.read(loading.REFUSED_ARCHIVES), "series", "verdict", "file")
+    assert [row[:2] for row in refused] == [("_hid", "hidden_file"), ("coin", "other_columns"), ("void", "empty_file")]
+    assert refused[1][2].endswith("2025/coin.csv")
+    with pytest.raises(SchemaError, match="cannot be read"):
+        read_archives(spark, folder.path)
+
+
+def test_a_long_file_gives_only_its_last_rows_by_position(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "300000"})
+    (tmp_path / "archives").mkdir()
+    lines = ["Timestamp,Close", *(f"{-n % 80_000},{'' if n == 50 else n}" for n in range(100_050))]
+    (tmp_path / "archives" / "coin.csv").write_text("\n".join(lines))
+    loading.load_archives(warehouse, read_archives(spark, str(tmp_path / "archives")), at("01-01"))
+    assert tuple(warehouse.read(BRONZE).selectExpr("count(*)", "min(close)", "max(close)").first()) == (10**5, 49, 100_049)
+    assert values(warehouse.read(loading.LOAD_MANIFEST), "cleaned_rows", "batch_rows") == [(100_050, 100_000)]
+
+
+def test_a_load_of_short_files_scans_their_lines_twice(spark, warehouse):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    lines = frame(ARCHIVE_LINE, archive("coin", GAPPED)).coalesce(1)
+    loading.load_archives(warehouse, lines.mapInArrow(counting, lines.schema), at("01-01"))
+    assert scanned.value == 2 * len(GAPPED)
+
+
+def test_exported_files_keep_any_name_and_the_order_of_their_lines(spark, tmp_path):
+    lines = ["\ufeffTimestamp", "", '"2",\\', " 1", ""]
+    rows = [row for name in [*NAMES, "_hid", "..", "币" * 200] for row in archive(name, lines)]
+    write_archives(frame(ARCHIVE_LINE, rows[::-1]), str(tmp_path))
+    read = read_archives(spark, str(tmp_path), exported_series())
+    assert_same_rows(read.collect(), [tuple(row.values()) for row in rows])
+    assert len(list(tmp_path.rglob("part-*"))) == len(NAMES) + 3
+
+
 def test_bundles_keep_any_name_and_line_intact(spark, tmp_path):
     lines = ["", " ", '"', '""', '"a",\\"', "\\", "#1", " 1, 2 ", "\t", "null", "﻿Timestamp", "a\0b"]
     rows = [row for name in [*NAMES, "two\nlines"] for row in archive(name, lines)]

@@ -7,6 +7,7 @@ import pytest
 from barhouse.operators import chunks, lookup
 from barhouse.queries.catalog import QUERIES
 from barhouse.queries.definitions import definition, has_definition
+from barhouse.sources.warehouse import GRAIN_SETTING
 from tests.awkward import write_empty_snapshot, write_snapshot
 from tests.comparing import assert_matches_sql
 
@@ -17,6 +18,7 @@ SIZE_DEPENDENT = [
     "archive_tail_preview",
     "bronze_deduplicate",
     "bronze_price_repair",
+    "correction_run",
     "daily_weighted_prices",
     "exponential_trend",
     "feed_availability",
@@ -51,6 +53,12 @@ def test_query_matches_its_definition_when_planned_as_for_large_data(spark, snap
     assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)
 
 
+@pytest.mark.parametrize("name", ["nightly_run", "correction_run", "stream_sliding_24h"])
+def test_a_job_matches_its_definition_with_a_partition_per_day(spark, snapshot, settings, name):
+    settings({GRAIN_SETTING: "day"})
+    assert_matches_sql(QUERIES[name](spark, str(snapshot)), definition(name), snapshot)
+
+
 def test_all_queries_run_side_by_side_on_empty_tables(spark, tmp_path):
     write_empty_snapshot(tmp_path)
     with ThreadPoolExecutor(6) as pool:

@@ -1,10 +1,12 @@
+from datetime import date
+
 import pytest
 
 from barhouse.operators.metrics import gold_metrics
 from barhouse.operators.sketches import active_minutes
-from barhouse.plans import bronze, gold, loading, silver
+from barhouse.plans import bronze, corrections, gold, loading, silver
 from barhouse.schemas import RELOAD_BAR, RESTATEMENT
-from barhouse.sources.warehouse import BRONZE, GOLD, SILVER
+from barhouse.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER
 from tests.building import at, bar, bars, day, days, frame, history, on, payload, payloads, quote_body, values
 from tests.comparing import assert_same_rows, data_files
 
@@ -119,6 +121,60 @@ def test_updating_gold_equals_rebuilding_it(spark, warehouse):
     assert values(warehouse.read(silver.UNDATED_RESTATEMENTS), "revision_id") == [3]
 
 
+def test_a_new_day_reads_neither_old_bronze_nor_distant_silver(warehouse, files_read):
+    warehouse.open(SILVER).append(days(*history("a", range(1, 457), date(2023, 1, 1))))
+    warehouse.open(BRONZE).append(bars(*(bar("a", f"03-{n}", 1) for n in range(28, 32))))
+    gold.refresh(warehouse)
+    bronze.run_gate(warehouse)
+    warehouse.open(BRONZE).append(bars(bar("a", "04-01", 457)))
+    files_read.clear()
+    added = silver.summarise_new_days(warehouse, bronze.run_gate(warehouse))
+    assert {file.split("/")[0] for file in files_read["bronze"]} == {"day=2024-04-01"}
+    files_read.clear()
+    assert values(gold.update(warehouse, added), "trade_date", "rolling_7d_avg") == [(on("04-01"), 454)]
+    assert {file.split("/")[0] for file in files_read["silver"]} == {"quarter=2024-01-01", "quarter=2024-04-01"}
+
+
+def test_updating_gold_reaches_far_for_sparse_series_and_follows_deletions(spark, warehouse):
+    stored = [day("sparse", date(2000 + n, 1, 1), n) for n in range(20)] + history("dense", range(20), date(2010, 1, 1))
+    table = warehouse.open(SILVER)
+    table.append(days(*stored))
+    gold.refresh(warehouse)
+    restated, deleted = days(day("sparse", date(2010, 1, 1), 99)), days(stored[9], stored[25])
+    table.upsert(restated, also_delete=deleted)
+    assert gold.update(warehouse, restated.union(deleted)).count() == 7 + 6
+    assert_same_rows(warehouse.read(GOLD).collect(), gold_metrics(table.read()).collect())
+
+
+def test_corrections_spare_purged_and_untouched_days_and_can_be_repeated(warehouse):
+    times = ["01-01 01:00", "01-01 23:00", "01-03"]
+    warehouse.open(BRONZE).append(bars(*(bar("a", ts, 20) for ts in times)))
+    warehouse.open(SILVER).append(days(*history("a", [20, 21, 22, 23])))
+    gold.refresh(warehouse)
+    bronze.purge(warehouse, at("01-31 12:00"))
+    sent = [bar("a", ts, 33, batch_id=1) for ts in ("01-01 02:00", "01-04", "01-05")] + [bar("b", "01-01", 7, batch_id=2)]
+    batches, restatements = frame(RELOAD_BAR, sent), frame(RESTATEMENT, [day("a", "01-05", 50, revision_id=1)])
+    corrections.apply_corrections(warehouse, batches, at("02-01"), restatements)
+    assert values(warehouse.read(SILVER), "series", "avg_price") == [("a", 20), ("a", 21), ("a", 33), ("a", 50), ("b", 7)]
+    assert_same_rows(warehouse.read(GOLD).collect(), gold_metrics(warehouse.read(SILVER)).collect())
+    assert values(warehouse.read(corrections.PROTECTED_DAYS), "series", "trade_date") == [("a", on("01-01"))]
+
+    before = [warehouse.read(layout).collect() for layout in LAYERS]
+    corrections.apply_corrections(warehouse, batches, at("02-01"), restatements)
+    for layout, rows in zip(LAYERS, before, strict=True):
+        assert_same_rows(warehouse.read(layout).collect(), rows)
+
+
+def test_a_refresh_replaces_only_the_partitions_that_differ(warehouse):
+    warehouse.open(SILVER).append(days(day("a", "01-01", 1), day("b", "07-01", 2)))
+    gold.refresh(warehouse)
+    before = data_files(warehouse, GOLD)
+    warehouse.open(SILVER).upsert(days(day("b", "07-01", None)))
+    gold.refresh(warehouse)
+    assert values(warehouse.read(GOLD), "avg_price") == [None, 1]
+    assert data_files(warehouse, GOLD)["quarter=2024-01-01"] == before["quarter=2024-01-01"]
+
+
 def test_a_refresh_leaves_nothing_of_the_earlier_gold(warehouse):
     warehouse.open(GOLD).append(gold_metrics(days(day("gone", "01-01", 1), day("gone", "07-01", 1))))
     warehouse.open(SILVER).append(days(day("coin", "07-01", 1)))

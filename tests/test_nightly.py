@@ -8,17 +8,25 @@ import pytest
 
 from barhouse.cli import main
 from barhouse.operators.quality import QualityError
+from barhouse.operators.sketches import active_minutes
 from barhouse.plans import bronze, gold, loading, nightly
 from barhouse.queries.catalog import QUERIES
+from barhouse.sources.folders import Folder
 from barhouse.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
-from tests.building import at, on, quote_body, values
-from tests.comparing import assert_same_rows
+from tests.building import at, bar, bars, on, quote_body, values
+from tests.comparing import assert_same_rows, data_files
 from tests.test_archives import GAPPED
 
 # Thirty days after 01-02 00:01, so the archive's last two rows are all that retention keeps of it.
 RUN_TIME = at("02-01 00:01")
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """One with the grain that a run gives to a new warehouse."""
+    return Warehouse(spark, str(tmp_path / "the team's warehouse"))
+
+
 @pytest.fixture
 def inputs(tmp_path) -> tuple[str, str]:
     """Made-up archives and replies: 'coin' is fine, 'shut' has no closes and 'drifted' a bad header."""
@@ -81,6 +89,52 @@ def test_a_failed_run_is_recorded_restarted_and_repeated(spark, warehouse, input
     assert values(warehouse.read(loading.REJECTED_PAYLOADS), "status") == [429]
 
 
+def land(folder: str, name: str, payload_id: int, received_at: str, **prices) -> None:
+    reply = {"payload_id": payload_id, "received_at": at(received_at).isoformat(), "status": 200}
+    Path(folder, name).write_text(json.dumps({**reply, "body": quote_body(**prices)}))
+
+
+def test_repeated_runs_change_no_file_though_a_skipped_null_quote_has_expired(spark, warehouse, inputs):
+    warehouse.open(BRONZE).append(bars(bar("old", "01-01", 5), bar("old", "01-20", 6)))
+    land(inputs[1], "expired.json", 7, "01-01", old=None)
+    states = []
+    for _ in range(3):
+        nightly.run_nightly(spark, *inputs, warehouse.root.path, RUN_TIME)
+        verdicts = values(warehouse.read(bronze.GATE_REPORT), "series", "null_closes", "passed")
+        states.append((verdicts, [data_files(warehouse, layout) for layout in LAYERS]))
+    assert states[0] == states[1] == states[2] and ("old", 0, True) in states[0][0]
+
+    land(inputs[1], "again.json", 7, "01-01", old=None)
+    nightly.run_nightly(spark, *inputs, warehouse.root.path, RUN_TIME)
+    assert values(warehouse.read(BRONZE).where("series = 'old'"), "close") == [6]
+
+
+def test_a_second_night_reads_only_new_files_and_restores_displaced_quotes(spark, warehouse, inputs, monkeypatch):
+    land(inputs[1], "within.json", 5, "01-02 00:01:30", coin=55)
+    nightly.run_nightly(spark, *inputs, warehouse.root.path, RUN_TIME)
+    # The last line is deliberately cut short.
+    Path(inputs[1], "cut.json").write_text('{"payload_id": 9, "rec')
+    land(inputs[1], "new [1].json", 6, "02-01", coin=66)
+    Path(inputs[0], "coin.csv").write_text("\n".join([*GAPPED, "1704153780,1,1,1,77,1,1"]))
+    Path(inputs[0], "_hid.csv").write_text("\n".join(GAPPED))
+    patterns, opened = Folder.patterns, []
+
+    def recording(folder, files):
+        opened.extend(files := list(files))
+        return patterns(folder, files)
+
+    monkeypatch.setattr(Folder, "patterns", recording)
+    warehouse = nightly.run_nightly(spark, *inputs, warehouse.root.path, RUN_TIME)
+    assert sorted(file.name for file in opened) == ["coin.csv", "cut.json", "new [1].json"]
+    assert values(warehouse.read(BRONZE).where("series = 'coin'"), "close") == [55, 66, 77, 100, 108, 111]
+    assert values(warehouse.read(loading.BROKEN_LINES), "broken_line") == ['{"payload_id": 9, "rec']
+    refused = values(warehouse.read(loading.REFUSED_ARCHIVES), "series", "verdict")
+    assert refused == [("_hid", "hidden_file"), ("drifted", "unknown_column")]
+    assert warehouse.read(loading.BAD_LINES).isEmpty() and warehouse.read(loading.LOAD_MANIFEST).count() == 3
+    minutes = active_minutes(warehouse.read(bronze.TRADED_MINUTES)).where("period = 'all'")
+    assert values(minutes, "series", "bars", "active_minutes") == [("coin", 5, 4)]
+
+
 def test_a_failed_strict_gate_leaves_silver_and_gold_untouched(spark, warehouse, inputs):
     with pytest.raises(QualityError) as failure:
         nightly.run_nightly(spark, *inputs, warehouse.root.path, RUN_TIME, nightly.RunOptions(strict_gate=True))

@@ -30,8 +30,8 @@ def test_no_window_orders_a_whole_series_of_bars_and_no_row_goes_through_python(
     settings({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(result(name))
     windows = [set(re.findall(r"(\w+)#", spec)) for spec in re.findall(r"windowspecdefinition\((.*?)specified", plan)]
-    over_rows = [columns for columns in windows if columns & {"ts", "time", "line_no", "received_at", "k"}]
-    assert windows and all(columns & {"_chunk", "hour", "block"} for columns in over_rows)
+    over_rows = [columns for columns in windows if columns & {"ts", "time", "clock", "line_no", "received_at", "k"}]
+    assert over_rows and all(columns & {"_chunk", "hour", "block"} for columns in over_rows)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 

@@ -1,11 +1,15 @@
 """What the streams do arrival by arrival, and when Spark replays one."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barhouse.operators.metrics import gold_metrics
+from barhouse.plans import gold
 from barhouse.plans.bronze import purge
+from barhouse.plans.loading import BROKEN_LINES
 from barhouse.schemas import ARCHIVE_LINE, RELOAD_BAR
 from barhouse.sources import landing
 from barhouse.sources.archives import stream_bundles, write_bundles
@@ -16,6 +20,7 @@ from barhouse.streaming import bars as bar_streams
 from barhouse.streaming import quotes as quote_streams
 from barhouse.streaming.arrivals import Progress
 from tests.building import archive, at, bar, bars, day, days, frame, on, payload, payloads, quote_body, values
+from tests.comparing import assert_same_rows
 
 REPLIES = landing.write_payloads, landing.stream_payloads
 BARS = landing.write_bars, landing.stream_bars
@@ -84,6 +89,29 @@ def test_sliding_windows_count_a_repeated_payload_once(feed, warehouse):
     assert values(warehouse.read(quote_streams.QUOTE_WINDOWS), "quotes", "avg_price") == [(2, 2)] * 24
 
 
+def test_a_quote_joins_its_sliding_windows_however_late_it_is(feed, warehouse):
+    arrive = feed(REPLIES, quote_streams.start_sliding_windows)
+    arrive(payloads(quote(1, "01-02 00:00", a=1), quote(2, "02-01", a=9)))
+    arrive(payloads(quote(3, "01-01 22:59:59.999999", a=3)))
+    windows = values(warehouse.read(quote_streams.QUOTE_WINDOWS), "window_start", "avg_price")
+    assert windows[0][0] == at("01-01") - timedelta(hours=1)
+    assert [mean for _, mean in windows] == [3] * 2 + [2] * 22 + [1] * 2 + [9] * 24
+
+
+@pytest.mark.parametrize(
+    ("start", "table"), [(quote_streams.start_ingest, BRONZE), (quote_streams.start_board, quote_streams.LATEST_QUOTES)]
+)
+def test_a_cut_line_is_set_aside_and_a_backlog_can_be_taken_in_parts(spark, warehouse, tmp_path, start, table):
+    # The second file is deliberately cut short.
+    landing.write_payloads(payloads(quote(1, "01-01", a=1)), str(tmp_path / "landing"))
+    (tmp_path / "landing" / "cut.json").write_text('{"payload_id": 2, "recei')
+    replies = landing.stream_payloads(spark, str(tmp_path / "landing"), arrival_bytes=1)
+    query = start(replies, warehouse, Progress(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2 and values(warehouse.read(table), "payload_id") == [1]
+    assert values(warehouse.read(BROKEN_LINES), "broken_line") == ['{"payload_id": 2, "recei']
+
+
 def test_a_silence_is_recorded_before_the_series_resumes(feed, warehouse):
     arrive = feed(REPLIES, quote_streams.start_silence_watch)
     arrive(
@@ -153,6 +181,18 @@ def test_a_day_that_a_reload_empties_leaves_silver_even_after_a_crash(feed, ware
     assert values(warehouse.read(SILVER), "series", "avg_price") == [("a", 10), ("a", 30), ("b", 9)]
 
 
+def test_a_reload_into_a_purged_day_keeps_its_summary_and_gold_follows_every_arrival(feed, warehouse):
+    warehouse.open(BRONZE).append(bars(bar("a", "01-01", 20), bar("a", "02-02", 5)))
+    warehouse.open(SILVER).append(days(day("a", "01-01", 20), day("a", "02-02", 5)))
+    gold.refresh(warehouse)
+    purge(warehouse, at("02-15"))
+    arrive = feed((landing.write_bars, landing.stream_reloads), bar_streams.start_reloads)
+    for batch_id, times, means in [(1, ["01-01", "02-01"], [5, 20, 33]), (2, ["02-01", "02-03"], [20, 33, 33])]:
+        arrive(frame(RELOAD_BAR, [bar("a", ts, 33, batch_id=batch_id) for ts in times]), crash_after=SILVER)
+        assert values(warehouse.read(SILVER), "avg_price") == means
+        assert_same_rows(warehouse.read(GOLD).collect(), gold_metrics(warehouse.read(SILVER)).collect())
+
+
 def test_the_fill_carries_values_over_arrivals_and_replays(feed, warehouse):
     arrive = feed((write_bundles, stream_bundles), archive_streams.start_fill)
     lines = archive("a", ["Timestamp,Close,Volume", "1,5,", "2,,7", "Timestamp,Close,Volume", "3,,"])

@@ -61,6 +61,58 @@ def test_compacting_rewrites_only_partitions_with_many_small_files(warehouse):
     assert values(bronze.read(), "close") == list(range(41))
 
 
+def test_compacting_splits_a_large_day_evenly_and_then_leaves_it_alone(spark, warehouse):
+    bronze = warehouse.open(BRONZE)
+    columns = "'coin' AS series", "timestamp_ntz '2024-01-01' AS ts", "hash(id) AS close"
+    bronze.append(spark.range(40_000, numPartitions=1).selectExpr(*columns))
+    target = warehouse.root.child("bronze").size() // 4 + 1
+    assert bronze.compact(target) == {"2024-01-01"} and not bronze.compact(target)
+    sizes = [file.size for file in warehouse.root.child("bronze").files()]
+    assert len(sizes) == 4 and max(sizes) < 2 * target and bronze.read().count() == 40_000
+
+
+def test_a_change_replaces_only_the_files_that_hold_its_keys(spark, warehouse):
+    silver = warehouse.open(SILVER)
+    silver.append(days(day("a", "01-01", 1)))
+    untouched = silver.files()
+    silver.append(days(day("a", "01-02", 2)))
+    silver.upsert(days(day("a", "01-02", 20)))
+    assert untouched < silver.files() and values(silver.read(), "avg_price") == [1, 20]
+    assert values(spark.read.parquet(f"{warehouse.root.path}/retired/silver/*"), "avg_price") == [2]
+    assert all(warehouse.storage()["silver"])
+
+
+@pytest.mark.parametrize("moves_done", [1, 2, 3])
+def test_an_interrupted_swap_of_single_files_is_finished_by_the_next_writer(warehouse, monkeypatch, moves_done):
+    silver = warehouse.open(SILVER)
+    silver.append(days(day("a", "01-01", 1)))
+    silver.append(days(day("a", "01-02", 2), day("a", "07-01", 3)))
+    move, moves = Folder._move, []
+
+    def stop_midway(folder, name, *arguments):
+        move(folder, name, *arguments)
+        moves.append(name)
+        if len(moves) == moves_done:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Folder, "_move", stop_midway)
+        silver.upsert(days(day("a", "01-02", 20), day("a", "07-01", 30)))
+    assert values(warehouse.open(SILVER).read(), "avg_price") == [1, 20, 30]
+
+
+def test_one_date_is_written_by_many_tasks_without_adaptive_execution(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    warehouse.open(BRONZE).append(spark.range(999).selectExpr("string(id) AS series", "timestamp_ntz '2024-01-01' AS ts"))
+    assert len(data_files(warehouse, BRONZE)["day=2024-01-01"]) == 8
+
+
+def test_a_column_added_to_a_layout_is_null_in_older_rows(spark, warehouse):
+    warehouse.open(Layout("notes", {"id": "bigint"})).append(spark.range(1))
+    wider = Warehouse(spark, warehouse.root.path).open(Layout("notes", {"id": "bigint", "text": "string"}))
+    assert values(wider.read(), "id", "text") == [(0, None)]
+
+
 def test_reading_some_partitions_prunes_the_others(warehouse):
     bronze = warehouse.open(BRONZE)
     bronze.append(bars(bar("coin", "01-01", 1), bar("coin", "01-02", 2), bar("coin", None, 3)))
