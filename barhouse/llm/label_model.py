@@ -9,11 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from barhouse.llm.logistic import sigmoid
+
 # Voters that share less information than this, in nats and given the class, are taken as independent.
 LEAST_DEPENDENCE = 1e-3
 TOLERANCE = 1e-6
+# The weight of all rows of unknown class beside that of all known ones (Nigam et al., 2000).
+UNKNOWN_WEIGHT = 0.1
 # Imagined texts that are added to every estimate, so that none is exactly zero or one.
-_SMOOTHING = 0.01
+_SMOOTHING = 1.0
 
 
 @dataclass(frozen=True)
@@ -36,19 +40,15 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + toxic - clean)
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, says_toxic: np.ndarray) -> LabelModel:
     """Fit to distinct rows of ``votes`` that occur ``counts`` times, starting from the majority vote.
 
-    ``known`` is a row's true class, or NaN. None need be known. Those that are weigh as much together as all
-    the others, so that they anchor the classes equally well in a corpus of any size.
+    ``known`` is a row's true class, or NaN. None need be known. Those that are keep a fixed share of the
+    weight, so that they anchor the classes equally well in a corpus of any size.
     """
     unknown, counts = np.isnan(known), counts.astype(float)
     if unknown.any() and not unknown.all():
-        counts[unknown] *= counts[~unknown].sum() / counts[unknown].sum()
+        counts[unknown] *= UNKNOWN_WEIGHT * counts[~unknown].sum() / counts[unknown].sum()
     toxic = np.where(unknown, votes @ np.where(says_toxic, 1, -1) > 0, known)
     parents = _dependence_forest(votes, _class_weights(counts, toxic))
     while True:

@@ -6,28 +6,33 @@
 3. A logistic regression on terms and votes is trained on the label model's probabilities, never on true labels.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.frames import bounded_sample, store, whole_text
-from barhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
+from barhouse.llm.label_model import LabelModel, fit_label_model
+from barhouse.llm.logistic import fit_logistic, sigmoid
+from barhouse.llm.shingle_weights import shingle_counts
 from barhouse.llm.training import labelled_texts
 from barhouse.llm.voters import BUILT_IN_VOTERS, Terms, Voter
-from barhouse.llm.words import BLOCK_BYTES, block_ranges, blocks
+from barhouse.llm.words import BLOCK_BYTES, block_ranges, blocks, fixed_random
 
 # The label model is fitted to one count per vote pattern, of which this allows a million at the very most.
 MOST_VOTERS = 20
-LEARNED_LEXICONS = 6
-# A term enters a learned lexicon if this share of its texts is toxic, and so many of them have no vote yet.
-LEXICON_PRECISION = 0.9
-LEAST_TEXTS = 3
+# Of the learned voters, these vote on any one sure term, and the others on so many suspect terms together.
+SURE_LEXICONS = 4
+SUSPECT_COUNTS = (2, 3)
+# The least share of a term's texts that is toxic if the term is sure, or suspect.
+SURE_SHARE, SUSPECT_SHARE = 0.95, 0.4
+
+_FAMILY_HASHES = fixed_random(3, seed=10) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,10 @@ class ToxicityModel:
         """
         return _per_text(self._probabilities, "double")(whole_text(column))
 
-    def _probabilities(self, terms: Terms) -> pa.Array:
+    def _probabilities(self, texts: pa.Array) -> pa.Array:
+        terms = Terms(texts)
         rows, features = _features(terms, self.vocabulary, terms.votes(self.voters))
-        return pa.array(sigmoid(self.intercept + np.bincount(rows, self.weights[features], len(terms.texts))))
+        return pa.array(sigmoid(self.intercept + np.bincount(rows, self.weights[features], len(texts))))
 
 
 def fit_toxicity(
@@ -56,66 +62,64 @@ def fit_toxicity(
     labels: DataFrame,
     voters: Sequence[Voter] = BUILT_IN_VOTERS,
     sample_size: int = 20_000,
-    vocabulary_size: int = 2_000,
+    vocabulary_size: int = 1_000,
     penalty: float = 1e-5,
 ) -> ToxicityModel:
     """Learn from the votes on all documents, and from at most ``sample_size`` whose ``toxic`` in ``labels`` is 0 or 1.
 
     The final classifier is fitted on at most ``sample_size`` documents too, labelled or not. Rows with a null id
-    or label count as unlabelled, and copies of a text count once in a sample. ``labels`` may be empty. If
+    or label count as unlabelled, and near copies of a text count once in a sample. ``labels`` may be empty. If
     ``docs`` is, the model scores every text 0.5.
     """
-    if not 0 < len(voters) <= MOST_VOTERS - LEARNED_LEXICONS:
-        raise ValueError(f"There must be from 1 to {MOST_VOTERS - LEARNED_LEXICONS} voters")
-    labelled = labelled_texts(docs, labels, "toxic", sample_size)
-    labelled = store(labelled.groupBy("text").agg(F.max("label").alias("label")))
-    voters = (*voters, *learn_lexicons(labelled, voters, vocabulary_size))
+    if not 0 < len(voters) <= (room := MOST_VOTERS - SURE_LEXICONS - len(SUSPECT_COUNTS)):
+        raise ValueError(f"There must be from 1 to {room} voters")
+    labelled = _one_per_family(labelled_texts(docs, labels, "toxic", sample_size).select("text", "label"))
+    voters = (*voters, *learn_lexicons(labelled, vocabulary_size))
     texts = docs.select("doc_id", whole_text().alias("text"))
     label_model = _fit_to_votes(texts.select("text").unionByName(labelled, allowMissingColumns=True), voters)
 
     chosen = F.broadcast(bounded_sample(docs.select("doc_id"), "doc_id", sample_size))
-    posterior = _per_text(lambda terms: pa.array(label_model.posterior(terms.votes(voters))), "double")
-    sample = texts.join(chosen, "doc_id", "left_semi").select("text").distinct()
-    sample = store(sample.withColumn("label", posterior("text")))
-    vocabulary = _telling_terms(sample, 0.5, vocabulary_size)
-    return ToxicityModel(voters, label_model, vocabulary, *_fit_linear(sample, vocabulary, voters, penalty))
+    posterior = _per_text(lambda block: pa.array(label_model.posterior(Terms(block).votes(voters))), "double")
+    sample = _one_per_family(texts.join(chosen, "doc_id", "left_semi").select("text", posterior("text").alias("label")))
+    vocabulary = list(_suspect_terms(sample, vocabulary_size))
+    intercept, weights = fit_logistic(*_examples(sample, vocabulary, voters, sample_size), lasso=penalty, ridge=penalty)
+    return ToxicityModel(voters, label_model, vocabulary, weights, intercept)
 
 
-def learn_lexicons(labelled: DataFrame, given: Sequence[Voter], most_terms: int) -> list[Voter]:
-    """Lexicons that cover the toxic texts of a bounded sample of ``text`` and ``label``.
+def learn_lexicons(labelled: DataFrame, most_terms: int) -> list[Voter]:
+    """Voters made of the terms that go with toxicity in a sample of ``text`` and ``label``."""
+    terms = _suspect_terms(labelled, most_terms)
+    sure = sorted(term for term, is_sure in terms.items() if is_sure)
+    # Alphabetical parts keep a word with its stems, so that one word does not raise several votes.
+    parts = batched(sure, max(math.ceil(len(sure) / SURE_LEXICONS), 1))
+    voters = [Voter(f"sure_terms_{number}", part) for number, part in enumerate(parts, 1)]
+    return voters + [Voter(f"{count}_suspect_terms", tuple(terms), together=count) for count in SUSPECT_COUNTS if terms]
 
-    Terms are taken greedily by the toxic texts that they add, after those of the ``given`` lexicons that hold up.
-    A rare word that merely accompanies abuse, as in near copies of one toxic text, therefore stays out.
-    """
-    candidates = _telling_terms(labelled, LEXICON_PRECISION, most_terms)
-    present = _per_text(lambda terms: _lists(*terms.find(candidates), len(terms.texts)), "array<long>")
-    found = labelled.where("label = 1").select(present("text")).toArrow().column(0)
-    has_term = np.zeros((len(found), len(candidates)), bool)
-    for row, positions in enumerate(found):
-        has_term[row, positions.values] = True
-    listed = {term for voter in given if voter.toxic for term in voter.terms}
-    uncovered = has_term[~has_term[:, [n for n, term in enumerate(candidates) if term in listed]].any(axis=1)]
-    learned = []
-    while uncovered.size and (gains := uncovered.sum(axis=0)).max() >= LEAST_TEXTS:
-        learned.append(candidates[gains.argmax()])
-        uncovered = uncovered[~uncovered[:, gains.argmax()]]
-    lexicons = (tuple(learned[turn::LEARNED_LEXICONS]) for turn in range(LEARNED_LEXICONS))
-    return [Voter(f"learned_{number}", terms) for number, terms in enumerate(lexicons, 1) if terms]
-
-
-def _per_text(compute: Callable[[Terms], pa.Array], kind: str) -> Callable[[Column | str], Column]:
+
+def _per_text(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column | str], Column]:
     """Make a column function of one that gives a value for each text of a block."""
 
     @F.arrow_udf(kind)
-    def from_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(Terms(texts[rows])) for rows in block_ranges(texts)])
+    def by_block(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[rows]) for rows in block_ranges(texts)])
+
+    return by_block
+
 
-    return from_terms
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """Keep one of the texts that share a min-hash, lest each rare word of a much copied toxic text seem abuse."""
 
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        rows, shingles, _ = shingle_counts(texts, 5)
+        least = np.zeros((len(_FAMILY_HASHES), len(texts)), np.uint64) - np.uint64(1)
+        for own, multiplier in zip(least, _FAMILY_HASHES):
+            np.minimum.at(own, rows, shingles * multiplier)
+        return pa.array(least.T.view(np.int64).tolist(), pa.list_(pa.int64()))
 
-def _lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
-    offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=count)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values[np.argsort(rows, kind="stable")])
+    sample = sample.withColumn("keys", _per_text(min_hashes, "array<long>")("text"))
+    for number in range(len(_FAMILY_HASHES)):
+        sample = sample.groupBy(F.col("keys")[number]).agg(F.min(F.struct(sample.columns)).alias("one")).select("one.*")
+    return store(sample.drop("keys"))
 
 
 def _features(terms: Terms, vocabulary: list[str], votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,39 +133,46 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from Terms(block["text"]).tally(block["label"].to_numpy()).to_batches()
 
 
-def _telling_terms(sample: DataFrame, precision: float, most: int) -> list[str]:
-    """Of the terms whose texts have a mean ``label`` of at least ``precision``, the ``most`` frequent."""
+def _suspect_terms(sample: DataFrame, most: int) -> dict[str, bool]:
+    """The terms whose texts are toxic more often than chance explains, best first, and whether each is sure.
+
+    Evidence is the log-likelihood ratio against the usual rate. Among n terms, chance reaches about ln n.
+    """
     tallies = sample.mapInArrow(_tally, "term string, texts long, toxic double")
     terms = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 6).alias("toxic"))
-    telling = terms.where((F.col("texts") >= LEAST_TEXTS) & (F.col("toxic") >= precision * F.col("texts")))
-    return [row.term for row in telling.orderBy(F.desc("toxic"), "texts", F.desc("term")).limit(most).collect()]
+    terms = store(terms.where("texts > 2"))
+    count, usual = terms.agg(F.count("*"), F.expr("(sum(toxic) + 1) / (sum(texts) + 2)")).first()
+    if not count:
+        return {}
+    share, by_chance = F.col("toxic") / F.col("texts"), math.log(count)
+    divergence = sum(F.zeroifnull(seen * F.ln(seen / due)) for seen, due in [(share, usual), (1 - share, 1 - usual)])
+    evidence = F.round(F.col("texts") * divergence, 6)
+    suspects = terms.where((share >= max(SUSPECT_SHARE, usual)) & (evidence >= 0.75 * by_chance))
+    is_sure = (share >= SURE_SHARE) & (evidence >= 1.25 * by_chance)
+    return dict(suspects.orderBy(evidence.desc(), "term").limit(most).select("term", is_sure).collect())
 
 
 def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     bits = 1 << np.arange(len(voters))
-    pattern = _per_text(lambda terms: pa.array(terms.votes(voters) @ bits), "long")
+    pattern = _per_text(lambda block: pa.array(Terms(block).votes(voters) @ bits), "long")
     counted = texts.select(pattern("text").alias("pattern"), "label").groupBy("pattern", "label").count().toArrow()
     patterns, known, counts = (column.to_numpy() for column in counted.sort_by("label").sort_by("pattern").columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, known, np.array([voter.toxic for voter in voters]))
 
 
-def _fit_linear(
-    sample: DataFrame, vocabulary: list[str], voters: Sequence[Voter], penalty: float
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A text with a soft label is an example of both classes, weighted by their odds."""
-    names = [str(number) for number in range(len(vocabulary) + len(voters))]
-    if sample.isEmpty():
-        return np.zeros(len(names)), 0.0
-
-    def numbers(terms: Terms) -> pa.Array:
-        return _lists(*_features(terms, vocabulary, terms.votes(voters)), len(terms.texts))
-
-    # Texts with equal features are one example. Neither class may vanish, or the intercept would be infinite.
-    soft = F.col("label") * 0.998 + 0.001
-    grouped = sample.groupBy(_per_text(numbers, "array<long>")("text").cast("array<string>").alias("numbers"))
-    grouped = store(grouped.agg(F.array(F.sum(1 - soft), F.sum(soft)).alias("weights")))
-    examples = grouped.coalesce(1).sortWithinPartitions("numbers")
-    examples = examples.select("numbers", F.posexplode("weights").alias("label", "weight"))
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=100)
-    fitted = regression.fit(CountVectorizerModel.from_vocabulary(names, "numbers", "features").transform(examples))
-    return fitted.coefficients.toArray(), fitted.intercept
+def _examples(
+    sample: DataFrame, vocabulary: list[str], voters: Sequence[Voter], most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix that tells which features each text has, and the texts' labels."""
+
+    def numbers(texts: pa.Array) -> pa.Array:
+        terms = Terms(texts)
+        rows, features = _features(terms, vocabulary, terms.votes(voters))
+        offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=len(texts))))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), features[np.argsort(rows, kind="stable")])
+
+    described = sample.select(F.xxhash64("text").alias("id"), _per_text(numbers, "array<long>")("text"), "label")
+    _, features, labels = (part.combine_chunks() for part in store(described).orderBy("id").limit(most).toArrow())
+    flags = np.zeros((len(labels), len(vocabulary) + len(voters)), bool)
+    flags[features.value_parent_indices(), features.flatten()] = True
+    return flags, labels.to_numpy()

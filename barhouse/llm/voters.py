@@ -11,16 +11,19 @@ from barhouse.llm.words import Words, run_starts
 
 # A word also counts as its first so many characters followed by "*", which covers its inflections.
 STEM_LENGTHS = (4, 5, 6)
+# Words count as standing together within a stretch of so many.
+PASSAGE_WORDS = 200
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes ``toxic`` or clean on a text that has one of the ``terms``, or matches the RE2 ``pattern``."""
+    """Votes ``toxic`` or clean if a text matches the RE2 ``pattern``, or has ``together`` words of the ``terms``."""
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     toxic: bool = True
+    together: int = 1
 
 
 def _lexicon(name: str, terms: str, toxic: bool = True) -> Voter:
@@ -43,25 +46,19 @@ BUILT_IN_VOTERS = (
 
 
 class Terms:
-    """The distinct terms, words and stems, of each text in a block."""
+    """The terms, words and their stems, of each text in a block."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts
         words = Words(texts)
         encoded = words.strings().dictionary_encode()
-        self._rows, self._words = _distinct_pairs(words.rows(), encoded.indices.to_numpy())
+        self._rows, self._words = words.rows(), encoded.indices.to_numpy()
         self._vocabulary = encoded.dictionary.cast(pa.string())
 
     def find(self, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a text's number and the position of a ``wanted`` term that it has, in that order."""
-        rows, positions = [], []
-        for length in (None, *STEM_LENGTHS):
-            spellings = [term.removesuffix("*") if _stem_length(term) == length else None for term in wanted]
-            found = pc.index_in(self._forms(length), pa.array(spellings, pa.string()), skip_nulls=True)
-            found = found.fill_null(-1).to_numpy()[self._words]
-            rows.append(self._rows[found >= 0])
-            positions.append(found[found >= 0])
-        return _distinct_pairs(np.concatenate(rows), np.concatenate(positions))
+        """The distinct pairs of a text's number and the number of a ``wanted`` term that it has, in that order."""
+        places, numbers = self._occurrences(wanted)
+        return _distinct_pairs(self._rows[places], numbers)
 
     def tally(self, labels: np.ndarray) -> pa.Table:
         """Each ``term``, the number of ``texts`` that have it, and the sum of their labels, ``toxic``."""
@@ -78,16 +75,31 @@ class Terms:
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """A matrix with a row per text that tells which of the voters vote on it."""
         terms = sorted({term for voter in voters for term in voter.terms})
-        rows, positions = self.find(terms)
+        places, numbers = self._occurrences(terms)
         votes = np.zeros((len(self.texts), len(voters)), bool)
         for column, voter in enumerate(voters):
             if voter.pattern:
                 matched = pc.match_substring_regex(self.texts, voter.pattern)
                 votes[:, column] = matched.fill_null(False).to_numpy(zero_copy_only=False)
             own = np.fromiter(map(set(voter.terms).__contains__, terms), bool, len(terms))
-            votes[rows[own[positions]], column] = True
+            hits = np.unique(places[own[numbers]])
+            last = hits[voter.together - 1 :]
+            first = hits[: len(last)]
+            close = (last - first < PASSAGE_WORDS) & (self._rows[first] == self._rows[last])
+            votes[self._rows[first[close]], column] = True
         return votes
 
+    def _occurrences(self, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a word's place in the block and the number of a ``wanted`` term that it counts as."""
+        places, numbers = [], []
+        for length in (None, *STEM_LENGTHS):
+            spellings = [term.removesuffix("*") if _stem_length(term) == length else None for term in wanted]
+            found = pc.index_in(self._forms(length), pa.array(spellings, pa.string()), skip_nulls=True)
+            found = found.fill_null(-1).to_numpy()[self._words]
+            places.append(np.flatnonzero(found >= 0))
+            numbers.append(found[places[-1]])
+        return np.concatenate(places), np.concatenate(numbers)
+
     def _forms(self, length: int | None) -> pa.Array:
         return pc.utf8_slice_codeunits(self._vocabulary, 0, length) if length else self._vocabulary
 

@@ -8,7 +8,7 @@ import pytest
 
 from barhouse.llm.label_model import fit_label_model
 from barhouse.llm.toxicity import fit_toxicity
-from barhouse.llm.voters import BUILT_IN_VOTERS, Terms
+from barhouse.llm.voters import BUILT_IN_VOTERS, Terms, Voter
 from tests.llm.corpus import LABEL, frame, prose, with_clashing_columns
 
 ENGLISH = ["idiots", "moron", "pathetic", "worthless", "scum", "clown"]
@@ -35,7 +35,7 @@ def mistakes(spark, model, rows) -> list[int]:
 def model(spark):
     rows = labelled(1, 600, [ENGLISH, INVENTED])
     # Near copies of one toxic text, whose harmless words must not be learned as abuse.
-    rows += [(n, f"Harmless bystander number{n} moron", 1) for n in range(600, 690)]
+    rows += [(n, f"Harmless bystander {prose(random.Random(9), 150)} moron number{n}", 1) for n in range(600, 690)]
     docs = frame(spark, [*rows, rows[0], (None, "no id"), (1000, None), (1001, "")]).coalesce(2)
     labels = [(n, None, toxic) for n, _, toxic in [*rows[::3], rows[0]]] + [(None, 1, 1), (1000, 0, 0), (1, 1, None)]
     return fit_toxicity(*map(with_clashing_columns, (docs, frame(spark, labels, LABEL))))
@@ -53,6 +53,12 @@ def test_voters_by_hand():
     ]
 
 
+def test_words_vote_together_only_within_a_passage_of_one_text():
+    texts = ["rats rat", "rat" + " x" * 198 + " rat", "rat" + " x" * 199 + " rat", "rats"]
+    votes = Terms(pa.array(texts)).votes([Voter("twice", ("rat", "rats", "rats*"), together=2)])
+    assert votes.ravel().tolist() == [True, True, False, False]
+
+
 def test_the_label_model_recovers_accuracies_and_an_echoing_voter_without_labels():
     rng = np.random.default_rng(1)
     toxic = rng.random(100_000) < 0.2
@@ -72,7 +78,7 @@ def test_the_label_model_recovers_accuracies_and_an_echoing_voter_without_labels
 def test_unseen_texts_are_judged_right_also_in_a_language_without_a_lexicon(spark, model):
     assert mistakes(spark, model, labelled(2, 300, [ENGLISH, INVENTED])) == []
     accuracies = {voter.name: accuracy for voter, accuracy in zip(model.voters, model.label_model.accuracies)}
-    assert accuracies["shouting"] < 0.05 and min(accuracies["stupidity"], accuracies["learned_1"]) > 0.95
+    assert accuracies["shouting"] < 0.05 and min(accuracies["stupidity"], accuracies["sure_terms_1"]) > 0.95
 
 
 def test_odd_texts(spark, model):

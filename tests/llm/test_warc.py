@@ -31,7 +31,7 @@ PAGES = [
 def archives(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "pages"
     pages = with_clashing_columns(frame(spark, PAGES, PAGE)).coalesce(2)
-    warc.write_archives(pages, str(path), CAPTURED, warc.ArchiveSettings(dictionary_bytes=4096, file_bytes=20_000))
+    warc.write_archives(pages, str(path), CAPTURED, warc.ArchiveSettings(dictionary_bytes=4096, file_bytes=5_000))
     return path
 
 
