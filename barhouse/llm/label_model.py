@@ -16,8 +16,9 @@ LEAST_DEPENDENCE = 1e-3
 TOLERANCE = 1e-6
 # The weight of all rows of unknown class beside that of all known ones (Nigam et al., 2000).
 UNKNOWN_WEIGHT = 0.1
-# Imagined texts that are added to every estimate, so that none is exactly zero or one.
-_SMOOTHING = 1.0
+# Every estimate takes in one imagined text, on which a voter is so many times likelier to vote if it is right.
+PRIOR_ODDS = 20
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -67,23 +68,20 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _estimate(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray, says_toxic: np.ndarray) -> LabelModel:
-    totals, voted = weights.sum(axis=1) + _SMOOTHING, weights @ votes
-    # Both classes are smoothed towards one rate, so a voter about which nothing is known carries no weight.
-    overall = (voted.sum(axis=0) + _SMOOTHING) / totals.sum()
+    totals, voted = weights.sum(axis=1) + 1, weights @ votes
+    overall = (voted.sum(axis=0) + 1) / totals.sum()
+    imagined = np.where([~says_toxic, says_toxic], overall, overall / PRIOR_ODDS)
     parent_votes = _parent_votes(votes, parents)
-    rates = [
-        (weights @ (votes & given) + _SMOOTHING * overall) / (weights @ given + _SMOOTHING)
-        for given in (~parent_votes, parent_votes)
-    ]
+    rates = [(weights @ (votes & given) + imagined) / (weights @ given + 1) for given in (~parent_votes, parent_votes)]
     right = np.where(says_toxic, voted[1], voted[0])
     residuals = [votes - mean for mean in voted / totals[:, None]]
     covariance = sum(residual.T * weight @ residual for residual, weight in zip(residuals, weights))
-    spread = np.sqrt(np.diag(covariance) + _SMOOTHING)
+    spread = np.sqrt(np.diag(covariance) + _TINY)
     return LabelModel(
         prior=float(totals[1] / totals.sum()),
         parents=parents,
-        rates=np.transpose(rates).clip(1e-12, 1 - 1e-12),
-        accuracies=(right + _SMOOTHING) / (voted.sum(axis=0) + 2 * _SMOOTHING),
+        rates=np.transpose(rates).clip(_TINY, 1 - _TINY),
+        accuracies=(right + _TINY) / (voted.sum(axis=0) + 2 * _TINY),
         correlations=covariance / np.outer(spread, spread),
     )
 
@@ -91,9 +89,11 @@ def _estimate(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray, says_
 def _dependence_forest(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     information = np.zeros((votes.shape[1],) * 2)
     for weight in weights:
-        joint = np.array([[a.T * weight @ b for b in (~votes, votes)] for a in (~votes, votes)]) + 1e-12
+        joint = np.array([[a.T * weight @ b for b in (~votes, votes)] for a in (~votes, votes)]) + _TINY
         apart = joint.sum(axis=0, keepdims=True) * joint.sum(axis=1, keepdims=True) / joint.sum(axis=(0, 1))
-        information += (joint * np.log(joint / apart)).sum(axis=(0, 1)) / max(weights.sum(), 1)
+        # Only agreement counts. Voters seem to exclude each other merely because classes were guessed from votes.
+        agree = joint[1, 1] > apart[1, 1]
+        information += agree * (joint * np.log(joint / apart)).sum(axis=(0, 1)) / max(weights.sum(), 1)
     parents, joined = np.full(len(information), -1), np.arange(len(information)) == 0
     while not joined.all():
         reachable = np.where(np.outer(joined, ~joined), information, -np.inf)

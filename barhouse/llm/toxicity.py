@@ -106,17 +106,18 @@ def _per_text(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[C
     return by_block
 
 
-def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Keep one of the texts that share a min-hash, lest each rare word of a much copied toxic text seem abuse."""
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """A few keys for each text, of which near copies share most."""
+    rows, shingles, _ = shingle_counts(texts, 5)
+    least = np.full((len(_FAMILY_HASHES), len(texts)), np.iinfo(np.uint64).max)
+    for own, multiplier in zip(least, _FAMILY_HASHES):
+        np.minimum.at(own, rows, shingles * multiplier)
+    return pa.array(least.T.view(np.int64).tolist(), pa.list_(pa.int64()))
 
-    def min_hashes(texts: pa.Array) -> pa.Array:
-        rows, shingles, _ = shingle_counts(texts, 5)
-        least = np.zeros((len(_FAMILY_HASHES), len(texts)), np.uint64) - np.uint64(1)
-        for own, multiplier in zip(least, _FAMILY_HASHES):
-            np.minimum.at(own, rows, shingles * multiplier)
-        return pa.array(least.T.view(np.int64).tolist(), pa.list_(pa.int64()))
 
-    sample = sample.withColumn("keys", _per_text(min_hashes, "array<long>")("text"))
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """Keep one of the texts that share a min-hash, lest each rare word of a much copied toxic text seem abuse."""
+    sample = sample.withColumn("keys", _per_text(_min_hashes, "array<long>")("text"))
     for number in range(len(_FAMILY_HASHES)):
         sample = sample.groupBy(F.col("keys")[number]).agg(F.min(F.struct(sample.columns)).alias("one")).select("one.*")
     return store(sample.drop("keys"))
@@ -153,9 +154,11 @@ def _suspect_terms(sample: DataFrame, most: int) -> dict[str, bool]:
 
 
 def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+    """Near copies count as one text, or a mass of them would bend the model to its own pattern of votes."""
     bits = 1 << np.arange(len(voters))
-    pattern = _per_text(lambda block: pa.array(Terms(block).votes(voters) @ bits), "long")
-    counted = texts.select(pattern("text").alias("pattern"), "label").groupBy("pattern", "label").count().toArrow()
+    pattern = _per_text(lambda block: pa.array(Terms(block).votes(voters) @ bits), "long")("text").alias("pattern")
+    voted = texts.select(pattern, "label", _per_text(_min_hashes, "array<long>")("text")[0].alias("family"))
+    counted = voted.distinct().groupBy("pattern", "label").count().toArrow()
     patterns, known, counts = (column.to_numpy() for column in counted.sort_by("label").sort_by("pattern").columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, known, np.array([voter.toxic for voter in voters]))
 

@@ -11,7 +11,7 @@ from tests.llm.corpus import ITEM, LABEL, SOURCED, frame, prose, some_words, tab
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
     item = prose(rng, 27)
-    clean = {n: prose(rng, rng.randint(100, 300)) for n in range(120)} | {120: prose(rng, 5_000)}
+    clean = {n: prose(rng, rng.randint(100, 300)) for n in range(120)} | {121: prose(rng, 5_000)}
     junk = {n: " $$$ ".join(some_words(rng, rng.randint(50, 150))) for n in range(200, 240)} | {240: None, 241: ""}
     copies = {300: clean[0], 301: clean[1] + " Indeed."}
     leaking = {400: f"{prose(rng, 99)} {item}"}
@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["quality"]) == {*clean, *copies, *leaking, None}
     assert set(ids["near_dedup"]) == {*clean, *leaking, None}
     assert set(ids["decontamination"]) == {*clean, None}
-    assert all(ids["mixing"][n] == 2 for n in clean if n % 3 == 0 and n != 120)
+    assert all(ids["mixing"][n] == 2 for n in clean if n % 3 == 0)
     assert any(ids["mixing"][n] == 0 for n in clean if n % 3 == 1)
     assert ids["sharding"] == ids["mixing"] and docs.columns == [*columns, "slot", "shard"]
 

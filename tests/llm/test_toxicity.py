@@ -21,7 +21,7 @@ def labelled(seed: int, count: int, languages: list[list[str]]) -> list[tuple[in
     for n in range(count):
         text = prose(rng, rng.randint(20, 80))
         if n % 5 == 0:
-            text += " " + " ".join(rng.sample(rng.choice(languages), 3))
+            text += " " + " ".join(rng.sample(rng.choice(languages), rng.randint(1, 3)))
         rows.append((n, text.upper().replace(" ", "!! ") if n % 5 == 1 else text, int(n % 5 == 0)))
     return rows
 
