@@ -51,7 +51,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings(
     ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    digests = texts.mapInArrow(partial(_digests, size=settings.shingle_words), "doc_id long, digest binary, length long")
+    digest = partial(_digests, size=settings.shingle_words)
+    digests = texts.mapInArrow(digest, "doc_id long, digest binary, length long")
     only_digest = F.when(F.min("digest") == F.max("digest"), F.min("digest"))
     digests = store(digests.groupBy("doc_id").agg(only_digest.alias("digest"), F.min("length").alias("length")))
     originals = digests.where("digest IS NOT NULL").groupBy("digest", "length")

@@ -38,7 +38,8 @@ def test_leaks_agree_with_brute_force(spark):
         edits = [0, len(item) // 5, len(item) // 5, len(item) // 5, len(item) // 3][n % 5]
         planted.append(some_words(rng, rng.choice([0, 20])) + edited(rng, item, edits) + some_words(rng, n % 3 * 9))
     docs = frame(spark, enumerate([*map(" ".join, planted), *(prose(rng, 200) for _ in range(50))]))
-    leaks = find_leaks(docs, frame(spark, enumerate(map(" ".join, items)), ITEM), LeakSettings(slice_bytes=6000)).collect()
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEM)
+    leaks = find_leaks(docs, benchmark, LeakSettings(slice_bytes=6000)).collect()
     for leak in leaks:
         assert edit_distance(items[leak.item_id], planted[leak.doc_id][leak.first_word : leak.end_word]) == leak.edits
     distances = [(n, n % len(items), edit_distance(items[n % len(items)], own, True)) for n, own in enumerate(planted)]

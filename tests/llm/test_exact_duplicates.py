@@ -22,7 +22,8 @@ def test_groups_equal_those_of_brute_force(spark, keep, pick, fan_in, lanes):
     for doc_id, text in rows:
         ids = [other_id for other_id, other in rows if (other or "") == (text or "")]
         keep_id = pick((n for n in ids if n is not None), default=None)
-        expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256((text or "").encode()).hexdigest()))
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, digest))
     found = find_copies(with_clashing_columns(frame(spark, rows)), keep, fan_in, lanes)
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 

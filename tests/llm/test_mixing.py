@@ -59,7 +59,8 @@ def test_odd_rows(spark):
 
 def test_tied_finish_times_go_by_source(spark):
     docs = frame(spark, [(1, "x y", "b"), (2, "x y", "a")], SOURCED)
-    assert dict(mix_sources(docs, named_weights({}, 1), 0.5).documents.select("doc_id", "taken").collect()) == {1: 0, 2: 2}
+    mix = mix_sources(docs, named_weights({}, 1), 0.5)
+    assert dict(mix.documents.select("doc_id", "taken").collect()) == {1: 0, 2: 2}
 
 
 def test_an_empty_table_gives_no_rows(spark):

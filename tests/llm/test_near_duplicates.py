@@ -21,7 +21,7 @@ def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
     weights = {n: {shingle: count * idf[shingle] for shingle, count in counts[own].items()} for n, own in words.items()}
     totals, classes = {n: sum(own.values()) for n, own in weights.items()}, {n: n for n in texts}
     for a, b in combinations(texts, 2):
-        overlap = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in weights[a].keys() & weights[b].keys())
+        overlap = sum(min(weights[a][key], weights[b][key]) for key in weights[a].keys() & weights[b].keys())
         if classes[a] != classes[b] and overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             low, high = sorted((classes[a], classes[b]))
             classes = {n: low if old == high else old for n, old in classes.items()}
@@ -52,7 +52,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
         assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.035)
 
 
-@pytest.mark.parametrize("cramped", [False, True], ids=["as configured", "with tiny buckets and tiles, and no broadcast"])
+@pytest.mark.parametrize("cramped", [False, True], ids=["as configured", "tiny buckets and tiles, no broadcast"])
 def test_classes_equal_those_of_brute_force(spark, monkeypatch, cramped):
     texts, settings = tangled_corpus(), NearSettings()
     if cramped:

@@ -13,7 +13,8 @@ from tests.llm.corpus import PAGE, SOURCED, table
 @pytest.fixture(scope="module")
 def folder(snapshots, tmp_path_factory):
     """The smallest sample, with nulls, copies and license phrases added."""
-    folder, phrases = tmp_path_factory.mktemp("corpus"), "CC BY-NC cc by nc; under the MIT license_apache license version 2"
+    folder = tmp_path_factory.mktemp("corpus")
+    phrases = "CC BY-NC cc by nc; under the MIT license_apache license version 2"
     added = {
         "documents": table([(-1, None, None), (-2, "", "É"), (-3, phrases, None), (10**12, phrases, "z")], SOURCED),
         "pages": table([(-1,), (-2, "", ""), *((n, "u", "é" * (n % 2 + 49)) for n in range(900, 906))], PAGE),

@@ -63,7 +63,8 @@ def test_every_payload_comes_back_whole(spark, archives):
     revisits = {page_id: record.refers_to for page_id, record in records.items() if record.record_type == "revisit"}
     assert revisits == {4: 3, **dict.fromkeys(range(12, 61), 11)}
     assert records[1].url == records[2].url == "about:blank"
-    assert (records[3].url, records[3].date) == ("https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9", "2024-03-31T12:00:00Z")
+    assert records[3].url == "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"
+    assert records[3].date == "2024-03-31T12:00:00Z"
 
 
 def test_files_open_with_a_dictionary_that_shrinks_their_separate_frames(archives):
