@@ -73,9 +73,8 @@ class ReturnVectors:
             return (span[1] <= late) & (span[2] <= last) & (span[3] >= first) & (span[4] >= ripe)
 
         partners = F.transform(F.filter(spans, may_overlap), lambda span: span[0])
-        return rows.withColumn("partner", F.explode(partners)).selectExpr(
-            *self.rows.columns, "block", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
-        )
+        tile = "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
+        return rows.withColumn("partner", F.explode(partners)).selectExpr(*self.rows.columns, "block", *tile)
 
     def compare_all(self, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``compare`` to the two blocks of every tile. Any two vectors with enough common days meet once."""

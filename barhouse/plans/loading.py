@@ -62,9 +62,10 @@ def quarantine_archives(
     """Record the archives with an unsound header, the files that were ``skipped``, and the bad lines of the rest."""
     refused = headers.where("verdict != 'sound'").select("series", "verdict", "header", "unknown_columns", "data_lines")
     refused = refused if skipped is None else union_all([refused, skipped])
+    examined = headers.select("series").union(refused.select("series"))
     concurrently(
         warehouse.spark,
-        partial(_report, warehouse.open(REFUSED_ARCHIVES), refused, headers.select("series").union(refused[["series"]])),
+        partial(_report, warehouse.open(REFUSED_ARCHIVES), refused, examined),
         partial(_report, warehouse.open(BAD_LINES), archives.bad_lines(parsed), headers),
     )
 

@@ -104,7 +104,8 @@ def write_archives(lines: DataFrame, path: str) -> None:
     is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
     line = F.concat(F.when(is_first & F.col("line").startswith("\ufeff"), "\ufeff").otherwise(""), "line")
     ordered = lines.withColumns(folders).withColumn("line", line).sortWithinPartitions(*folders, "line_no")
-    ordered.select(*folders, "line").write.mode("append").partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)
+    writer = ordered.select(*folders, "line").write.mode("append").partitionBy(*folders)
+    writer.option("maxRecordsPerFile", 0).text(path)
 
 
 def exported_series() -> Column:

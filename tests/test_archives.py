@@ -155,7 +155,8 @@ def test_a_long_file_gives_only_its_last_rows_by_position(spark, warehouse, sett
     lines = ["Timestamp,Close", *(f"{-n % 80_000},{'' if n == 50 else n}" for n in range(100_050))]
     (tmp_path / "archives" / "coin.csv").write_text("\n".join(lines))
     loading.load_archives(warehouse, read_archives(spark, str(tmp_path / "archives")), at("01-01"))
-    assert tuple(warehouse.read(BRONZE).selectExpr("count(*)", "min(close)", "max(close)").first()) == (10**5, 49, 100_049)
+    loaded = warehouse.read(BRONZE).selectExpr("count(*)", "min(close)", "max(close)").first()
+    assert tuple(loaded) == (100_000, 49, 100_049)
     assert values(warehouse.read(loading.LOAD_MANIFEST), "cleaned_rows", "batch_rows") == [(100_050, 100_000)]
 
 

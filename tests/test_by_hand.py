@@ -52,7 +52,8 @@ def test_weighted_prices(check):
 
 def test_trailing_day(check):
     inside = f"01-02 11:59{LAST_MICROSECOND}"
-    rows = [*[bar("a", "01-01 12:00", 9)] * 2, bar("a", inside, 3), bar("a", "01-02 12:00", None), bar("a", "01-04", None)]
+    rows = [*[bar("a", "01-01 12:00", 9)] * 2, bar("a", inside, 3)]
+    rows += [bar("a", "01-02 12:00", None), bar("a", "01-04", None)]
     expected = [
         (at("01-01 12:00"), 9, 9, 2, 2),
         (at(inside), 9, 3, 3, 3),
@@ -262,7 +263,7 @@ def test_nightly_replay(check):
 
 def test_reload_preview(check):
     stored = [bar("a", f"01-0{n}", close) for n, close in [(1, 1), (2, None), (2, None), (3, 3), (5, 5), (6, 6)]]
-    sent = [bar("a", ts, close, batch_id=1) for ts, close in [("01-02", None), ("01-04", 4), ("01-05", 5), ("01-05", 6)]]
+    sent = [bar("a", f"01-0{n}", close, batch_id=1) for n, close in [(2, None), (4, 4), (5, 5), (5, 6)]]
     sent += [bar("a", None, 1, batch_id=1), bar("new", "01-01", 1, batch_id=2)]
     expected = [(1, "a", at("01-02"), at("01-05"), 4, 4, 1, 1, 1), (2, "new", at("01-01"), at("01-01"), 1, 0, 1, 0, 0)]
     check("reload_preview", "*", expected, bronze_bars=stored, reload_bars=sent)
@@ -321,12 +322,13 @@ def test_chart_series(check):
 
 def test_snapshot_labels(check):
     rows = history("a", [None, 2000, -0.996, *[None] * 8])
-    expected = [(10, None, None), (9, "2000.00", "2000.00"), (8, "-1.00", "999.50"), (2, None, "-1.00"), (1, None, None)]
-    expected += [(position, None, "999.50") for position in range(3, 8)]
+    expected = [(10, None, None), (9, "2000.00", "2000.00"), (8, "-1.00", "999.50")]
+    expected += [*((position, None, "999.50") for position in range(3, 8)), (2, None, "-1.00"), (1, None, None)]
     check("dashboard_snapshot_labels", "position price_label trend_label", expected, silver_days=rows)
 
 
 def test_compaction(check):
     rows = [*DELIVERED_LATE, bar("b", None, 1, volume=None, loaded_at=at("01-09")), bar("b", "01-04", 1, volume=None)]
     expected = [(on("01-01"), 1, 1, 1, 1, 1), (on("01-02"), 4, 1, 4, 3, 1), (on("01-03"), 1, 1, 1, 1, 1)]
-    check("bronze_compaction", "*", [*expected, (on("01-04"), 1, 1, None, 1, 1), (None, 2, 2, 1, 2, 1)], bronze_bars=rows)
+    expected += [(on("01-04"), 1, 1, None, 1, 1), (None, 2, 2, 1, 2, 1)]
+    check("bronze_compaction", "*", expected, bronze_bars=rows)

@@ -152,10 +152,12 @@ def test_corrections_spare_purged_and_untouched_days_and_can_be_repeated(warehou
     warehouse.open(SILVER).append(days(*history("a", [20, 21, 22, 23])))
     gold.refresh(warehouse)
     bronze.purge(warehouse, at("01-31 12:00"))
-    sent = [bar("a", ts, 33, batch_id=1) for ts in ("01-01 02:00", "01-04", "01-05")] + [bar("b", "01-01", 7, batch_id=2)]
+    sent = [bar("a", ts, 33, batch_id=1) for ts in ("01-01 02:00", "01-04", "01-05")]
+    sent.append(bar("b", "01-01", 7, batch_id=2))
     batches, restatements = frame(RELOAD_BAR, sent), frame(RESTATEMENT, [day("a", "01-05", 50, revision_id=1)])
     corrections.apply_corrections(warehouse, batches, at("02-01"), restatements)
-    assert values(warehouse.read(SILVER), "series", "avg_price") == [("a", 20), ("a", 21), ("a", 33), ("a", 50), ("b", 7)]
+    means = values(warehouse.read(SILVER), "series", "avg_price")
+    assert means == [("a", 20), ("a", 21), ("a", 33), ("a", 50), ("b", 7)]
     assert_same_rows(warehouse.read(GOLD).collect(), gold_metrics(warehouse.read(SILVER)).collect())
     assert values(warehouse.read(corrections.PROTECTED_DAYS), "series", "trade_date") == [("a", on("01-01"))]
 
