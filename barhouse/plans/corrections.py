@@ -62,6 +62,6 @@ def _without_protected(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     if purged_through is None:
         return days
     old, partitions = silver.locate(days.where(F.col("trade_date") <= F.lit(purged_through)), DAY_KEY, unique=True)
-    protected = materialize(old.join(silver.read(partitions).select(*DAY_KEY), "left_semi"))
+    protected = materialize(old.join(silver.read(partitions).where(silver.span(old)).select(*DAY_KEY), "left_semi"))
     warehouse.open(PROTECTED_DAYS).set_aside(protected)
     return days.join(protected, DAY_KEY, "left_anti")

@@ -1,12 +1,12 @@
 """Jobs that derive the stored gold table from silver, and hand it on."""
 
 from bisect import bisect_right
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import dashboard, metrics
-from barhouse.operators.frames import union_all
 from barhouse.operators.lookup import Lookup
 from barhouse.schemas import DAY_KEY
 from barhouse.scratch import materialize
@@ -14,6 +14,9 @@ from barhouse.sources.layout import Layout
 from barhouse.sources.tables import Table
 from barhouse.sources.warehouse import GOLD, SILVER, Warehouse
 
+# A series that trades on most days has a trend's length of rows within so many days.
+NEARBY_DAYS = 21
+
 AUDIT = Layout("gold_audit", {"series": "string", "trade_date": "date", "position": "int", "avg_price": "double"})
 
 
@@ -24,34 +27,40 @@ def refresh(warehouse: Warehouse) -> None:
 
 def update(warehouse: Warehouse, changed_days: DataFrame) -> DataFrame:
     """Rewrite only the gold rows that inserted, restated or deleted silver days can affect, and return them."""
-    span = {"first": F.min("first_change").cast("string"), "last": F.max("last_change").cast("string")}
-    changes = Lookup(metrics.changes_by_series(changed_days), unique=True, **span)
-    affected = materialize(metrics.affected_metrics(surrounding_days(warehouse.open(SILVER), changes), changes))
+    silver = warehouse.open(SILVER)
+    changes = Lookup(
+        metrics.changes_by_series(changed_days),
+        unique=True,
+        first_day=F.unix_date(F.min("first_change")) - NEARBY_DAYS,
+        last_day=F.unix_date(F.max("last_change")) + NEARBY_DAYS,
+    )
+    affected = materialize(metrics.affected_metrics(_surrounding_days(silver, changes), changes))
     gone = changes.facts.select("series", F.explode("changed").alias("trade_date"))
     warehouse.open(GOLD).upsert(affected.drop("restated"), also_delete=gone)
     return affected
 
 
-def surrounding_days(silver: Table, changes: Lookup) -> DataFrame:
+def _surrounding_days(silver: Table, changes: Lookup) -> DataFrame:
     """Silver rows that include, for each changed series, a trend's length of rows on both sides of its changes.
 
-    The partitions of the changes and one on each side are read. The others are searched only for the
-    series that have too few rows there, such as new ones.
+    The days near the changes are read. The others are searched only for the series that have too few rows there.
     """
-    if not changes.count:
-        return silver.read([])
     partitions = sorted(silver.partitions())
-    first = max(bisect_right(partitions, changes.figures["first"]) - 2, 0)
-    end = bisect_right(partitions, changes.figures["last"]) + 1
-    parts = [near := silver.read(partitions[first:end])]
-    for side, further in {"< first_change": partitions[:first], "> last_change": partitions[end:]}.items():
-        if further:
-            counts = changes.join(near.select(*DAY_KEY)).where(f"trade_date {side}").groupBy("series").count()
-            served = counts.where(F.col("count") >= metrics.TREND_ROWS - 1)
-            wanting = Lookup(changes.facts.select("series").join(served, "series", "left_anti"), unique=True)
-            if wanting.count:
-                parts.append(wanting.join(silver.read(further), "left_semi"))
-    return union_all(parts)
+    if not changes.count or not partitions:
+        return silver.read([])
+    starts = [(date.fromisoformat(name) - date(1970, 1, 1)).days for name in partitions]
+    first, last = (bisect_right(starts, changes.figures[end]) for end in ("first_day", "last_day"))
+    near = silver.read(partitions[max(first - 1, 0) : last]).where(silver.span(changes))
+    context = changes.facts.join(near, "series", "left").groupBy("series")
+    context = context.agg(
+        F.expr(f"count_if(trade_date < first_change) < {metrics.TREND_ROWS - 1} AS lacks_earlier"),
+        F.expr(f"count_if(trade_date > last_change) < {metrics.TREND_ROWS - 1} AS lacks_later"),
+    )
+    sides = {side: F.bool_or(f"lacks_{side}") for side in ("earlier", "later")}
+    lacking = Lookup(context.where("lacks_earlier OR lacks_later"), unique=True, **sides)
+    beyond = {"earlier": partitions[:first], "later": partitions[max(last - 1, 0) :]}
+    far = silver.read({name for side in sides if lacking.figures[side] for name in beyond[side]})
+    return near.union(lacking.join(far.where(~silver.span(changes)), "left_semi"))
 
 
 def create_view(warehouse: Warehouse, name: str = "gold") -> None:

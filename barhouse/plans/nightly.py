@@ -137,9 +137,10 @@ def _read_archives(folder: Folder, files: Sequence[FileInfo], new: Sequence[File
 def _refine(warehouse: Warehouse, task: Callable[[str], AbstractContextManager], options: RunOptions) -> DataFrame:
     """Gate bronze, extend silver and rebuild gold. Returns the blocked series."""
     with task("gate"):
-        blocked = bronze.run_gate(warehouse, options.strict_gate)
+        index = bronze.day_index(warehouse)
+        blocked = bronze.run_gate(warehouse, options.strict_gate, index)
     with task("silver"):
-        silver.summarise_new_days(warehouse, blocked)
+        silver.summarise_new_days(warehouse, blocked, index)
     with task("gold"):
         gold.refresh(warehouse)
     return blocked

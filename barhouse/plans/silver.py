@@ -33,18 +33,19 @@ def totals_of(bars: DataFrame, days: Lookup) -> DataFrame:
 
 def summarise_days(bronze: Table, days: DataFrame) -> tuple[DataFrame, Lookup]:
     """The totals of some (series, day) pairs, and the pairs. Only the bars within their span of dates are read."""
-    wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date", first=F.min("trade_date"), last=F.max("trade_date"))
-    span = F.to_date("ts").between(*(F.lit(wanted.figures[end]).cast("date") for end in ("first", "last")))
-    return totals_of(bronze.read(partitions).where(span), wanted), wanted
+    wanted, partitions = bronze.locate(days, DAY_KEY, "trade_date")
+    return totals_of(bronze.read(partitions).where(bronze.span(wanted)), wanted), wanted
 
 
-def summarise_new_days(warehouse: Warehouse, blocked: DataFrame | None = None) -> DataFrame:
+def summarise_new_days(
+    warehouse: Warehouse, blocked: DataFrame | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """Summarise the days after each series' high-water mark, except for ``blocked`` series; return them.
 
     A day is thus summarised once, from the bars present at the time. See ``summarise_touched_days``.
-    The days, and the only files that are read for them, are found in the index of bronze.
+    The days, and the only files that are read for them, are found in the ``day_index`` of bronze.
     """
-    days = day_index(warehouse).select(*DAY_KEY, "file")
+    days = (day_index(warehouse) if index is None else index).select(*DAY_KEY, "file")
     if blocked is not None:
         days = days.join(blocked, "series", "left_anti")
     new = Lookup(summaries.after_high_water(days, warehouse.open(SILVER).read()), DAY_KEY, files=F.collect_set("file"))
@@ -88,7 +89,7 @@ def restate_days(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
     """Merge in each day's latest revision. Return those days, with the ``action`` taken for each."""
     silver = warehouse.open(SILVER)
     winners, partitions = silver.locate(screen_restatements(warehouse, restatements), DAY_KEY)
-    stored = silver.read(partitions).select(*DAY_KEY, F.lit("updated").alias("action"))
+    stored = silver.read(partitions).where(silver.span(winners)).select(*DAY_KEY, F.lit("updated").alias("action"))
     changes = materialize(winners.facts.join(stored, DAY_KEY, "left").fillna("inserted", "action"))
     silver.upsert(changes.drop("action"))
     return changes.select(*DAY_KEY, "action")

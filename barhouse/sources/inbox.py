@@ -11,7 +11,7 @@ class Inbox:
     """A landing folder as a warehouse sees it at this moment.
 
     ``files`` are all that it holds. ``new`` are those that were added or written again since they were last
-    absorbed for the same ``purpose``. Lists of files are kept on the driver, as Spark's own readers keep theirs.
+    absorbed for the same ``purpose``. Their names are held in memory, as Spark's own readers hold them.
     """
 
     def __init__(self, warehouse: Warehouse, path: str, purpose: str):

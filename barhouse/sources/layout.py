@@ -61,16 +61,19 @@ class Layout:
     def arrange(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Rows in the form in which they are written.
 
-        Regrouping gathers each date into few files, yet splits a large one between tasks. Rows
-        that come from the table's own files without a shuffle do not need it.
+        Regrouping gathers each date into few files, yet splits a large one between tasks, and keeps
+        dates apart within a file, so that readers can skip them by its statistics. Rows that come
+        from the table's own files without a shuffle do not need it.
         """
         rows, partitioning = conform(rows, self.columns), self.partitioning
         if partitioning is None or partitioning.grain is None:
             return rows
-        if regroup:
-            rows = rows.withColumns({"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES})
-            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-                rows = rows.hint("rebalance", "_date", "_lane")
-            else:
-                rows = rows.repartitionByRange("_date", F.xxhash64(*self.columns), "_lane")
-        return rows.selectExpr(*self.columns, f"{partitioning.value_of()} AS {partitioning.name}")
+        rows = rows.withColumn(partitioning.name, F.expr(partitioning.value_of()))
+        if not regroup:
+            return rows
+        rows = rows.withColumns({"_date": F.to_date(partitioning.source), "_lane": lane() % _LANES})
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", "_date", "_lane")
+        else:
+            rows = rows.repartitionByRange("_date", F.xxhash64(*self.columns), "_lane")
+        return rows.sortWithinPartitions(partitioning.name, "_date").drop("_date", "_lane")

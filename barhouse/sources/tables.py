@@ -131,11 +131,18 @@ class Table:
     def locate(
         self, rows: DataFrame, keys: Sequence[str], time: str | None = None, unique: bool = False, **figures: Column
     ) -> tuple[Lookup, Partitions]:
-        """Rows as a lookup, together with ``partitions_of`` them, from a single pass."""
+        """Rows as a lookup that knows its ``span``, together with ``partitions_of`` them, from a single pass."""
+        day = F.unix_date(F.to_date(time or self.layout.partitioning.source))
+        figures |= {"first_day": F.min(day), "last_day": F.max(day)}
         partitions = F.collect_set(F.expr(self._partition_name(time)))
         lookup = Lookup(rows, keys, unique=unique, partitions=partitions, **figures)
         return lookup, _partition_values(lookup.figures["partitions"])
 
+    def span(self, located: Lookup) -> Column:
+        """Whether a stored row lies within the dates of some located ones, in a form that is pushed down to files."""
+        ends = (F.date_from_unix_date(F.lit(located.figures[end]).cast("int")) for end in ("first_day", "last_day"))
+        return F.to_date(self.layout.partitioning.source).between(*ends)
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect additions and removals, and apply them together. If the block fails, nothing changes."""
@@ -210,7 +217,7 @@ class Table:
             keys, partitions = self.locate(counted, key, unique=True, violation=F.max(violation))
             if keys.figures["violation"]:
                 raise SchemaError(f"The updates to {self.layout.name} break its key: {keys.figures['violation']}")
-            change.delete(partitions, keys)
+            change.delete(partitions, keys, self.span(keys))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Partitions:
         """Rewrite the partitions whose files are far from the target size, and return them.

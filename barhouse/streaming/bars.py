@@ -67,7 +67,7 @@ def update_layers(warehouse: Warehouse, bars: DataFrame, arrival_id: int) -> Non
 def _merge_once(silver: Table, bars: DataFrame, arrival_id: int) -> DataFrame:
     """Merge bars into the totals of their days, unless a day has this arrival already, and return those days."""
     arrived, partitions = silver.locate(day_totals(bars), DAY_KEY)
-    parts = union_all([arrived.facts, arrived.join(silver.read(partitions), "left_semi")])
+    parts = union_all([arrived.facts, arrived.join(silver.read(partitions).where(silver.span(arrived)), "left_semi")])
     settled = F.bool_or(F.isnull("bars") | F.col("arrival_id").eqNullSafe(arrival_id)).alias("settled")
     merged = merge_totals(parts, settled).where("NOT settled").drop("settled")
     silver.upsert(merged.withColumn("arrival_id", F.lit(arrival_id)))

@@ -103,7 +103,8 @@ def test_an_interrupted_swap_of_single_files_is_finished_by_the_next_writer(ware
 
 def test_one_date_is_written_by_many_tasks_without_adaptive_execution(spark, warehouse, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    warehouse.open(BRONZE).append(spark.range(999).selectExpr("string(id) AS series", "timestamp_ntz '2024-01-01' AS ts"))
+    rows = spark.range(999).selectExpr("string(id) AS series", "timestamp_ntz '2024-01-01' AS ts")
+    warehouse.open(BRONZE).append(rows)
     assert len(data_files(warehouse, BRONZE)["day=2024-01-01"]) == 8
 
 
@@ -113,6 +114,16 @@ def test_a_column_added_to_a_layout_is_null_in_older_rows(spark, warehouse):
     assert values(wider.read(), "id", "text") == [(0, None)]
 
 
+def test_the_dates_of_located_rows_are_pushed_down_to_files_in_date_order(warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    silver = warehouse.open(SILVER)
+    silver.append(days(*(day("a", f"01-{n:02}", n) for n in range(20, 0, -1))))
+    assert [row.avg_price for row in silver.read().collect()] == list(range(1, 21))
+    keys, partitions = silver.locate(days(day("a", "01-05", 1)).select(SILVER.key), SILVER.key)
+    matching = keys.join(silver.read(partitions), "left_semi", silver.span(keys))
+    assert "GreaterThanOrEqual(trade_date,2024-01-05)" in plan_of(matching) and values(matching, "avg_price") == [5]
+
+
 def test_reading_some_partitions_prunes_the_others(warehouse):
     bronze = warehouse.open(BRONZE)
     bronze.append(bars(bar("coin", "01-01", 1), bar("coin", "01-02", 2), bar("coin", None, 3)))
