@@ -82,7 +82,8 @@ def fit_toxicity(
     posterior = _per_text(lambda block: pa.array(label_model.posterior(Terms(block).votes(voters))), "double")
     sample = _one_per_family(texts.join(chosen, "doc_id", "left_semi").select("text", posterior("text").alias("label")))
     vocabulary = list(_suspect_terms(sample, vocabulary_size))
-    intercept, weights = fit_logistic(*_examples(sample, vocabulary, voters, sample_size), lasso=penalty, ridge=penalty)
+    examples = _examples(sample, vocabulary, voters, sample_size), _lone_terms(vocabulary, voters, label_model)
+    intercept, weights = fit_logistic(*map(np.concatenate, zip(*examples)), lasso=penalty, ridge=penalty)
     return ToxicityModel(voters, label_model, vocabulary, weights, intercept)
 
 
@@ -179,3 +180,11 @@ def _examples(
     flags = np.zeros((len(labels), len(vocabulary) + len(voters)), bool)
     flags[features.value_parent_indices(), features.flatten()] = True
     return flags, labels.to_numpy()
+
+
+def _lone_terms(vocabulary: list[str], voters: Sequence[Voter], model: LabelModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each term as a text of its own. Where abuse always comes in bunches, nothing else shows what one word means."""
+    terms = Terms(pa.array([term.removesuffix("*") for term in vocabulary], pa.string()))
+    votes, flags = terms.votes(voters), np.zeros((len(vocabulary), len(vocabulary) + len(voters)), bool)
+    flags[_features(terms, vocabulary, votes)] = True
+    return flags, model.posterior(votes)
