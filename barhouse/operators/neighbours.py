@@ -24,6 +24,7 @@ from barhouse.scratch import materialize
 # The share of the trial series' true neighbours that the searched cells must hold.
 RECALL = 0.97
 TRIAL_SERIES = 400
+FEWEST_BUNDLES = 64
 
 _CANDIDATE = "series string, neighbour string, similarity double"
 _RESULT = ["series", "position", "neighbour", "similarity"]
@@ -71,10 +72,16 @@ class CellSearch:
         return _best(candidates, count).select(*_RESULT)
 
     def _visits(self) -> DataFrame:
-        """Each vector once as a member of its own cell, and as an asker in every cell that it searches."""
+        """Each vector once as a member of its own cell, and as an asker in every cell that it searches.
+
+        Small cells are bundled into one, so that even a vector which searches most of them is shuffled
+        no more often than there are blocks.
+        """
         rows = self._vectors.rows
         choose_cells = partial(matrices.with_cells, self.depth, self._pivots)
         placed = materialize(rows.mapInArrow(choose_cells, f"{rows.schema.toDDL()}, cells array<bigint>"))
+        bundles = max(self._vectors.blocks, FEWEST_BUNDLES)
+        placed = placed.withColumn("cells", F.array_distinct(F.transform("cells", lambda cell: cell % bundles)))
         askers = placed.selectExpr(*rows.columns, f"{_ASKERS} AS block", "explode(cells) AS cell")
         return askers.unionByName(placed.selectExpr(*rows.columns, f"{_MEMBERS} AS block", "cells[0] AS cell"))
 
