@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barhouse.llm.frames import broadcast_if_small, join_facts, store, whole_text
+from barhouse.llm.frames import join_facts, store, whole_text
 from barhouse.llm.words import blocks, fixed_random, joined_bytes, run_starts
 
 GEAR = fixed_random(256, seed=2).astype(np.uint32)
@@ -91,7 +91,8 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 128, chunker: Chunker = C
     """
     chunks = chunk_documents(docs, chunker)
     owners = chunks.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-    owners = broadcast_if_small(store(owners.where("copies > 1").drop("copies")))
+    # The owners grow with the corpus, so they are shuffled. Stored, they let adaptive execution split a hot chunk.
+    owners = store(owners.where("copies > 1").drop("copies"))
     repeats = chunks.join(owners, ["high", "low"]).where("echo OR NOT doc_id <=> owner")
     in_text = Window.partitionBy(_TEXT_KEY).orderBy("start")
     breaks = repeats.withColumn("breaks", F.col("start") > F.lag("end").over(in_text))
