@@ -113,7 +113,7 @@ def update_windows(warehouse: Warehouse, payloads: DataFrame) -> None:
     The hours that it touches are totalled anew from their stored quotes, and the windows around those from
     their stored hours. So only hourly totals are multiplied by 24, and a replay changes nothing.
     """
-    quotes, hours = warehouse.open(WINDOWED_QUOTES), warehouse.open(QUOTE_HOURS)
+    quotes, hours, stored_windows = map(warehouse.open, (WINDOWED_QUOTES, QUOTE_HOURS, QUOTE_WINDOWS))
     arrived = materialize(priced(parse_quotes(payloads)))
     quotes.append_missing(arrived, ["payload_id", "series"])
 
@@ -146,7 +146,7 @@ def update_windows(warehouse: Warehouse, payloads: DataFrame) -> None:
         )
     )
     changed = windows.where("touched").drop("touched")
-    warehouse.open(QUOTE_WINDOWS).upsert(changed.withColumn("volatility_pct", volatility_pct("high", "low")))
+    stored_windows.upsert(changed.withColumn("volatility_pct", volatility_pct("high", "low")))
 
 
 def start_silence_watch(
