@@ -5,22 +5,25 @@ lasso picks and weighs a few of the rules, and those are compiled into one colum
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, gt, le
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.frames import store, whole_text
+from barhouse.llm.logistic import fit_logistic
 from barhouse.llm.text_statistics import STATISTICS, text_statistics
-from barhouse.llm.training import labelled_texts, smoothed_log_odds
+from barhouse.llm.training import labelled_texts
 
 # A branch in the description that Spark gives of a tree. Its indentation is its depth.
 _BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+_COMPARISONS = {"<=": le, ">": gt}
 
 
 @dataclass(frozen=True, order=True)
@@ -29,12 +32,11 @@ class Rule:
 
     bounds: tuple[tuple[str, str, float], ...]
 
-    def holds(self, statistics: Column) -> Column:
-        tests = (statistics[name] > limit if how == ">" else statistics[name] <= limit for name, how, limit in self.bounds)
-        return reduce(and_, tests)
+    def holds(self, statistics: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+        return reduce(and_, (_COMPARISONS[how](statistics[name], limit) for name, how, limit in self.bounds))
 
     def __str__(self) -> str:
-        return " AND ".join(f"{name} {how} {limit!r}D" for name, how, limit in self.bounds)
+        return " and ".join(f"{name} {how} {limit:.4g}" for name, how, limit in self.bounds)
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,12 @@ def fit_rule_ensemble(
     examples = labelled_texts(docs, labels, "quality", sample_size)
     measured = store(examples.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics")))
     # One ordered partition, which the sample's bound allows, makes the fit independent of the input's layout.
-    sample = measured.orderBy(measured.columns).limit(sample_size).select("label", "statistics.*").persist()
-    try:
-        good, total = sample.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
-        rules = _grow_rules(sample, trees, depth, seed) if 0 < good < total else []
-        return _fit_lasso(sample, rules, penalty) if rules else RuleEnsemble(smoothed_log_odds(good, total), {})
-    finally:
-        sample.unpersist()
+    sample = store(measured.orderBy(measured.columns).limit(sample_size).select("label", "statistics.*"))
+    columns = {name: np.array(values) for name, values in sample.toArrow().to_pydict().items()}
+    rules = _grow_rules(sample, trees, depth, seed) if len(set(columns["label"])) == 2 else []
+    holding = np.array([rule.holds(columns) for rule in rules], bool).reshape(len(rules), len(columns["label"]))
+    intercept, weights = fit_logistic(holding.T, columns["label"], lasso=penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float) -> DataFrame:
@@ -101,12 +102,3 @@ def _grow_rules(sample: DataFrame, trees: int, depth: int, seed: int) -> list[Ru
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, seed=seed)
     fitted = forest.fit(sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
     return sorted({rule for tree in fitted.trees for rule in tree_rules(tree.toDebugString)})
-
-
-def _fit_lasso(sample: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    indicators = F.array(*(F.expr(f"double({rule})") for rule in rules))
-    # Unscaled indicators make a rule that rarely holds pay more for its weight.
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100)
-    fitted = lasso.fit(sample.select("label", array_to_vector(indicators).alias("features")))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})

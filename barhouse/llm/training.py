@@ -1,7 +1,5 @@
 """What the classifiers share: the held-out fold, labelled samples and the shape of their verdicts."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, most: int) -
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
-def smoothed_log_odds(positive: float, total: float) -> float:
-    """The log-odds of a class after one more example of each, which are finite even without examples."""
-    return math.log((positive + 1) / (total - positive + 1))
-
-
 def verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, and ``predicted``, which is 1 from the threshold up."""
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))

@@ -1,10 +1,12 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from barhouse.llm import quality
+from barhouse.llm.logistic import fit_logistic, sigmoid
 from barhouse.llm.quality import Rule
 from barhouse.llm.text_statistics import STATISTICS, measure_texts
 from tests.llm.corpus import LABEL, by_id, frame, plan_of, prose, some_words, with_clashing_columns
@@ -72,6 +74,17 @@ def test_every_node_of_a_tree_gives_a_rule():
     ]
 
 
+def test_the_lasso_meets_its_optimality_conditions_and_finds_the_few_flags_that_matter():
+    rng = np.random.default_rng(1)
+    flags = rng.random((5000, 12)) < 0.4
+    labels = rng.random(5000) < sigmoid(3 * flags[:, 0] - 2 * flags[:, 1] - 1)
+    intercept, weights = fit_logistic(flags, labels, lasso=0.01)
+    errors = sigmoid(intercept + flags @ weights) - labels
+    slopes = errors @ flags / len(labels)
+    assert np.sign(weights).tolist() == [1, -1, *[0] * 10] and np.abs(slopes[2:]).max() < 0.01
+    assert [errors.mean(), *slopes[:2]] == pytest.approx([0, -0.01, 0.01], abs=1e-4)
+
+
 def test_a_few_rules_sort_unseen_texts_without_a_shuffle(spark, model):
     rows = labelled(2, 200)
     docs = with_clashing_columns(frame(spark, rows))
@@ -95,9 +108,9 @@ def test_the_compiled_expression_equals_the_rules_on_odd_texts(spark, model):
         assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(holding))))
 
 
-@pytest.mark.parametrize(("count", "expected"), [(0, 1 / 2), (3, 4 / 5)])
+@pytest.mark.parametrize(("count", "expected"), [(0, 1 / 2), (3, 3.1 / 3.2)])
 def test_without_both_classes_all_texts_score_alike(spark, count, expected):
-    docs, labels = frame(spark, [(n, "fine") for n in range(count)]), frame(spark, [(n, 1) for n in range(count)], LABEL)
-    model = quality.fit_rule_ensemble(docs, labels)
-    assert frame(spark, [(9, "$$$")]).select(model.score()).first()[0] == pytest.approx(expected)
+    docs = frame(spark, [(n, "fine") for n in range(count)])
+    model = quality.fit_rule_ensemble(docs, frame(spark, [(n, 1) for n in range(count)], LABEL))
+    assert frame(spark, [(9, "$$$")]).select(model.score()).first()[0] == pytest.approx(expected, abs=1e-5)
     assert quality.keep_good(docs, model, 0.3).count() == count
