@@ -23,6 +23,7 @@ MOST_HOT_SHINGLES = 250_000
 _HOT_SHARE_OF_BUCKET = 0.05
 _SIGHTINGS_OF_HOT = 8
 _POSTING = ["doc_id", "shingle", "count"]
+_POSTING_TYPES = "doc_id long, shingle long, count int"
 
 
 def shingle_counts(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +58,8 @@ def weighted_shingles(
     ``shingles`` with their ``weights``, the sum of those, ``shared``, and the ``total`` weight of all shingles.
     """
     documents, postings = lengths.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    buckets = max(math.ceil(postings / postings_per_bucket), 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * (1 + postings // (tasks * postings_per_bucket))
     hot = _hot_shingles(texts, size, _HOT_SHARE_OF_BUCKET * postings_per_bucket)
     pack = partial(_pack, size=size, buckets=buckets, hot=hot)
     packed = texts.mapInArrow(pack, "bucket long, doc_id array<long>, shingle array<long>, count array<int>")
@@ -65,8 +67,9 @@ def weighted_shingles(
     def shared_postings(bucket: pa.Table) -> pa.Table:
         return _shared_postings(bucket, hot)
 
-    found = packed.groupBy("bucket").applyInArrow(shared_postings, "doc_id long, shingle long, count int, texts long")
-    found = store(found)
+    # Buckets are of equal size, so dealing them out in turn loads tasks more evenly than hashing would.
+    dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    found = store(dealt.groupBy("task", "bucket").applyInArrow(shared_postings, f"{_POSTING_TYPES}, texts long"))
     hot_texts = found.where("texts IS NULL").groupBy("shingle").agg(F.count("*").alias("hot_texts"))
     found = found.join(F.broadcast(hot_texts), "shingle", "left")
     found = found.select(*_POSTING, F.coalesce("texts", "hot_texts").alias("texts")).where("texts > 1")
@@ -98,7 +101,7 @@ def _hot_shingles(texts: DataFrame, size: int, hot_from: float) -> HashSet:
     """The shingles that, judging by a sample, occur in ``hot_from`` texts or more."""
     one_in = max(int(hot_from / (2 * _SIGHTINGS_OF_HOT)), 1)
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    seen = sample.mapInArrow(partial(_postings, size=size), "doc_id long, shingle long, count int").groupBy("shingle")
+    seen = sample.mapInArrow(partial(_postings, size=size), _POSTING_TYPES).groupBy("shingle")
     hot = seen.count().where(F.col("count") >= _SIGHTINGS_OF_HOT).orderBy(F.desc("count")).limit(MOST_HOT_SHINGLES)
     return HashSet(hot.toArrow()["shingle"].to_numpy().view(np.uint64))
 
