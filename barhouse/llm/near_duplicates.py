@@ -36,7 +36,8 @@ class NearSettings:
     seed: int = 0
     # These bound what a task holds at once. Results do not depend on them.
     postings_per_bucket: int = POSTINGS_PER_BUCKET
-    shingles_per_tile: int = 100_000
+    shingles_per_block: int = 100_000
+    texts_per_block: int = 64
 
 
 def find_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -166,7 +167,8 @@ def _compare(groups: DataFrame, vectors: DataFrame, settings: NearSettings) -> D
     groups = store(groups)
 
     def blocks_of(side: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(side), F.col("size"))) / settings.shingles_per_tile)
+        by_shingles = F.sum(F.when(F.col(side), F.col("size"))) / settings.shingles_per_block
+        return F.ceil(F.greatest(by_shingles, F.count_if(side) / settings.texts_per_block))
 
     grids = groups.groupBy("group").agg(blocks_of("probes").alias("rows"), blocks_of("is_probed").alias("columns"))
     placed = groups.join(broadcast_if_small(store(grids.where("rows > 0 AND columns > 0"))), "group")

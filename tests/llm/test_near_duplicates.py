@@ -57,7 +57,7 @@ def test_classes_equal_those_of_brute_force(spark, monkeypatch, cramped):
     texts, settings = tangled_corpus(), NearSettings()
     if cramped:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
-        settings = NearSettings(postings_per_bucket=700, shingles_per_tile=2_000)
+        settings = NearSettings(postings_per_bucket=700, shingles_per_block=2_000)
     expected = classes_by_brute_force(texts)
     found = find_near_duplicates(frame(spark, texts.items()).coalesce(2), settings).collect()
     assert {row.doc_id: row.class_id for row in found} == expected
