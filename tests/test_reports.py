@@ -2,25 +2,34 @@
 
 import pytest
 
+from barhouse.operators.frames import conform
 from barhouse.operators.quality import QualityError
 from barhouse.operators.upkeep import retention_cutoff
 from barhouse.plans import nightly
+from barhouse.plans.corrections import apply_corrections
 from barhouse.plans.models import MODELS
 from barhouse.plans.reports import REPORTS
 from barhouse.queries.snapshot import RUN_TIME, Snapshot
-from barhouse.sources.archives import read_bundles
+from barhouse.schemas import RELOAD_BAR
+from barhouse.sources.folders import Folder
 from barhouse.sources.warehouse import BRONZE, SILVER, Warehouse
 
 
 @pytest.fixture(scope="module")
 def live(spark, snapshots) -> Warehouse:
-    """A sample warehouse after a run that a strict gate stopped, and one that went through."""
+    """A sample warehouse after a run that a strict gate stopped, one that went through, and a reload."""
     snapshot = Snapshot(spark, str(snapshots / "sf0.01"))
     warehouse, *inputs = snapshot.prepare([BRONZE, SILVER], "archive_lines", "quote_payloads")
+    # A reply that is deliberately cut short.
+    Folder(spark, inputs[1]).write_note("cut.json", '{"payload_id": 1, "rec')
     arguments = spark, *inputs, warehouse.root.path, RUN_TIME
     with pytest.raises(QualityError):
-        nightly.run_nightly(*arguments, nightly.RunOptions(read_bundles, strict_gate=True))
-    return nightly.run_nightly(*arguments, nightly.RunOptions(read_bundles))
+        nightly.run_nightly(*arguments, nightly.RunOptions(bundles=True, strict_gate=True))
+    nightly.run_nightly(*arguments, nightly.RunOptions(bundles=True))
+    purged_day = snapshot["silver_days"].where("trade_date = '2024-02-01'").orderBy("series").limit(1)
+    batch = purged_day.selectExpr("1 AS batch_id", "series", "trade_date AS ts", "1 AS close")
+    apply_corrections(warehouse, conform(batch, RELOAD_BAR), RUN_TIME)
+    return warehouse
 
 
 @pytest.mark.parametrize("name", REPORTS)
