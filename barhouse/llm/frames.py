@@ -44,6 +44,8 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
             sizes.append(F.zeroifnull(F.octet_length(name)))
         elif kind.startswith("array"):
             sizes.append(F.zeroifnull(F.array_size(name)) * 64)
+        elif kind.startswith("struct"):
+            sizes.append(F.zeroifnull(F.octet_length(F.to_json(name))) * 2)
     size = facts.agg(F.zeroifnull(F.sum(sum(sizes)))).first()[0]
     return F.broadcast(facts) if size <= BROADCAST_BYTES else facts
 
