@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barhouse.llm.alignment import find_matches, merge_ranges
-from barhouse.llm.frames import join_facts, store, whole_text, without_ids
+from barhouse.llm.frames import TEXT_KEY, join_facts, keyed_texts, store, text_version, whole_text, without_texts
 from barhouse.llm.walk_index import WalkIndex
 from barhouse.llm.words import Words, blocks
 
 # Walks lose step over long distances, so a longer item is indexed in pieces. One of those has no more than its
 # share of the edits, and leads to the whole item being verified.
 LONGEST_WINDOW = 64
-_LEAK = pa.schema(dict.fromkeys(["doc_id", "item_id", "first_word", "end_word", "edits"], pa.int64()))
+_LEAK = pa.schema(dict.fromkeys([*TEXT_KEY, "item_id", "first_word", "end_word", "edits"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -50,25 +50,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     they are. Repeated documents or items give repeated rows; of overlapping spans of one item the closest counts.
     Further columns are ignored, and if either table is empty there are no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
-    slices = max(math.ceil(size / settings.slice_bytes), 1)
-    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number) for number in range(slices))
-    return reduce(DataFrame.union, (_search(texts, _Benchmark(part.toArrow(), settings)) for part in parts))
+    return _keyed_leaks(docs, benchmark, settings).drop("version")
+
 
+def flag_documents(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """For every row: ``doc_id``, whether it is ``contaminated``, and the list of its ``leaks`` by ``find_leaks``.
 
-def flag_documents(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, whether that id is ``contaminated``, and the list of its ``leaks``."""
+    A row is judged by its own text, also if its id is null or names other texts too.
+    """
     spans = F.sort_array(F.collect_set(F.struct("first_word", "end_word", "item_id", "edits")))
-    by_document = store(leaks.groupBy("doc_id").agg(spans.alias("leaks")))
-    flagged = join_facts(docs.select("doc_id"), by_document, ["doc_id"], "left")
+    by_text = store(_keyed_leaks(docs, benchmark, settings).groupBy(TEXT_KEY).agg(spans.alias("leaks")))
+    flagged = join_facts(keyed_texts(docs).select(TEXT_KEY), by_text, TEXT_KEY, "left")
     return flagged.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The documents, with all their columns, without the ids in which ``find_leaks`` finds anything."""
-    return without_ids(docs, find_leaks(docs, benchmark, settings))
+    """The rows, with all their columns, that ``flag_documents`` finds clean."""
+    return without_texts(docs, _keyed_leaks(docs, benchmark, settings), text_version())
+
+
+def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    texts = keyed_texts(docs)
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
+    slices = max(math.ceil(size / settings.slice_bytes), 1)
+    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number) for number in range(slices))
+    return reduce(DataFrame.union, (_search(texts, _Benchmark(part.toArrow(), settings)) for part in parts))
 
 
 class _Benchmark:
@@ -92,9 +99,9 @@ class _Benchmark:
             return
         words = Words(block["text"])
         for (row, item), first, end in merge_ranges(self._suspected_ranges(words)):
-            wanted = self._words.spelled(item)
+            wanted, key = self._words.spelled(item), [block[name][row].as_py() for name in TEXT_KEY]
             for match in find_matches(wanted, words.spelled(row, first, end), int(self._edit_share * len(wanted))):
-                yield block["doc_id"][row].as_py(), self._ids[item], first + match.first, first + match.end, match.edits
+                yield *key, self._ids[item], first + match.first, first + match.end, match.edits
 
     def _suspected_ranges(self, words: Words) -> Iterator[tuple[tuple[int, int], int, int]]:
         starts, windows = self._index.candidates(words.hashes()).T

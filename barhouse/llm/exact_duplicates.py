@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.frames import join_facts, store, without_ids
+from barhouse.llm.frames import join_facts, store, without_texts
 
 # Entries merge only if the length and a second, independent hash confirm their digest.
 _FINGERPRINT = ["digest", "length", "checksum"]
@@ -52,8 +52,9 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
-    """The documents, with all their columns, without the ids that ``find_copies`` does not keep."""
-    return without_ids(docs, find_copies(docs, keep).where("NOT kept"))
+    """The rows, with all their columns, that ``find_copies`` keeps, also where a dropped row has the same id."""
+    unwanted = find_copies(docs, keep).where("NOT kept").withColumnRenamed("text_sha256", "version")
+    return without_texts(docs, unwanted, F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def merge_runs(runs: DataFrame, lanes: int, fan_in: int) -> DataFrame:

@@ -11,6 +11,8 @@ from barhouse.scratch import spill
 
 # The most memory, by a generous estimate, that a broadcast side of a join may take.
 BROADCAST_BYTES = 32 * 1024**2
+# A text is known by its id and a hash of itself, so that findings never reach another text with the same id.
+TEXT_KEY = ["doc_id", "version"]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +21,15 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def text_version() -> Column:
+    return F.xxhash64("text")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``TEXT_KEY`` and the whole ``text`` of every row."""
+    return docs.select(F.col("doc_id").cast("long"), text_version().alias("version"), whole_text().alias("text"))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared folder and read them from there.
 
@@ -62,6 +73,13 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_facts(docs, store(unwanted.select("doc_id")), ["doc_id"], "left_anti")
 
 
+def without_texts(docs: DataFrame, unwanted: DataFrame, version: Column) -> DataFrame:
+    """The documents, with all their columns, but those whose ``doc_id`` and ``version`` are a row of ``unwanted``."""
+    name = unused_name(docs, "version")
+    keys = store(unwanted.select("doc_id", F.col("version").alias(name)).distinct())
+    return join_facts(docs.withColumn(name, version), keys, ["doc_id", name], "left_anti").drop(name)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that clashes with none of the caller's columns."""
     taken = {name.lower() for name in rows.columns}

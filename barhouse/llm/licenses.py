@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barhouse.llm.alignment import find_matches, merge_ranges
-from barhouse.llm.frames import broadcast_if_small, join_facts, store, whole_text
+from barhouse.llm.frames import TEXT_KEY, broadcast_if_small, join_facts, keyed_texts, store
 from barhouse.llm.license_templates import STANDARD_TEMPLATES, Template
 from barhouse.llm.words import Words, blocks, ranks_within
 
-# A text is known by its id and a hash of itself, so that spans never reach another text with the same id.
-_TEXT_KEY = ["doc_id", "version"]
 _MATCH = pa.struct(
     {
         "first_word": pa.int64(),
@@ -60,21 +58,21 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
         if len(words) < gram * (wordings[-1].max_edits + 1):
             raise ValueError(f"Edits could leave no {gram} words in a row of: {template.text}")
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), whole_text().alias("text"))
+    texts = keyed_texts(docs)
     grams = texts.mapInArrow(partial(_gram_rows, gram=gram), "doc_id long, version long, grams array<long>")
-    grams = grams.select(*_TEXT_KEY, F.posexplode("grams").alias("position", "gram"))
+    grams = grams.select(*TEXT_KEY, F.posexplode("grams").alias("position", "gram"))
     places = docs.sparkSession.createDataFrame(_template_places(template_words, wordings, gram))
-    spans = _voted_spans(grams.join(broadcast_if_small(places), "gram"), gram).groupBy(_TEXT_KEY)
+    spans = _voted_spans(grams.join(broadcast_if_small(places), "gram"), gram).groupBy(TEXT_KEY)
     spans = store(spans.agg(F.collect_list(F.struct("template", "first", "end")).alias("spans")))
     verify = partial(_verify, wordings=wordings)
-    return join_facts(texts, spans, _TEXT_KEY, "left").mapInArrow(verify, from_arrow_schema(_SCANNED))
+    return join_facts(texts, spans, TEXT_KEY, "left").mapInArrow(verify, from_arrow_schema(_SCANNED))
 
 
 def _gram_rows(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         hashes, counts = Words(block["text"], ascii_case_only=True).grams(gram)
         offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-        yield block.select(_TEXT_KEY).append_column("grams", pa.ListArray.from_arrays(offsets, hashes.view(np.int64)))
+        yield block.select(TEXT_KEY).append_column("grams", pa.ListArray.from_arrays(offsets, hashes.view(np.int64)))
 
 
 def _template_places(template_words: Words, wordings: Sequence[_Wording], gram: int) -> pa.Table:
@@ -92,16 +90,16 @@ def _template_places(template_words: Words, wordings: Sequence[_Wording], gram:
 
 def _voted_spans(hits: DataFrame, gram: int) -> DataFrame:
     """The word ranges, ``first`` to ``end``, of the bands of neighbouring diagonals that have enough votes."""
-    pairing = [*_TEXT_KEY, "template", "length", "max_edits"]
+    pairing = [*TEXT_KEY, "template", "length", "max_edits"]
     votes = hits.groupBy(*pairing, (F.col("position") - F.col("offset")).alias("diagonal")).count()
     by_diagonal = Window.partitionBy(pairing).orderBy("diagonal")
     # Each inserted or deleted word shifts the rest of a copy by one diagonal.
     apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.col("max_edits")
-    votes = votes.repartition(*_TEXT_KEY).withColumn("apart", apart)
+    votes = votes.repartition(*TEXT_KEY).withColumn("apart", apart)
     bands = votes.withColumn("band", F.count_if("apart").over(by_diagonal)).groupBy(*pairing, "band")
     bands = bands.agg(F.sum("count").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
     return bands.where(F.col("votes") > F.col("length") - gram * (F.col("max_edits") + 1)).selectExpr(
-        *_TEXT_KEY, "template", "greatest(low - max_edits, 0) AS first", "high + length + max_edits AS end"
+        *TEXT_KEY, "template", "greatest(low - max_edits, 0) AS first", "high + length + max_edits AS end"
     )
 
 

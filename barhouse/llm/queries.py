@@ -77,8 +77,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and where."""
     docs = read_table(spark, folder, "documents")
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return decontamination.flag_documents(docs, leaks)
+    return decontamination.flag_documents(docs, read_table(spark, folder, "benchmark"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

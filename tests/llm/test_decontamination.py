@@ -57,13 +57,22 @@ def test_odd_rows(spark):
     rows = [*clean, (5, f"{long} {item.upper()}"), (6, f"{item} {item}"), (7, item), (7, item), (None, item)]
     docs = with_clashing_columns(frame(spark, rows)).coalesce(1)
     benchmark = with_clashing_columns(frame(spark, [(1, None), (2, ""), (3, "..."), (None, item)], ITEM))
-    flagged = flag_documents(docs, find_leaks(docs, benchmark)).collect()
+    flagged = flag_documents(docs, benchmark).collect()
     assert len(flagged) == len(rows) and all(row.contaminated == bool(row.leaks) for row in flagged)
     starts = {row.doc_id: [leak.first_word for leak in row.leaks] for row in flagged}
     assert starts == {1: [], 2: [], 3: [], 4: [], 5: [40_000], 6: [0, 30], 7: [0], None: [0]}
     assert drop_contaminated(docs, benchmark).collect() == docs.where("doc_id < 5").collect()
 
 
+def test_a_clean_text_is_not_blamed_for_another_with_its_id(spark):
+    rng = random.Random(3)
+    item = prose(rng, 30)
+    clean = [(1, prose(rng, 40)), (1, None), (None, prose(rng, 40))]
+    docs, benchmark = frame(spark, [*clean, (1, item), (None, item)]).coalesce(1), frame(spark, [(9, item)], ITEM)
+    assert [row.contaminated for row in flag_documents(docs, benchmark).collect()] == [False] * 3 + [True] * 2
+    assert list(map(tuple, drop_contaminated(docs, benchmark).collect())) == clean
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(frame(spark, []), frame(spark, [(1, "an item")], ITEM)).count() == 0
     assert find_leaks(frame(spark, [(1, "a text")]), frame(spark, [], ITEM)).count() == 0

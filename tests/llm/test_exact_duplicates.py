@@ -56,3 +56,9 @@ def test_dropping_keeps_the_callers_columns_and_takes_an_empty_table(spark):
     docs = with_clashing_columns(frame(spark, [(2, "a"), (1, "a"), (3, "b")]))
     assert drop_copies(docs).collect() == docs.where("doc_id != 2").collect()
     assert find_copies(frame(spark, [])).count() == 0
+
+
+def test_dropping_a_copy_spares_other_texts_with_its_id(spark):
+    kept = [(1, "copied"), (2, "its own"), (None, "unnamed"), (3, None)]
+    docs = frame(spark, [*kept, (2, "copied"), (None, "copied"), (4, ""), (5, None)])
+    assert list(map(tuple, drop_copies(docs).collect())) == kept
