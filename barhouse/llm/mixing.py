@@ -16,6 +16,8 @@ from barhouse.llm.frames import join_facts, running_total, store, unused_name
 # Adds a ``weight`` to a table with one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the name of the source, and ``default`` for all others."""
@@ -53,18 +55,27 @@ class Mix:
 
     documents: DataFrame
     stream: DataFrame
+    seed: int
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each document, with all its columns, as often as it is taken. Rows sharing an id get their highest count."""
-        copies = unused_name(docs, "copies")
-        taken = self.documents.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
-        counted = join_facts(docs, store(taken), ["doc_id"])
-        return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+        """Each of the mixed documents, with all its columns, as often as it is taken.
+
+        The budget cuts each queue at one place, and what lies behind that is taken once less. So the texts meet
+        only one row per source and stay where they are, however many there are. Texts with words that share their
+        source and id, null included, all get the highest of their counts.
+        """
+        name = unused_name(docs, "cut")
+        cut, place = F.col(name), F.struct(_shuffle_key(self.seed).alias("key"), F.col("doc_id").alias("id"))
+        last_taken = F.max(F.struct("copies", place.alias("place"))).alias(name)
+        cuts = store(self.documents.where("copies > 0").groupBy("source").agg(last_taken))
+        copies = cut["copies"] - (place > cut["place"]).cast("int")
+        queued = join_facts(docs.where(F.col("text").rlike(_WORD)), cuts, ["source"])
+        return queued.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)
 
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
@@ -81,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epoch
         raise ValueError("The share cannot be negative, and there must be at least one epoch")
     sized = store(docs.select("doc_id", "source", word_count("text").alias("size")))
     # All queues laid end to end. A hot source spans many ranges of the sort.
-    shuffled = ["source", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"]
+    shuffled = ["source", _shuffle_key(seed), "doc_id", "size"]
     queued = running_total(sized, shuffled, F.col("size"), "queued")
     sources = queued.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.min(F.col("queued") - F.col("size")).alias("queue_start")
@@ -105,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epoch
     copies = F.size(F.filter(turns, lambda own: own <= cut))
     taken = (copies * F.col("size")).alias("taken")
     documents = queued.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
-    return Mix(documents, stream.drop("queued"))
+    return Mix(documents, stream.drop("queued"), seed)
 
 
 def with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -119,3 +130,7 @@ def with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFram
         if reshared <= words_per_weight:
             return sources.withColumn("target", F.least(supply, words_per_weight * weight))
         words_per_weight = reshared
+
+
+def _shuffle_key(seed: int) -> Column:
+    return F.xxhash64("doc_id", F.lit(seed))

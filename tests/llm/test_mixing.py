@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import pytest
 
+from barhouse.llm import frames
 from barhouse.llm.mixing import mix_sources, named_weights, repeating_weights
 from tests.llm.corpus import SOURCED, frame, plan_of, with_clashing_columns
 
@@ -37,6 +38,22 @@ def test_the_stream_is_fair_at_every_point_and_ends_at_the_budget(spark, setting
     assert sorted(again.documents.collect()) == sorted(documents)
 
 
+def test_applying_a_mix_moves_no_text_even_if_its_ids_are_too_many_to_broadcast(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 2_000)
+    rng = random.Random(2)
+    sources = rng.choices(["a", "hot", "unwanted", None], [2, 6, 1, 2], k=601)
+    rows = [(n, "word " * rng.randint(0, 9), source) for n, source in zip([None, *range(600)], sources)]
+    docs = frame(spark, rows, SOURCED)
+    mix = mix_sources(docs, named_weights({"a": 5, "hot": 3, None: 3}), share=1, max_epochs=3, seed=7)
+    copies = Counter(turn.doc_id for turn in mix.stream.collect())
+    assert {copies[n] for n, text, source in rows if text and source != "unwanted"} == {0, 1, 2, 3}
+
+    mixed = mix.apply(docs)
+    assert Counter(row.doc_id for row in mixed.collect()) == copies
+    assert "hashpartitioning" not in plan_of(mixed)
+
+
 def test_odd_rows(spark):
     taken = [(3, "long " * 50_000, "a"), (4, "one word\ttwo", None), (5, "x", "a"), (5, "x", "a"), (None, "x", "a")]
     rows = [(1, None, "a"), (2, " \n", "blank"), (6, "not wanted", "other"), *taken]
