@@ -41,7 +41,7 @@ _WHOLE_WORDS = re.compile(rb"(?<!\S).*\s", re.DOTALL)
 
 @dataclass(frozen=True)
 class Chunker:
-    """Every ``window`` bytes hold a cut, but a cut within ``least_bytes`` after another is passed over.
+    """Every ``window`` bytes hold a cut, but a cut within ``least_bytes`` after the last kept one is passed over.
 
     With the defaults, chunks average about 40 bytes.
     """
@@ -59,7 +59,7 @@ class Chunker:
         hashes[:-1][data[1:] & 0xC0 == 0x80] = np.iinfo(np.uint32).max
         hashes[(bounds[1:, None] - np.arange(1, gap + 1)).ravel()] = 0
         cuts = np.flatnonzero(_window_minima(hashes, self.window) & (hashes > 0)) + 1
-        cuts = cuts[np.diff(cuts, prepend=0) >= self.least_bytes]
+        cuts = _spaced(cuts, self.least_bytes)
         edges = np.sort(np.concatenate([text_starts, cuts, text_ends]))
         within_text = (hashes[edges[:-1]] > 0) & (edges[:-1] < edges[1:])
         starts, ends = edges[:-1][within_text], edges[1:][within_text]
@@ -132,6 +132,15 @@ def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
     return slide(np.maximum, np.pad(slide(np.minimum, values), window - 1)) == values
 
 
+def _spaced(cuts: np.ndarray, least: int) -> np.ndarray:
+    """The cuts at least ``least`` after the last one kept. A short phrase said over and over thus has equal chunks."""
+    kept, last = [], 0
+    for cut in cuts.tolist():
+        if cut - last >= least:
+            kept.append(last := cut)
+    return np.array(kept, cuts.dtype)
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         rows, starts, ends, digests = chunker.chunk(block["text"])

@@ -52,6 +52,15 @@ def test_later_occurrences_of_passages_go_and_all_else_stays(spark):
     assert sum(cleaned[n].removed_bytes for n in range(100, 200)) > 0.7 * len("".join(passages).encode())
 
 
+def test_runs_of_one_word_match_whatever_their_lengths(spark):
+    rng = random.Random(6)
+    texts = [f"{prose(rng, 30)} {'again ' * count}{prose(rng, 30)}" for count in (70, 95)]
+    assert max(len(chunk.encode()) for chunks in chunks_of(*texts) for chunk in chunks) < 64 + 12
+    later = by_id(remove_repeats(frame(spark, enumerate(texts))))[1]
+    assert later.text.count("again") < 25
+    assert later.text.replace("again ", "") == texts[1].replace("again ", "")
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     long, refrain, twice, other = prose(rng, 30_000), prose(rng, 80), prose(rng, 90), prose(rng, 90)
