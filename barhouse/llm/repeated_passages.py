@@ -4,6 +4,10 @@ A gear hash (Xia et al., "FastCDC", 2016) rolls over each text, and the text is
 some window of positions. Cuts thus depend only on the bytes around them: an insertion moves the cuts next to it and
 no others, and a repeated passage falls into the same chunks wherever it stands. Cutting at minima, rather than where
 the hash matches a mask, also bounds how much of a passage is lost at its two ends.
+
+Chunks miss those ends, and passages of short words altogether. So every run of over fifty words is matched too.
+Neighbouring runs share a seed, the least hash of their shorter word sequences (Schleimer et al., "Winnowing", 2003),
+and travel as one stretch. Runs are compared one by one only where stretches have the same seed but differ.
 """
 
 import re
@@ -14,12 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barhouse.llm.frames import join_facts, store, whole_text
-from barhouse.llm.words import blocks, fixed_random, joined_bytes, run_starts
+from barhouse.llm.words import blocks, fixed_random, joined_bytes, rolling_hashes, run_starts, span_hashes, true_runs
 
 GEAR = fixed_random(256, seed=2).astype(np.uint32)
 # Each byte shifts the 32-bit hash by this much, so the hash forgets all but the last 16 bytes.
@@ -37,6 +41,7 @@ _CLEANED = pa.schema(
     }
 )
 _WHOLE_WORDS = re.compile(rb"(?<!\S).*\s", re.DOTALL)
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -89,47 +94,83 @@ def repeated_spans(docs: DataFrame, least_bytes: int = 128, chunker: Chunker = C
 
     Before means in a document with a smaller id, or earlier in the same one.
     """
-    chunks = chunk_documents(docs, chunker)
-    owners = chunks.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-    # The owners grow with the corpus, so they are shuffled. Stored, they let adaptive execution split a hot chunk.
-    owners = store(owners.where("copies > 1").drop("copies"))
-    repeats = chunks.join(owners, ["high", "low"]).where("echo OR NOT doc_id <=> owner")
-    in_text = Window.partitionBy(_TEXT_KEY).orderBy("start")
-    breaks = repeats.withColumn("breaks", F.col("start") > F.lag("end").over(in_text))
-    runs = breaks.withColumn("run", F.count_if("breaks").over(in_text)).groupBy(*_TEXT_KEY, "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    spans = _merged(_with_owners(chunk_documents(docs, chunker)).where(_occurred_before()))
     return spans.where(F.col("end") - F.col("start") >= least_bytes)
 
 
-def remove_repeats(docs: DataFrame, least_bytes: int = 128, chunker: Chunker = Chunker()) -> DataFrame:
-    """For every row: ``doc_id``, ``removed_bytes``, ``removed_spans``, and ``text`` without its ``repeated_spans``.
+def repeated_words(docs: DataFrame, least_words: int = 51) -> DataFrame:
+    """The word ranges, ``start`` to ``end``, covered by runs of ``least_words`` words that ``owner`` had first.
+
+    Words are parted by ASCII white space of any kind and length.
+    """
+    texts = _keyed_texts(docs)
+    stretches = texts.mapInArrow(partial(_stretch_rows, size=least_words), _CHUNK)
+    alike = (F.min("low") == F.max("low")).alias("alike")
+    seeds = stretches.groupBy("high").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"), alike)
+    shared = store(stretches.join(store(seeds.where("copies > 1").drop("copies")), "high").drop("high", "low"))
+
+    doubtful = _merged(shared.where("NOT alike")).groupBy(_TEXT_KEY)
+    doubtful = store(doubtful.agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    runs = store(join_facts(texts, doubtful, _TEXT_KEY).mapInArrow(partial(_run_rows, size=least_words), _CHUNK))
+    found = shared.where("alike").drop("alike").unionByName(_with_owners(runs).drop("high", "low"))
+    return _merged(found.where(_occurred_before()), "owner")
+
+
+def remove_repeats(
+    docs: DataFrame, least_bytes: int = 128, chunker: Chunker = Chunker(), least_words: int = 51
+) -> DataFrame:
+    """For every row: ``doc_id``, ``removed_bytes``, ``removed_spans``, and ``text`` without what occurred before.
 
-    The first occurrence of everything stays. Spans shrink to whole words where they hold white space. With the
-    defaults, a repeated passage of fifty words loses all but a few words at its ends.
+    That is its ``repeated_spans``, shrunk to whole words where they hold white space, and its ``repeated_words``.
+    The first occurrence of everything stays. So does a single word beside a passage that the passage's first owner
+    lacks: among many copies, some have the same neighbour by chance.
 
     A null text comes back empty, and long texts are chunked whole. Rows with one id never count against each
     other, so repeated rows get equal results. A null id comes after all others. Further columns are ignored,
     and an empty table gives no rows.
     """
-    spans = repeated_spans(docs, least_bytes, chunker).groupBy(_TEXT_KEY)
-    spans = store(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    return join_facts(_keyed_texts(docs), spans, _TEXT_KEY, "left").mapInArrow(_cut, from_arrow_schema(_CLEANED))
+    spans = store(repeated_spans(docs, least_bytes, chunker)).select(*_TEXT_KEY, F.struct("start", "end").alias("span"))
+    passage = F.struct(F.isnull("owner").alias("last"), "owner", "start", "end")
+    passages = repeated_words(docs, least_words).select(*_TEXT_KEY, passage.alias("passage"))
+    lists = F.collect_list("span").alias("spans"), F.sort_array(F.collect_list("passage")).alias("passages")
+    found = store(spans.unionByName(passages, allowMissingColumns=True).groupBy(_TEXT_KEY).agg(*lists))
+    return join_facts(_keyed_texts(docs), found, _TEXT_KEY, "left").mapInArrow(_cut, from_arrow_schema(_CLEANED))
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), whole_text().alias("text"))
 
 
-def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
-    """Whether each value is the least of some ``window`` consecutive ones."""
+def _with_owners(chunks: DataFrame) -> DataFrame:
+    """The chunks that occur more than once, each with the smallest id that has it as its ``owner``."""
+    owners = chunks.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
+    # The owners grow with the corpus, so they are shuffled. Stored, they let adaptive execution split a hot chunk.
+    return chunks.join(store(owners.where("copies > 1").drop("copies")), ["high", "low"])
+
+
+def _occurred_before() -> Column:
+    return F.expr("echo OR NOT doc_id <=> owner")
+
 
-    def slide(pick: np.ufunc, over: np.ndarray) -> np.ndarray:
-        span = 1
-        while step := min(span, window - span):
-            over, span = pick(over[:-step], over[step:]), span + step
-        return over
+def _merged(ranges: DataFrame, *apart: str) -> DataFrame:
+    """Join the ranges of a text that touch or overlap, unless they differ in a column of ``apart``."""
+    in_text = Window.partitionBy(*_TEXT_KEY, *apart).orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.withColumn("breaks", F.col("start") > reached).withColumn("run", F.count_if("breaks").over(in_text))
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    return runs.groupBy(*_TEXT_KEY, *apart, "run").agg(*bounds).drop("run")
 
-    return slide(np.maximum, np.pad(slide(np.minimum, values), window - 1)) == values
+
+def _slide(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    span = 1
+    while step := min(span, window - span):
+        values, span = pick(values[:-step], values[step:]), span + step
+    return values
+
+
+def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """Whether each value is the least of some ``window`` consecutive ones."""
+    return _slide(np.maximum, np.pad(_slide(np.minimum, values, window), window - 1), window) == values
 
 
 def _spaced(cuts: np.ndarray, least: int) -> np.ndarray:
@@ -141,32 +182,95 @@ def _spaced(cuts: np.ndarray, least: int) -> np.ndarray:
     return np.array(kept, cuts.dtype)
 
 
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return true_runs(np.frombuffer(text.translate(_IN_WORD), bool))
+
+
+def _word_runs(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
+    """Per run of ``size`` words: its text and first word by number, its seed and hash, and if the seed leads."""
+    data, bounds = joined_bytes(texts)
+    starts, ends = _word_bounds(data.tobytes())
+    firsts, seed_words = np.searchsorted(starts, bounds), size // 2 + 1
+    rows = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    halves = rolling_hashes(span_hashes(data, starts, ends), seed_words)
+    seeds = _slide(np.minimum, halves, size - seed_words + 1)
+    at = np.flatnonzero(rows[: len(seeds)] == rows[size - 1 :])
+    rows, seeds, hashes = rows[at], seeds[at], 3 * halves[at] + halves[at + size - seed_words]
+    return rows, at - firsts[rows], seeds.view(np.int64), hashes.view(np.int64), halves[at] == seeds
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         rows, starts, ends, digests = chunker.chunk(block["text"])
-        high, low = np.ascontiguousarray(digests.T)
-        order, echo = np.argsort(high, kind="stable"), np.ones(len(rows), bool)
-        echo[order[run_starts(high[order], low[order], rows[order])]] = False
-        keys = {name: block[name].take(rows) for name in _TEXT_KEY}
-        spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-        yield pa.record_batch({**keys, **spans, "high": high, "low": low, "echo": echo})
+        yield _as_chunks(block, rows, starts, ends, *np.ascontiguousarray(digests.T))
+
+
+def _stretch_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row for neighbouring runs with one seed, ``high``. Their hashes add up to ``low``."""
+    for block in blocks(batches):
+        rows, starts, seeds, hashes, leads = _word_runs(block["text"], size)
+        if len(rows):
+            # Ending a stretch where its seed is passed keeps equal runs of one text in different stretches.
+            firsts = run_starts(rows, seeds, np.cumsum(leads) - leads)
+            ends = np.maximum.reduceat(starts, firsts) + size
+            yield _as_chunks(block, rows[firsts], starts[firsts], ends, seeds[firsts], np.add.reduceat(hashes, firsts))
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row for each run within a text's ``ranges`` of words."""
+    for block in blocks(batches):
+        rows, starts, seeds, hashes, _ = _word_runs(block["text"], size)
+        wanted = np.zeros(len(rows), bool)
+        for first, ranges in zip(np.searchsorted(rows, np.arange(len(block))), block["ranges"].to_pylist()):
+            for words in ranges:
+                wanted[first + words["start"] : first + words["end"] - size + 1] = True
+        yield _as_chunks(block, rows[wanted], starts[wanted], starts[wanted] + size, seeds[wanted], hashes[wanted])
+
+
+def _as_chunks(
+    block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, high: np.ndarray, low: np.ndarray
+) -> pa.RecordBatch:
+    order, echo = np.argsort(low, kind="stable"), np.ones(len(rows), bool)
+    echo[order[run_starts(high[order], low[order], rows[order])]] = False
+    keys = {name: block[name].take(rows) for name in _TEXT_KEY}
+    spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    return pa.record_batch({**keys, **spans, "high": high, "low": low, "echo": echo})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         texts = block["text"].cast(pa.large_binary()).to_pylist()
-        rows = zip(block["doc_id"].to_pylist(), texts, block["spans"].to_pylist())
+        rows = zip(block["doc_id"].to_pylist(), texts, block["spans"].to_pylist(), block["passages"].to_pylist())
         yield pa.RecordBatch.from_pylist([_cleaned(*row) for row in rows], _CLEANED)
 
 
-def _cleaned(doc_id: int | None, text: bytes, spans: list[dict] | None) -> dict:
-    kept, removed, position = [], [], 0
+def _span_bytes(text: bytes, spans: list[dict] | None) -> Iterator[tuple[int, int]]:
     for span in spans or ():
         start, end = span["start"], span["end"]
         if (words := _WHOLE_WORDS.search(text, start, end)) and 2 * len(words[0]) > end - start:
             start, end = words.start(), end if end == len(text) else words.end()
-        kept.append(text[position:start])
-        removed.append({"start": start, "end": end})
-        position = end
+        yield start, end
+
+
+def _passage_bytes(text: bytes, passages: list[dict] | None) -> Iterator[tuple[int, int]]:
+    """The byte ranges of word ranges that come in the order of their owners, with the white space after each."""
+    if not passages:
+        return
+    edges = np.append(_word_bounds(text)[0], len(text))
+    gone = np.zeros(len(edges) - 1, bool)
+    for passage in passages:
+        words = gone[passage["start"] : passage["end"]]
+        if len(words) <= 2 or not words[1:-1].all():
+            words[:] = True
+    yield from zip(*(edges[bounds].tolist() for bounds in true_runs(gone)))
+
+
+def _cleaned(doc_id: int | None, text: bytes, spans: list[dict] | None, passages: list[dict] | None) -> dict:
+    kept, removed, position = [], [], 0
+    for start, end in sorted([*_span_bytes(text, spans), *_passage_bytes(text, passages)]):
+        if start > position or not removed:
+            kept.append(text[position:start])
+            removed.append({"start": start})
+        position = removed[-1]["end"] = max(position, end)
     rest = b"".join([*kept, text[position:]])
     return {"doc_id": doc_id, "removed_bytes": len(text) - len(rest), "removed_spans": removed, "text": rest}

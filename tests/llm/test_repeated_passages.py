@@ -61,6 +61,21 @@ def test_runs_of_one_word_match_whatever_their_lengths(spark):
     assert later.text.replace("again ", "") == texts[1].replace("again ", "")
 
 
+def test_passages_of_over_fifty_words_go_whole_however_short_the_words(spark):
+    rng, texts, expected = random.Random(7), [], []
+    for n in range(40):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=1 + n % 5)) for _ in range(51 + n % 3)]
+        # The first text has too little of the passage to own it.
+        part, first = " ".join(words[10:31]), f"first{n} {' '.join(words)} one{n}"
+        texts += [part, first, f"second{n} {' '.join(words)} two{n}"]
+        expected += [part, first, f"second{n} two{n}"]
+    fifty = " ".join(rng.choices("qrstuvwxyz", k=50))
+    texts += [f"a {fifty} b", f"c {fifty} d", f"e {fifty} d f", "0 " * 52]
+    expected += [f"a {fifty} b", f"c {fifty} d", "e f", "0 "]
+    cleaned = by_id(remove_repeats(frame(spark, enumerate(texts))))
+    assert [cleaned[n].text for n in range(len(texts))] == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     long, refrain, twice, other = prose(rng, 30_000), prose(rng, 80), prose(rng, 90), prose(rng, 90)
