@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.frames import bounded_sample, store, whole_text
+from barhouse.llm.frames import bounded_sample, join_facts, store, whole_text
 from barhouse.llm.label_model import LabelModel, fit_label_model
 from barhouse.llm.logistic import fit_logistic, sigmoid
 from barhouse.llm.shingle_weights import shingle_counts
@@ -31,8 +31,11 @@ SURE_LEXICONS = 4
 SUSPECT_COUNTS = (2, 3)
 # The least share of a term's texts that is toxic if the term is sure, or suspect.
 SURE_SHARE, SUSPECT_SHARE = 0.95, 0.4
+# The least share of their five-word shingles that near copies have in common.
+NEAR_COPY_SHARE = 0.8
 
 _FAMILY_HASHES = fixed_random(3, seed=10) | np.uint64(1)
+_SKETCH_BINS = 128
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,9 @@ def fit_toxicity(
     labelled = _one_per_family(labelled_texts(docs, labels, "toxic", sample_size).select("text", "label"))
     voters = (*voters, *learn_lexicons(labelled, vocabulary_size))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    label_model = _fit_to_votes(texts.select("text").unionByName(labelled, allowMissingColumns=True), voters)
+    families = _families(texts.select("text", _vote_pattern(voters)), "pattern")
+    known = labelled.select(_vote_pattern(voters), "label")
+    label_model = _fit_to_votes(families.select("pattern").unionByName(known, allowMissingColumns=True), voters)
 
     chosen = F.broadcast(bounded_sample(docs.select("doc_id"), "doc_id", sample_size))
     posterior = _per_text(lambda block: pa.array(label_model.posterior(Terms(block).votes(voters))), "double")
@@ -107,21 +112,45 @@ def _per_text(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[C
     return by_block
 
 
-def _min_hashes(texts: pa.Array) -> pa.Array:
-    """A few keys for each text, of which near copies share most."""
+def _sketches(texts: pa.Array) -> pa.Array:
+    """A few min-hashes of each text, ``keys``, and a byte of the least shingle in each of many ``bins``, or zero."""
     rows, shingles, _ = shingle_counts(texts, 5)
-    least = np.full((len(_FAMILY_HASHES), len(texts)), np.iinfo(np.uint64).max)
+    none = np.iinfo(np.uint64).max
+    least, bins = np.full((len(_FAMILY_HASHES), len(texts)), none), np.full(len(texts) * _SKETCH_BINS, none)
     for own, multiplier in zip(least, _FAMILY_HASHES):
         np.minimum.at(own, rows, shingles * multiplier)
-    return pa.array(least.T.view(np.int64).tolist(), pa.list_(pa.int64()))
+    np.minimum.at(bins, rows * _SKETCH_BINS + (shingles % _SKETCH_BINS).view(np.int64), shingles)
+    marks = np.where(bins == none, 0, bins % 255 + 1).astype(np.uint8).reshape(-1, _SKETCH_BINS)
+    keys = pa.array(least.T.view(np.int64).tolist(), pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([keys, pa.array(map(bytes, marks), pa.binary())], ["keys", "bins"])
+
+
+def _are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+    one, other = (np.frombuffer(b"".join(bins.to_pylist()), (np.uint8, _SKETCH_BINS)) for bins in (ones, others))
+    filled = (one | other) > 0
+    return pa.array((filled & (one == other)).sum(1) >= NEAR_COPY_SHARE * np.maximum(filled.sum(1), 1))
+
+
+def _families(texts: DataFrame, kind: str) -> DataFrame:
+    """The hash, ``id``, the ``kind`` and the number of exact ``copies`` of one text for each family of near copies.
+
+    A shared min-hash only nominates a text. It is left out if it is also near the first of its kind with that hash.
+    """
+    sketch = _per_text(_sketches, "struct<keys: array<long>, bins: binary>")("text").alias("sketch")
+    sketched = texts.select(F.xxhash64("text").alias("id"), kind, sketch).groupBy("id", kind)
+    sketched = store(sketched.agg(F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+    keyed = sketched.select("id", kind, "sketch.bins", F.explode("sketch.keys").alias("key"))
+    heads = keyed.groupBy(kind, "key").agg(F.min(F.struct("id", "bins")).alias("head"), F.count("*").alias("texts"))
+    # The heads grow with the corpus, so they are shuffled. Stored, they let adaptive execution split a hot key.
+    pairs = keyed.join(store(heads.where("texts > 1")).hint("merge"), [kind, "key"]).where("id > head.id")
+    near = store(pairs.where(F.arrow_udf(_are_near, "boolean")("bins", "head.bins")).select("id", kind))
+    return sketched.drop("sketch").join(near, ["id", kind], "left_anti")
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Keep one of the texts that share a min-hash, lest each rare word of a much copied toxic text seem abuse."""
-    sample = sample.withColumn("keys", _per_text(_min_hashes, "array<long>")("text"))
-    for number in range(len(_FAMILY_HASHES)):
-        sample = sample.groupBy(F.col("keys")[number]).agg(F.min(F.struct(sample.columns)).alias("one")).select("one.*")
-    return store(sample.drop("keys"))
+    """Keep one of the near copies with one label, lest each rare word of a much copied toxic text seem abuse."""
+    sample = store(sample.distinct().withColumn("id", F.xxhash64("text")))
+    return store(sample.join(F.broadcast(_families(sample, "label")), ["id", "label"], "left_semi").drop("id"))
 
 
 def _features(terms: Terms, vocabulary: list[str], votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,12 +183,16 @@ def _suspect_terms(sample: DataFrame, most: int) -> dict[str, bool]:
     return dict(suspects.orderBy(evidence.desc(), "term").limit(most).select("term", is_sure).collect())
 
 
-def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    """Near copies count as one text, or a mass of them would bend the model to its own pattern of votes."""
+def _vote_pattern(voters: Sequence[Voter]) -> Column:
+    """The votes on a text, one bit for each voter."""
+    bits = 1 << np.arange(len(voters))
+    return _per_text(lambda block: pa.array(Terms(block).votes(voters) @ bits), "long")("text").alias("pattern")
+
+
+def _fit_to_votes(voted: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+    """Near copies must come as one row, or a mass of them would bend the model to its own pattern of votes."""
     bits = 1 << np.arange(len(voters))
-    pattern = _per_text(lambda block: pa.array(Terms(block).votes(voters) @ bits), "long")("text").alias("pattern")
-    voted = texts.select(pattern, "label", _per_text(_min_hashes, "array<long>")("text")[0].alias("family"))
-    counted = voted.distinct().groupBy("pattern", "label").count().toArrow()
+    counted = voted.groupBy("pattern", "label").count().toArrow()
     patterns, known, counts = (column.to_numpy() for column in counted.sort_by("label").sort_by("pattern").columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, known, np.array([voter.toxic for voter in voters]))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barhouse.llm import toxicity
 from barhouse.llm.label_model import fit_label_model
 from barhouse.llm.toxicity import fit_toxicity
 from barhouse.llm.voters import BUILT_IN_VOTERS, Terms, Voter
@@ -92,6 +93,22 @@ def test_votes_alone_are_enough(spark):
     assert mistakes(spark, fit_toxicity(frame(spark, rows).coalesce(2), frame(spark, [], LABEL)), rows) == []
 
 
+def test_texts_that_only_share_a_passage_all_count_and_near_copies_count_once(spark, monkeypatch):
+    counted = {}
+
+    def counting(votes, counts, known, says_toxic):
+        counted.update(corpus=counts[np.isnan(known)].sum(), toxic=counts @ (known == 1), clean=counts @ (known == 0))
+        return fit_label_model(votes, counts, known, says_toxic)
+
+    monkeypatch.setattr(toxicity, "fit_label_model", counting)
+    rng = random.Random(5)
+    footer, copied = prose(rng, 60), prose(rng, 150)
+    rows = [(n, f"{prose(rng, 30)} {footer}") for n in range(60)]
+    rows += [(n, f"{copied} number{n}") for n in range(60, 80)]
+    fit_toxicity(frame(spark, rows).coalesce(2), frame(spark, [(n, None, n % 2) for n, _ in rows], LABEL))
+    assert counted == {"corpus": 61, "toxic": 31, "clean": 31}
+
+
 def test_an_empty_corpus_teaches_nothing(spark):
     model = fit_toxicity(frame(spark, []), frame(spark, [], LABEL))
     assert frame(spark, []).select(model.score()).collect() == []
