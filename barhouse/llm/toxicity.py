@@ -70,23 +70,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the votes on all documents, and from at most ``sample_size`` whose ``toxic`` in ``labels`` is 0 or 1.
 
-    The final classifier is fitted on at most ``sample_size`` documents too, labelled or not. Rows with a null id
-    or label count as unlabelled, and near copies of a text count once in a sample. ``labels`` may be empty. If
-    ``docs`` is, the model scores every text 0.5.
+    The vocabulary is chosen from all documents. Only the final classifier's weights are fitted on at most
+    ``sample_size`` of them, labelled or not. Rows with a null id or label count as unlabelled, and near copies of a
+    text count once. ``labels`` may be empty. If ``docs`` is, the model scores every text 0.5.
     """
     if not 0 < len(voters) <= (room := MOST_VOTERS - SURE_LEXICONS - len(SUSPECT_COUNTS)):
         raise ValueError(f"There must be from 1 to {room} voters")
     labelled = _one_per_family(labelled_texts(docs, labels, "toxic", sample_size).select("text", "label"))
     voters = (*voters, *learn_lexicons(labelled, vocabulary_size))
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(whole_text().alias("text"))
     families = _families(texts.select("text", _vote_pattern(voters)), "pattern")
     known = labelled.select(_vote_pattern(voters), "label")
     label_model = _fit_to_votes(families.select("pattern").unionByName(known, allowMissingColumns=True), voters)
 
-    chosen = F.broadcast(bounded_sample(docs.select("doc_id"), "doc_id", sample_size))
-    posterior = _per_text(lambda block: pa.array(label_model.posterior(Terms(block).votes(voters))), "double")
-    sample = _one_per_family(texts.join(chosen, "doc_id", "left_semi").select("text", posterior("text").alias("label")))
-    vocabulary = list(_suspect_terms(sample, vocabulary_size))
+    posteriors = store(families.select("id", "copies", _posterior(label_model, voters).alias("label")))
+    vocabulary = list(_suspect_terms(_texts_of(posteriors, texts), vocabulary_size))
+    sample = _texts_of(store(bounded_sample(posteriors, "id", sample_size)), texts)
     examples = _examples(sample, vocabulary, voters, sample_size), _lone_terms(vocabulary, voters, label_model)
     intercept, weights = fit_logistic(*map(np.concatenate, zip(*examples)), lasso=penalty, ridge=penalty)
     return ToxicityModel(voters, label_model, vocabulary, weights, intercept)
@@ -153,6 +152,13 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     return store(sample.join(F.broadcast(_families(sample, "label")), ["id", "label"], "left_semi").drop("id"))
 
 
+def _texts_of(families: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` and ``label`` of each of some stored families. Only texts with exact copies are grouped."""
+    found = join_facts(texts.withColumn("id", F.xxhash64("text")), families, ["id"])
+    single, copied = (found.where(which).select("text", "label") for which in ("copies = 1", "copies > 1"))
+    return single.union(copied.distinct())
+
+
 def _features(terms: Terms, vocabulary: list[str], votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text's number and the number of a feature that it has."""
     (term_rows, found), (vote_rows, voting) = terms.find(vocabulary), np.nonzero(votes)
@@ -197,6 +203,16 @@ def _fit_to_votes(voted: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     return fit_label_model(patterns[:, None] & bits > 0, counts, known, np.array([voter.toxic for voter in voters]))
 
 
+def _posterior(model: LabelModel, voters: Sequence[Voter]) -> Column:
+    bits = 1 << np.arange(len(voters))
+
+    @F.arrow_udf("double")
+    def of_patterns(patterns: pa.Array) -> pa.Array:
+        return pa.array(model.posterior(patterns.to_numpy()[:, None] & bits > 0))
+
+    return of_patterns("pattern")
+
+
 def _examples(
     sample: DataFrame, vocabulary: list[str], voters: Sequence[Voter], most: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -109,6 +109,12 @@ def test_texts_that_only_share_a_passage_all_count_and_near_copies_count_once(sp
     assert counted == {"corpus": 61, "toxic": 31, "clean": 31}
 
 
+def test_the_vocabulary_holds_terms_too_rare_for_the_sample(spark):
+    rows = [(n, text + " qwyxol" * (n % 25 == 0)) for n, text, _ in labelled(6, 500, [ENGLISH]) if n % 5 != 1]
+    model = fit_toxicity(frame(spark, rows).coalesce(2), frame(spark, [], LABEL), sample_size=20)
+    assert "qwyxol" in model.vocabulary
+
+
 def test_an_empty_corpus_teaches_nothing(spark):
     model = fit_toxicity(frame(spark, []), frame(spark, [], LABEL))
     assert frame(spark, []).select(model.score()).collect() == []
