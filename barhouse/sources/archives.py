@@ -26,6 +26,8 @@ SKIPPED_FILE = ["series", "verdict", "header", "file"]
 _SUFFIX = r"\.csv(\.gz|\.bz2)?$"
 # Exported names are spelled in hexadecimal, in folders of at most so many digits, which any file system allows.
 _DIGITS_PER_FOLDER = 200
+# An exported file is put together from parts that each cover so many line numbers.
+_NUMBERS_PER_PART = 4096
 _BUNDLE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -93,17 +95,23 @@ def read_archives(spark: SparkSession, path: str, series: Column | None = None)
 
 
 def write_archives(lines: DataFrame, path: str) -> None:
-    """Add one plain file per series to a folder. ``exported_series`` tells the series from a file's path."""
+    """Add one plain file per series to a folder. ``exported_series`` tells the series from a file's path.
+
+    All tasks order and join the lines of ranges of line numbers. A file's task only strings these parts together.
+    """
     name = F.hex(F.col("series").cast("binary"))
     longest = lines.agg(F.zeroifnull(F.max(F.length(name)))).first()[0]
     folders = {
         f"name{start // _DIGITS_PER_FOLDER}": F.concat(F.lit("x"), F.substring(name, start + 1, _DIGITS_PER_FOLDER))
         for start in range(0, max(longest, 1), _DIGITS_PER_FOLDER)
     }
+    parts = lines.groupBy("series", F.expr(f"line_no DIV {_NUMBERS_PER_PART} AS part")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n", "").alias("line")
+    )
     # Readers drop a byte order mark from the start of a file, so one that belongs to the header is doubled.
-    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("part")) == 1
     line = F.concat(F.when(is_first & F.col("line").startswith("\ufeff"), "\ufeff").otherwise(""), "line")
-    ordered = lines.withColumns(folders).withColumn("line", line).sortWithinPartitions(*folders, "line_no")
+    ordered = parts.withColumns(folders).withColumn("line", line).sortWithinPartitions(*folders, "part")
     writer = ordered.select(*folders, "line").write.mode("append").partitionBy(*folders)
     writer.option("maxRecordsPerFile", 0).text(path)
 

@@ -2,6 +2,7 @@ import gzip
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barhouse.operators import archives
@@ -182,6 +183,21 @@ def test_exported_files_keep_any_name_and_the_order_of_their_lines(spark, tmp_pa
     assert len(list(tmp_path.rglob("part-*"))) == len(NAMES) + 3
 
 
+def test_a_long_series_reaches_its_file_in_a_few_ordered_parts(spark, tmp_path, monkeypatch):
+    write, handed = DataFrameWriter.text, []
+
+    def counting(writer, path):
+        handed.append(writer._df.count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", counting)
+    lines = spark.range(-9000, 21_000, 3).selectExpr("'coin' AS series", "id AS line_no", "'\ufeff' || id AS line")
+    write_archives(lines.repartition(5), str(tmp_path))
+    (file,) = tmp_path.rglob("part-*")
+    assert file.read_text("utf-8") == "\ufeff" + "".join(f"\ufeff{n}\n" for n in range(-9000, 21_000, 3))
+    assert 1 < sum(handed) < 10
+
+
 def test_bundles_keep_any_name_and_line_intact(spark, tmp_path):
     lines = ["", " ", '"', '""', '"a",\\"', "\\", "#1", " 1, 2 ", "\t", "null", "﻿Timestamp", "a\0b"]
     rows = [row for name in [*NAMES, "two\nlines"] for row in archive(name, lines)]
