@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barhouse.llm import frames
+from barhouse.llm import frames, near_duplicates
 from barhouse.llm.near_duplicates import NearSettings, drop_near_duplicates, find_near_duplicates
 from barhouse.llm.weighted_minhash import WeightedSampler
 from barhouse.llm.words import fixed_random
@@ -65,6 +66,26 @@ def test_classes_equal_those_of_brute_force(spark, monkeypatch, cramped):
     assert 50 < len(set(expected.values())) < len(texts) - 120
 
 
+def test_a_large_family_around_the_threshold_is_not_compared_all_with_all(spark, monkeypatch):
+    # Copies of one text with random edits, made up for this test. Many have an edit in common by chance.
+    rng, compare, pairs = random.Random(3), near_duplicates._compare, []
+    base = some_words(rng, 150)
+    cuts = [rng.sample(range(len(base)), n % 4) for n in range(600)]
+    family = [[word for at, word in enumerate(base) if at not in cut] for cut in cuts]
+    texts = {n: " ".join(words) for n, words in enumerate([*family, base[:110]])}
+
+    def counting(groups, vectors, settings):
+        sizes = groups.groupBy("group").agg((F.count_if("probes") * F.count_if("is_probed")).alias("pairs"))
+        pairs.extend(row.pairs for row in sizes.collect())
+        return compare(groups, vectors, settings)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    found = find_near_duplicates(frame(spark, texts.items()).coalesce(2)).collect()
+    assert {row.doc_id: row.class_id for row in found} == classes_by_brute_force(texts)
+    assert 50 < sum(row.kept for row in found) < len(texts) - 50
+    assert sum(pairs) < 100 * len(texts)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long, text = prose(rng, 30_000), prose(rng, 200)
