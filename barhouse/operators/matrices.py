@@ -5,7 +5,8 @@ decides which blocks meet in which task; see ``vectors``.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark import cloudpickle
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Blocks are multiplied a strip at a time, which keeps the intermediate matrices small.
+# Blocks are multiplied a strip at a time, which keeps the intermediate matrices small however large the blocks are.
 STRIP_ROWS = 256
 STRIP_CELLS = 1_000_000
 # A variance this small beside the mean square has lost too many digits to cancellation.
@@ -24,6 +25,8 @@ _DOUBTFUL = 1e-3
 _DECIMALS = 13
 _NEIGHBOURS = pa.schema({"series": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
+Comparison = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
+
 
 def sides(tile: pa.Table, numbers: Sequence) -> list[pa.Table]:
     """A tile's numbered blocks, each in name order. An equal number gives the same object again."""
@@ -31,15 +34,34 @@ def sides(tile: pa.Table, numbers: Sequence) -> list[pa.Table]:
     return [blocks[number] for number in numbers]
 
 
-def correlated(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
-    """The pairs of a tile that correlate at least as strongly as the threshold."""
-    parts = zip(*_correlations(left, right, min_days, threshold), strict=True)
-    rows, columns, days, correlation = map(np.concatenate, parts)
-    one, other = left["series"].take(rows), right["series"].take(columns)
-    return pa.table({"one": one, "other": other, "common_days": days, "correlation": correlation})
+def on_tiles(compare: Comparison) -> Callable:
+    """A function for ``applyInArrow`` that compares the two blocks which a group's key numbers first.
+
+    The blocks are views of the arriving rows, not copies, and results are passed on as they come.
+    """
+
+    def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = {number.as_py(): [] for number in key[:2]}
+        for batch in batches:
+            numbers = batch["block"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(batch)]):
+                runs[numbers[start]].append(batch.slice(start, end - start))
+        if all(runs.values()):
+            blocks = [pa.Table.from_batches(parts) for parts in runs.values()]
+            yield from compare(blocks[0], blocks[-1])
+
+    return on_tile
+
+
+def correlated(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The pairs of a tile that correlate at least as strongly as the threshold, in batches of bounded size."""
+    ones, others = (block["series"].combine_chunks() for block in (left, right))
+    for rows, columns, days, correlation in _correlations(left, right, min_days, threshold):
+        names = {"one": ones.take(rows), "other": others.take(columns)}
+        yield pa.record_batch({**names, "common_days": days, "correlation": correlation})
 
 
-def linked(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
+def linked(min_days: int, threshold: float, left: pa.Table, right: pa.Table) -> list[pa.RecordBatch]:
     """Each series that correlates with others in a tile: with how many, and a ``hub`` for all it connects to.
 
     That is all that grouping needs, in one row per series where the pairs could be millions.
@@ -50,7 +72,8 @@ def linked(min_days: int, threshold: float, left: pa.Table, right: pa.Table) ->
         ends = np.stack([rows, columns + len(names) - len(right)])
         links += np.bincount(ends.ravel(), minlength=len(names))
         hub = _connect(hub, ends)
-    return pa.table({"series": names, "hub": names.take(hub), "links": links}).filter(links > 0)
+    found = pa.table({"series": names, "hub": names.take(hub), "links": links})
+    return found.filter(links > 0).combine_chunks().to_batches()
 
 
 def _connect(hub: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -120,8 +143,8 @@ def projections(days: np.ndarray, weights: np.ndarray, blocks: Iterator[pa.Recor
 def _common_days(left: pa.Table, right: pa.Table) -> np.ndarray:
     """The sorted days on which two different series, one of each block, have a return."""
     if left is right:
-        days, series = np.unique(pc.list_flatten(left["days"]), return_counts=True)
-        return days[series > 1]
+        days, series = map(np.asarray, pc.value_counts(pc.list_flatten(left["days"])).flatten())
+        return np.sort(days[series > 1])
     return np.intersect1d(*(pc.unique(pc.list_flatten(block["days"])) for block in (left, right)))
 
 
@@ -148,32 +171,48 @@ def _cosines(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.nda
 def _correlations(left: pa.Table, right: pa.Table, min_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Strip by strip, the row, column, common days and Pearson correlation of the pairs that qualify.
 
+    Neither block is ever made dense as a whole: no matrix has more than about ``STRIP_CELLS`` cells.
+    """
+    days = _common_days(left, right)
+    width = max(1, STRIP_CELLS // max(len(days), STRIP_ROWS))
+    for first in range(0, len(right), width):
+        strip = right.slice(first, width)
+        own_days = np.intersect1d(days, pc.unique(pc.list_flatten(strip["days"])))
+        partners, offset = (left.slice(0, first + width), first) if left is right else (left, None)
+        for rows, columns, *figures in _strip_correlations(partners, strip, offset, own_days, min_days, threshold):
+            if len(rows):
+                yield rows, columns + first, *figures
+
+
+def _strip_correlations(
+    left: pa.Table, strip: pa.Table, offset: int | None, days: np.ndarray, min_days: int, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same for a block and one strip. If that lies at an ``offset`` in the block, rows meet only later ones.
+
     Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common. Each vector
     is centred first, which keeps those sums accurate. Where the common days lie far from that centre for their
     spread, the pair is computed again on its own.
     """
-    days = _common_days(left, right)
-    returns, present = _dense(right, days)
-    values = _centred(returns, present)
-    squares = values * values
-    for start in range(0, max(len(left), 1), STRIP_ROWS):
-        skipped = start if left is right else 0
-        own_returns, has_x = _dense(left.slice(start, STRIP_ROWS), days)
+    returns, present = _dense(strip, days)
+    y, has_y = _centred(returns, present).T, present.T
+    y_squared = y * y
+    height = max(1, min(STRIP_ROWS, STRIP_CELLS // max(len(days), 1)))
+    for start in range(0, len(left), height):
+        own_returns, has_x = _dense(left.slice(start, height), days)
         x = _centred(own_returns, has_x)
-        y, has_y, y_squared = (matrix[skipped:].T for matrix in (values, present, squares))
         count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
         square_x, square_y = count * ((x * x) @ has_y), count * (has_x @ y_squared)
         spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
         with np.errstate(divide="ignore", invalid="ignore"):
             correlation = (count * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
         possible = (count >= min_days) & (square_x > 0) & (square_y > 0)
-        possible = np.triu(possible, 1) if left is right else possible
+        possible = possible if offset is None else np.triu(possible, start - offset + 1)
         doubtful = possible & ((spread_x < _DOUBTFUL * square_x) | (spread_y < _DOUBTFUL * square_y))
         for row in np.flatnonzero(doubtful.any(axis=1)):
-            others = np.flatnonzero(doubtful[row]) + skipped
+            others = np.flatnonzero(doubtful[row])
             correlation[row, doubtful[row]] = _pearson(own_returns[row], returns[others], has_x[row] * present[others])
         pairs = np.nonzero(possible & (correlation >= threshold))
-        yield pairs[0] + start, pairs[1] + skipped, count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
+        yield pairs[0] + start, pairs[1], count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
 
 
 def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -7,10 +7,8 @@ two blocks is compared by matrix products inside one task. Only matches leave th
 
 import json
 import math
-from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from barhouse.operators import matrices
 from barhouse.operators.market import MIN_RETURNS
 from barhouse.scratch import measure
 
-# A block is kept to about this many series times days, which is 64 MB as a dense matrix.
+# A block is kept to about this many series times days, which is 96 MB of lists if no day is missing.
 BLOCK_CELLS = 8_000_000
 LARGEST_BLOCK = 8_192
 FEWEST_BLOCKS = 5
@@ -76,13 +74,15 @@ class ReturnVectors:
         tile = "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
         return rows.withColumn("partner", F.explode(partners)).selectExpr(*self.rows.columns, "block", *tile)
 
-    def compare_all(self, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def compare_all(self, compare: matrices.Comparison, schema: str) -> DataFrame:
         """Apply ``compare`` to the two blocks of every tile. Any two vectors with enough common days meet once."""
         return (
             self.tiles()
             .withColumn("tile", F.expr("bigint(right_block) * (right_block + 1) div 2 + left_block"))
             .withColumn("task", (F.col("tile") % MOST_TASKS).cast("int"))
             .repartitionById(min(self.blocks * (self.blocks + 1) // 2, MOST_TASKS), "task")
+            # No result depends on this order. It keeps a block in one piece, and the series of a strip of like age.
+            .sortWithinPartitions("left_block", "right_block", "task", "block", F.get("days", 0), "series")
             .groupBy("left_block", "right_block", "task")
-            .applyInArrow(lambda key, tile: compare(*matrices.sides(tile, key[:2])), schema)
+            .applyInArrow(matrices.on_tiles(compare), schema)
         )

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barhouse.models import anomalies, factor, regimes, segments, volatility
@@ -81,6 +82,22 @@ def test_tiles_and_strips_miss_no_pair(noise, monkeypatch):
     assert {(one, other): value for one, other, value in found} == pytest.approx(expected)
 
 
+def block_of(returns: np.ndarray) -> pa.Table:
+    days = [np.arange(returns.shape[1], dtype=np.int32)] * len(returns)
+    return pa.table({"series": [f"s{n:04}" for n in range(len(returns))], "days": days, "returns": list(returns)})
+
+
+def test_the_pairs_of_a_tile_leave_it_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(matrices, "STRIP_ROWS", 7)
+    monkeypatch.setattr(matrices, "STRIP_CELLS", 1000)
+    rng = np.random.default_rng(6)
+    block = block_of(rng.normal(size=40) + 0.1 * rng.normal(size=(90, 40)))
+    batches = list(matrices.correlated(30, 0.8, block, block))
+    assert max(map(len, batches)) <= 1000
+    found = [(row["one"], row["other"]) for batch in batches for row in batch.to_pylist()]
+    assert sorted(found) == list(combinations(block["series"].to_pylist(), 2))
+
+
 def test_stray_dates_of_one_series_do_not_widen_the_blocks(noise, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_CELLS", 700)
     returns, _ = noise
