@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import tracemalloc
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -98,6 +99,22 @@ def test_the_pairs_of_a_tile_leave_it_in_bounded_batches(monkeypatch):
     assert sorted(found) == list(combinations(block["series"].to_pylist(), 2))
 
 
+def test_linking_a_larger_block_takes_no_more_working_memory(monkeypatch):
+    monkeypatch.setattr(matrices, "STRIP_CELLS", 60_000)
+    rng, peaks = np.random.default_rng(7), []
+    for size in (300, 1500):
+        block = block_of(np.tile(rng.normal(size=(100, 400)), (size // 100, 1)))
+        tracemalloc.start()
+        try:
+            hubs = matrices.linked(30, 0.8, block, block)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+    expected = [{"series": f"s{n:04}", "hub": f"s{n % 100:04}", "links": 14} for n in range(1500)]
+    assert pa.Table.from_batches(hubs).to_pylist() == expected
+
+
 def test_stray_dates_of_one_series_do_not_widen_the_blocks(noise, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_CELLS", 700)
     returns, _ = noise
