@@ -2,6 +2,7 @@ import gzip
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -150,6 +151,45 @@ def test_each_file_is_bound_by_its_own_header_or_listed_as_refused(spark, wareho
         read_archives(spark, folder.path)
 
 
+def test_many_small_files_share_the_tasks_that_list_and_read_them(spark, settings, tmp_path):
+    context = spark.sparkContext
+    names = [f"coin{n}" for n in range(60 * context.defaultParallelism)]
+    for name in names:
+        (tmp_path / f"{name}.csv").write_text(f"Timestamp\n{name}")
+    settings({"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "4m"})
+    context.addJobTag("small files")
+    try:
+        read = read_archives(spark, str(tmp_path)).collect()
+    finally:
+        context.removeJobTag("small files")
+    assert sorted(read) == sorted(row for name in names for row in [(name, 1, "Timestamp"), (name, 2, name)])
+    tracker = context.statusTracker()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag("small files")
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(names) / 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def test_a_folder_is_listed_without_a_call_for_each_file(spark, tmp_path, monkeypatch):
+    names = ["_top", "a/b/ c\n,币%20.csv", *(f"coin{n}/part.csv" for n in range(400))]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name, "utf-8")
+    (tmp_path / "bare" / "empty").mkdir(parents=True)
+    folder, client, calls = Folder(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client, []
+    assert folder.child("bare").files() == folder.child("bare/empty").files() == []
+    send = client.send_command
+
+    def counting(command, *args, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    stats = {name: (tmp_path / name).stat() for name in sorted(names)}
+    assert folder.files() == [(name, stat.st_size, stat.st_mtime_ns // 10**6) for name, stat in stats.items()]
+    assert 0 < sum(calls) < 100
+
+
 def test_a_long_file_gives_only_its_last_rows_by_position(spark, warehouse, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "300000"})
     (tmp_path / "archives").mkdir()
