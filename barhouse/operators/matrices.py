@@ -7,6 +7,7 @@ decides which blocks meet in which task; see ``vectors``.
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ _NEIGHBOURS = pa.schema({"series": pa.string(), "neighbour": pa.string(), "simil
 Comparison = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 
 
+class _Strip(NamedTuple):
+    """Some vectors of a block from row ``start`` on, with the days that count for them and their middle returns."""
+
+    start: int
+    vectors: pa.Table
+    days: np.ndarray
+    middles: np.ndarray
+
+
 def sides(tile: pa.Table, numbers: Sequence) -> list[pa.Table]:
     """A tile's numbered blocks, each in name order. An equal number gives the same object again."""
     blocks = {number: tile.filter(pc.equal(tile["block"], number)).sort_by("series") for number in set(numbers)}
@@ -150,13 +160,13 @@ def _common_days(left: pa.Table, right: pa.Table) -> np.ndarray:
 
 def _dense(block: pa.Table, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The returns on the given sorted days, 0 where there is none, and a 0/1 matrix of where there is one."""
-    own_days = np.asarray(pc.list_flatten(block["days"]))
-    wanted = np.isin(own_days, days)
-    rows = np.repeat(np.arange(len(block)), np.asarray(pc.list_value_length(block["days"])))
-    cells = rows[wanted], np.searchsorted(days, own_days[wanted])
-    values, present = np.zeros((2, len(block), len(days)))
-    values[cells], present[cells] = np.asarray(pc.list_flatten(block["returns"]))[wanted], 1
-    return values, present
+    # Returns of other days go to a spare last column.
+    columns = np.asarray(pc.index_in(pc.list_flatten(block["days"]), pa.array(days)).fill_null(len(days)))
+    lengths, width = np.asarray(pc.list_value_length(block["days"])), len(days) + 1
+    cells = np.repeat(np.arange(len(block)) * width, lengths) + columns
+    values, present = np.zeros((2, len(block), width))
+    values.ravel()[cells], present.ravel()[cells] = np.asarray(pc.list_flatten(block["returns"])), 1
+    return values[:, :-1], present[:, :-1]
 
 
 def _cosines(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -169,66 +179,85 @@ def _cosines(left: pa.Table, right: pa.Table) -> Iterator[tuple[pa.Table, np.nda
 
 
 def _correlations(left: pa.Table, right: pa.Table, min_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Strip by strip, the row, column, common days and Pearson correlation of the pairs that qualify.
+    """The row, column, common days and Pearson correlation of the pairs that qualify, for two strips at a time.
 
-    Neither block is ever made dense as a whole: no matrix has more than about ``STRIP_CELLS`` cells.
+    Both blocks are cut into equally short strips, so the working memory does not depend on the size of either.
     """
     days = _common_days(left, right)
-    width = max(1, STRIP_CELLS // max(len(days), STRIP_ROWS))
-    for first in range(0, len(right), width):
-        strip = right.slice(first, width)
-        own_days = np.intersect1d(days, pc.unique(pc.list_flatten(strip["days"])))
-        partners, offset = (left.slice(0, first + width), first) if left is right else (left, None)
-        for rows, columns, *figures in _strip_correlations(partners, strip, offset, own_days, min_days, threshold):
-            if len(rows):
-                yield rows, columns + first, *figures
+    ones = list(_strips(left, days))
+    for other in ones if left is right else _strips(right, days):
+        partners = [one for one in ones if left is not right or one.start <= other.start]
+        yield from _strip_correlations(partners, other, min_days, threshold)
+
+
+def _strips(block: pa.Table, days: np.ndarray) -> Iterator[_Strip]:
+    """The strips of a block that have a return on any of the given sorted days."""
+    height = max(1, min(STRIP_ROWS, STRIP_CELLS // max(len(days), 1)))
+    for start in range(0, len(block), height):
+        vectors = block.slice(start, height)
+        own_days = np.intersect1d(days, pc.unique(pc.list_flatten(vectors["days"])))
+        if len(own_days):
+            yield _Strip(start, vectors, own_days, _middles(*_dense(vectors, own_days)))
 
 
 def _strip_correlations(
-    left: pa.Table, strip: pa.Table, offset: int | None, days: np.ndarray, min_days: int, threshold: float
+    ones: list[_Strip], other: _Strip, min_days: int, threshold: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The same for a block and one strip. If that lies at an ``offset`` in the block, rows meet only later ones.
+    """The qualifying pairs of some strips with another. Where a strip meets itself, rows meet only later ones."""
+    y = _terms(other, other.days)
+    for one in ones:
+        span = slice(*np.searchsorted(other.days, [one.days[0], one.days[-1] + 1]))
+        days, y_in_span = other.days[span], [term[:, span] for term in y]
+        if len(days) >= min_days:
+            rows, columns, *figures = _matches(_terms(one, days), y_in_span, one is other, min_days, threshold)
+            if len(rows):
+                yield rows + one.start, columns + other.start, *figures
+
+
+def _terms(strip: _Strip, days: np.ndarray) -> list[np.ndarray]:
+    """A strip's returns on the given days, where it has one, the centred returns and their squares."""
+    returns, present = _dense(strip.vectors, days)
+    centred = (returns - strip.middles) * present
+    return [returns, present, centred, centred * centred]
+
 
-    Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common. Each vector
-    is centred first, which keeps those sums accurate. Where the common days lie far from that centre for their
-    spread, the pair is computed again on its own.
+def _matches(
+    left: list[np.ndarray], right: list[np.ndarray], only_later: bool, min_days: int, threshold: float
+) -> tuple[np.ndarray, ...]:
+    """The row, column, common days and correlation of the qualifying pairs, from the terms of two strips.
+
+    Multiplying by the other side's 0/1 matrix restricts every sum to the days both have in common. Centring
+    the vectors keeps those sums accurate. Where the common days lie far from that centre for their spread, the
+    pair is computed again on its own.
     """
-    returns, present = _dense(strip, days)
-    y, has_y = _centred(returns, present).T, present.T
-    y_squared = y * y
-    height = max(1, min(STRIP_ROWS, STRIP_CELLS // max(len(days), 1)))
-    for start in range(0, len(left), height):
-        own_returns, has_x = _dense(left.slice(start, height), days)
-        x = _centred(own_returns, has_x)
-        count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-        square_x, square_y = count * ((x * x) @ has_y), count * (has_x @ y_squared)
-        spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            correlation = (count * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-        possible = (count >= min_days) & (square_x > 0) & (square_y > 0)
-        possible = possible if offset is None else np.triu(possible, start - offset + 1)
-        doubtful = possible & ((spread_x < _DOUBTFUL * square_x) | (spread_y < _DOUBTFUL * square_y))
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            others = np.flatnonzero(doubtful[row])
-            correlation[row, doubtful[row]] = _pearson(own_returns[row], returns[others], has_x[row] * present[others])
-        pairs = np.nonzero(possible & (correlation >= threshold))
-        yield pairs[0] + start, pairs[1], count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
-
-
-def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Each row less its own middle value, so that a constant row becomes exactly 0."""
-    if not values.size:
-        return values
-    middles = present.sum(axis=1, keepdims=True).astype(int) // 2
+    (returns_x, has_x, x, x_squared), (returns_y, has_y, y, y_squared) = left, right
+    count, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    square_x, square_y = count * (x_squared @ has_y.T), count * (has_x @ y_squared.T)
+    spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correlation = (count * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+    possible = (count >= min_days) & (square_x > 0) & (square_y > 0)
+    possible = np.triu(possible, 1) if only_later else possible
+    doubtful = possible & ((spread_x < _DOUBTFUL * square_x) | (spread_y < _DOUBTFUL * square_y))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        others = np.flatnonzero(doubtful[row])
+        correlation[row, others] = _pearson(returns_x[row], returns_y[others], has_x[row] * has_y[others])
+    pairs = np.nonzero(possible & (correlation >= threshold))
+    return *pairs, count[pairs].astype(np.int64), np.minimum(correlation[pairs], 1)
+
+
+def _middles(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """A column of each row's middle value, or 0 if it has none. Less that value, a constant row is exactly 0."""
+    counts = present.sum(axis=1, keepdims=True).astype(int)
     ordered = np.sort(np.where(present > 0, values, np.inf), axis=1)
-    return np.where(present > 0, values - np.take_along_axis(ordered, middles, axis=1), 0)
+    return np.where(counts > 0, np.take_along_axis(ordered, counts // 2, axis=1), 0)
 
 
 def _pearson(one: np.ndarray, others: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The correlation of a vector with each of some others over their ``common`` days; NaN if either is constant."""
 
     def deviations(values: np.ndarray) -> np.ndarray:
-        shifted = _centred(np.broadcast_to(values, common.shape), common)
+        shifted = np.where(common > 0, values - _middles(values, common), 0)
         return (shifted - shifted.sum(axis=1, keepdims=True) / common.sum(axis=1, keepdims=True)) * common
 
     x, y = deviations(one), deviations(others)

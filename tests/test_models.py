@@ -115,6 +115,33 @@ def test_linking_a_larger_block_takes_no_more_working_memory(monkeypatch):
     assert pa.Table.from_batches(hubs).to_pylist() == expected
 
 
+@pytest.mark.parametrize("length", [40, 400], ids=["short histories", "long histories"])
+def test_linking_thousands_of_series_takes_the_working_memory_of_hundreds(length):
+    moves, peaks = np.random.default_rng(8).normal(size=(100, length)), []
+    for size in (300, 3000):
+        block = block_of(np.tile(moves, (size // 100, 1)))
+        tracemalloc.start()
+        try:
+            hubs = matrices.linked(30, 0.8, block, block)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+    expected = [{"series": f"s{n:04}", "hub": f"s{n % 100:04}", "links": 29} for n in range(3000)]
+    assert pa.Table.from_batches(hubs).to_pylist() == expected
+
+
+def test_strips_that_barely_overlap_keep_their_pairs(monkeypatch):
+    monkeypatch.setattr(matrices, "STRIP_ROWS", 2)
+    moves = np.random.default_rng(9).normal(size=400)
+    starts = dict(zip("abcdefghi", [0, 1, 6, 7, 100, 200, 300, 12, 2], strict=True))
+    spans = [np.arange(first, first + 35, dtype=np.int32) for first in starts.values()]
+    block = pa.table({"series": list(starts), "days": spans, "returns": [moves[span] for span in spans]})
+    found = [tuple(row.values()) for batch in matrices.correlated(30, 0.8, block, block) for row in batch.to_pylist()]
+    overlaps = [(a, b, 35 - abs(starts[a] - starts[b]), 1.0) for a, b in combinations(starts, 2)]
+    assert_same_rows(found, [pair for pair in overlaps if pair[2] >= 30])
+
+
 def test_stray_dates_of_one_series_do_not_widen_the_blocks(noise, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_CELLS", 700)
     returns, _ = noise
